@@ -70,6 +70,10 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [field.column for field in self.fields]
 
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"{field.column} {field.type}" for field in self.fields)
+
     @property
     def key(self) -> list[str]:
         """The columns that identify a row at the centre."""

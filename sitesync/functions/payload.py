@@ -35,6 +35,7 @@ _ZONED_TIME = rf"^({_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?)(?:Z|[+-]\d\d:\d\d)
 # from_json respells numbers (4.10 as 4.1) and cannot tell true from "true". Where that matters,
 # bare tokens are first turned into strings that start with this Unicode non-character.
 _MARK = "\ufdd0"
+_MAYBE_RESPELLED = r'^(?:-?\d+\.|0\z|[\[{]|"-?Infinity)'
 _UP_TO_BARE_TOKEN = r'\G((?:[^"\-0-9tf]++|"(?:[^"\\]++|\\.)*+")*+)'
 _BARE_TOKEN = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false)(?!\s*:)"
 _MARKED_PAYLOAD = (
@@ -161,7 +162,7 @@ def _doubt_sql(value: str, reading: Reading) -> str:
         for name in reading.names
         for space in (" ", "")
     )
-    return rf"({value} RLIKE r'^(?:-?(?:\d+\.|Infinity)|0\z|[\[{{])' AND NOT ({quoted}))"
+    return f"({value} RLIKE r'{_MAYBE_RESPELLED}' AND NOT ({quoted}))"
 
 
 def _exact_sql(marked: str, reading: Reading) -> str:

@@ -67,3 +67,6 @@ def _with_words(faults: DataFrame) -> DataFrame:
     """The distinct words of the whole message, so that a long trace does not outvote its cause."""
     words = F.regexp_extract_all(F.lower("message_string"), F.lit(r"\p{L}+"), 0)
     return faults.withColumn("words", F.array_distinct(words))
+
+
+JOBS = (classify_error_codes,)

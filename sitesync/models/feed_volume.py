@@ -53,3 +53,6 @@ def forecast_feed_volume(
         volumes[0].alias("actual_messages"),
         median.alias("predicted_messages"),
     )
+
+
+JOBS = (forecast_feed_volume,)

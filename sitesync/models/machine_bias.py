@@ -46,3 +46,6 @@ def _fit(cells: DataFrame, key: Sequence[str]) -> DataFrame:
     unexplained = F.sum(F.col("total") - F.col("runs") * F.col("effect"))
     runs = F.sum("runs")
     return cells.groupBy(*key).agg(runs.alias("runs"), (unexplained / runs).alias("effect"))
+
+
+JOBS = (qc_machine_bias,)

@@ -154,3 +154,6 @@ def _suspicion() -> Column:
         .when(F.col("foreign"), "swapped_sample")
         .when(is_extreme | (F.col("value") <= 0), "extreme_value")
     )
+
+
+JOBS = (detect_implausible_results,)

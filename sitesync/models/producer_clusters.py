@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from sitesync.functions.times import seconds_between
 from sitesync.operators.heartbeats import usable_beats
 from sitesync.operators.ordered import with_previous
+from sitesync.parallel import run_side_by_side
 from sitesync.sources.store import open_store
 from sitesync.sources.tables import HEARTBEAT_FEED, read_feed
 from sitesync.sources.workspace import pin
 
 TRAITS = ("beats", "longest_gap_seconds", "mean_offset_seconds")
 
+_STARTS = 4
+
 
 def cluster_producer_behaviour(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, clusters: int = 4
@@ -29,26 +32,44 @@ def cluster_producer_behaviour(
     if producers.isEmpty():
         return producers.withColumn("cluster_no", F.lit(0))
 
-    logs = [F.log1p(trait) for trait in TRAITS]
-    spreads = [F.when(F.min(log) < F.max(log), F.stddev_pop(log)) for log in logs]
-    scaling = pin(producers.agg(F.array(*map(F.avg, logs)).alias("means"), F.array(*spreads).alias("spreads")))
+    scaling = pin(_scaling(producers))
+    _, means, spreads = scaling.first()
     scaled = [
-        (log - mean) / spread if spread else F.lit(0.0)
-        for log, mean, spread in zip(logs, *scaling.first())
+        (F.log1p(trait) - mean) / spread if spread else F.lit(0.0)
+        for trait, mean, spread in zip(TRAITS, means, spreads)
     ]
     points = producers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=clusters, seed=0, maxIter=100, tol=1e-6, predictionCol="cluster_no").fit(points)
+    model = _tightest_clustering(points, clusters)
 
     centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
-    open_store(spark, output_dir, "producer-clusters").commit(
-        replace={
-            "scaling": scaling.withColumn("traits", F.lit(list(TRAITS))),
-            "cluster_means": scaling.select(F.posexplode(centres).alias("cluster_no", "mean")),
-        }
-    )
+    cluster_means = scaling.select(F.posexplode(centres).alias("cluster_no", "mean"))
+    store = open_store(spark, output_dir, "producer-clusters")
+    store.commit(replace={"scaling": scaling, "cluster_means": cluster_means})
     return model.transform(points).drop("features")
 
 
+def _scaling(producers: DataFrame) -> DataFrame:
+    """One row with the mean and spread of each trait's logarithm; no spread if it is constant."""
+    logs = [F.log1p(trait) for trait in TRAITS]
+    spreads = [F.when(F.min(log) < F.max(log), F.stddev_pop(log)) for log in logs]
+    return producers.agg(
+        F.lit(list(TRAITS)).alias("traits"),
+        F.array(*map(F.avg, logs)).alias("means"),
+        F.array(*spreads).alias("spreads"),
+    )
+
+
+def _tightest_clustering(points: DataFrame, clusters: int) -> KMeansModel:
+    """The best of several starts, since one start can spend two clusters on the steady majority."""
+
+    def fit(seed: int) -> KMeansModel:
+        settings = {"maxIter": 100, "tol": 1e-6, "predictionCol": "cluster_no"}
+        return KMeans(k=clusters, seed=seed, **settings).fit(points)
+
+    models = run_side_by_side(points.sparkSession, fit, range(_STARTS))
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
 def _traits(beats: DataFrame) -> DataFrame:
     offset = F.abs(seconds_between("arrived_at", "sent_at"))
     moments = beats.groupBy("producer_id", "sent_at").agg(
@@ -64,3 +85,6 @@ def _traits(beats: DataFrame) -> DataFrame:
             (F.sum("offsets") / F.sum("copies")).alias("mean_offset_seconds"),
         )
     )
+
+
+JOBS = (cluster_producer_behaviour,)

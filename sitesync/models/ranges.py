@@ -67,3 +67,6 @@ def _summarise(values: DataFrame, *carried: str) -> DataFrame:
         F.min("value").alias("lowest"),
         F.max("value").alias("highest"),
     )
+
+
+JOBS = (trimmed_result_ranges,)

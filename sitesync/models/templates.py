@@ -118,3 +118,6 @@ def _variable_places(shapes: DataFrame, variants: int) -> DataFrame:
     open_contexts = contexts.groupBy("context").count().where(F.col("count") >= variants)
     variable = lookup(contexts, open_contexts, ["context"], "left_semi")
     return variable.groupBy("shape_id").agg(F.collect_list("place").alias("variable"))
+
+
+JOBS = (mine_fault_templates,)

@@ -87,3 +87,6 @@ def _median(column: str) -> Column:
     """A median from a bounded sketch. Averaging both middle values keeps small groups unbiased."""
     middle = F.percentile_approx(column, [0.5, 0.5 + 1e-9])
     return (middle[0] + middle[1]) / 2
+
+
+JOBS = (predict_result_turnaround,)

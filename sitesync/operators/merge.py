@@ -81,9 +81,7 @@ class StatusOnlyRises(MergeRule):
 
     def _frozen_and_best(self, versions: DataFrame) -> tuple[Column, Column]:
         """The first version if it has no status, and the best version that has one."""
-        # Earlier commits come first, or a replayed message could freeze a row that it never met.
-        arrival = F.struct(COMMIT_NO, "seq") if COMMIT_NO in versions.columns else F.struct("seq")
-        body, status = _body(versions, self.key), F.col("db_status")
+        body, arrival, status = _body(versions, self.key), _arrival(versions), F.col("db_status")
         blank_arrival = F.when(status.isNull(), arrival)
         merit = F.when(status.isNotNull(), F.struct(-status.cast("bigint"), "seq"))
         frozen = F.when(F.min_by(status, arrival).isNull(), F.min_by(body, blank_arrival))
@@ -98,16 +96,15 @@ class KeepFirstIdentity(MergeRule):
     kept: Sequence[str] = ("id", "create_date")
 
     def resolve(self, versions: DataFrame) -> DataFrame:
-        arrival = F.struct("seq")
         ends = versions.groupBy(*self.key).agg(
-            F.min_by(F.struct(*self.kept), arrival).alias("_first"),
-            F.max_by(_body(versions, [*self.key, *self.kept]), arrival).alias("_last"),
+            F.min_by(F.struct(*self.kept), _arrival(versions)).alias("_first"),
+            F.max_by(_body(versions, [*self.key, *self.kept]), F.struct("seq")).alias("_last"),
         )
         return ends.select(*self.key, "_first.*", "_last.*").select(*versions.columns)
 
     def contenders(self, versions: DataFrame) -> DataFrame:
-        body, arrival = _body(versions, self.key), F.struct("seq")
-        ends = [F.min_by(body, arrival), F.max_by(body, arrival)]
+        body = _body(versions, self.key)
+        ends = [F.min_by(body, _arrival(versions)), F.max_by(body, F.struct("seq"))]
         return _several_per_key(versions, self.key, ends)
 
 
@@ -128,6 +125,11 @@ def after_stored(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return changes.unionByName(stored.select(*shared), allowMissingColumns=True)
 
 
+def _arrival(versions: DataFrame) -> Column:
+    """Orders versions so that a replayed old message cannot get ahead of an earlier commit."""
+    return F.struct(COMMIT_NO, "seq") if COMMIT_NO in versions.columns else F.struct("seq")
+
+
 def _body(versions: DataFrame, key: Sequence[str]) -> Column:
     return F.struct(*(column for column in versions.columns if column not in key))
 

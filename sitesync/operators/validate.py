@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
@@ -30,7 +31,8 @@ def validate(
     """Decode ``record_id``, the keys and ``columns``, and judge every message.
 
     ``reason`` is the first ground for rejecting it, or null. ``skipped`` marks a sound message that
-    its table ignores because it is already synced or is a soft delete.
+    its table ignores because it is already synced or is a soft delete. ``site`` is the table's own
+    site field as text, which is a number for most tables but a centre code for the version log.
     """
     needed = ["record_id"]
     for table in tables:
@@ -45,7 +47,7 @@ def validate(
         .when(_lacks_site(tables), MISSING_LOCATION)
         .when(F.col("record_id").isNull() | (~skipped & _lacks_business_key(tables)), MISSING_KEY)
     )
-    return decoded.withColumns({"skipped": skipped, "reason": reason})
+    return decoded.withColumns({"site": _site(tables), "skipped": skipped, "reason": reason})
 
 
 def judged_by_identity_only(tables: Sequence[TableSpec]) -> list[TableSpec]:
@@ -101,11 +103,25 @@ def rejected_messages(judged: DataFrame) -> DataFrame:
     return rejected.select("seq", "topic", "source_site", "arrived_at", "payload", "reason")
 
 
+def _site(tables: Sequence[TableSpec]) -> Column:
+    return F.coalesce(
+        *(
+            F.when(on_topics(users), F.col(column).cast("string"))
+            for column, users in _by_site_column(tables).items()
+        )
+    )
+
+
+def _by_site_column(tables: Sequence[TableSpec]) -> dict[str, list[TableSpec]]:
+    users = defaultdict(list)
+    for table in tables:
+        users[table.site_column].append(table)
+    return users
+
+
 def _lacks_site(tables: Sequence[TableSpec]) -> Column:
-    site_columns = dict.fromkeys(table.site_column for table in tables)
     lacks = F.lit(False)
-    for column in site_columns:
-        users = [table for table in tables if table.site_column == column]
+    for column, users in _by_site_column(tables).items():
         lacks |= on_topics(users) & F.col(column).isNull()
         if refusing_zero := [table for table in users if not table.zero_site_allowed]:
             lacks |= on_topics(refusing_zero) & (F.col(column) == 0)

@@ -81,3 +81,6 @@ def stranded_rows(
         )
 
     return stack(run_side_by_side(spark, stranded, LOOKBACK_CAPTURES))
+
+
+JOBS = (scan_site_tables, sync_backlog_by_site, stranded_rows)

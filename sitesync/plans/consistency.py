@@ -164,3 +164,14 @@ def undeleted_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _known_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_versions(spark, data_dir, ORDERS, []).select(*ORDERS.key).distinct()
+
+
+JOBS = (
+    reconcile_results,
+    lost_result_corrections,
+    frozen_rows,
+    stale_overwrites,
+    order_id_gaps,
+    orphan_results,
+    undeleted_mappings,
+)

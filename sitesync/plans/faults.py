@@ -144,3 +144,6 @@ def _distinct_faults(hits: DataFrame, faults: DataFrame) -> DataFrame:
     not_at_home = lookup(met_away, hits, [*_TUBE, "order_id"], "left_anti")
     singly = not_at_home.groupBy(*_ORDER).agg(F.count_distinct("id").alias("count"))
     return stack([in_bulk, singly]).groupBy(*_ORDER).agg(F.sum("count").alias("exceptions"))
+
+
+JOBS = (top_error_codes, results_after_machine_errors, orders_hit_by_exceptions)

@@ -115,3 +115,12 @@ def results_with_mapping_in_force(spark: SparkSession, data_dir: str) -> DataFra
     latest_mapping = {"in_force": (F.max, F.col("mapping"))}
     scanned = with_preceding(pin(timeline.dropna(subset=key)), key, ["seq"], latest_mapping)
     return scanned.where(F.col("mapping").isNull()).select("seq", "result_id", *key, "in_force.*")
+
+
+JOBS = (
+    classify_changes,
+    order_status_history,
+    orders_as_of,
+    patient_field_changes,
+    results_with_mapping_in_force,
+)

@@ -79,3 +79,6 @@ def installed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     version = F.col("version_number")
     parts = F.when(version.rlike(_THREE_PART_VERSION), F.split(version, r"\.").cast("array<int>"))
     return computers.withColumn("outdated", parts < computers.select(F.max(parts)).scalar())
+
+
+JOBS = (replication_lag_by_site, broker_downtime, installed_versions)

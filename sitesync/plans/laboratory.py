@@ -120,3 +120,6 @@ def qc_control_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     peer_mean = F.sum(F.col("mean_value") * F.col("runs")) / F.sum("runs")
     peers = by_machine.groupBy(*CONTROL).agg(peer_mean.alias("peer_mean"))
     return lookup(by_machine, peers, CONTROL).select(*by_machine.columns, "peer_mean")
+
+
+JOBS = (order_completion, result_turnaround_by_site, order_volume_rollup, qc_control_statistics)

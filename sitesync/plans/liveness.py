@@ -204,3 +204,13 @@ def site_status_board(
         .fillna({"listed": False, "alive_producers": 0, "dead_producers": 0})
         .withColumn("state", state.otherwise("unknown"))
     )
+
+
+JOBS = (
+    emit_heartbeats,
+    producer_availability,
+    liveness_sweep_history,
+    producer_clock_skew,
+    producer_identity_conflicts,
+    site_status_board,
+)

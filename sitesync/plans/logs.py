@@ -96,3 +96,6 @@ def sent_but_not_received(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_feed(spark, data_dir).where(on_topics(TABLES))
     received = decode(messages, TABLES, ["record_id"]).select(*record).distinct()
     return logged.join(received, record, "left_anti")
+
+
+JOBS = (parse_log_entries, capture_cycle_outcomes, sent_but_not_received)

@@ -99,7 +99,7 @@ def message_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     # A mapping that lacks only part of its business key still names its record.
     lacks_only_business_key = (F.col("reason") == MISSING_KEY) & F.col("record_id").isNotNull()
     keyed = F.col("reason").isNull() | lacks_only_business_key
-    record = ["record_id", "location_id", "center_id"]
+    record = ["record_id", "site"]
     classed = judged.select(
         "source_site",
         "topic",
@@ -199,3 +199,14 @@ def _refused_for_null_status(messages: DataFrame, stored: DataFrame) -> DataFram
     sent_as_null = F.col("status_sent") & F.col("db_status").isNull()
     is_refused = is_later & (F.col("first_status").isNull() | sent_as_null)
     return lookup(messages, firsts, RECORD_KEY, "inner").where(is_refused).select("topic", "seq")
+
+
+JOBS = (
+    decode_result_messages,
+    audit_missing_fields,
+    trace_result_fields,
+    quarantine_rejected_messages,
+    message_accounting,
+    time_field_report,
+    schema_drift_report,
+)

@@ -80,3 +80,6 @@ def _links(rows: DataFrame) -> DataFrame:
     )
     linked = lookup(marks, hubs, ["mark", "dob"], "inner")
     return linked.select(F.col("registration").alias("a"), "b")
+
+
+JOBS = (similar_patient_names, link_patients_across_sites)

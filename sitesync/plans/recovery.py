@@ -131,3 +131,6 @@ def _prepare(
     )
     inserted_so_far = F.sum("inserted").over(Window.partitionBy("topic").orderBy("batch_date"))
     return days, counts.withColumn("total_rows", inserted_so_far + stored.count())
+
+
+JOBS = (commit_daily_batches, replay_repaired_orders)

@@ -144,7 +144,7 @@ def compact_change_feed(
         return applicable_messages(feed, tables, columns)
 
     kept = [
-        LatestWins([*RECORD_KEY, "center_id"]).resolve(candidates(Policy.LATEST_WINS)),
+        LatestWins(["topic", "record_id", "site"]).resolve(candidates(Policy.LATEST_WINS)),
         StatusOnlyRises(RECORD_KEY).resolve(candidates(Policy.STATUS_ONLY_RISES, ["db_status"])),
         rule_for(MACHINE_MAPPINGS).contenders(candidates(Policy.KEEP_FIRST_IDENTITY)),
     ]
@@ -169,3 +169,14 @@ def consolidated_results(
     # Rebalancing gives a small site one file and spreads a large one over many tasks.
     by_site = joined.select(*RESULTS.key, *details, *context).hint("rebalance", "location_id")
     return save_table(by_site, output_dir, "consolidated_results", partition_by=["location_id"])
+
+
+JOBS = (
+    merge_patients_latest,
+    merge_results_status_guarded,
+    merge_version_log,
+    merge_machine_mappings,
+    merge_qc_records,
+    compact_change_feed,
+    consolidated_results,
+)

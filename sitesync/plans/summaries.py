@@ -106,3 +106,11 @@ def _id_bitmaps(results: DataFrame, name: str) -> DataFrame:
     word_no = F.shiftright("result_id", _ID_BITS_PER_WORD)
     bit = F.expr(f"shiftleft(1L, CAST(pmod(result_id, {_IDS_PER_WORD}) AS INT))")
     return results.groupBy("source_site", word_no.alias("word_no")).agg(F.bit_or(bit).alias(name))
+
+
+JOBS = (
+    approx_distinct_records,
+    approx_lag_quantiles,
+    approx_most_resent_records,
+    approx_missing_results,
+)

@@ -47,8 +47,7 @@ def read_site_table(spark: SparkSession, data_dir: str, table: TableSpec) -> Dat
 
 def read_central_table(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
     """What the centre held before the change feed began."""
-    schema = ", ".join(f"{field.column} {field.type}" for field in table.fields)
-    return spark.read.schema(schema).parquet(table_path(data_dir, f"central_{table.name}"))
+    return spark.read.schema(table.schema).parquet(table_path(data_dir, f"central_{table.name}"))
 
 
 def scan_feed(spark: SparkSession, data_dir: str, name: str = CHANGE_FEED) -> DataFrame:

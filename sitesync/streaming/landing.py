@@ -135,3 +135,6 @@ def _start_position(spark: SparkSession, data_dir: str, root: str, joined_at: da
         earlier = feed.where(F.col("arrived_at") < at(joined_at))
         saved.create_text(json.dumps(earlier.agg(F.max("seq")).first()[0]))
     return json.loads(saved.read_text())
+
+
+JOBS = (route_feed_by_topic, tap_topic_stream, subscribe_new_heartbeats, archive_log_files)

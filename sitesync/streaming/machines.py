@@ -46,3 +46,6 @@ def stream_machine_fault_bursts(
         "events AS faults",
         "machine_name",
     )
+
+
+JOBS = (stream_machine_fault_bursts,)

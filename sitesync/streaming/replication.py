@@ -96,3 +96,6 @@ def _listing(store: TableStore, tables: Sequence[TableSpec], columns: Sequence[s
         )
 
     return stack(map(rows_of, tables)).select("topic", "record_id", "location_id", *columns)
+
+
+JOBS = (replicate_clinical_stream, replicate_device_stream)

@@ -163,3 +163,11 @@ def _last_sightings(store: TableStore, batch: DataFrame, quiet_seconds: float) -
         recent = seen.where(F.col("arrived_at") >= at(earliest) - seconds(quiet_seconds))
         first_recent = recent.agg(F.min("seq")).first()[0]
     return LatestWins(_COPY).resolve(seen.where(F.col("seq") >= F.lit(first_recent))).drop("seq")
+
+
+JOBS = (
+    stream_feed_throughput,
+    stream_bad_message_alerts,
+    stream_drop_redeliveries,
+    stream_late_changes,
+)
