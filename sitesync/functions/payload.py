@@ -81,28 +81,19 @@ def read_fields(messages: DataFrame, readings: Mapping[str, Reading]) -> DataFra
     as_sent = "struct<" + ", ".join(f"`{name}`: string" for name in names) + ">"
     by_slot = "array<struct<" + ", ".join(f"{slot}: string" for slot in slots.values()) + ">>"
 
-    quick, exact, doubts, typed = [], [], ["false"], ["_text IS NOT NULL AS well_formed"]
+    doubts = []
+    quick, exact = ["_object IS NOT NULL AS well_formed"], ["true AS well_formed"]
     for column, reading in readings.items():
-        value = _pick_sql("_object", reading, slots)
-        quick.append(f"{value} AS `{column}`")
+        value, marked = (_pick_sql(source, reading, slots) for source in ("_object", "marked"))
         doubts.append(_doubt_sql(value, reading))
-        exact.append(f"{_exact_sql(_pick_sql('marked', reading, slots), reading)} AS `{column}`")
-        typed.append(f"{_typed_sql(f'_text.`{column}`', reading)} AS `{column}`")
+        quick.append(f"{_typed_sql(value, reading)} AS `{column}`")
+        exact.append(f"{_typed_from_marked_sql(marked, reading)} AS `{column}`")
 
     marked_objects = f"CAST({_parse_sql(_MARKED_PAYLOAD, as_sent)}.objects AS {by_slot})"
-    text = f"""CASE WHEN _object IS NULL THEN NULL
-        WHEN {" OR ".join(doubts)}
-        THEN transform({marked_objects}, marked -> struct({", ".join(exact)}))[0]
-        ELSE struct({", ".join(quick)}) END"""
-    return _with_generated(
-        messages,
-        steps={
-            "_parsed": _parse_sql("payload", as_sent),
-            "_object": _only_object_sql(f"CAST(_parsed.objects AS {by_slot})"),
-            "_text": text,
-        },
-        columns=typed,
-    )
+    row = f"""IF({" OR ".join(doubts)},
+        transform({marked_objects}, marked -> struct({", ".join(exact)})),
+        array(struct({", ".join(quick)})))"""
+    return _with_parsed(messages, "payload", as_sent, f"CAST(_parsed.objects AS {by_slot})", row)
 
 
 def read_all_fields(messages: DataFrame, *, exact_numbers: bool = True) -> DataFrame:
@@ -110,24 +101,26 @@ def read_all_fields(messages: DataFrame, *, exact_numbers: bool = True) -> DataF
 
     Without ``exact_numbers`` it is faster, but fractions may be spelled differently than sent.
     """
-    text, fields = "payload", _only_object_sql("_parsed.objects")
+    text, fields = "payload", "_object"
     if exact_numbers:
         text = _MARKED_PAYLOAD
-        fields = f"transform_values({fields}, (name, value) -> {_unmark_sql('value')})"
-    steps = {"_parsed": _parse_sql(text, "map<string, string>")}
-    return _with_generated(messages, steps, [f"{fields} AS fields"])
+        fields = f"transform_values(_object, (name, value) -> {_unmark_sql('value')})"
+    row = f"array(struct({fields} AS fields))"
+    return _with_parsed(messages, text, "map<string, string>", "_parsed.objects", row)
 
 
-def _with_generated(rows: DataFrame, steps: Mapping[str, str], columns: Sequence[str]) -> DataFrame:
-    """Compute ``steps`` in turn and add ``columns`` through a one-row generator.
+def _with_parsed(rows: DataFrame, text: str, schema: str, objects: str, row: str) -> DataFrame:
+    """Parse ``text`` into ``_object`` and add the columns of ``row``, an array of one struct.
 
-    Filters cannot be pushed below a generator. Without it the optimizer would copy the whole parse
-    into every later condition.
+    They are added by a generator because filters cannot be pushed below one. Otherwise the
+    optimizer would copy the whole parse into every later condition.
     """
-    computed = rows
-    for name, expression in steps.items():
-        computed = computed.withColumn(name, F.expr(expression))
-    return computed.select(*rows.columns, F.expr(f"inline(array(struct({', '.join(columns)})))"))
+    is_one_object = "_parsed.closed AND _parsed.error IS NULL AND size(_parsed.objects) = 1"
+    return (
+        rows.withColumn("_parsed", F.expr(_parse_sql(text, schema)))
+        .withColumn("_object", F.expr(f"IF({is_one_object}, {objects}[0], NULL)"))
+        .select(*rows.columns, F.inline_outer(F.expr(row)))
+    )
 
 
 def _parse_sql(text: str, schema: str) -> str:
@@ -136,11 +129,6 @@ def _parse_sql(text: str, schema: str) -> str:
         'objects array<{schema}>, closed boolean, error string', {_READ_OPTIONS})"""
 
 
-def _only_object_sql(objects: str) -> str:
-    whole = "_parsed.closed AND _parsed.error IS NULL AND size(_parsed.objects) = 1"
-    return f"IF({whole}, {objects}[0], NULL)"
-
-
 def _pick_sql(source: str, reading: Reading, slots: Mapping[str, str]) -> str:
     if isinstance(reading.field, str):
         return f"{source}.{slots[reading.field]}"
@@ -165,13 +153,6 @@ def _doubt_sql(value: str, reading: Reading) -> str:
     return f"({value} RLIKE r'{_MAYBE_RESPELLED}' AND NOT ({quoted}))"
 
 
-def _exact_sql(marked: str, reading: Reading) -> str:
-    if reading.type in _INTEGER_TYPES:
-        flags = f"WHEN '{_MARK}true' THEN '1' WHEN '{_MARK}false' THEN '0'"
-        return f"CASE {marked} {flags} ELSE {_unmark_sql(marked)} END"
-    return _unmark_sql(marked)
-
-
 def _unmark_sql(marked: str) -> str:
     return f"""regexp_replace({marked}, '^{_MARK}|"{_MARK}([^"]*)"', '$1')"""
 
@@ -184,10 +165,18 @@ def _typed_sql(text: str, reading: Reading) -> str:
     if reading.type == PRESENCE:
         names = ", ".join(f"'{name}'" for name in reading.names)
         named = f"arrays_overlap(json_object_keys(payload), array({names}))"
-        return f"_text IS NOT NULL AND ({text} IS NOT NULL OR {named})"
+        return f"_object IS NOT NULL AND ({text} IS NOT NULL OR {named})"
     return text
 
 
+def _typed_from_marked_sql(marked: str, reading: Reading) -> str:
+    if reading.type in _INTEGER_TYPES:
+        digits = rf"regexp_extract({marked}, r'^{_MARK}?(-?\d+)\z', 1)"
+        flags = f"WHEN '{_MARK}true' THEN 1 WHEN '{_MARK}false' THEN 0"
+        return f"CASE {marked} {flags} ELSE try_cast({digits} AS {reading.type}) END"
+    return _unmark_sql(marked) if reading.type == "string" else _typed_sql(marked, reading)
+
+
 def _time_sql(text: str) -> str:
     zone_dropped = f"regexp_extract({text}, r'{_ZONED_TIME}', 1)"
     return f"try_cast(IF({text} RLIKE r'{_LOCAL_TIME}', {text}, {zone_dropped}) AS timestamp_ntz)"

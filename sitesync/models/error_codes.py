@@ -53,8 +53,9 @@ def fit(examples: DataFrame) -> PipelineModel:
     codes = StringIndexer(inputCol="error_code", outputCol="label").fit(examples)
     features = max(1, min(_MOST_FEATURES, _MOST_WEIGHTS // len(codes.labels)))
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=features)
+    labelled = hashing.transform(codes.transform(_with_words(examples)))
     # Most hashed features never occur; full smoothing over them would drown the rare codes.
-    bayes = NaiveBayes(smoothing=0.01).fit(hashing.transform(codes.transform(_with_words(examples))))
+    bayes = NaiveBayes(smoothing=0.01).fit(labelled)
     naming = IndexToString(inputCol="prediction", outputCol="predicted_code", labels=codes.labels)
     return PipelineModel([hashing, bayes, naming])
 

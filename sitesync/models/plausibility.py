@@ -118,8 +118,9 @@ def _with_person(results: DataFrame, spark: SparkSession, data_dir: str) -> Data
 
 def _median_deviations(scored: DataFrame, key: list[str], fewest: int) -> DataFrame:
     measured = scored.dropna(subset=[*key, "deviation"]).groupBy(*key)
-    medians = measured.agg(F.percentile_approx("deviation", 0.5, 100).alias("norm"), F.count("*").alias("n"))
-    return medians.where(F.col("n") >= fewest).drop("n")
+    median = F.percentile_approx("deviation", 0.5, accuracy=100)
+    medians = measured.agg(median.alias("norm"), F.count("*").alias("measured"))
+    return medians.where(F.col("measured") >= fewest).drop("measured")
 
 
 def _shifted_machines(scored: DataFrame) -> DataFrame:

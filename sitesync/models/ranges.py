@@ -52,7 +52,8 @@ def trimmed_result_ranges(
             break
         bounded = lookup(values, broadcast_within_limit(bounds, unsettled), _PARAMETER, "inner")
         kept = bounded.where(F.col("value").between(F.col("low"), F.col("high")))
-        passes.append(pin(_summarise(kept, "total_values").withColumn("rounds", F.lit(len(passes)))))
+        summary = _summarise(kept, "total_values")
+        passes.append(pin(summary.withColumn("rounds", F.lit(len(passes)))))
 
     final = LatestWins(_PARAMETER, order="rounds").resolve(stack(passes))
     counts = ["total_values", "kept_values", "rounds"]

@@ -106,14 +106,14 @@ def _variable_places(shapes: DataFrame, variants: int) -> DataFrame:
     that word's context in constant time, so long messages cost no more than their length.
     """
     placed = F.transform(F.split("shape", " "), lambda word, place: F.xxhash64(place, word))
-    fingerprint = F.aggregate("placed", F.xxhash64("kind"), lambda total, word: total.bitwiseXOR(word))
+    fingerprint = F.aggregate("placed", F.xxhash64("kind"), lambda a, b: a.bitwiseXOR(b))
     contexts = (
         shapes.withColumn("placed", placed)
         # A word or two is too little context to tell a variable from a different message.
         .where(F.size("placed") > 2)
         .withColumn("fingerprint", fingerprint)
         .select("shape_id", "fingerprint", F.posexplode("placed").alias("place", "word"))
-        .select("shape_id", "place", F.col("fingerprint").bitwiseXOR(F.col("word")).alias("context"))
+        .selectExpr("shape_id", "place", "fingerprint ^ word AS context")
     )
     open_contexts = contexts.groupBy("context").count().where(F.col("count") >= variants)
     variable = lookup(contexts, open_contexts, ["context"], "left_semi")

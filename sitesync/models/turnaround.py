@@ -76,7 +76,8 @@ def predict_result_turnaround(
     store = open_store(spark, output_dir, "turnaround-model")
     TurnaroundModel.fit(examples.where(F.col("result_received_date") < at(cutoff))).save(store)
     recent = examples.where(F.col("created_date") >= at(cutoff))
-    return TurnaroundModel.load(store).predict(recent.withColumnRenamed("minutes", "actual_minutes"))
+    predicted = TurnaroundModel.load(store).predict(recent)
+    return predicted.withColumnRenamed("minutes", "actual_minutes")
 
 
 def _with_hour(rows: DataFrame) -> DataFrame:

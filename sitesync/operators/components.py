@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitesync.operators.joins import lookup
-from sitesync.sources.workspace import pin
+from sitesync.sources.workspace import pin_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` that has an edge (``a``, ``b``) to another one a ``component`` label.
 
-    Each pass merges every node into the neighbour, or itself, that hashes lowest. The hash changes
-    from pass to pass, so long chains shrink by a constant share just as stars do, and the number of
-    passes is logarithmic. See Bögeholz, Brand and Todor, "In-database connected component
+    Each pass merges every node into the lowest among itself and its neighbours. The first pass
+    compares the nodes themselves, which collapses stars around a low hub at once. Later passes
+    compare a hash that changes each time, so long chains shrink by a constant share too and the
+    number of passes is logarithmic. See Bögeholz, Brand and Todor, "In-database connected component
     analysis" (2020). Labels are equal within a component and mean nothing beyond that.
     """
     merges = []
-    remaining = pin(_simplified(edges))
+    remaining = pin_as_table(_simplified(edges))
     while not merges or not remaining.isEmpty():
-        merged_into = pin(_lowest_neighbours(remaining, seed=len(merges)))
+        merged_into = pin_as_table(_lowest_neighbours(remaining, pass_no=len(merges)))
         merges.append(merged_into)
         contracted = _relabel(_relabel(remaining, "a", merged_into), "b", merged_into)
-        remaining = pin(_simplified(contracted))
+        remaining = pin_as_table(_simplified(contracted))
 
     labels = merges.pop()
     while merges:
@@ -36,10 +37,12 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").select(*ends).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(
-        *(F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("end")) for end in "ab")
-    )
+def _lowest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(pass_no), end) if pass_no else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("end"))
+
+    lower_end = F.least(ranked("a"), ranked("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["end"].alias("component"))
 

@@ -25,7 +25,7 @@ def readings_for(tables: Sequence[TableSpec], columns: Sequence[str]) -> dict[st
         fields = {table.topic: table.field(column) for table in tables if table.field(column)}
         types = {field.type for field in fields.values()}
         if len(types) != 1:
-            raise ValueError(f"{column} needs exactly one type in these tables, not {sorted(types)}")
+            raise ValueError(f"{column} needs one type in these tables, not {sorted(types)}")
         names = {topic: field.name for topic, field in fields.items()}
         spellings = set(names.values())
         same_everywhere = len(names) == len(tables) and len(spellings) == 1

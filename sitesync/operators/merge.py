@@ -73,8 +73,11 @@ class StatusOnlyRises(MergeRule):
     key: Sequence[str]
 
     def resolve(self, versions: DataFrame) -> DataFrame:
-        frozen, best = self._frozen_and_best(versions)
-        return _one_per_key(versions, self.key, F.coalesce(frozen, best))
+        return _one_per_key(versions, self.key, self.winner(versions))
+
+    def winner(self, versions: DataFrame) -> Column:
+        """The aggregate that gives a key's winning version, as a struct of its other columns."""
+        return F.coalesce(*self._frozen_and_best(versions))
 
     def contenders(self, versions: DataFrame) -> DataFrame:
         return _several_per_key(versions, self.key, self._frozen_and_best(versions))

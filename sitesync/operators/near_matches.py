@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitesync.operators.joins import lookup
+from sitesync.session import shuffle_partitions
 from sitesync.sources.workspace import pin
 
 MAX_EDITS = 2
@@ -13,7 +14,7 @@ MAX_EDITS = 2
 _PIECES = MAX_EDITS + 1
 
 
-def near_matches(texts: DataFrame, group: str, column: str, crowd: int = 64) -> DataFrame:
+def near_matches(texts: DataFrame, group: str, column: str, crowd: int = 32) -> DataFrame:
     """All pairs ``text_a < text_b`` of a group that are 1 or 2 edits apart, with their distance.
 
     ``texts`` must be distinct and cheap to scan. Two edits leave one third of a text untouched, so
@@ -22,23 +23,29 @@ def near_matches(texts: DataFrame, group: str, column: str, crowd: int = 64) ->
     Those texts meet instead on what is left after deleting up to two characters, which costs more
     per text but is shared only by texts that are nearly equal. No pair is missed either way.
     """
-    rows = texts.select(group, F.col(column).alias("text"))
+    rows = _spread(texts.select(group, F.col(column).alias("text")), group, "text")
     own = rows.withColumn("signature", F.explode(_own_thirds(group)))
     sought = rows.withColumn("signature", F.explode(_thirds_of_shorter_texts(group)))
     crowded = pin(own.groupBy("signature").count().where(F.col("count") > crowd).drop("count"))
-
     if crowded.isEmpty():
-        pairs = _pairs(own, sought, group)
-    else:
-        in_crowds = lookup(sought, crowded, ["signature"], "left_semi").drop("signature").distinct()
-        remnants = _with_remnants(in_crowds, group)
-        rare = lookup(own, crowded, ["signature"], "left_anti")
-        pairs = _pairs(rare, sought, group).unionByName(_pairs(remnants, remnants, group))
-    return pairs.distinct()
+        return _pairs(own, sought, group).distinct()
+
+    in_crowds = lookup(sought, crowded, ["signature"], "left_semi").drop("signature").distinct()
+    remnants = _with_remnants(_spread(in_crowds, "text"), group)
+    rare = lookup(own, crowded, ["signature"], "left_anti")
+    return _pairs(rare, sought, group).unionByName(_pairs(remnants, remnants, group)).distinct()
+
+
+def _spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Use all tasks, because the rows are about to multiply, which Spark cannot foresee."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)
 
 
-def _pairs(left: DataFrame, right: DataFrame, group: str) -> DataFrame:
-    candidates = left.join(right.withColumnRenamed("text", "other"), ["signature", group])
+def _pairs(shorter: DataFrame, longer: DataFrame, group: str) -> DataFrame:
+    # The planner takes multiplied rows for as few as their source and would broadcast them.
+    others = longer.withColumnRenamed("text", "other").hint("merge")
+    one_way = F.expr("struct(char_length(text), text) < struct(char_length(other), other)")
+    candidates = shorter.join(others, ["signature", group]).where(one_way)
     return candidates.select(
         group,
         F.least("text", "other").alias("text_a"),
@@ -77,16 +84,11 @@ def _thirds_of_shorter_texts(group: str) -> Column:
 
 def _with_remnants(rows: DataFrame, group: str) -> DataFrame:
     """One row per way of deleting up to two characters, signed by what is left."""
-    one_fewer = F.expr(
-        """array_distinct(transform(sequence(0, char_length(remnant)),
-            kept -> concat(left(remnant, kept), substring(remnant, kept + 2))))"""
-    )
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Each row grows several hundredfold, which adaptive execution cannot foresee.
-    once = (
-        rows.repartition(partitions, group, "text")
-        .withColumn("remnant", F.col("text"))
-        .withColumn("remnant", F.explode(one_fewer))
-    )
-    twice = once.withColumn("remnant", F.explode(one_fewer))
-    return twice.select(group, "text", F.xxhash64(group, "remnant").alias("signature")).distinct()
+    remnants = rows.withColumns({"remnant": F.col("text"), "kept": F.lit(0)})
+    for _ in range(MAX_EDITS):
+        # Deletions go from left to right, and one past the end deletes nothing.
+        places = F.explode(F.sequence("kept", F.char_length("remnant")))
+        shortened = F.expr("concat(left(remnant, kept), substring(remnant, kept + 2))")
+        remnants = remnants.withColumn("kept", places).withColumn("remnant", shortened)
+    signature = F.xxhash64(group, "remnant").alias("signature")
+    return _spread(remnants.select(group, "text", signature), "signature", group).distinct()

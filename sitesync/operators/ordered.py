@@ -1,10 +1,11 @@
 """Order-dependent calculations per key that stay parallel when one key holds most rows.
 
-A plain window sends all rows of a key to one task. Here the order column is cut at its quantiles
-and each key is processed range by range. Only one summary row per range ever meets the rest of its
-key. The cuts are estimates, but they only place the work; all results are exact.
+A plain window sends all rows of a key to one task. Here a counting pass first finds the keys that
+are too large for that. Their rows are cut at quantiles of the order column and processed range by
+range, and only one summary row per range meets the rest of its key. The cuts are estimates, but
+they only place the work; all results are exact.
 
-These operators scan their input up to three times, so pin it first if it is costly to compute.
+These operators scan their input several times, so pin it first if it is costly to compute.
 """
 
 from __future__ import annotations
@@ -18,26 +19,23 @@ from pyspark.sql import functions as F
 
 from sitesync.functions.times import epoch_micros
 from sitesync.operators.joins import lookup
+from sitesync.session import shuffle_partitions
 
 RANGE = "range_no"
 
 _RANGES_PER_PARTITION = 4
 _MOST_RANGES = 8192
+_BUCKETS_PER_RANGE = 8
 
 Aggregate = tuple[Callable[[str], Column], Column]
 
 
-def with_range(rows: DataFrame, column: str, ranges: int | None = None) -> DataFrame:
-    """Add ``range_no``, which rises with ``column`` and cuts the rows into about equal parts.
+def with_range(rows: DataFrame, place: Column, ranges: int) -> DataFrame:
+    """Add ``range_no``, which rises with the number ``place`` and cuts the rows about evenly.
 
-    Nulls come first.
+    Rows without a place are in range -1.
     """
-    if ranges is None:
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ranges = min(partitions * _RANGES_PER_PARTITION, _MOST_RANGES)
-    is_time = dict(rows.dtypes)[column] == "timestamp_ntz"
-    place = (epoch_micros(column) if is_time else F.col(column)).cast("double")
-    placed = rows.withColumn("_place", place)
+    placed = rows.withColumn("_place", place.cast("double"))
     shares = [step / ranges for step in range(1, ranges)]
     cuts = sorted(set(placed.approxQuantile("_place", shares, 0.1 / ranges))) or [0.0]
     splitter = Bucketizer(splits=[-inf, *cuts, inf], inputCol="_place", outputCol="_bucket")
@@ -45,6 +43,25 @@ def with_range(rows: DataFrame, column: str, ranges: int | None = None) -> DataF
     return splitter.transform(placed).select(*rows.columns, range_no.alias(RANGE))
 
 
+def split_hot_keys(rows: DataFrame, keys: Sequence[str], column: str) -> tuple[DataFrame, Column]:
+    """Cut the keys that outweigh a task into ranges of ``column``; also tell which rows they have.
+
+    Keys are counted in a fixed number of hash buckets, so this shuffles and collects next to
+    nothing. A small key that shares a bucket with a hot one is cut too, which does no harm.
+    """
+    ranges = min(shuffle_partitions(rows.sparkSession) * _RANGES_PER_PARTITION, _MOST_RANGES)
+    bucket = f"pmod(xxhash64({', '.join(keys) or 0}), {ranges * _BUCKETS_PER_RANGE})"
+    sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
+    fair_share = sum(sizes.values()) / ranges
+    hot_buckets = ", ".join(str(number) for number, size in sizes.items() if size > fair_share)
+    if not hot_buckets:
+        return rows.withColumn(RANGE, F.lit(-1)), F.lit(False)
+
+    is_hot = F.expr(f"{bucket} IN ({hot_buckets})")
+    place = epoch_micros(column) if dict(rows.dtypes)[column] == "timestamp_ntz" else F.col(column)
+    return with_range(rows, F.when(is_hot, place), ranges), is_hot
+
+
 def with_preceding(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: Mapping[str, Aggregate]
 ) -> DataFrame:
@@ -53,19 +70,19 @@ def with_preceding(
     Each aggregate pairs ``F.sum``, ``F.min`` or ``F.max`` with the expression to apply it to.
     ``order`` must be unique within a key and start with a number or a timestamp.
     """
-    terms = {name: term for name, (_, term) in aggregates.items()}
     combined = {name: combine(name) for name, (combine, _) in aggregates.items()}
-    ranged = with_range(rows, order[0]).withColumns(terms)
+    ranged, is_hot = split_hot_keys(rows, keys, order[0])
+    ranged = ranged.withColumns({name: term for name, (_, term) in aggregates.items()})
 
     def over_earlier(frame: DataFrame, groups: Sequence[str], by: Sequence[str]) -> DataFrame:
-        earlier = Window.partitionBy(*groups).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(*groups).orderBy(*by)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         return frame.withColumns({name: total.over(earlier) for name, total in combined.items()})
 
-    summaries = ranged.groupBy(*keys, RANGE).agg(
-        *(total.alias(name) for name, total in combined.items())
-    )
+    totals = [total.alias(name) for name, total in combined.items()]
+    summaries = ranged.where(is_hot).groupBy(*keys, RANGE).agg(*totals)
     # What came before a range enters it as one extra row that sorts ahead of the real ones.
-    carried = over_earlier(summaries, keys, [RANGE]).dropna("all", subset=list(aggregates))
+    carried = over_earlier(summaries, keys, [RANGE])
     seeded = ranged.withColumn("_real", F.lit(True)).unionByName(carried, allowMissingColumns=True)
     scanned = over_earlier(seeded, [*keys, RANGE], ["_real", *order])
     return scanned.where("_real").drop("_real", RANGE)
@@ -89,10 +106,10 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per key, the value at ascending rank ``p * n / 100``, rounded up, for each named ``p``.
 
-    Counting by range shows which ranges hold the wanted ranks, and only those are sorted. Keys and
-    values must not be null.
+    Counting by range shows which ranges of a hot key hold the wanted ranks, and only those are
+    sorted. Keys and values must not be null.
     """
-    ranged = with_range(rows.select(*keys, column), column)
+    ranged, _ = split_hot_keys(rows.select(*keys, column), keys, column)
     holds_rank = {
         name: F.expr(f"({percent} * _total + 99) DIV 100 BETWEEN _before + 1 AND _before + count")
         for name, percent in percentiles.items()
@@ -107,11 +124,12 @@ def exact_percentiles(
         .drop("count")
     )
     so_far_in_range = F.sum("count").over(Window.partitionBy(*keys, RANGE).orderBy(column))
+    picks = [F.max(F.when(holds, F.col(column))).alias(name) for name, holds in holds_rank.items()]
     return (
         lookup(ranged, wanted_ranges, [*keys, RANGE], "inner")
         .groupBy(*keys, RANGE, "_total", "_before", column)
         .count()
         .withColumn("_before", F.col("_before") + so_far_in_range - F.col("count"))
         .groupBy(*keys)
-        .agg(*(F.max(F.when(holds, F.col(column))).alias(name) for name, holds in holds_rank.items()))
+        .agg(*picks)
     )

@@ -85,7 +85,7 @@ def table_changes(
 
 
 def as_versions(judged: DataFrame, table: TableSpec, columns: Sequence[str]) -> DataFrame:
-    """Pick one table's applicable messages from ``validate``'s output, as the centre stores them."""
+    """One table's applicable messages among judged ones, as the centre stores them."""
     versions = judged.where(on_topics([table]) & is_applicable()).select(*columns, "seq")
     if table.stored_as_synced and "is_sync" in columns:
         return versions.withColumn("is_sync", F.lit(1))

@@ -10,7 +10,7 @@ from sitesync.catalog import GUARDED_TABLES, MACHINE_MAPPINGS, ORDERS, RESULTS
 from sitesync.operators.capture import RESULT_CAPTURE
 from sitesync.operators.decode import on_topics
 from sitesync.operators.joins import lookup
-from sitesync.operators.merge import after_stored, rule_for
+from sitesync.operators.merge import StatusOnlyRises, after_stored, rule_for
 from sitesync.operators.ordered import with_previous
 from sitesync.operators.validate import RECORD_KEY, applicable_messages, is_applicable, validate
 from sitesync.plans.replicas import merged_table, stored_statuses, table_versions
@@ -64,7 +64,8 @@ def reconcile_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lost_result_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrected result values that the centre ignored because their status had not risen."""
-    versions = table_versions(spark, data_dir, RESULTS, ["db_status", "result_text", "modified_date"])
+    columns = ["db_status", "result_text", "modified_date"]
+    versions = table_versions(spark, data_dir, RESULTS, columns)
     version = F.struct("modified_date", "seq", "result_text")
     by_status = versions.groupBy(*RESULTS.key, "db_status").agg(
         F.min_by(version, F.struct("seq")).alias("first"),
@@ -86,6 +87,30 @@ def lost_result_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ignored_status_rollbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and results that a site took back to a lower status, which the centre never follows.
+
+    The centre may thus show as released a result that its site has withdrawn. A record is listed
+    if its most recent edit, ties going to the last arrival, is newer and lower than the held row.
+    """
+    feed = read_feed(spark, data_dir)
+    messages = applicable_messages(feed, GUARDED_TABLES, ["db_status", "modified_date"])
+    changes = messages.select(*RECORD_KEY, "seq", "db_status", "modified_date")
+    versions = after_stored(stored_statuses(spark, data_dir), changes)
+    both = versions.groupBy(*RECORD_KEY).agg(
+        StatusOnlyRises(RECORD_KEY).winner(versions).alias("held"),
+        F.max(F.struct("modified_date", "seq", "db_status")).alias("edit"),
+    )
+    is_newer = F.col("edit.modified_date") > F.col("held.modified_date")
+    return both.where(is_newer & (F.col("edit.db_status") < F.col("held.db_status"))).select(
+        *RECORD_KEY,
+        F.col("held.db_status").alias("centre_status"),
+        F.col("edit.db_status").alias("site_status"),
+        F.col("edit.modified_date").alias("rolled_back_at"),
+        F.col("edit.seq").alias("seq"),
+    )
+
+
 def frozen_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and results that can never change because they were first stored without a status."""
     messages = applicable_messages(read_feed(spark, data_dir), GUARDED_TABLES, ["db_status"])
@@ -169,6 +194,7 @@ def _known_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 JOBS = (
     reconcile_results,
     lost_result_corrections,
+    ignored_status_rollbacks,
     frozen_rows,
     stale_overwrites,
     order_id_gaps,

@@ -134,7 +134,8 @@ def _distinct_faults(hits: DataFrame, faults: DataFrame) -> DataFrame:
     fault = ["source_site", "id"]
     crowding = hits.groupBy(*_TUBE).agg(F.count("*").alias("orders"))
     filings = pin(lookup(faults.distinct(), crowding, _TUBE, "inner"))
-    homes = filings.groupBy(*fault).agg(F.max(F.struct("orders", "barcode"))["barcode"].alias("home"))
+    busiest = F.max(F.struct("orders", "barcode"))["barcode"]
+    homes = filings.groupBy(*fault).agg(busiest.alias("home"))
 
     at_home = homes.groupBy("source_site", F.col("home").alias("barcode")).count()
     in_bulk = lookup(hits, at_home, _TUBE, "inner")

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitesync.catalog import BROKER_STATUS, GUARDED_TABLES, VERSION_LOG, TableSpec
+from sitesync.catalog import BROKER_STATUS, GUARDED_TABLES, TABLES, VERSION_LOG, TableSpec
 from sitesync.functions.times import seconds_between
+from sitesync.operators.decode import decode, on_topics
 from sitesync.operators.ordered import exact_percentiles, with_preceding
+from sitesync.operators.sessions import Sessions
 from sitesync.operators.validate import applicable_messages
 from sitesync.plans.replicas import merged_table
 from sitesync.sources.tables import read_feed
@@ -59,8 +61,25 @@ def broker_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(F.when(~is_down, F.col("created_at"))).alias("up_at"),
         )
         .where(F.col("reports") > 0)
+        .drop("outage_no")
+    )
+    return outages.withColumn("down_seconds", seconds_between("down_from", "up_at"))
+
+
+def resync_episodes(
+    spark: SparkSession, data_dir: str, *, gap_seconds: float = 600, fewest_messages: int = 5
+) -> DataFrame:
+    """When each site ran a full resync, which explains spikes in volume and in late changes.
+
+    Only a resync sends rows that are already flagged as synced, so an episode is a run of such
+    messages without a pause longer than ``gap_seconds``.
+    """
+    messages = decode(read_feed(spark, data_dir).where(on_topics(TABLES)), TABLES, ["is_sync"])
+    runs = Sessions(["source_site"], gap_seconds)
+    episodes = runs.resolve(runs.spans(messages.where(F.col("is_sync") == 1), "arrived_at"))
+    return episodes.where(F.col("events") >= fewest_messages).selectExpr(
+        "source_site", "first_at AS started_at", "last_at AS ended_at", "events AS messages"
     )
-    return outages.drop("outage_no").withColumn("down_seconds", seconds_between("down_from", "up_at"))
 
 
 def installed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,4 +100,4 @@ def installed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return computers.withColumn("outdated", parts < computers.select(F.max(parts)).scalar())
 
 
-JOBS = (replication_lag_by_site, broker_downtime, installed_versions)
+JOBS = (replication_lag_by_site, broker_downtime, resync_episodes, installed_versions)

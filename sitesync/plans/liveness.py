@@ -68,12 +68,12 @@ def producer_availability(
     sessions = Sessions(["producer_id"], timeout_seconds)
     beats = usable_beats(read_feed(spark, data_dir, HEARTBEAT_FEED))
     times = beats.select("producer_id", "sent_at").distinct()
-    previous_end = F.lag("until", default=0).over(Window.partitionBy("producer_id").orderBy("first_at"))
+    in_time = Window.partitionBy("producer_id").orderBy("first_at")
     stretches = (
         sessions.resolve(sessions.spans(times, "sent_at"))
         .withColumn("since", into_period(F.col("first_at")))
         .withColumn("until", into_period(F.col("last_at") + seconds(timeout_seconds)))
-        .withColumn("dead_before", F.col("since") - previous_end)
+        .withColumn("dead_before", F.col("since") - F.lag("until", default=0).over(in_time))
     )
     alive = F.sum(F.col("until") - F.col("since")) / MICROS_PER_SECOND
     longest_dead = F.greatest(F.max("dead_before"), into_period(at(end)) - F.max("until"))

@@ -29,9 +29,8 @@ def parse_log_entries(
 ) -> DataFrame:
     """Write the log files as a table of entries by day, keeping multi-line errors together."""
     entries = log_entries(read_feed(spark, data_dir, LOG_FILES))
-    by_day = entries.withColumn("log_date", F.col("logged_at").cast("date"))
-    stored = save_table(by_day.hint("rebalance", "log_date"), output_dir, "log_entries", ["log_date"])
-    return stored.drop("log_date")
+    by_day = entries.withColumn("day", F.col("logged_at").cast("date")).hint("rebalance", "day")
+    return save_table(by_day, output_dir, "log_entries", partition_by=["day"]).drop("day")
 
 
 def capture_cycle_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,20 +45,23 @@ def capture_cycle_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def lines_saying(verb: str) -> Column:
         opening = F.concat(F.lit(f"{verb} table="), "topic", F.lit(" id="))
-        return F.size(F.filter("sendings", lambda message: message.startswith(opening))).cast("bigint")
+        matching = F.filter("sendings", lambda message: message.startswith(opening))
+        return F.size(matching).cast("bigint")
 
     def closed_by(verb: str) -> Column:
-        return header_message(F.col("next_line")) == F.concat(F.lit(f"cycle {verb} table="), "topic")
+        closing = F.concat(F.lit(f"cycle {verb} table="), "topic")
+        return header_message(F.col("next_line")) == closing
 
     first_line = F.col("lines")[0]
     sending_lines = F.filter("lines", lambda line: header_time(line, _SENDING).isNotNull())
+    outcome = F.when(closed_by("end"), "completed").when(closed_by("failed"), "failed")
     cycles = (
         sections(read_feed(spark, data_dir, LOG_FILES), is_cycle_line)
         .withColumn("started_at", header_time(first_line, f"(?=cycle start){_CYCLE}"))
         .where(F.col("started_at").isNotNull())
         .withColumn("topic", F.regexp_extract(header_message(first_line), _CYCLE, 2))
         .withColumn("sendings", F.transform(sending_lines, header_message))
-        .withColumn("outcome", F.when(closed_by("end"), "completed").when(closed_by("failed"), "failed"))
+        .withColumn("outcome", outcome)
     )
     duration = seconds_between("started_at", header_time(F.col("next_line")))
     return cycles.select(

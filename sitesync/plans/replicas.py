@@ -23,6 +23,7 @@ from sitesync.catalog import (
 from sitesync.operators.joins import lookup, stack
 from sitesync.operators.merge import LatestWins, StatusOnlyRises, after_stored, rule_for
 from sitesync.operators.validate import RECORD_KEY, applicable_messages, table_changes
+from sitesync.session import shuffle_partitions
 from sitesync.sources.store import TableStore, open_store, save_table
 from sitesync.sources.tables import ENVELOPE, read_central_table, read_feed, read_site_table
 
@@ -58,13 +59,14 @@ def merged_table(
 
 
 def stored_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic, key and status of the orders and results that the centre held before the feed."""
+    """The key, status and edit time of the orders and results held before the feed."""
     return stack(
         read_central_table(spark, data_dir, table).select(
             F.lit(table.topic).alias("topic"),
             F.col(table.id_column).alias("record_id"),
             "location_id",
             "db_status",
+            "modified_date",
         )
         for table in GUARDED_TABLES
     )
@@ -110,7 +112,7 @@ def merge_version_log(
 def merge_machine_mappings(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Consolidate mappings by machine, parameter and site, keeping the first id and creation time."""
+    """Consolidate mappings by machine, parameter and site; the first id and creation time stay."""
     return merge_into_replica(spark, data_dir, MACHINE_MAPPINGS, output_dir).drop("seq")
 
 
@@ -166,8 +168,9 @@ def consolidated_results(
     joined = lookup(results, orders.withColumnRenamed("db_status", "order_status"), ORDERS.key)
     joined = lookup(lookup(joined, patients, PATIENTS.key), sites, ["location_id"])
     context = ["barcode_no", "order_status", "patient_id", "patient_name", "location_name"]
-    # Rebalancing gives a small site one file and spreads a large one over many tasks.
-    by_site = joined.select(*RESULTS.key, *details, *context).hint("rebalance", "location_id")
+    table = joined.select(*RESULTS.key, *details, *context)
+    # Ranges give a small site one file and spread a large one over many tasks.
+    by_site = table.repartitionByRange(shuffle_partitions(spark), "location_id", "result_id")
     return save_table(by_site, output_dir, "consolidated_results", partition_by=["location_id"])
 
 

@@ -37,7 +37,8 @@ def approx_distinct_records(
         F.hll_sketch_agg(record, _SKETCH_REGISTER_BITS).alias("sketch"),
     )
     sketches = save_table(daily, output_dir, "record_sketches")
-    return sketches.groupingSets([["topic", "arrival_date"], ["topic"]], "topic", "arrival_date").agg(
+    per_day = ["topic", "arrival_date"]
+    return sketches.groupingSets([per_day, ["topic"]], *per_day).agg(
         F.sum("messages").alias("messages"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_records"),
     )
@@ -47,7 +48,8 @@ def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the daily median and tail of replication lag over the whole chain, in one pass."""
     percents = (50, 90, 99)
     lags = replication_lags(spark, data_dir, [ORDERS, RESULTS, PATIENTS, LOG_EXCEPTIONS])
-    estimates = F.percentile_approx("lag", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    shares = [percent / 100 for percent in percents]
+    estimates = F.percentile_approx("lag", shares, _QUANTILE_ACCURACY)
     return lags.groupBy("topic", F.col("arrived_at").cast("date").alias("arrival_date")).agg(
         F.count("*").alias("messages"),
         *(estimates[place].alias(f"p{percent}_seconds") for place, percent in enumerate(percents)),
@@ -84,7 +86,8 @@ def approx_missing_results(
     number their rows densely, so this takes a few bits per key, as a Bloom filter would, but misses
     nothing.
     """
-    known = table_versions(spark, data_dir, RESULTS, []).withColumnRenamed("location_id", "source_site")
+    at_centre = table_versions(spark, data_dir, RESULTS, [])
+    known = at_centre.withColumnRenamed("location_id", "source_site")
     by_site = _id_bitmaps(known, "known").sortWithinPartitions("source_site", "word_no")
     summaries = save_table(by_site, output_dir, "known_result_ids")
 

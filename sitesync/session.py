@@ -24,3 +24,7 @@ def build_session(
     """Start or reuse a session. The jobs give the same results in any other session."""
     builder = SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -38,6 +40,16 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    @contextmanager
+    def temporary_child(self) -> Iterator[SharedPath]:
+        """Make a folder with a new name inside this one, and remove just that folder afterwards."""
+        child = self / f"scratch-{uuid4().hex}"
+        self._files.mkdirs(child._path)
+        try:
+            yield child
+        finally:
+            self._files.delete(child._path, True)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -22,7 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitesync.operators.joins import broadcast_if_small, lookup
-from sitesync.operators.merge import COMMIT_NO, KeepAll, MergeRule
+from sitesync.operators.merge import (
+    COMMIT_NO,
+    FirstWins,
+    KeepAll,
+    KeepFirstIdentity,
+    LatestWins,
+    MergeRule,
+    StatusOnlyRises,
+)
+from sitesync.operators.sessions import Sessions
 from sitesync.parallel import run_side_by_side
 from sitesync.sources.files import SharedPath
 from sitesync.sources.workspace import output_folder, pin
@@ -30,6 +39,10 @@ from sitesync.sources.workspace import output_folder, pin
 # This many folders of the same generation are rewritten as one. That keeps both the folders per
 # table and the rewrites per row logarithmic in the number of commits.
 _FOLDERS_PER_GENERATION = 8
+_RULES_BY_NAME = {
+    rule.__name__: rule
+    for rule in (FirstWins, KeepFirstIdentity, LatestWins, Sessions, StatusOnlyRises)
+}
 
 
 @dataclass(frozen=True)
@@ -50,7 +63,11 @@ class _Table:
 
 
 class TableStore:
-    """The tables below ``root`` as of the newest commit. Tables without a rule only grow."""
+    """The tables below ``root`` as of the newest commit.
+
+    ``rules`` say how tables merge; one without a rule only grows. They are saved with the tables,
+    so readers need not know them and a later writer cannot change them.
+    """
 
     def __init__(
         self, spark: SparkSession, root: str, rules: Mapping[str, MergeRule] | None = None
@@ -65,6 +82,10 @@ class TableStore:
             saved = json.loads(self._commit_file(self.version).read_text())
             self.progress = saved["progress"]
             self._tables = {name: _Table(**table) for name, table in saved["tables"].items()}
+            for name, (kind, settings) in saved["rules"].items():
+                stored_rule = _RULES_BY_NAME[kind](**settings)
+                if _described(self._rules.setdefault(name, stored_rule)) != [kind, settings]:
+                    raise ValueError(f"{name} in {self.root} was written under {stored_rule}")
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -90,7 +111,7 @@ class TableStore:
         """Write rows for a table without making them visible."""
         folder = f"{name}/{uuid4().hex}"
         self._stamped(rows).write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
-        return Written(folder, {column: kind for column, kind in rows.dtypes if column != COMMIT_NO})
+        return Written(folder, dict(rows.drop(COMMIT_NO).dtypes))
 
     def write_split(self, name: str, rows: DataFrame, column: str) -> dict[str, Written]:
         """Write, in one job, a folder per value of ``column`` for separate commits to append."""
@@ -119,8 +140,9 @@ class TableStore:
         tables = self._tables | dict(run_side_by_side(self.spark, change, [*append, *replace]))
         progress = {**self.progress, **(progress or {})}
         listing = {name: asdict(table) for name, table in tables.items()}
+        rules = {name: _described(rule) for name, rule in self._rules.items() if name in tables}
         self._commit_file(self.version + 1).create_text(
-            json.dumps({"progress": progress, "tables": listing})
+            json.dumps({"progress": progress, "tables": listing, "rules": rules})
         )
         self.version, self.progress, self._tables = self.version + 1, progress, tables
 
@@ -188,3 +210,8 @@ def save_table(
     store = open_store(rows.sparkSession, output_dir, name)
     store.commit(replace={name: store.write(name, rows, partition_by)})
     return store.read(name)
+
+
+def _described(rule: MergeRule) -> list:
+    """A rule's kind and settings, exactly as they read back from a commit."""
+    return json.loads(json.dumps([type(rule).__name__, asdict(rule)]))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from sitesync.catalog import TableSpec
 from sitesync.sources.files import SharedPath
@@ -58,7 +60,8 @@ def scan_feed(spark: SparkSession, data_dir: str, name: str = CHANGE_FEED) -> Da
 
 def read_feed(spark: SparkSession, data_dir: str, name: str = CHANGE_FEED) -> DataFrame:
     """A feed that is about to be parsed, spread over all cores."""
-    return _spread(scan_feed(spark, data_dir, name), SharedPath(spark, table_path(data_dir, name)))
+    path = SharedPath(spark, table_path(data_dir, name))
+    return _spread(scan_feed(spark, data_dir, name), path, feed_columns(name)[:1])
 
 
 def stream_feed(
@@ -67,7 +70,7 @@ def stream_feed(
     name: str,
     *,
     max_bytes: int | None = None,
-    spread: bool = True,
+    spread_by: Sequence[Column | str] = ("seq",),
 ) -> DataFrame:
     """A feed as a stream of the files that appear in it, at most ``max_bytes`` per trigger."""
     path = SharedPath(spark, table_path(data_dir, name))
@@ -77,19 +80,19 @@ def stream_feed(
     # The file source takes a folder or a pattern, so a lone file is named by a pattern.
     location = table_path(data_dir, f"{{{name}}}") if path.is_file() else str(path)
     stream = reader.parquet(location).select(*feed_columns(name))
-    return _spread(stream, path) if spread else stream
+    return _spread(stream, path, spread_by)
 
 
 def feed_columns(feed: str) -> list[str]:
     return [entry.split()[0] for entry in FEED_SCHEMAS[feed].split(",")]
 
 
-def _spread(rows: DataFrame, path: SharedPath) -> DataFrame:
-    """Shuffle a feed only if it is too small to give every core a split.
+def _spread(rows: DataFrame, path: SharedPath, by: Sequence[Column | str]) -> DataFrame:
+    """Shuffle a feed only if it is so small that most cores would get no split.
 
     JSON compresses tenfold, so a few megabytes on disk are already seconds of parsing.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if path.size() >= cores * _SMALLEST_SPLIT_BYTES:
+    if not by or path.size() >= cores * _SMALLEST_SPLIT_BYTES // 2:
         return rows
-    return rows.repartition(cores, rows.columns[0])
+    return rows.repartition(cores, *by)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitesync.sources.files import SharedPath
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -41,12 +43,22 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``pin``, but as Parquet, so that the planner learns the true size.
+
+    A checkpoint keeps the size that was estimated before. In a loop of joins those estimates
+    multiply until computing with them takes longer than the work itself.
+    """
+    return _written(rows, fresh_folder(rows.sparkSession, "pinned"), ())
+
+
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold a bounded batch by column while several writers each take their part of it."""
-    rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()
+def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Hold ``rows`` as Parquet while several jobs each read their columns of it."""
+    with SharedPath(rows.sparkSession, shared_root(rows.sparkSession)).temporary_child() as folder:
+        yield _written(rows, str(folder / "rows"), partition_by)
+
+
+def _written(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

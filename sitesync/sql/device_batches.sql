@@ -1,6 +1,7 @@
 -- uses: messages
--- The device messages whose batch of 200 holds no invalid message.
-SELECT * FROM (
+-- The device messages in batches of 200; a batch is void if it holds an invalid message.
+SELECT *, bool_or(invalid) OVER (PARTITION BY batch_no) AS void
+FROM (
     SELECT *, (row_number() OVER (ORDER BY seq) - 1) // 200 + 1 AS batch_no,
            topic = 'dbo.MachineMapping' AS is_mapping,
            (is_mapping OR topic = 'dbo.AppVersionLog') AND num['IsSync'] IS DISTINCT FROM 0
@@ -9,4 +10,3 @@ SELECT * FROM (
                AND (num['MachineFId'] IS NULL OR num['TestParamFID'] IS NULL) AS invalid
     FROM messages WHERE route = 'device'
 )
-QUALIFY NOT bool_or(invalid) OVER (PARTITION BY batch_no)

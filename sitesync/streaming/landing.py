@@ -49,7 +49,8 @@ def route_feed_by_topic(
         "table": F.when(on_topics(TABLES), F.col("topic")).otherwise(_UNKNOWN),
         "arrival_date": F.col("arrived_at").cast("date"),
     }
-    routed = change_stream(spark, data_dir, options, spread=False).withColumns(folders)
+    feed = change_stream(spark, data_dir, options, spread_by=list(folders.values()))
+    routed = feed.withColumns(folders)
     root = output_folder(spark, output_dir, "routed-feed")
     stored = append_to_folder(routed, root, "messages", options, partition_by=list(folders))
     return stored.groupBy("topic", "arrival_date", "route").agg(
@@ -110,12 +111,13 @@ def archive_log_files(
 
     An empty file is recorded as one row with ``line_no`` 0.
     """
-    files = stream_feed(spark, data_dir, LOG_FILES, max_bytes=options.max_batch_bytes, spread=False)
+    day, limit = F.col("picked_up_at").cast("date"), options.max_batch_bytes
+    files = stream_feed(spark, data_dir, LOG_FILES, max_bytes=limit, spread_by=[day])
     clock = F.regexp_extract(F.col("picked_up_at").cast("string"), r"\d\d:\d\d:\d\d", 0)
     stem = F.regexp_replace("file_name", r"\.log\z", "")
     archived_name = F.concat(stem, F.lit("_"), F.translate(clock, ":", "-"), F.lit(".log"))
     named = with_lines(files.where(is_log_file())).withColumns(
-        {"archive_date": F.col("picked_up_at").cast("date"), "archived_name": archived_name}
+        {"archive_date": day, "archived_name": archived_name}
     )
     lines = named.select(
         "file_id",
@@ -128,7 +130,9 @@ def archive_log_files(
     return append_to_folder(lines, root, "lines", options, partition_by=["archive_date"])
 
 
-def _start_position(spark: SparkSession, data_dir: str, root: str, joined_at: datetime) -> int | None:
+def _start_position(
+    spark: SparkSession, data_dir: str, root: str, joined_at: datetime
+) -> int | None:
     saved = SharedPath(spark, root) / "start_position.json"
     if not saved.exists():
         feed = scan_feed(spark, data_dir, HEARTBEAT_FEED)

@@ -18,7 +18,7 @@ from sitesync.operators.validate import (
 )
 from sitesync.plans.replicas import on_top_of_stored, open_replicas
 from sitesync.sources.store import TableStore
-from sitesync.sources.workspace import cached
+from sitesync.sources.workspace import scratch_table
 from sitesync.streaming.runner import DRAIN, Batch, StreamOptions, consume_in_order
 
 
@@ -45,7 +45,7 @@ def replicate(
 
     def apply(batch: Batch) -> None:
         decoded = validate(batch.rows, tables, columns, AUDIT_READINGS if audit else None)
-        with cached(without_accepted_payloads(decoded)) as judged:
+        with scratch_table(without_accepted_payloads(decoded)) as judged:
             writes = {table.name: versions(judged, table) for table in tables}
             writes["quarantine"] = rejected_messages(judged)
             if audit:

@@ -13,7 +13,7 @@ from math import ceil
 from threading import Lock
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -29,7 +29,7 @@ from sitesync.sources.tables import (
     feed_columns,
     stream_feed,
 )
-from sitesync.sources.workspace import fresh_folder
+from sitesync.sources.workspace import scratch_table
 
 
 @dataclass(frozen=True)
@@ -84,13 +84,14 @@ def change_stream(
     options: StreamOptions,
     topics: Sequence[str] | None = None,
     *,
-    spread: bool = True,
+    spread_by: Sequence[Column | str] = ("seq",),
 ) -> DataFrame:
     """Some or all topics of the change feed, in bounded batches of no particular order."""
     if options.kafka:
         wanted = topics or [table.topic for table in TABLES]
         return options.kafka.subscribe(spark, wanted, options.max_batch_messages)
-    feed = stream_feed(spark, data_dir, CHANGE_FEED, max_bytes=options.max_batch_bytes, spread=spread)
+    limit = options.max_batch_bytes
+    feed = stream_feed(spark, data_dir, CHANGE_FEED, max_bytes=limit, spread_by=spread_by)
     return feed.where(F.col("topic").isin(*topics)) if topics else feed
 
 
@@ -156,12 +157,10 @@ def _by_arrival(backlog: DataFrame, limit: int) -> Iterator[tuple[DataFrame, int
         yield backlog, None
         return
     # Sorting the backlog into folders once spares scanning all of it again for every piece.
-    spool = fresh_folder(backlog.sparkSession, "backlog")
-    ranged = with_range(backlog, "seq", pieces)
-    ranged.hint("rebalance", RANGE).write.partitionBy(RANGE).parquet(spool)
-    spooled = backlog.sparkSession.read.schema(ranged.schema).parquet(spool)
-    for piece, last_seq in sorted(spooled.groupBy(RANGE).agg(F.max("seq")).collect()):
-        yield spooled.where(F.col(RANGE) == piece).drop(RANGE), last_seq
+    ranged = with_range(backlog, F.col("seq"), pieces).hint("rebalance", RANGE)
+    with scratch_table(ranged, partition_by=[RANGE]) as spooled:
+        for piece, last_seq in sorted(spooled.groupBy(RANGE).agg(F.max("seq")).collect()):
+            yield spooled.where(F.col(RANGE) == piece).drop(RANGE), last_seq
 
 
 def _consume(
@@ -175,7 +174,7 @@ def _consume(
     writing = Lock()
 
     def on_trigger(rows: DataFrame, batch_id: int) -> None:
-        # After a stop Spark repeats its last trigger, which may have been committed in part or whole.
+        # After a stop Spark repeats its last trigger, some or all of which may be committed.
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         trigger = f"{query_id}/{batch_id}"
         if store.progress.get("trigger") == trigger:
@@ -193,7 +192,8 @@ def _consume(
             if sweep and "trigger" in store.progress:
                 sweep.run(datetime.now())
 
-    _run(stream.writeStream.outputMode("update").foreachBatch(on_trigger), store.root, options, on_tick)
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_trigger)
+    _run(writer, store.root, options, on_tick)
     if "trigger" not in store.progress:
         # Nothing has arrived yet, but readers should still find the tables.
         nothing = empty_frame(store.spark, stream.schema.simpleString())

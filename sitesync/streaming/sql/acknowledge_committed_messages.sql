@@ -1,3 +1,3 @@
--- uses: committed_device_messages
+-- uses: device_batches
 SELECT seq, batch_no, topic AS table_name, record_id::VARCHAR AS record_id, site
-FROM committed_device_messages
+FROM device_batches WHERE NOT void

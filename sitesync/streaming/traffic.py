@@ -11,9 +11,14 @@ from sitesync.functions.times import at, seconds
 from sitesync.operators.joins import broadcast_if_small, stack
 from sitesync.operators.merge import COMMIT_NO, LatestWins
 from sitesync.operators.ordered import with_preceding, with_previous
-from sitesync.operators.validate import applicable_messages, judged_by_identity_only, validate
+from sitesync.operators.validate import (
+    RECORD_KEY,
+    applicable_messages,
+    judged_by_identity_only,
+    validate,
+)
 from sitesync.sources.store import TableStore, open_store
-from sitesync.sources.workspace import cached, pin
+from sitesync.sources.workspace import pin, scratch_table
 from sitesync.streaming.runner import (
     DRAIN,
     Batch,
@@ -42,9 +47,11 @@ def stream_feed_throughput(
     store = open_store(spark, output_dir, "throughput", {"windows": LatestWins(key, COMMIT_NO)})
     size = F.coalesce(F.octet_length("payload"), F.lit(0)).cast("bigint")
     windows = (
-        change_stream(spark, data_dir, options, spread=False)
+        change_stream(spark, data_dir, options, spread_by=())
         .groupBy(F.window("arrived_at", "1 hour")["start"].alias("window_start"), *key[1:])
-        .agg(F.count("*").alias("messages"), F.sum(size).alias("bytes"), F.max(size).alias("largest"))
+        .agg(
+            F.count("*").alias("messages"), F.sum(size).alias("bytes"), F.max(size).alias("largest")
+        )
     )
     consume(windows, store, lambda batch: batch.commit(append={"windows": batch.rows}), options)
     return (
@@ -72,7 +79,8 @@ def stream_bad_message_alerts(
     The table ``alerts`` gets one row for a window, when it first reaches the threshold. The result
     shows the windows that are at or above it now, with their current counts.
     """
-    store = open_store(spark, output_dir, "alerts", {"windows": LatestWins(_SITE_WINDOW, COMMIT_NO)})
+    upserts = {"windows": LatestWins(_SITE_WINDOW, COMMIT_NO)}
+    store = open_store(spark, output_dir, "alerts", upserts)
     judged = validate(change_stream(spark, data_dir, options), judged_by_identity_only(TABLES))
     sliding_hour = F.window("arrived_at", "1 hour", "15 minutes")
     windows = (
@@ -83,7 +91,7 @@ def stream_bad_message_alerts(
     is_alarming = F.col("bad_messages") * 100 >= F.col("messages") * threshold_percent
 
     def apply(batch: Batch) -> None:
-        with cached(batch.rows) as updated:
+        with scratch_table(batch.rows) as updated:
             raised = store.unseen("alerts", updated.where(is_alarming), _SITE_WINDOW)
             batch.commit(append={"windows": updated, "alerts": raised})
 
@@ -130,20 +138,20 @@ def stream_late_changes(
     tolerance_seconds: float = 3600,
 ) -> DataFrame:
     """Copy to a side table the order and result changes that lag their site's newest one."""
-    key = ["topic", "location_id"]
+    key, edited = ["topic", "location_id"], F.col("modified_date")
     store = open_store(spark, output_dir, "late-changes")
 
     def apply(batch: Batch) -> None:
         messages = applicable_messages(batch.rows, GUARDED_TABLES, ["modified_date"])
-        edits = messages.select("seq", "topic", "record_id", "location_id", "modified_date").dropna()
+        edits = messages.select("seq", *RECORD_KEY, "modified_date").dropna()
         if "newest" in store:
             edits = stack([edits, store.read("newest")])
         edits = pin(edits)
-        scanned = with_preceding(edits, key, ["seq"], {"newest_seen": (F.max, F.col("modified_date"))})
-        late = scanned.where(F.col("modified_date") < F.col("newest_seen") - seconds(tolerance_seconds))
+        scanned = with_preceding(edits, key, ["seq"], {"newest_seen": (F.max, edited)})
+        late = scanned.where(edited < F.col("newest_seen") - seconds(tolerance_seconds))
         batch.commit(
             append={"late_changes": batch.rows.join(broadcast_if_small(late), ["seq", "topic"])},
-            replace={"newest": edits.groupBy(*key).agg(F.max("modified_date").alias("modified_date"))},
+            replace={"newest": edits.groupBy(*key).agg(F.max(edited).alias("modified_date"))},
         )
 
     consume_in_order(data_dir, GUARDED_TABLES, store, apply, options)

@@ -19,7 +19,7 @@ _WORKERS = 6
 def checked_in_background(
     request: pytest.FixtureRequest, check: Callable[..., None]
 ) -> Iterator[dict[tuple[Hashable, ...], Future]]:
-    """Call ``check`` with the parameters of every selected test that uses the requesting fixture."""
+    """Call ``check`` with the parameters of each selected test that uses the fixture."""
     users = [item for item in request.session.items if request.fixturename in item.fixturenames]
     cases = [tuple(item.callspec.params.values()) for item in users]
     pool = ThreadPoolExecutor(_WORKERS)

@@ -31,7 +31,8 @@ _TEXTS = {
     "parameter_code": ["NA", "K", "na"],
     "patient_id": [*(f"PC{card}" for card in range(150)), " pc1 ", "", " "],
     "patient_name": [
-        *("Zoë Abc", " ZOË  ABC ", "Zoe Abc", "Zo Ab", "Zoë Abcde", "Ö", "Xy", "UNKNOWN", "", "𝒜bc"),
+        *("Zoë Abc", " ZOË  ABC ", "Zoe Abc", "Zo Ab", "Zoë Abcde"),
+        *("Ö", "Xy", "UNKNOWN", "", "𝒜bc"),
         *(f"Qu{letter} Vex{other}" for letter in "abcde" for other in ("", "o", "illa")),
     ],
     "result_text": [
@@ -43,7 +44,10 @@ _TEXTS = {
     "test_code": ["SALT", "salt ", "HEMA", ""],
 }
 _OTHER_TEXTS = ["a", "b", " a", "", "null", 'quote " and \\', "línea\nnueva", "🧪", "true", "1.50"]
-_ODD_INTEGERS = ["2", "02", " 2", "+2", "2\n", "", "n/a", "true", True, False, 2.5, 2**40, 2**70, [1]]
+_ODD_INTEGERS = [
+    *("2", "02", " 2", "+2", "2\n", "", "n/a", "true"),
+    *(True, False, 2.5, 2**40, 2**70, [1]),
+]
 _ODD_TEXTS = [7, 0, 4.25, True, {"k": [1, "x y"]}, []]
 _ODD_TIMES = [
     *("2025-03-09", "2025-03-09 02:30", "2025-03-09T02:30:00Z", "2025-03-09T02:30:00.5+05:30"),
@@ -69,7 +73,9 @@ def hostile_tables(seed: int = 1) -> dict[str, list[Row]]:
     ]
     for table in catalog.GUARDED_TABLES:
         keys = dice.sample([(row_id, site) for row_id in range(30) for site in range(3)], 25)
-        tables[f"central_{table.name}"] = [_row(dice, table) | dict(zip(table.key, k)) for k in keys]
+        tables[f"central_{table.name}"] = [
+            _row(dice, table) | dict(zip(table.key, k)) for k in keys
+        ]
     return {name: dice.sample(rows, len(rows)) for name, rows in tables.items()}
 
 
@@ -83,8 +89,11 @@ def _value(dice: random.Random, field: Field) -> Any:
     if field.type == "string":
         return dice.choice(_TEXTS.get(field.column, _OTHER_TEXTS))
     if field.type == "timestamp_ntz":
-        start = dice.choice([datetime(2025, 3, 5), datetime(2025, 3, 7), datetime(2025, 3, 9, 1, 45)])
-        return start + timedelta(minutes=5 * dice.randrange(20)) + _TICK * dice.choice([-1, 0, 0, 1])
+        start = dice.choice(
+            [datetime(2025, 3, 5), datetime(2025, 3, 7), datetime(2025, 3, 9, 1, 45)]
+        )
+        on_the_grid = start + timedelta(minutes=5 * dice.randrange(20))
+        return on_the_grid + _TICK * dice.choice([-1, 0, 0, 1])
     pools = {
         "db_status": [0, 1, 2, 3, 3, 4, 5, 5, 5, 6, -1],
         "is_deleted": [0, 0, 0, 1, 2],
@@ -136,7 +145,8 @@ def _change_feed(dice: random.Random) -> list[Row]:
             table = dice.choice(tables)
             # Device messages break only midway, so that some strict batches commit and others not.
             keep_keys = table.route == "device" and not 700 < number < 1000
-            topic = dice.choice(["dbo.orders", "a/b=c", ""]) if dice.random() < 0.02 else table.topic
+            is_stray = dice.random() < 0.02
+            topic = dice.choice(["dbo.orders", "a/b=c", ""]) if is_stray else table.topic
             payload = _payload(dice, table, keep_keys)
             message = {"topic": topic, "source_site": _site(dice), "payload": payload}
         delay = dice.choice([*[timedelta(0)] * 20, -_TICK, timedelta(hours=2), timedelta(days=1)])
@@ -170,7 +180,9 @@ def _log_file(dice: random.Random, file_id: int) -> Row:
         table = f"table={dice.choice(['dbo.Orders', 'dbo.Orders', 'dbo.Machine', 'dbo.Other'])}"
         row_id = f"id={dice.choice([1, 2, 777, '007', 'none', '1' * 19])}"
         stamp = f"2025-03-09 02:{number:02d}:00,{dice.randrange(1000):03d}"
-        header = dice.choice([*[f"{stamp} INFO "] * 12, "2025-02-30 01:00:00,000 INFO ", f"{stamp} info ", ""])
+        header = dice.choice(
+            [*[f"{stamp} INFO "] * 12, "2025-02-30 01:00:00,000 INFO ", f"{stamp} info ", ""]
+        )
         sayings = [
             *[f"cycle start {table}", f"cycle end {table}", f"sent {table} {row_id}"] * 3,
             *(f"cycle failed {table}", f"send failed {table} {row_id}", f"cycle start {table} "),

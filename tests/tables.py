@@ -85,14 +85,18 @@ def in_fixed_order(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
-def executed_plan(frame: DataFrame) -> str:
-    """The physical plan as it stands after running the query."""
-    frame.collect()
+def planned(frame: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
 
 
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan as adaptive execution left it."""
+    frame.collect()
+    return planned(frame)
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as database:
         for table in SCHEMAS:

@@ -18,7 +18,10 @@ def shared_session(spark, monkeypatch):
 def test_every_job_needs_only_a_session_and_a_folder():
     for job in all_jobs().values():
         parameters = inspect.signature(job).parameters.values()
-        assert [each.name for each in parameters if each.default is each.empty] == ["spark", "data_dir"]
+        assert [each.name for each in parameters if each.default is each.empty] == [
+            "spark",
+            "data_dir",
+        ]
 
 
 def test_help_lists_every_job(capsys):
@@ -38,6 +41,15 @@ def test_keyword_arguments_become_options(spark, small_dir, tmp_path):
 def test_stream_and_table_options_reach_the_job(spark, small_dir, tmp_path, capsys):
     captured, replicated = str(tmp_path / "captured"), str(tmp_path / "replicated")
     main(["capture_full_resync", small_dir, "--tables", "machines", "--output-dir", captured])
-    main(["replicate_device_stream", captured, "--max-batch-messages", "400", "--output-dir", replicated])
+    main(
+        [
+            "replicate_device_stream",
+            captured,
+            "--max-batch-messages",
+            "400",
+            "--output-dir",
+            replicated,
+        ],
+    )
     assert "dbo.Machine" in capsys.readouterr().out
     assert TableStore(spark, replicated).version == 2

@@ -58,7 +58,12 @@ def test_batch_boundaries_do_not_matter(versions, rule, cut):
 
 
 def test_a_stored_row_comes_before_every_message(spark):
-    rows = [(1, None, None, "stored"), (1, -5, 9, "sent"), (2, None, 3, "stored"), (2, -5, 3, "sent")]
+    rows = [
+        (1, None, None, "stored"),
+        (1, -5, 9, "sent"),
+        (2, None, 3, "stored"),
+        (2, -5, 3, "sent"),
+    ]
     versions = spark.createDataFrame(rows, "key int, seq bigint, db_status int, body string")
     assert tuples(StatusOnlyRises(["key"]).resolve(versions), "body") == [("stored",)] * 2
     assert tuples(LatestWins(["key"]).resolve(versions), "body") == [("sent",)] * 2

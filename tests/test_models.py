@@ -61,7 +61,10 @@ def test_turnaround_beats_the_median_of_each_test(spark, medium_dir):
 def test_turnaround_falls_back_for_unseen_sites_and_tests(spark, tmp_path):
     def result(day, minutes, site, test):
         created = datetime(2025, 3, day, 9)
-        times = {"created_date": created, "result_received_date": created + timedelta(minutes=minutes)}
+        times = {
+            "created_date": created,
+            "result_received_date": created + timedelta(minutes=minutes),
+        }
         return {"result_id": day, "source_site": site, "test_code": test, **times}
 
     new = result(7, 999, site=2, test="NEW")
@@ -105,7 +108,10 @@ def test_forecast_beats_the_hourly_mean(spark, medium_dir):
 
 def test_forecast_ignores_a_resend_and_the_day_it_predicts(spark, tmp_path):
     days = [*range(3, 10)] * 2 + [5] * 50 + [10] * 9
-    feed = [message(seq, ORDERS, None, arrived_at=datetime(2025, 3, day, 2)) for seq, day in enumerate(days)]
+    feed = [
+        message(seq, ORDERS, None, arrived_at=datetime(2025, 3, day, 2))
+        for seq, day in enumerate(days)
+    ]
     feed.append(message(-1, "new topic", None, arrived_at=datetime(2025, 3, 10, 2)))
     rows = tuples(forecast_feed_volume(spark, write_tables(tmp_path, change_feed=feed)))
     assert [row[2:] for row in rows] == [(9, 2.0) if hour == 2 else (0, 0.0) for hour in range(12)]
@@ -136,7 +142,13 @@ def test_identical_producers_share_a_cluster(spark, tmp_path):
 def test_trimming_keeps_equal_values_and_stops_after_the_last_pass(spark, tmp_path):
     values = {"EQUAL": ["0.1"] * 30, "TAILED": ["1", "2"] * 15 + ["100", "10000", "1000000"]}
     rows = [
-        {"result_id": row_id, "parameter_code": code, "result_text": text, "db_status": 5, "source_site": 1}
+        {
+            "result_id": row_id,
+            "parameter_code": code,
+            "result_text": text,
+            "db_status": 5,
+            "source_site": 1,
+        }
         for code, texts in values.items()
         for row_id, text in enumerate(texts)
     ]
@@ -183,7 +195,10 @@ def test_templates_absorb_variables_and_expose_a_new_fault(spark, tmp_path):
     old, new = datetime(2025, 3, 4), datetime(2025, 3, 10)
     trace = "reader crashed" + "\n  at Stage7.Run(line 12)"
     texts = [
-        *((f"Pump {side} stalled after {count} s", old) for count, side in enumerate(["left", "right", "rear"])),
+        *(
+            (f"Pump {side} stalled after {count} s", old)
+            for count, side in enumerate(["left", "right", "rear"])
+        ),
         ("PUMP left stalled after 9 s", new),
         (trace, old),
         (trace + "\n  at Stage8.Run(line 40)" * 300, old),

@@ -18,6 +18,7 @@ from sitesync.operators.near_matches import near_matches
 from sitesync.operators.ordered import (
     RANGE,
     exact_percentiles,
+    split_hot_keys,
     with_position,
     with_preceding,
     with_previous,
@@ -40,10 +41,17 @@ def skewed(spark):
 
 
 def test_ranges_split_a_hot_key_evenly(skewed):
-    sizes = with_range(skewed, "seq", 16).groupBy("key", RANGE).count()
+    sizes = with_range(skewed, F.col("seq"), 16).groupBy("key", RANGE).count()
     assert sizes.agg(F.max("count")).first()[0] <= 1.25 * 2000 / 16
 
 
+def test_only_hot_keys_are_cut(skewed):
+    ranged, _ = split_hot_keys(skewed, ["key"], "seq")
+    ranges = dict(ranged.groupBy("key").agg(F.count_distinct(RANGE)).collect())
+    assert ranges[0] == 8
+    assert sum(count > 1 for count in ranges.values()) < len(ranges) / 10
+
+
 def test_preceding_aggregates_equal_a_plain_window(skewed):
     aggregates = {combine.__name__: (combine, F.col("value")) for combine in (F.sum, F.min, F.max)}
     earlier = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
@@ -90,15 +98,21 @@ def test_sessions_do_not_depend_on_which_events_come_late(spark, events):
             expected.append((moment, moment, 1))
 
     rule = Sessions(["key"], gap_seconds=5)
-    frame = spark.createDataFrame(moments, "at timestamp_ntz, late boolean").withColumn("key", F.lit(1))
-    early, late = (rule.resolve(rule.spans(frame.where(part), "at")) for part in ("NOT late", "late"))
+    frame = spark.createDataFrame(moments, "at timestamp_ntz, late boolean").withColumn(
+        "key", F.lit(1)
+    )
+    early, late = (
+        rule.resolve(rule.spans(frame.where(part), "at")) for part in ("NOT late", "late")
+    )
     assert tuples(rule.resolve(early.unionByName(late)).drop("key")) == expected
 
 
 def test_components_join_long_chains_and_stars(spark):
     chain = [(node, node + 1) for node in range(300)]
     star = [(1000, node) for node in range(1001, 1200)]
-    edges = spark.createDataFrame([*chain, *star, (2000, 2001), (2001, 2000), (3000, 3000)], "a int, b int")
+    edges = spark.createDataFrame(
+        [*chain, *star, (2000, 2001), (2001, 2000), (3000, 3000)], "a int, b int"
+    )
     members = connected_components(edges).groupBy("component")
     sizes = members.agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
     assert tuples(sizes, "lowest", "size") == [(0, 301), (1000, 200), (2000, 2)]
@@ -136,7 +150,9 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
         "adaptive.advisoryPartitionSizeInBytes": "20k",
     }.items():
         session.conf.set(f"spark.sql.{setting}", value)
-    rows = session.range(0, 60_000, 1, 8).selectExpr("IF(id % 4 > 0, 0, id) AS key", "uuid() AS text")
+    rows = session.range(0, 60_000, 1, 8).selectExpr(
+        "IF(id % 4 > 0, 0, id) AS key", "uuid() AS text"
+    )
     joined = joins.lookup(rows, rows.groupBy("key").count(), ["key"])
     assert "skew=true" in executed_plan(joined)
 

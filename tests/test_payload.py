@@ -62,9 +62,9 @@ def test_times_keep_their_wall_time_and_refuse_other_shapes(spark):
         '"2025-03-09T02:30:00.123456"': minute.replace(microsecond=123456),
     }
     unreadable = [
-        *('"2025"', '"2025-3-9"', '" 2025-03-09"', '"2025-02-30"', '"0000-01-01"', '""', "20250309"),
+        *('"2025"', '"2025-3-9"', '" 2025-03-09"', '"2025-02-30"', '"0000-01-01"'),
         *('"2025-03-09T24:00"', '"2025-03-09T02:30:60"', '"2025-03-09T02:30Z"', '"2025-03-09\\n"'),
-        '"2025-03-09T02:30:00.1234567"',
+        *('"2025-03-09T02:30:00.1234567"', '""', "20250309"),
     ]
     expected = readable | dict.fromkeys(unreadable)
     assert read_values(spark, "timestamp_ntz", expected) == expected
@@ -84,7 +84,11 @@ def test_only_exactly_one_object_is_well_formed(spark):
 
 def test_names_are_case_sensitive_and_nested_ones_do_not_count(spark):
     texts = ['{"ID": 1, "Id": 2}', '{"id": 3, "x": {"ID": 4}}', '{"ID": null}']
-    readings = {"a": Reading("int", "ID"), "b": Reading("int", "Id"), "has": Reading(PRESENCE, "ID")}
+    readings = {
+        "a": Reading("int", "ID"),
+        "b": Reading("int", "Id"),
+        "has": Reading(PRESENCE, "ID"),
+    }
     assert tuples(read_fields(payloads(spark, texts), readings), *readings) == [
         (None, None, False),
         (None, None, True),

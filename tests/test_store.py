@@ -42,6 +42,14 @@ def test_a_reader_keeps_its_snapshot(spark, reopen):
     assert (tuples(snapshot), tuples(reopen().read("latest"))) == ([(1, 1, 1)], [(2, 2, 2)])
 
 
+def test_a_table_keeps_the_rule_it_was_written_under(spark, reopen, tmp_path):
+    for seq in (1, 2):
+        reopen().commit({"latest": versions(spark, (1, seq, 1))})
+    assert tuples(TableStore(spark, str(tmp_path)).read("latest")) == [(1, 2, 1)]
+    with pytest.raises(ValueError, match="LatestWins"):
+        TableStore(spark, str(tmp_path), {"latest": RULES["guarded"]})
+
+
 def test_a_second_writer_is_refused(reopen):
     first, second = reopen(), reopen()
     first.commit(progress={"by": "first"})
@@ -52,7 +60,9 @@ def test_a_second_writer_is_refused(reopen):
 
 def test_an_upsert_writes_only_its_own_rows(spark, reopen, tmp_path):
     store = reopen()
-    store.commit({"latest": spark.range(1000).selectExpr("int(id) AS key", "id AS seq", "1 AS db_status")})
+    store.commit(
+        {"latest": spark.range(1000).selectExpr("int(id) AS key", "id AS seq", "1 AS db_status")}
+    )
     before = set(tmp_path.glob("latest/*"))
     store.commit({"latest": versions(spark, (5, 2000, 2), (5, 2001, 3))})
     (added,) = set(tmp_path.glob("latest/*")) - before

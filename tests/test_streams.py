@@ -15,7 +15,7 @@ from sitesync.streaming.landing import route_feed_by_topic, subscribe_new_heartb
 from sitesync.streaming.producers import monitor_producer_liveness
 from sitesync.streaming.replication import replicate_clinical_stream, replicate_device_stream
 from sitesync.streaming.runner import StreamOptions
-from sitesync.streaming.strict import acknowledge_committed_messages
+from sitesync.streaming.strict import acknowledge_committed_messages, replay_voided_batches
 from tests.crashes import CRASH, Crash, planted_crashes
 from tests.tables import add_file, assert_matches_definition, message, tuples, write_tables
 
@@ -55,7 +55,9 @@ def test_clinical_replication_writes_typed_replicas_and_an_audit(spark, hostile_
 
 def test_a_bad_message_is_quarantined_while_the_rest_apply(spark, tmp_path, output_dir):
     feed = [machine(1), machine(2, LocationID=0), message(3, MACHINES, "ping"), machine(4)]
-    rows = replicate_device_stream(spark, write_tables(tmp_path, change_feed=feed), output_dir=output_dir)
+    rows = replicate_device_stream(
+        spark, write_tables(tmp_path, change_feed=feed), output_dir=output_dir
+    )
     assert tuples(rows, "seq") == [(1,), (4,)]
     assert tuples(TableStore(spark, output_dir).read("quarantine"), "seq", "payload", "reason") == [
         (2, '{"ID": 2, "LocationID": 0}', "missing_location"),
@@ -66,7 +68,9 @@ def test_a_bad_message_is_quarantined_while_the_rest_apply(spark, tmp_path, outp
 def test_a_backlog_is_committed_in_bounded_batches(spark, tmp_path, output_dir):
     data_dir = write_tables(tmp_path, change_feed=[machine(seq) for seq in range(90, 0, -1)])
     options = StreamOptions(max_batch_messages=30)
-    assert replicate_device_stream(spark, data_dir, output_dir=output_dir, options=options).count() == 90
+    assert replicate_device_stream(
+        spark, data_dir, output_dir=output_dir, options=options
+    ).count() == 90
     assert TableStore(spark, output_dir).version == 3
 
 
@@ -89,7 +93,9 @@ def test_strict_batches_are_voided_whole_and_acknowledged_after_commit(spark, tm
             assert not topic.exists()
     acknowledge_committed_messages(spark, data_dir, output_dir=output_dir, batch_size=2)
 
-    published = [json.loads(payload) for (payload,) in tuples(spark.read.parquet(str(topic)), "payload")]
+    published = [
+        json.loads(payload) for (payload,) in tuples(spark.read.parquet(str(topic)), "payload")
+    ]
     assert published == [
         {"table": MACHINES.topic, "record_id": record_id, "site": site}
         for record_id, site in [("1", "1"), ("2", "0"), ("5", "1")]
@@ -100,6 +106,18 @@ def test_strict_batches_are_voided_whole_and_acknowledged_after_commit(spark, tm
     ]
 
 
+def test_a_replay_rescues_sound_messages_without_undoing_later_ones(spark, tmp_path, output_dir):
+    feed = [machine(1), machine(2), machine(3, ID=None), machine(4, ID=2)]
+    data_dir = write_tables(tmp_path, change_feed=feed)
+    for _ in range(2):
+        replays = replay_voided_batches(spark, data_dir, output_dir=output_dir, batch_size=3)
+    store = TableStore(spark, output_dir)
+    assert tuples(replays) == [(1, "missing_key", 1, 3, 1, 2)]
+    assert tuples(store.read(MACHINES.name), "id", "seq") == [(1, 1), (2, 4)]
+    assert tuples(store.read("quarantine"), "seq") == [(3,)]
+    assert spark.read.parquet(f"{output_dir}/outgoing").count() == 3
+
+
 def test_unknown_topics_land_apart_and_unchanged(spark, tmp_path, output_dir):
     feed = [message(1, ORDERS, "ping"), message(2, "../elsewhere", "pong")]
     route_feed_by_topic(spark, write_tables(tmp_path, change_feed=feed), output_dir=output_dir)
@@ -111,7 +129,9 @@ def test_unknown_topics_land_apart_and_unchanged(spark, tmp_path, output_dir):
 
 def test_a_restarted_subscriber_does_not_skip_to_the_new_end(spark, tmp_path, output_dir):
     early, late = NOON - timedelta(hours=1), NOON + timedelta(hours=1)
-    data_dir = write_tables(tmp_path, heartbeat_feed=[beat(1, "a", NOON, early), beat(2, "a", early)])
+    data_dir = write_tables(
+        tmp_path, heartbeat_feed=[beat(1, "a", NOON, early), beat(2, "a", early)]
+    )
     subscribe_new_heartbeats(spark, data_dir, output_dir=output_dir, joined_at=NOON)
     add_file(data_dir, "heartbeat_feed", [beat(3, "a", NOON)])
     delivered = subscribe_new_heartbeats(spark, data_dir, output_dir=output_dir, joined_at=late)
@@ -151,10 +171,14 @@ def test_a_live_monitor_notices_silence_and_return(spark, tmp_path, output_dir):
             time.sleep(0.2)
 
     with ThreadPoolExecutor(1) as pool:
-        monitor = pool.submit(monitor_producer_liveness, spark, data_dir, output_dir=output_dir, **live)
+        monitor = pool.submit(
+            monitor_producer_liveness, spark, data_dir, output_dir=output_dir, **live
+        )
         try:
             wait_for(0)
-            add_file(data_dir, "heartbeat_feed", [beat(2, "a", datetime.now() + timedelta(hours=1))])
+            add_file(
+                data_dir, "heartbeat_feed", [beat(2, "a", datetime.now() + timedelta(hours=1))]
+            )
             wait_for(1)
         finally:
             for query in spark.streams.active:
