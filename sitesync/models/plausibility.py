@@ -91,13 +91,13 @@ def _current_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _parameter_norms(results: DataFrame) -> DataFrame:
     """The usual value and spread of the parameters that are measured as positive numbers."""
-    logarithm = F.log("value")
-    quartiles = F.percentile_approx(logarithm, [0.25, 0.5, 0.75])
-    spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_DISTANCE, F.lit(_SMALLEST_SPREAD))
+    positive = F.when(F.col("value") > 0, F.col("value"))
+    quartiles = F.percentile_approx(positive, [0.25, 0.5, 0.75])
+    spread = F.log(quartiles[2] / quartiles[0]) / _QUARTILE_DISTANCE
     norms = results.groupBy("parameter_code").agg(
-        F.exp(quartiles[1]).alias("usual_value"),
-        spread.alias("spread"),
-        F.count(logarithm).alias("numbers"),
+        quartiles[1].alias("usual_value"),
+        F.greatest(spread, F.lit(_SMALLEST_SPREAD)).alias("spread"),
+        F.count(positive).alias("numbers"),
         F.count("*").alias("results"),
     )
     enough = F.greatest(F.lit(_FEWEST_PER_PARAMETER), F.col("results") * _NUMERIC_SHARE)

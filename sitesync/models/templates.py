@@ -1,8 +1,8 @@
 """Learning the recurring templates behind fault and log messages.
 
-Messages are reduced to shapes by masking what is plainly variable. Shapes are few, so everything
-after the first aggregation is small. Which other words vary is learned: a word is variable if
-several shapes differ in that word alone.
+Every line of a message is reduced to a shape by masking what is plainly variable. Going by line
+lets a fault keep its template whether or not a trace follows it. Which other words vary is learned:
+a word is variable if several shapes differ in that word alone.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from sitesync.sources.workspace import pin
 WILDCARD = "<*>"
 
 # Quoted text, the value in name=value, and any word with a digit in it.
-_PLAINLY_VARIABLE = r'"[^"\n]*+"|(?<==)\S++|(?<![\w.])(?=[\w.]*\d)[\w.]++'
+_PLAINLY_VARIABLE = r'"[^"]*+"|(?<==)\S++|(?<![\w.])(?=[\w.]*\d)[\w.]++'
 _TOKEN = r"<\*>|[\p{L}\p{M}_]+=?"
 _WILDCARD_RUN = r"<\*>(?: <\*>)++"
 
@@ -37,8 +37,9 @@ def mine_fault_templates(
 ) -> DataFrame:
     """The templates of all exceptions and log entries, with how often and where they occur.
 
-    ``kind`` is ``exception`` or the log level. ``is_new`` marks a template first seen at or after
-    ``new_since``. A word becomes a wildcard once ``variants`` different ones take its place.
+    ``kind`` is ``exception`` or the log level for a message's first line, and ``detail`` for the
+    lines that follow it. ``is_new`` marks a template first seen at or after ``new_since``. A word
+    becomes a wildcard once ``variants`` different ones take its place.
     """
     exceptions = [
         read_site_table(spark, data_dir, table).selectExpr(
@@ -47,7 +48,7 @@ def mine_fault_templates(
         for table in (LOG_EXCEPTIONS, UTILITY_EXCEPTIONS)
     ]
     entries = log_entries(read_feed(spark, data_dir, LOG_FILES)).selectExpr(
-        "coalesce(log_level, 'fragment') AS kind", "source_site", "logged_at", "message"
+        "log_level AS kind", "source_site", "logged_at", "message"
     )
     templates = mine_templates(stack([*exceptions, entries]), variants)
     return templates.withColumn("is_new", (F.col("first_seen") >= at(new_since)).eqNullSafe(True))
@@ -55,14 +56,16 @@ def mine_fault_templates(
 
 def mine_templates(messages: DataFrame, variants: int) -> DataFrame:
     """Summarise rows of ``kind``, ``source_site``, ``logged_at`` and ``message`` by template."""
+    lines = messages.select("*", F.posexplode(F.split("message", r"\r?\n")).alias("place", "line"))
+    kind = F.coalesce(F.when(F.col("place") == 0, F.col("kind")), F.lit("detail"))
     sightings = pin(
-        messages.where(F.col("message") != "")
-        .groupBy("kind", _shape(F.col("message")).alias("shape"), "source_site")
+        lines.where(F.trim("line") != "")
+        .groupBy(kind.alias("kind"), _shape(F.col("line")).alias("shape"), "source_site")
         .agg(
-            F.count("*").alias("messages"),
+            F.count("*").alias("lines"),
             F.min("logged_at").alias("first_seen"),
             F.max("logged_at").alias("last_seen"),
-            F.min("message").alias("example"),
+            F.min("line").alias("example"),
         )
         .withColumn("shape_id", F.sha2(F.concat_ws(" ", "kind", "shape"), 256))
     )
@@ -78,7 +81,7 @@ def mine_templates(messages: DataFrame, variants: int) -> DataFrame:
         lookup(sightings, templates, ["shape_id"], "inner")
         .groupBy("kind", "template")
         .agg(
-            F.sum("messages").alias("messages"),
+            F.sum("lines").alias("lines"),
             F.count_distinct("source_site").alias("sites"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
@@ -87,11 +90,9 @@ def mine_templates(messages: DataFrame, variants: int) -> DataFrame:
     )
 
 
-def _shape(message: Column) -> Column:
-    """The masked words of the whole message. Lines that repeat, as in a trace, count once."""
-    masked = F.regexp_replace(F.lower(message), _PLAINLY_VARIABLE, WILDCARD)
-    distinct_lines = F.array_join(F.array_distinct(F.split(masked, r"\r?\n")), " ")
-    return _tidied(F.array_join(F.regexp_extract_all(distinct_lines, F.lit(_TOKEN), 0), " "))
+def _shape(line: Column) -> Column:
+    masked = F.regexp_replace(F.lower(line), _PLAINLY_VARIABLE, WILDCARD)
+    return _tidied(F.array_join(F.regexp_extract_all(masked, F.lit(_TOKEN), 0), " "))
 
 
 def _tidied(words: Column) -> Column:
@@ -103,7 +104,7 @@ def _variable_places(shapes: DataFrame, variants: int) -> DataFrame:
     """For each shape, the places at which enough shapes differ from it and nowhere else.
 
     A shape's fingerprint is the exclusive-or of its placed words. Taking one word out again gives
-    that word's context in constant time, so long messages cost no more than their length.
+    that word's context in constant time, so long lines cost no more than their length.
     """
     placed = F.transform(F.split("shape", " "), lambda word, place: F.xxhash64(place, word))
     fingerprint = F.aggregate("placed", F.xxhash64("kind"), lambda a, b: a.bitwiseXOR(b))

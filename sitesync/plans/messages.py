@@ -193,12 +193,13 @@ def _names(is_wanted: Callable[[Field], bool]) -> Column:
 def _refused_for_null_status(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """The guarded messages that meet a held row while either status is null."""
     versions = after_stored(stored, messages.select(*RECORD_KEY, "seq", "db_status"))
-    firsts = FirstWins(RECORD_KEY).resolve(versions)
-    firsts = firsts.withColumnsRenamed({"seq": "first_seq", "db_status": "first_status"})
-    is_later = ~F.col("seq").eqNullSafe(F.col("first_seq"))
-    sent_as_null = F.col("status_sent") & F.col("db_status").isNull()
-    is_refused = is_later & (F.col("first_status").isNull() | sent_as_null)
-    return lookup(messages, firsts, RECORD_KEY, "inner").where(is_refused).select("topic", "seq")
+    frozen = FirstWins(RECORD_KEY).resolve(versions).where(F.col("db_status").isNull())
+    frozen = frozen.selectExpr(*RECORD_KEY, "seq AS frozen_seq", "true AS is_frozen")
+    # Outside a frozen row, a message without a status cannot have been the first.
+    is_refused = F.when(F.col("is_frozen"), ~F.col("seq").eqNullSafe(F.col("frozen_seq")))
+    is_refused = is_refused.otherwise(F.col("status_sent") & F.col("db_status").isNull())
+    marked = lookup(messages, broadcast_if_small(frozen), RECORD_KEY)
+    return marked.where(is_refused).select("topic", "seq")
 
 
 JOBS = (

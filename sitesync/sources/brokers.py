@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitesync.functions.times import at
-from sitesync.sources.files import SharedPath
+from sitesync.sources.files import SharedPath, highest_number
 from sitesync.sources.tables import CHANGE_FEED, ENVELOPE, FEED_SCHEMAS, empty_frame
 
+_FIRST_SEQ_FILE = "_first_seq"
 _SITE_HEADER = "source_site"
 _UNKNOWN_SITE = 0
 _MOST_KAFKA_PARTITIONS = 1 << 16
@@ -37,11 +38,13 @@ class FolderBroker:
         self._published: list[str] = []
 
     def publish(self, topic: str, messages: DataFrame) -> None:
-        first_seq = self._next_seq(topic)
-        segment = self._segment(topic, first_seq)
+        last = highest_number(lambda number: self._segment(topic, number) / _FIRST_SEQ_FILE)
+        first_seq = self._seq_after(self._segment(topic, last)) if last else 0
+        segment = self._segment(topic, last + 1)
+        (segment / _FIRST_SEQ_FILE).create_text(str(first_seq))
         stamps = {"seq": F.monotonically_increasing_id() + first_seq, "arrived_at": at(self._clock)}
-        messages.withColumns(stamps).write.parquet(segment)
-        self._published.append(segment)
+        messages.withColumns(stamps).write.mode("append").parquet(str(segment))
+        self._published.append(str(segment))
 
     def read(self) -> DataFrame:
         """Every message of every topic."""
@@ -58,16 +61,12 @@ class FolderBroker:
         reader = self._spark.read.schema(schema).option("basePath", self._root)
         return reader.parquet(*folders).select(*ENVELOPE)
 
-    def _segment(self, topic: str, first_seq: int) -> str:
-        return f"{self._root}/topic={topic}/segment={first_seq}"
+    def _segment(self, topic: str, number: int) -> SharedPath:
+        return SharedPath(self._spark, f"{self._root}/topic={topic}/segment={number}")
 
-    def _next_seq(self, topic: str) -> int:
-        entries = SharedPath(self._spark, f"{self._root}/topic={topic}").names()
-        starts = [int(entry.partition("=")[2]) for entry in entries if entry.startswith("segment=")]
-        if not starts:
-            return 0
-        last_seq = self._scan([self._segment(topic, max(starts))]).agg(F.max("seq")).first()[0]
-        return (last_seq or max(starts)) + 1
+    def _seq_after(self, segment: SharedPath) -> int:
+        last_seq = self._scan([str(segment)]).agg(F.max("seq")).first()[0]
+        return int((segment / _FIRST_SEQ_FILE).read_text()) if last_seq is None else last_seq + 1
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -67,3 +68,15 @@ class SharedPath:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self._text)
+
+
+def highest_number(path_of: Callable[[int], SharedPath]) -> int:
+    """The last existing one of paths numbered from 1 without gaps, or 0. Nothing is listed."""
+
+    def is_missing(number: int) -> bool:
+        return not path_of(number).exists()
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, key=is_missing)

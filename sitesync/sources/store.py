@@ -12,7 +12,6 @@ One job at a time may write to a store.
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -33,7 +32,7 @@ from sitesync.operators.merge import (
 )
 from sitesync.operators.sessions import Sessions
 from sitesync.parallel import run_side_by_side
-from sitesync.sources.files import SharedPath
+from sitesync.sources.files import SharedPath, highest_number
 from sitesync.sources.workspace import output_folder, pin
 
 # This many folders of the same generation are rewritten as one. That keeps both the folders per
@@ -75,7 +74,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.progress: dict[str, Any] = {}
-        self.version = self._newest_version()
+        self.version = highest_number(self._commit_file)
         self._rules = dict(rules or {})
         self._tables: dict[str, _Table] = {}
         if self.version:
@@ -181,17 +180,6 @@ class TableStore:
     def _commit_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/commits/{version:012d}.json")
 
-    def _newest_version(self) -> int:
-        """Commits are numbered without gaps, so a few probes replace listing all of them."""
-
-        def missing(version: int) -> bool:
-            return not self._commit_file(version).exists()
-
-        beyond = 1
-        while not missing(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, key=missing)
-
 
 def open_store(
     spark: SparkSession,

@@ -208,8 +208,9 @@ def test_templates_absorb_variables_and_expose_a_new_fault(spark, tmp_path):
     ]
     rows = [{"message_string": text, "logged_at": time, "source_site": 1} for text, time in texts]
     templates = mine_fault_templates(spark, write_tables(tmp_path, site_log_exceptions=rows))
-    assert tuples(templates, "template", "messages", "is_new") == [
-        ("cannot open <*>", 1, True),
-        ("pump <*> stalled after <*> s", 4, False),
-        ("reader crashed at <*> line <*>", 2, False),
+    assert tuples(templates, "kind", "template", "lines", "is_new") == [
+        ("detail", "at <*> line <*>", 302, False),
+        ("exception", "cannot open <*>", 1, True),
+        ("exception", "pump <*> stalled after <*> s", 4, False),
+        ("exception", "reader crashed", 2, False),
     ]
