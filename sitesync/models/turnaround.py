@@ -23,6 +23,7 @@ from sitesync.sources.workspace import pin
 # The factors in the order they are fitted, each with the number of examples at which half of a
 # measured effect is believed. A site seen three times thus stays close to the chain.
 _FACTORS = {"test_code": 0, "source_site": 20, "hour": 50}
+_STEPS_PER_UNIT = 100
 _DEFAULT_CUTOFF = datetime.combine(SNAPSHOT_TIME.date() - timedelta(days=4), time.min)
 
 
@@ -85,9 +86,13 @@ def _with_hour(rows: DataFrame) -> DataFrame:
 
 
 def _median(column: str) -> Column:
-    """A median from a bounded sketch. Averaging both middle values keeps small groups unbiased."""
-    middle = F.percentile_approx(column, [0.5, 0.5 + 1e-9])
-    return (middle[0] + middle[1]) / 2
+    """The median to within half a percent of the time, and never outside the values seen.
+
+    Rounded logarithms take a few thousand values at most, so Spark keeps a small histogram per
+    group, and the result does not depend on the order of the rows.
+    """
+    rounded = F.median(F.rint(F.col(column) * _STEPS_PER_UNIT)) / _STEPS_PER_UNIT
+    return F.least(F.greatest(rounded, F.min(column)), F.max(column))
 
 
 JOBS = (predict_result_turnaround,)

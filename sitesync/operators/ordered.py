@@ -11,7 +11,8 @@ These operators scan their input several times, so pin it first if it is costly
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from math import inf
+from itertools import pairwise
+from math import inf, nextafter
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -26,40 +27,46 @@ RANGE = "range_no"
 _RANGES_PER_PARTITION = 4
 _MOST_RANGES = 8192
 _BUCKETS_PER_RANGE = 8
+# Beyond this, different integers can share a double.
+_EXACT_LIMIT = 2**53
 
 Aggregate = tuple[Callable[[str], Column], Column]
 
 
-def with_range(rows: DataFrame, place: Column, ranges: int) -> DataFrame:
+def with_range(
+    rows: DataFrame, ranges: int, place: Column, tie_breaker: Column | None = None
+) -> DataFrame:
     """Add ``range_no``, which rises with the number ``place`` and cuts the rows about evenly.
 
-    Rows without a place are in range -1.
+    Rows without a place come first. A place that more rows share than fit in a range is cut further
+    by the number ``tie_breaker``.
     """
-    placed = rows.withColumn("_place", place.cast("double"))
+    place = place.cast("double")
     shares = [step / ranges for step in range(1, ranges)]
-    cuts = sorted(set(placed.approxQuantile("_place", shares, 0.1 / ranges))) or [0.0]
+    quantiles = rows.select(place.alias("place")).approxQuantile("place", shares, 0.1 / ranges)
+    crowded = {low for low, high in pairwise(quantiles) if low == high and abs(low) < _EXACT_LIMIT}
+    cuts = sorted({*quantiles, *(nextafter(cut, inf) for cut in crowded)}) or [0.0]
+
+    placed, range_no = rows, F.coalesce(F.col("_bucket").cast("int") + 1, F.lit(0))
+    if crowded and tie_breaker is not None:
+        placed = with_range(rows, ranges, F.when(place.isin(*crowded), tie_breaker))
+        range_no = range_no * (ranges + 1) + F.col(RANGE)
     splitter = Bucketizer(splits=[-inf, *cuts, inf], inputCol="_place", outputCol="_bucket")
-    range_no = F.coalesce(F.col("_bucket").cast("int"), F.lit(-1))
-    return splitter.transform(placed).select(*rows.columns, range_no.alias(RANGE))
-
+    bucketed = splitter.transform(placed.withColumn("_place", place))
+    return bucketed.select(*rows.columns, range_no.alias(RANGE))
 
-def split_hot_keys(rows: DataFrame, keys: Sequence[str], column: str) -> tuple[DataFrame, Column]:
-    """Cut the keys that outweigh a task into ranges of ``column``; also tell which rows they have.
 
-    Keys are counted in a fixed number of hash buckets, so this shuffles and collects next to
-    nothing. A small key that shares a bucket with a hot one is cut too, which does no harm.
-    """
+def split_hot_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, Column]:
+    """Cut the keys that outweigh a task into ranges of ``order``, and tell which rows they have."""
     ranges = min(shuffle_partitions(rows.sparkSession) * _RANGES_PER_PARTITION, _MOST_RANGES)
-    bucket = f"pmod(xxhash64({', '.join(keys) or 0}), {ranges * _BUCKETS_PER_RANGE})"
-    sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
-    fair_share = sum(sizes.values()) / ranges
-    hot_buckets = ", ".join(str(number) for number, size in sizes.items() if size > fair_share)
-    if not hot_buckets:
-        return rows.withColumn(RANGE, F.lit(-1)), F.lit(False)
-
-    is_hot = F.expr(f"{bucket} IN ({hot_buckets})")
-    place = epoch_micros(column) if dict(rows.dtypes)[column] == "timestamp_ntz" else F.col(column)
-    return with_range(rows, F.when(is_hot, place), ranges), is_hot
+    is_hot = _in_hot_bucket(rows, keys, ranges) if keys else F.lit(True)
+    if is_hot is None:
+        return rows.withColumn(RANGE, F.lit(0)), F.lit(False)
+    is_time = {column: kind == "timestamp_ntz" for column, kind in rows.dtypes}
+    numbers = [epoch_micros(column) if is_time[column] else F.col(column) for column in order]
+    return with_range(rows, ranges, *(F.when(is_hot, number) for number in numbers)), is_hot
 
 
 def with_preceding(
@@ -68,10 +75,10 @@ def with_preceding(
     """Add aggregates over the earlier rows of each row's key; null for a key's first row.
 
     Each aggregate pairs ``F.sum``, ``F.min`` or ``F.max`` with the expression to apply it to.
-    ``order`` must be unique within a key and start with a number or a timestamp.
+    ``order`` is one or two numbers or timestamps that are unique within a key.
     """
     combined = {name: combine(name) for name, (combine, _) in aggregates.items()}
-    ranged, is_hot = split_hot_keys(rows, keys, order[0])
+    ranged, is_hot = split_hot_keys(rows, keys, order)
     ranged = ranged.withColumns({name: term for name, (_, term) in aggregates.items()})
 
     def over_earlier(frame: DataFrame, groups: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -109,7 +116,7 @@ def exact_percentiles(
     Counting by range shows which ranges of a hot key hold the wanted ranks, and only those are
     sorted. Keys and values must not be null.
     """
-    ranged, _ = split_hot_keys(rows.select(*keys, column), keys, column)
+    ranged, _ = split_hot_keys(rows.select(*keys, column), keys, [column])
     holds_rank = {
         name: F.expr(f"({percent} * _total + 99) DIV 100 BETWEEN _before + 1 AND _before + count")
         for name, percent in percentiles.items()
@@ -133,3 +140,16 @@ def exact_percentiles(
         .groupBy(*keys)
         .agg(*picks)
     )
+
+
+def _in_hot_bucket(rows: DataFrame, keys: Sequence[str], ranges: int) -> Column | None:
+    """Whether a row's key may have more rows than fit in a range; None if no key has.
+
+    Keys are counted in a fixed number of hash buckets, so this shuffles and collects next to
+    nothing. A small key that shares a bucket with a hot one is cut too, which does no harm.
+    """
+    bucket = f"pmod(xxhash64({', '.join(keys)}), {ranges * _BUCKETS_PER_RANGE})"
+    sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
+    fair_share = sum(sizes.values()) / ranges
+    hot_buckets = ", ".join(str(number) for number, size in sizes.items() if size > fair_share)
+    return F.expr(f"{bucket} IN ({hot_buckets})") if hot_buckets else None

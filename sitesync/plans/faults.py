@@ -61,7 +61,6 @@ def results_after_machine_errors(
         read_site_table(spark, data_dir, RESULTS)
         .select(*machine, "result_id", F.col("result_received_date").alias("time"))
         .dropna()
-        .distinct()
     )
     errors = (
         read_site_table(spark, data_dir, LOG_EXCEPTIONS)
@@ -76,10 +75,12 @@ def results_after_machine_errors(
     closed = errors.select(
         *machine, (-F.col("step")).alias("step"), aged_out.alias("time"), F.lit(2).alias("turn")
     )
-    timeline = pin(stack([opened, measurements.withColumn("turn", F.lit(1)), closed]))
+    moments = measurements.select(*machine, "time").distinct().withColumn("turn", F.lit(1))
+    timeline = pin(stack([opened, moments, closed]))
     so_far = {"errors": (F.sum, F.col("step")), "last_error_at": (F.max, F.col("logged_at"))}
-    scanned = with_preceding(timeline, machine, ["time", "turn", "result_id"], so_far)
-    return scanned.where((F.col("turn") == 1) & (F.col("errors") > 0)).select(
+    scanned = with_preceding(timeline, machine, ["time", "turn"], so_far)
+    troubled = scanned.where((F.col("turn") == 1) & (F.col("errors") > 0))
+    return lookup(measurements.distinct(), troubled, [*machine, "time"], "inner").select(
         "source_site",
         "result_id",
         "machine_fid",

@@ -157,7 +157,7 @@ def _by_arrival(backlog: DataFrame, limit: int) -> Iterator[tuple[DataFrame, int
         yield backlog, None
         return
     # Sorting the backlog into folders once spares scanning all of it again for every piece.
-    ranged = with_range(backlog, F.col("seq"), pieces).hint("rebalance", RANGE)
+    ranged = with_range(backlog, pieces, F.col("seq")).hint("rebalance", RANGE)
     with scratch_table(ranged, partition_by=[RANGE]) as spooled:
         for piece, last_seq in sorted(spooled.groupBy(RANGE).agg(F.max("seq")).collect()):
             yield spooled.where(F.col(RANGE) == piece).drop(RANGE), last_seq

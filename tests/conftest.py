@@ -24,9 +24,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.default.parallelism": "2",
             "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={scratch}",
             "spark.driver.memory": "6g",
-            # Lets streams, which run in sessions of their own, share the compiled plans.
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             # The sample week includes this zone's change to summer time, which must not matter.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "2",

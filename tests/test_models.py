@@ -70,7 +70,8 @@ def test_turnaround_falls_back_for_unseen_sites_and_tests(spark, tmp_path):
     new = result(7, 999, site=2, test="NEW")
     trained = write_tables(tmp_path / "trained", site_results=[result(4, 30, 1, "OLD"), new])
     untrained = write_tables(tmp_path / "untrained", site_results=[new])
-    assert predict_result_turnaround(spark, trained).first().predicted_minutes == pytest.approx(30)
+    fallback = predict_result_turnaround(spark, trained).first().predicted_minutes
+    assert fallback == pytest.approx(30)
     assert predict_result_turnaround(spark, untrained).first().predicted_minutes is None
 
 

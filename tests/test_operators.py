@@ -41,12 +41,12 @@ def skewed(spark):
 
 
 def test_ranges_split_a_hot_key_evenly(skewed):
-    sizes = with_range(skewed, F.col("seq"), 16).groupBy("key", RANGE).count()
+    sizes = with_range(skewed, 16, F.col("seq")).groupBy("key", RANGE).count()
     assert sizes.agg(F.max("count")).first()[0] <= 1.25 * 2000 / 16
 
 
 def test_only_hot_keys_are_cut(skewed):
-    ranged, _ = split_hot_keys(skewed, ["key"], "seq")
+    ranged, _ = split_hot_keys(skewed, ["key"], ["seq"])
     ranges = dict(ranged.groupBy("key").agg(F.count_distinct(RANGE)).collect())
     assert ranges[0] == 8
     assert sum(count > 1 for count in ranges.values()) < len(ranges) / 10
@@ -60,6 +60,16 @@ def test_preceding_aggregates_equal_a_plain_window(skewed):
     assert tuples(ranged) == tuples(skewed.withColumns(plain))
 
 
+def test_a_stuck_clock_is_cut_by_the_second_order_column(skewed):
+    stuck = skewed.selectExpr("*", "IF(seq % 5 > 0, 0, hash(seq) % 9) AS clock")
+    ranged, _ = split_hot_keys(stuck, ["key"], ["clock", "seq"])
+    assert ranged.where("key = 0").groupBy(RANGE).count().agg(F.max("count")).first()[0] < 2000 / 4
+
+    counted = with_preceding(stuck, ["key"], ["clock", "seq"], {"before": (F.sum, F.lit(1))})
+    rank = F.row_number().over(Window.partitionBy("key").orderBy("clock", "seq"))
+    assert tuples(counted.fillna(0), "seq", "before") == tuples(stuck.select("seq", rank - 1))
+
+
 def test_previous_row_equals_lag(skewed):
     lag = F.lag("value").over(Window.partitionBy("key").orderBy("seq"))
     ranged = with_previous(skewed, ["key"], "seq", ["value"])
