@@ -10,12 +10,12 @@ from datetime import date, datetime
 from typing import Any, get_args, get_type_hints
 
 from sitesync.jobs import Job, all_jobs, summary_of
-from sitesync.operators.capture import ALL_CAPTURES
+from sitesync.operators.capture import EXPORTED_CAPTURES
 from sitesync.session import build_session
 from sitesync.sources.brokers import KafkaBroker
 from sitesync.streaming.runner import DRAIN, StreamOptions
 
-_CAPTURES = {options.table.name: options for options in ALL_CAPTURES}
+_CAPTURES = {options.table.name: options for options in EXPORTED_CAPTURES}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitesync.defaults import SNAPSHOT_TIME
-from sitesync.operators.capture import ALL_CAPTURES, LOOKBACK_CAPTURES, CaptureOptions
+from sitesync.operators.capture import EXPORTED_CAPTURES, LOOKBACK_CAPTURES, CaptureOptions
 from sitesync.operators.joins import stack
 from sitesync.parallel import run_side_by_side
 from sitesync.sources.tables import read_site_table, site_table_name
@@ -31,7 +31,7 @@ def scan_site_tables(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.col("row_count") - F.col("filled")).alias("null_count"),
         )
 
-    return stack(run_side_by_side(spark, profile, ALL_CAPTURES))
+    return stack(run_side_by_side(spark, profile, EXPORTED_CAPTURES))
 
 
 def sync_backlog_by_site(
@@ -48,7 +48,7 @@ def sync_backlog_by_site(
             F.coalesce("modified_date", options.created_column).alias("since"),
         )
 
-    rows = stack(run_side_by_side(spark, states, ALL_CAPTURES))
+    rows = stack(run_side_by_side(spark, states, EXPORTED_CAPTURES))
     return rows.groupBy("table_name", "source_site").agg(
         F.count("*").alias("total_rows"),
         F.count_if("waiting").alias("unsynced"),

@@ -12,6 +12,7 @@ One job at a time may write to a store.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -35,6 +36,8 @@ from sitesync.parallel import run_side_by_side
 from sitesync.sources.files import SharedPath, highest_number
 from sitesync.sources.workspace import output_folder, pin
 
+_log = logging.getLogger(__name__)
+
 # This many folders of the same generation are rewritten as one. That keeps both the folders per
 # table and the rewrites per row logarithmic in the number of commits.
 _FOLDERS_PER_GENERATION = 8
@@ -144,6 +147,7 @@ class TableStore:
             json.dumps({"progress": progress, "tables": listing, "rules": rules})
         )
         self.version, self.progress, self._tables = self.version + 1, progress, tables
+        _log.info("commit %d in %s changed %s", self.version, self.root, [*append, *replace])
 
     def _start(self, name: str, rows: DataFrame | Written) -> _Table:
         written = rows if isinstance(rows, Written) else self.write(name, rows)

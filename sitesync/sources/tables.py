@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from sitesync.catalog import TableSpec
 from sitesync.sources.files import SharedPath
@@ -74,15 +75,19 @@ def stream_feed(
 ) -> DataFrame:
     """A feed as a stream of the files that appear in it, at most ``max_bytes`` per trigger."""
     path = SharedPath(spark, table_path(data_dir, name))
-    reader = spark.readStream.schema(FEED_SCHEMAS[name])
-    if max_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    reader = new_files_reader(spark, max_bytes).schema(FEED_SCHEMAS[name])
     # The file source takes a folder or a pattern, so a lone file is named by a pattern.
     location = table_path(data_dir, f"{{{name}}}") if path.is_file() else str(path)
     stream = reader.parquet(location).select(*feed_columns(name))
     return _spread(stream, path, spread_by)
 
 
+def new_files_reader(spark: SparkSession, max_bytes: int | None) -> DataStreamReader:
+    """A file source that takes every file. By default Spark skips those that arrive a week late."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader if max_bytes is None else reader.option("maxBytesPerTrigger", max_bytes)
+
+
 def feed_columns(feed: str) -> list[str]:
     return [entry.split()[0] for entry in FEED_SCHEMAS[feed].split(",")]
 

@@ -16,6 +16,7 @@ from sitesync.operators.decode import on_topics
 from sitesync.operators.heartbeats import IDENTITY, usable_beats
 from sitesync.operators.logs import is_log_file, with_lines
 from sitesync.sources.files import SharedPath
+from sitesync.sources.log_folders import stream_log_folders
 from sitesync.sources.tables import HEARTBEAT_FEED, LOG_FILES, scan_feed, stream_feed
 from sitesync.sources.workspace import output_folder
 from sitesync.streaming.runner import (
@@ -106,13 +107,18 @@ def archive_log_files(
     *,
     output_dir: str | None = None,
     options: StreamOptions = DRAIN,
+    log_dir: str | None = None,
 ) -> DataFrame:
     """File the lines of all ``.log`` files by day, under names stamped with their pick-up time.
 
-    An empty file is recorded as one row with ``line_no`` 0.
+    An empty file is recorded as one row with ``line_no`` 0. With ``log_dir``, the files come from
+    its folder per site instead of the table ``log_files``.
     """
     day, limit = F.col("picked_up_at").cast("date"), options.max_batch_bytes
-    files = stream_feed(spark, data_dir, LOG_FILES, max_bytes=limit, spread_by=[day])
+    if log_dir:
+        files = stream_log_folders(spark, log_dir, limit)
+    else:
+        files = stream_feed(spark, data_dir, LOG_FILES, max_bytes=limit, spread_by=[day])
     clock = F.regexp_extract(F.col("picked_up_at").cast("string"), r"\d\d:\d\d:\d\d", 0)
     stem = F.regexp_replace("file_name", r"\.log\z", "")
     archived_name = F.concat(stem, F.lit("_"), F.translate(clock, ":", "-"), F.lit(".log"))

@@ -17,6 +17,7 @@ from sitesync.operators.validate import (
     without_accepted_payloads,
 )
 from sitesync.plans.replicas import on_top_of_stored, open_replicas
+from sitesync.sources.databases import CentralDatabase
 from sitesync.sources.store import TableStore
 from sitesync.sources.workspace import scratch_table
 from sitesync.streaming.runner import DRAIN, Batch, StreamOptions, consume_in_order
@@ -56,6 +57,31 @@ def replicate(
     return store
 
 
+def replicate_into_database(
+    centre: CentralDatabase,
+    data_dir: str,
+    tables: Sequence[TableSpec],
+    output_dir: str,
+    options: StreamOptions = DRAIN,
+) -> TableStore:
+    """Merge the tables' topics into a central SQL database, one transaction per batch.
+
+    The returned store holds the ``quarantine`` and the stream's position. That is saved after the
+    database has committed, so a stop in between repeats the batch, which changes nothing.
+    """
+    store = TableStore(centre.spark, output_dir)
+    columns = [column for table in tables for column in table.columns]
+
+    def apply(batch: Batch) -> None:
+        decoded = validate(batch.rows, tables, columns)
+        with scratch_table(without_accepted_payloads(decoded)) as judged:
+            centre.merge({table: as_versions(judged, table, table.columns) for table in tables}, {})
+            batch.commit(append={"quarantine": rejected_messages(judged)})
+
+    consume_in_order(data_dir, tables, store, apply, options)
+    return store
+
+
 def replicate_clinical_stream(
     spark: SparkSession,
     data_dir: str,

@@ -15,7 +15,7 @@ from typing import Any
 from sitesync import catalog
 from sitesync.catalog import Field, TableSpec
 from sitesync.defaults import SNAPSHOT_TIME
-from sitesync.operators.capture import ALL_CAPTURES
+from sitesync.operators.capture import EXPORTED_CAPTURES
 from tests.tables import Row
 
 _TICK = timedelta(microseconds=1)
@@ -64,7 +64,7 @@ def hostile_tables(seed: int = 1) -> dict[str, list[Row]]:
         "heartbeat_feed": _heartbeat_feed(dice),
         "log_files": [_log_file(dice, file_id) for file_id in range(25)],
     }
-    for options in ALL_CAPTURES:
+    for options in EXPORTED_CAPTURES:
         rows = [{**_row(dice, options.table), "source_site": _site(dice)} for _ in range(250)]
         tables[f"site_{options.table.name}"] = rows + dice.sample(rows, 25)
     tables["site_locations"] = [

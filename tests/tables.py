@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from sitesync.catalog import GUARDED_TABLES, RESULTS, TableSpec
 from sitesync.definitions import definition_of
 from sitesync.jobs import Job
-from sitesync.operators.capture import ALL_CAPTURES
+from sitesync.operators.capture import EXPORTED_CAPTURES
 from sitesync.sources.tables import FEED_SCHEMAS
 
 Row = dict[str, Any]
@@ -43,7 +43,7 @@ SCHEMAS = {
         for feed, columns in FEED_SCHEMAS.items()
     },
     **{f"central_{table.name}": _schema(table) for table in GUARDED_TABLES},
-    **{f"site_{each.table.name}": _schema(each.table, "source_site") for each in ALL_CAPTURES},
+    **{f"site_{each.table.name}": _schema(each.table, "source_site") for each in EXPORTED_CAPTURES},
     "site_results": _schema(RESULTS, "central_result_id", "source_site"),
 }
 

@@ -1,6 +1,7 @@
 """What the streaming jobs write besides their result, and how they behave while running."""
 
 import json
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
@@ -11,7 +12,11 @@ from sitesync.catalog import ACKNOWLEDGEMENT_TOPIC, CLINICAL_TABLES, MACHINES, O
 from sitesync.plans.messages import audit_missing_fields
 from sitesync.plans.replicas import open_replicas
 from sitesync.sources.store import TableStore
-from sitesync.streaming.landing import route_feed_by_topic, subscribe_new_heartbeats
+from sitesync.streaming.landing import (
+    archive_log_files,
+    route_feed_by_topic,
+    subscribe_new_heartbeats,
+)
 from sitesync.streaming.producers import monitor_producer_liveness
 from sitesync.streaming.replication import replicate_clinical_stream, replicate_device_stream
 from sitesync.streaming.runner import StreamOptions
@@ -127,6 +132,42 @@ def test_unknown_topics_land_apart_and_unchanged(spark, tmp_path, output_dir):
         assert [row.asDict() for row in stored.collect()] == [sent]
 
 
+def test_uploaded_log_files_are_archived_once(spark, tmp_path, output_dir):
+    site_folder = tmp_path / "uploads" / "101"
+    site_folder.mkdir(parents=True)
+    for files in ({"run 1+2.log": "a\r\n\r\nb\n", "notes.txt": "c"}, {"later.log": "é"}):
+        for name, text in files.items():
+            (site_folder / name).write_bytes(text.encode())
+        lines = archive_log_files(spark, "", output_dir=output_dir, log_dir=str(site_folder.parent))
+    archived = tuples(lines, "archived_name", "source_site", "line_no", "line_text")
+    assert [(name.rpartition("_")[0], *rest) for name, *rest in archived] == [
+        ("later", 101, 1, "é"),
+        ("run 1+2", 101, 1, "a"),
+        ("run 1+2", 101, 2, ""),
+        ("run 1+2", 101, 3, "b"),
+    ]
+
+
+def test_a_restart_also_takes_what_arrived_while_the_job_was_down(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path, change_feed=[machine(1)])
+    with planted_crashes() as crashes:
+        crashes[output_dir] = Crash()
+        with pytest.raises(Exception, match=CRASH):
+            replicate_device_stream(spark, data_dir, output_dir=output_dir)
+    add_file(data_dir, "change_feed", [machine(2)])
+    replica = replicate_device_stream(spark, data_dir, output_dir=output_dir)
+    assert tuples(replica, "seq") == [(1,), (2,)]
+
+
+def test_a_file_that_is_older_than_those_already_read_is_not_skipped(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path, change_feed=[machine(1)])
+    route_feed_by_topic(spark, data_dir, output_dir=output_dir)
+    add_file(data_dir, "change_feed", [machine(2)])
+    a_month_ago = time.time() - timedelta(days=30).total_seconds()
+    os.utime(max((tmp_path / "change_feed.parquet").iterdir()), (a_month_ago, a_month_ago))
+    assert tuples(route_feed_by_topic(spark, data_dir, output_dir=output_dir), "messages") == [(2,)]
+
+
 def test_a_restarted_subscriber_does_not_skip_to_the_new_end(spark, tmp_path, output_dir):
     early, late = NOON - timedelta(hours=1), NOON + timedelta(hours=1)
     data_dir = write_tables(
