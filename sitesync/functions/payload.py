@@ -142,7 +142,7 @@ def _pick_sql(source: str, reading: Reading, slots: Mapping[str, str]) -> str:
 def _doubt_sql(value: str, reading: Reading) -> str:
     """True if the first parse may have lost how the value was written."""
     if reading.type in _INTEGER_TYPES:
-        return f"{value} IN ('true', 'false')"
+        return f"({value} IN ('true', 'false') AND {_may_be_quoted_sql(value)})"
     if reading.type != "string":
         return "false"
     quoted = " OR ".join(
@@ -153,18 +153,24 @@ def _doubt_sql(value: str, reading: Reading) -> str:
     return f"({value} RLIKE r'{_MAYBE_RESPELLED}' AND NOT ({quoted}))"
 
 
+def _may_be_quoted_sql(word: str) -> str:
+    """A cheap test that is false only if no string in the payload spells this ASCII word."""
+    return rf"""(contains(payload, concat('"', {word}, '"')) OR contains(payload, r'\u00'))"""
+
+
 def _unmark_sql(marked: str) -> str:
     return f"""regexp_replace({marked}, '^{_MARK}|"{_MARK}([^"]*)"', '$1')"""
 
 
 def _typed_sql(text: str, reading: Reading) -> str:
     if reading.type in _INTEGER_TYPES:
-        return rf"IF({text} RLIKE r'^-?\d+\z', try_cast({text} AS {reading.type}), NULL)"
+        flag = f"CASE {text} WHEN 'true' THEN 1 WHEN 'false' THEN 0 END"
+        return rf"IF({text} RLIKE r'^-?\d+\z', try_cast({text} AS {reading.type}), {flag})"
     if reading.type == "timestamp_ntz":
         return _time_sql(text)
     if reading.type == PRESENCE:
-        names = ", ".join(f"'{name}'" for name in reading.names)
-        named = f"arrays_overlap(json_object_keys(payload), array({names}))"
+        (name,) = (f"'{name}'" for name in reading.names)
+        named = f"{_may_be_quoted_sql(name)} AND array_contains(json_object_keys(payload), {name})"
         return f"_object IS NOT NULL AND ({text} IS NOT NULL OR {named})"
     return text
 

@@ -15,7 +15,8 @@ STATUS_SENT = {"status_sent": Reading(PRESENCE, "DbStatus")}
 
 
 def on_topics(tables: Sequence[TableSpec]) -> Column:
-    return F.col("topic").isin([table.topic for table in tables])
+    topics = ", ".join(f"'{table.topic}'" for table in tables)
+    return F.expr(f"topic IN ({topics})")
 
 
 def readings_for(tables: Sequence[TableSpec], columns: Sequence[str]) -> dict[str, Reading]:

@@ -134,15 +134,19 @@ def _arrival(versions: DataFrame) -> Column:
 
 
 def _body(versions: DataFrame, key: Sequence[str]) -> Column:
-    return F.struct(*(column for column in versions.columns if column not in key))
+    members = ", ".join(column for column in versions.columns if column not in key)
+    return F.expr(f"struct({members})")
 
 
 def _one_per_key(versions: DataFrame, key: Sequence[str], winner: Column) -> DataFrame:
-    winners = versions.groupBy(*key).agg(winner.alias("_row"))
-    return winners.select(*key, "_row.*").select(*versions.columns)
+    return _unpacked(versions.groupBy(*key).agg(winner.alias("_row")), key, versions.columns)
 
 
 def _several_per_key(versions: DataFrame, key: Sequence[str], picks: Sequence[Column]) -> DataFrame:
     distinct_picks = F.array_distinct(F.array_compact(F.array(*picks)))
     picked = versions.groupBy(*key).agg(distinct_picks.alias("_rows"))
-    return picked.select(*key, F.inline("_rows")).select(*versions.columns)
+    return _unpacked(picked.withColumn("_row", F.explode("_rows")), key, versions.columns)
+
+
+def _unpacked(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return rows.selectExpr(*(column if column in key else f"_row.{column}" for column in columns))

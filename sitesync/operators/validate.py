@@ -57,7 +57,7 @@ def judged_by_identity_only(tables: Sequence[TableSpec]) -> list[TableSpec]:
 
 
 def is_applicable() -> Column:
-    return F.col("reason").isNull() & ~F.col("skipped")
+    return F.expr("reason IS NULL AND NOT skipped")
 
 
 def applicable_messages(
@@ -86,7 +86,7 @@ def table_changes(
 
 def as_versions(judged: DataFrame, table: TableSpec, columns: Sequence[str]) -> DataFrame:
     """One table's applicable messages among judged ones, as the centre stores them."""
-    versions = judged.where(on_topics([table]) & is_applicable()).select(*columns, "seq")
+    versions = judged.where(on_topics([table]) & is_applicable()).selectExpr(*columns, "seq")
     if table.stored_as_synced and "is_sync" in columns:
         return versions.withColumn("is_sync", F.lit(1))
     return versions

@@ -28,7 +28,7 @@ def read_values(spark, kind, values):
 def test_integers_read_from_numbers_digit_strings_and_flags(spark):
     readable = {"7": 7, "-7": -7, '"007"': 7, '"-3"': -3, "true": 1, "false": 0, '"\\u0035"': 5}
     unreadable = ['"true"', '" 1"', '"+1"', '"1\\n"', '""', "1.0", "1e2", "[1]", "null", '"٣"']
-    expected = readable | dict.fromkeys([*unreadable, "2147483648"])
+    expected = readable | dict.fromkeys([*unreadable, "2147483648", '"\\u0074rue"'])
     assert read_values(spark, "int", expected) == expected
 
 
@@ -83,7 +83,12 @@ def test_only_exactly_one_object_is_well_formed(spark):
 
 
 def test_names_are_case_sensitive_and_nested_ones_do_not_count(spark):
-    texts = ['{"ID": 1, "Id": 2}', '{"id": 3, "x": {"ID": 4}}', '{"ID": null}']
+    texts = [
+        '{"ID": 1, "Id": 2}',
+        '{"id": 3, "x": {"ID": 4}}',
+        '{"ID": null}',
+        '{"\\u0049D": null}',
+    ]
     readings = {
         "a": Reading("int", "ID"),
         "b": Reading("int", "Id"),
@@ -92,6 +97,7 @@ def test_names_are_case_sensitive_and_nested_ones_do_not_count(spark):
     assert tuples(read_fields(payloads(spark, texts), readings), *readings) == [
         (None, None, False),
         (None, None, True),
+        (None, None, True),
         (1, 2, True),
     ]
 
