@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sitesync.sources.files import SharedPath
 
 _SETTING = "spark.checkpoint.dir"
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -59,6 +60,22 @@ def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator
         yield _written(rows, str(folder / "rows"), partition_by)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like ``pin_as_table`` whose tables are removed when the block ends.
+
+    A written table stands in for the shuffles that led to it, so within the block their files are
+    released as each query ends and not at some later garbage collection.
+    """
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        with SharedPath(spark, shared_root(spark)).temporary_child() as folder:
+            yield lambda rows: _written(rows, f"{folder}/{uuid4().hex}", ())
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+
+
 def _written(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
