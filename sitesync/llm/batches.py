@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -75,6 +76,22 @@ def map_groups(
     return map_partitions(rows.repartition(key).sortWithinPartitions(key), by_group, schema)
 
 
+def text_function(
+    spark: SparkSession, transform: Callable[[pa.Array], Columns], schema: str
+) -> Callable[[Column], Column]:
+    """A column function from texts to structs, for when the other columns need not leave the JVM."""
+    result_type = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(result_type)
+
+    def run(texts: pa.Array) -> pa.Array:
+        parts = _sliced([pa.record_batch({"text": texts})], BATCH_BYTES)
+        results = [pa.record_batch(transform(part["text"]), schema=arrow_schema) for part in parts]
+        return pa.concat_batches(results).to_struct_array()
+
+    _supply_library(spark)
+    return F.arrow_udf(run, result_type)
+
+
 def _bytes_before_rows(batch: pa.RecordBatch) -> np.ndarray:
     sizes = np.full(batch.num_rows, 8 * batch.num_columns)
     for column in batch.columns:

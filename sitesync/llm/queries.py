@@ -6,13 +6,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitesync.llm.documents import read_table
+from sitesync.llm.exact_dedup import find_exact_copies
+from sitesync.llm.language_model import score_texts, train_language_model
+from sitesync.llm.mixing import plan_mix, weights_in_turn
+from sitesync.llm.near_dedup import find_near_copies
+from sitesync.llm.packing import pack_pieces
+from sitesync.llm.quality import measure_quality
+from sitesync.llm.recipe import MIX_SHARE, SEQUENCE_TOKENS, SOURCE_WEIGHTS, word_encoding
 from sitesync.llm.substring_dedup import remove_repeated_passages
 from sitesync.llm.suffix_dedup import remove_repeated_bytes
+from sitesync.llm.tokenizing import token_pieces
+from sitesync.llm.url_filter import UrlRule, judge_urls
+
+URL_RULES = (
+    UrlRule("allow", "org"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+FOLDS, HELD_OUT_FOLD = 7, 2
 
 
 def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that occurred before."""
-    return remove_repeated_bytes(read_table(spark, data_dir)).select(
+    return remove_repeated_bytes(_texts(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         _total_length("removed").alias("n_removed"),
@@ -21,9 +39,43 @@ def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exact_copies_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which row stays of the documents that differ at most in white space."""
+    copies = find_exact_copies(_texts(spark, data_dir))
+    digest = F.lower(F.hex("digest")).alias("text_sha256")
+    return copies.select("doc_id", "keep_id", "group_size", "kept", digest)
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and compression ratios, and whether it passes the quality rules."""
+    return measure_quality(_texts(spark, data_dir))
+
+
+def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a model learnt from six sevenths of them."""
+    docs = _texts(spark, data_dir)
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
+    held_out = fold.eqNullSafe(HELD_OUT_FOLD)
+    model = train_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def url_verdicts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by a rule or else by its host's reputation."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
 def repeated_passages_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-word passages of earlier ones."""
-    return remove_repeated_passages(read_table(spark, data_dir)).select(
+    return remove_repeated_passages(_texts(spark, data_dir)).select(
         "doc_id",
         "n_words",
         _total_length("removed").alias("n_removed"),
@@ -31,5 +83,32 @@ def repeated_passages_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packing_report(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    pieces = token_pieces(_texts(spark, data_dir), word_encoding(tokenizer_dir), SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def source_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the training mix takes from each document."""
+    docs = read_table(spark, data_dir).select("doc_id", "text", "source")
+    plan = plan_mix(docs, weights_in_turn(docs, SOURCE_WEIGHTS), total_share=MIX_SHARE)
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return plan.select("doc_id", "size", "source_size", "target", taken, "copies")
+
+
+def near_copies_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one that stays."""
+    copies = find_near_copies(_texts(spark, data_dir))
+    return copies.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir).select("doc_id", "text")
+
+
 def _total_length(spans: str) -> Column:
-    return F.aggregate(spans, F.lit(0).cast("bigint"), lambda sum, span: sum + span.end - span.start)
+    nothing = F.lit(0).cast("bigint")
+    return F.aggregate(spans, nothing, lambda total, span: total + span.end - span.start)
