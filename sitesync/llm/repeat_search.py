@@ -99,7 +99,7 @@ def _search(
 ) -> tuple[DataFrame, bool]:
     """Spans that are ``repeated`` or else passed on with their text; and if an owner was split."""
     stretch_schema = f"{KEY_SCHEMA}, start bigint, text {dict(pieces.dtypes)['text']}"
-    routes = _routes(pieces, matcher, hold, last_round)
+    routes = hold(_routes(pieces, matcher, hold, last_round))
     routed = lookup(pieces.select("piece", *KEY, "start", "text"), routes, ["piece"], "inner")
     owned_schema = f"{stretch_schema}, owner bigint, is_owner boolean"
     stretches = hold(map_batches(routed, partial(_cut_stretches, matcher), owned_schema))
@@ -131,7 +131,7 @@ def _routes(pieces: DataFrame, matcher: Matcher, hold: Hold, last_round: bool) -
         .where("total > 1")
     )
     routes = F.collect_set(F.struct("owner", "first", "count")).alias("routes")
-    return lookup(anchors, shared, ["anchor"], "inner").groupBy("piece").agg(routes)
+    return anchors.join(hold(shared), "anchor").groupBy("piece").agg(routes)
 
 
 def _parts_to_join(last_round: bool) -> Column:
