@@ -104,7 +104,7 @@ class _Search:
         self._change([largest], +1)
 
     def _adding_up_to(self, total: int) -> Iterator[list[int]]:
-        """Each falling list of sizes with this sum; those that end in one or two sizes first."""
+        """Each falling list of sizes with this sum; they are taken while it is offered."""
         chosen: list[int] = []
         options = [self._next_sizes(total, total)]
         if not total:
@@ -125,14 +125,19 @@ class _Search:
                     self._change([chosen.pop()], +1)
 
     def _next_sizes(self, total: int, at_most: int) -> Iterator[int]:
+        """An exact fit, then the most even pairs, which spare small sizes, then the largest."""
         allowed = self._left & ((2 << at_most) - 1)
-        smallest = (allowed & -allowed).bit_length() - 1
-        closing = allowed & (1 << total | self._mirrored >> (self._capacity - total))
-        closing = closing >> (total + 1) // 2 << (total + 1) // 2
-        for sizes in (closing, allowed & ~closing & ((2 << (total - smallest)) - 1)):
-            while sizes:
-                yield (size := sizes.bit_length() - 1)
-                sizes ^= 1 << size
+        if allowed >> total:
+            yield total
+        smallest, half = (allowed & -allowed).bit_length() - 1, (total + 1) // 2
+        paired = (allowed & self._mirrored >> (self._capacity - total)) >> half << half
+        others = allowed & ~paired & ((2 << (total - smallest)) - 1)
+        while paired:
+            yield (paired & -paired).bit_length() - 1
+            paired &= paired - 1
+        while others:
+            yield (size := others.bit_length() - 1)
+            others ^= 1 << size
 
     def _is_dominated(self, chosen: list[int], waste: int) -> bool:
         """Whether a size that is left could join the chosen, or replace some and fill no less."""
