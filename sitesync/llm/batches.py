@@ -79,7 +79,7 @@ def map_groups(
 def text_function(
     spark: SparkSession, transform: Callable[[pa.Array], Columns], schema: str
 ) -> Callable[[Column], Column]:
-    """A column function from texts to structs, for when the other columns need not leave the JVM."""
+    """A column function from texts to structs, so that other columns need not leave the JVM."""
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
 

@@ -30,7 +30,8 @@ class ChatTemplate:
     trained_role: str = "assistant"
 
     def __post_init__(self) -> None:
-        if len(self.controls) > 9 or not all(re.fullmatch(r"[^\d\\][^\\]*", c) for c in self.controls):
+        escapable = all(re.fullmatch(r"[^\d\\][^\\]*", control) for control in self.controls)
+        if len(self.controls) > 9 or not escapable:
             raise ValueError("give up to nine controls without a backslash or a leading digit")
         for marker in (self.opening, self.separator, self.closing):
             if not any(control in marker for control in self.controls):
@@ -59,9 +60,8 @@ class ChatTemplate:
 
     def read_spans(self, formatted: Column, spans: Column) -> Column:
         """The original text under each span of a formatted text."""
-        return F.transform(
-            spans, lambda span: self.unescape(formatted.substr(span.start + 1, span.end - span.start))
-        )
+        escaped = F.transform(spans, lambda at: formatted.substr(at.start + 1, at.end - at.start))
+        return F.transform(escaped, self.unescape)
 
     def _codes(self) -> list[tuple[Column, Column]]:
         return [(F.lit(f"\\{n}"), F.lit(plain)) for n, plain in enumerate(("\\", *self.controls))]
@@ -80,11 +80,12 @@ def format_chats(
     """Write the JSON ``record`` rows of each ``conv_id``, by their ``position``, as one text.
 
     Records may have any of the ``layouts`` and hold one turn or many. A conversation continues in a
-    new part after every ``positions_per_part`` positions, so an endless one spreads over many tasks.
-    Its parts, joined in order, are the whole conversation.
+    new part after every ``positions_per_part`` positions, so an endless one spreads over many
+    tasks. Its parts, joined in order, are the whole conversation.
 
     Returns per part ``conv_id``, ``part``, ``text``, ``loss_spans`` (the trained role's texts, as
-    ``start`` and exclusive ``end`` in code points) and ``n_unrecognised``, the records of no layout.
+    ``start`` and exclusive ``end`` in code points) and ``n_unrecognised``, the records of no
+    layout.
 
     A null role or text is empty. Null ids are one conversation, and null positions come last, in a
     null part. Turns that tie are ordered by role and text, and repeated rows are repeated turns.
@@ -98,9 +99,9 @@ def format_chats(
     place = F.row_number().over(in_part.orderBy(F.asc_nulls_last("position"), "number", "turn"))
 
     role, body = (template.escape(F.col(f"turn.{name}")) for name in ("role", "text"))
-    opening, separator, closing = map(F.lit, (template.opening, template.separator, template.closing))
+    header = F.concat(F.lit(template.opening), role, F.lit(template.separator))
     written = turns.withColumn("place", place).withColumn("body", body)
-    written = written.withColumn("written", F.concat(opening, role, separator, "body", closing))
+    written = written.withColumn("written", F.concat(header, "body", F.lit(template.closing)))
     end = F.sum(F.length("written")).over(in_part.orderBy("place")) - len(template.closing)
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
 

@@ -18,7 +18,7 @@ _TURNS_TYPE = "array<struct<role: string, text: string>>"
 
 @dataclass(frozen=True)
 class Turn:
-    """One turn of a fixed ``role``: the text at ``path``, then that at ``detail`` if there is any."""
+    """One turn of a fixed ``role``: the text at ``path``, then any at ``detail``."""
 
     role: str
     path: str
@@ -76,7 +76,7 @@ COMMON_LAYOUTS: Mapping[str, Layout] = {
     "messages": [_SYSTEM, Messages("messages", "role", "content")],
     "speakers": [_SYSTEM, Messages("conversations", "from", "value", _SPEAKERS)],
     "instruction": [_SYSTEM, Turn("user", "instruction", "input"), Turn("assistant", "output")],
-    "instruction_in_context": [Turn("user", "instruction", "context"), Turn("assistant", "response")],
+    "with_context": [Turn("user", "instruction", "context"), Turn("assistant", "response")],
     "prompt_completion": [_SYSTEM, Turn("user", "prompt"), Turn("assistant", "completion")],
     "prompt_response": [_SYSTEM, Turn("user", "prompt"), Turn("assistant", "response")],
     "question_answer": [_SYSTEM, Turn("user", "question", "context"), Turn("assistant", "answer")],
@@ -93,13 +93,14 @@ def recognise_layouts(
 ) -> DataFrame:
     """Convert each JSON ``record`` by the layout that its fingerprint selects, without a shuffle.
 
-    A fingerprint hashes the nested field paths, such as ``messages[].role``, that a record has among
-    those that any layout reads. So field order, values and unrelated fields do not change it.
+    A fingerprint hashes the nested field paths, such as ``messages[].role``, that a record has
+    among those that any layout reads. So field order, values and unrelated fields do not change it.
 
-    Returns one row per input row: ``conv_id`` and ``position`` as given, ``fingerprint``, ``layout``
-    and ``turns`` (``role`` and ``text``). The last two are null for a record that is null, malformed
-    or of no layout, so that it can be counted and a layout added. A null role or text is empty.
-    Repeated rows stay, texts are never cut, other columns are ignored, and no rows give no rows.
+    Returns one row per input row: ``conv_id`` and ``position`` as given, ``fingerprint``,
+    ``layout`` and ``turns`` (``role`` and ``text``). The last two are null for a record that is
+    null, malformed or of no layout, so that it can be counted and a layout added. A null role or
+    text is empty. Repeated rows stay, texts are never cut, other columns are ignored, and no rows
+    give no rows.
     """
     names = {}
     for name, layout in layouts.items():

@@ -35,21 +35,22 @@ def find_exact_copies(
 ) -> DataFrame:
     """Group equal texts and name the row of each group that stays.
 
-    Texts are compared without their ASCII white space if ``ignore_spacing``. The smallest ``doc_id``
-    stays, among the rows with the most code points if ``prefer_longest``.
+    Texts are compared without their ASCII white space if ``ignore_spacing``. The smallest
+    ``doc_id`` stays, among the rows with the most code points if ``prefer_longest``.
 
     Each input partition sorts its fingerprints into runs. In a binomial round, partners that differ
     in one bit of their number split their range of digests and each takes the other's runs for one
-    half, so tasks neither grow nor become fewer. One shuffle does ``rounds_per_exchange`` rounds and
-    is followed by a multiway merge, which keeps one entry per text: a text with millions of copies
-    moves on as one entry per run. Entries merge only if the witnesses agree along with the digest.
+    half, so tasks neither grow nor become fewer. One shuffle does ``rounds_per_exchange`` rounds
+    and is followed by a multiway merge, which keeps one entry per text: a text with millions of
+    copies moves on as one entry per run. Entries merge only if the witnesses agree along with the
+    digest.
 
-    Returns one row per input row: its key, ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the
-    SHA-256 ``digest`` of the compared text.
+    Returns one row per input row: its key, ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and
+    the SHA-256 ``digest`` of the compared text.
 
     A null text is empty, and a null id comes after all others. Repeated rows each count, and just
-    one row of a group is ``kept``. Other columns play no part in the comparison, texts of any length
-    are hashed whole, and no rows give no rows.
+    one row of a group is ``kept``. Other columns play no part in the comparison, texts of any
+    length are hashed whole, and no rows give no rows.
     """
     text = text_or_empty()
     compared = _without_spacing(text) if ignore_spacing else text
@@ -130,7 +131,7 @@ def _entries_of(runs: pa.RecordBatch) -> np.ndarray:
 
 
 def _merge(entries: np.ndarray) -> np.ndarray:
-    """One sorted run with the best entry per fingerprint. A stable sort merges the runs it finds."""
+    """One run with the best entry per fingerprint. A stable sort merges the runs it finds."""
     entries = entries[np.argsort(entries["fingerprint"], kind="stable")]
     groups = run_offsets(entries["fingerprint"])
     by_merit = np.lexsort([*(entries[name] for name in reversed(_CHOICE)), owners(groups)])

@@ -59,8 +59,8 @@ def train_language_model(
 
     Training starts from add-one unigram frequencies. Each step takes its share of the documents:
     tasks count what each weight observed and what it expected, and Spark adds the counts up. The
-    gradient is divided by the counts so far plus ``prior_count``, so that rare features move little.
-    At most ``max_common`` tokens are ever collected or broadcast.
+    gradient is divided by the counts so far plus ``prior_count``, so that rare features move
+    little. At most ``max_common`` tokens are ever collected or broadcast.
 
     A null text is just its end token, repeated rows count each time, ids only decide in which step
     a row is used, and other columns are ignored. Without rows, every token is unknown.
@@ -85,7 +85,8 @@ def train_language_model(
                 share = shares.where(F.col("step") == number).select("symbols")
                 observed, expected = _feature_counts(share, model, symbol_type)
                 evidence = evidence / 2 + (observed + expected) / 2
-                model = model.moved(learning_rate * (observed - expected) / (evidence + prior_count))
+                scaled_gradient = (observed - expected) / (evidence + prior_count)
+                model = model.moved(learning_rate * scaled_gradient)
         sent.destroy()
     return LanguageModel(counts, vocabulary, model)
 
@@ -98,7 +99,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Returns one row per input row: ``doc_id``, ``n_tokens``, ``n_known``, the model's ``score`` and
     ``base_score``, that of add-one unigram frequencies. A null text is just its end token. Null ids
-    and repeated rows are scored like any other, other columns are ignored, and no rows give no rows.
+    and repeated rows are scored like any other, other columns are ignored, and no rows give no
+    rows.
     """
     sent = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.maxent))
     texts = docs.select("doc_id", "text")
@@ -125,7 +127,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _score_batch(sent: Broadcast, batch: pa.RecordBatch) -> Columns:
-    """Score as if every token were known, and list the rare ones with the change if they are not."""
+    """Score as if all tokens were known, and list the rare ones with the change if not."""
     vocabulary, maxent = sent.value
     tokens = Tokens.of(batch["text"])
     symbols, counts = (column[tokens.ids] for column in vocabulary.look_up(tokens.distinct))

@@ -24,9 +24,9 @@ class ModelShape:
     """The features and classes of a model. Its size does not depend on the corpus.
 
     A feature is the symbols at the distances of one of the ``templates``: by default a bigram, a
-    trigram and two skips. A symbol is predicted in ``depth`` choices among ``branching``: its class,
-    its subclass and so on. Each template hashes its features, together with the class chosen so
-    far, into ``2**table_bits`` slots of ``branching`` weights.
+    trigram and two skips. A symbol is predicted in ``depth`` choices among ``branching``: its
+    class, its subclass and so on. Each template hashes its features, together with the class chosen
+    so far, into ``2**table_bits`` slots of ``branching`` weights.
     """
 
     templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))

@@ -28,11 +28,12 @@ _SHINGLES_AT_ONCE = 512
 
 @dataclass(frozen=True)
 class CirculantMinHash:
-    """Signatures of ``bands * rows`` coordinates from two permutations of ``2**domain_bits`` places.
+    """``bands * rows`` coordinates from two permutations of ``2**domain_bits`` places.
 
     The first permutation scatters a text's shingles. Coordinate ``k`` is the least value that the
-    second takes on them when it is turned by ``k`` places. With the defaults, two sets of similarity
-    0.75 share no band with probability ``(1 - 0.75**4)**48``, about one in a hundred million.
+    second takes on them when it is turned by ``k`` places. With the defaults, two sets of
+    similarity 0.75 share no band with probability ``(1 - 0.75**4)**48``, about one in a hundred
+    million.
     """
 
     shingle_words: int = 5
@@ -78,7 +79,7 @@ class CirculantMinHash:
     def _shingle_starts(
         self, words: Words, values: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The words' values with short texts filled up by zeros, where shingles start, and offsets."""
+        """The values with short texts filled up by zeros, where shingles start, and offsets."""
         counts = words.counts
         n_shingles = np.maximum(counts - self.shingle_words + 1, counts > 0)
         lengths = offsets_of(np.maximum(counts, self.shingle_words))

@@ -141,7 +141,7 @@ def _with_targets(sources: DataFrame, total_share: float, max_repeats: int) -> D
 
 
 def _sample_cells(units: DataFrame, pooled: int, seed: int) -> DataFrame:
-    """Fly each ``pooled`` cells of a source together, and land the sources that then have just one."""
+    """Fly each ``pooled`` cells of a source together, and land sources that then have just one."""
     cell = F.expr(f"pmod(xxhash64({', '.join(KEY)}), cells) DIV {pooled}")
     dealt = units.select(
         *_UNIT_COLUMNS,

@@ -113,7 +113,7 @@ def _members_of_shared_buckets(nodes: DataFrame, hold: Hold) -> DataFrame:
 
 
 def _with_pivots(members: DataFrame, candidates: DataFrame) -> DataFrame:
-    """All but the ``pivot`` of each bucket: the member with the most company over all its buckets."""
+    """All but the ``pivot`` of each bucket: the member with most company over all its buckets."""
     pivot = F.max_by("node", F.struct("company", "node")).alias("pivot")
     pivots = members.join(candidates, "node").groupBy("bucket").agg(pivot)
     return lookup(members.drop("crowd"), pivots, ["bucket"], "inner").where("node <> pivot")
@@ -147,7 +147,8 @@ def _in_doubt(
 
     def list_shingles(batch: pa.RecordBatch) -> Columns:
         shingles, offsets = minhash.shingle_hashes(Words.of(batch["text"], lower=True))
-        return {"component": batch["component"].take(owners(offsets)), "shingle": shingles.view(int)}
+        component = batch["component"].take(owners(offsets))
+        return {"component": component, "shingle": shingles.view(np.int64)}
 
     schema = "component bigint, shingle bigint"
     held = map_batches(involved.select("component", "text"), list_shingles, schema).distinct()

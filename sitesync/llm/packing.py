@@ -20,14 +20,14 @@ def pack_pieces(
 ) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there; sequences have no gaps.
 
-    Pieces are dealt evenly into shards of about ``shard_pieces``, so each shard has the corpus's mix
-    of lengths, and only their lengths enter the search. Each shard is packed by best fit and then
-    improved by bin completion for ``steps_per_piece`` steps per piece. The steps limit only how long
-    it looks for a better packing: every piece is always placed.
+    Pieces are dealt evenly into shards of about ``shard_pieces``, so each shard has the corpus's
+    mix of lengths, and only their lengths enter the search. Each shard is packed by best fit and
+    then improved by bin completion for ``steps_per_piece`` steps per piece. The steps limit only
+    how long it looks for a better packing: every piece is always placed.
 
-    Every ``length`` must be from 1 to ``capacity``. All columns are passed on, nulls included, except
-    earlier ones named like the two new ones. Repeated rows are separate pieces, pieces of equal
-    length are interchangeable, and no rows give no rows.
+    Every ``length`` must be from 1 to ``capacity``. All columns are passed on, nulls included,
+    except earlier ones named like the two new ones. Repeated rows are separate pieces, pieces of
+    equal length are interchangeable, and no rows give no rows.
     """
     content = F.struct("*").alias("content")
     rows = pieces.drop("sequence_id", "offset")

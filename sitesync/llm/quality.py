@@ -21,7 +21,7 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WORDS = 3
 
 # A length in bytes with the lowest and highest zstandard ratio that prose in Latin script has at
-# that length. Short texts give the compressor little to learn from, so both limits fall with length.
+# that length. Short texts give the compressor little to learn from, so the limits fall with length.
 PROSE_BANDS = (
     (64, 0.60, 1.30),
     (256, 0.46, 0.88),
@@ -69,9 +69,9 @@ def measure_quality(docs: DataFrame, rules: QualityRules = PROSE_RULES) -> DataF
     """Measure and judge each document by itself, in one pass without a shuffle.
 
     Returns ``doc_id``; the counts ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and
-    ``n_repeat_words``; ``base_failed``, ``kept`` and the first ``reason`` against it (``too_short``,
-    ``repeated_words``, ``repetitive``, ``incompressible`` or ``outlying_chunks``); the whole text's
-    ``ratio``; and how many of its ``n_chunks`` are repetitive or incompressible.
+    ``n_repeat_words``; ``base_failed``, ``kept`` and the first ``reason`` against it
+    (``too_short``, ``repeated_words``, ``repetitive``, ``incompressible`` or ``outlying_chunks``);
+    the whole text's ``ratio``; and how many of its ``n_chunks`` are repetitive or incompressible.
 
     A null text is empty and so too short. Null ids and repeated rows are judged like any other,
     texts of any length are measured whole, other columns are ignored, and no rows give no rows.

@@ -120,7 +120,7 @@ def _search(
 
 
 def _routes(pieces: DataFrame, matcher: Matcher, hold: Hold, last_round: bool) -> DataFrame:
-    """Per piece, the runs of its windows that have a shared anchor, each with the anchor's owner."""
+    """Per piece, the runs of windows that have a shared anchor, each with that anchor's owner."""
     schema = "piece bigint, first int, count int, anchor bigint, occurrences int"
     list_anchors = partial(_list_anchors, matcher, last_round)
     anchors = hold(map_batches(pieces.select("piece", "text"), list_anchors, schema))

@@ -36,12 +36,13 @@ def remove_repeated_bytes(
     """Cut out each byte covered by a string of ``min_bytes`` that also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or further left in the same one. Texts
-    are UTF-8 bytes, matches never cross documents, and strings are judged on the input. Strings that
-    may be equal are gathered in shards of about ``shard_bytes``. In a shard's suffix array, equal
-    strings are a run of neighbours with a long common prefix, and all but the earliest go.
+    are UTF-8 bytes, matches never cross documents, and strings are judged on the input. Strings
+    that may be equal are gathered in shards of about ``shard_bytes``. In a shard's suffix array,
+    equal strings are a run of neighbours with a long common prefix, and all but the earliest go.
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, ``removed`` (the maximal runs, as
-    ``start`` and exclusive ``end``) and ``kept`` (the remaining bytes; a cut may split a character).
+    ``start`` and exclusive ``end``) and ``kept`` (the remaining bytes; a cut may split a
+    character).
 
     A null text is empty. A null id comes after all others. Repeated rows are one document and all
     get its result; different rows under one id are ordered by a hash. Other columns are ignored,

@@ -30,8 +30,8 @@ _SPACING_PROBE = " It's 2 a.m.,\n\n\tand  all\x0bis\x0cwell\r\n"
 class Encoding:
     """A ``tokenizers`` file that every executor can open, and the id that ends a document.
 
-    A tokenizer that ``drops_spacing`` gives a word the same ids wherever it stands. Each worker then
-    encodes a word once and remembers it, which is several times faster and gives the same ids.
+    A tokenizer that ``drops_spacing`` gives a word the same ids wherever it stands. Each worker
+    then encodes a word once and remembers it, which is several times faster and gives the same ids.
     """
 
     path: str

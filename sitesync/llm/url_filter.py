@@ -1,7 +1,7 @@
-"""Judging addresses by rules, and the rest by the trust and distrust that links carry between hosts.
+"""Judging addresses by rules, and the rest by the trust and distrust that links carry.
 
-See Gyöngyi, Garcia-Molina and Pedersen, "Combating web spam with TrustRank" (2004), and Krishnan and
-Raj, "Web spam detection with Anti-Trust Rank" (2006).
+See Gyöngyi, Garcia-Molina and Pedersen, "Combating web spam with TrustRank" (2004), and Krishnan
+and Raj, "Web spam detection with Anti-Trust Rank" (2006).
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from sitesync.operators.joins import lookup, stack
 from sitesync.sources.workspace import pin_as_table, scratch_tables
 
 # Words in a host's name that mark gambling, drug, adult, advertising and spam sites.
-SUSPECT_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
+SUSPECT_WORDS = tuple("ads adult bets casino pills poker porn spam viagra xxx".split())
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""<[aA]\s(?:[^<>]*?\s)?(?i:href\s*=\s*["']?\s*(?:https?:)?)//([^/?#"'\s<>]+)"""
@@ -92,9 +92,10 @@ def host_reputation(
 ) -> DataFrame:
     """Two personalised PageRanks over the links (``src``, ``dst``) between different hosts.
 
-    ``seeds`` gives each ``host`` a weight of ``trust`` and of ``distrust``. Trust flows to the hosts
-    that a host links to, and distrust back to those that link to it. Both are summed hop by hop, so
-    only hosts that the last hop reached take part in the next. Links count once per pair of hosts.
+    ``seeds`` gives each ``host`` a weight of ``trust`` and of ``distrust``. Trust flows to the
+    hosts that a host links to, and distrust back to those that link to it. Both are summed hop by
+    hop, so only hosts that the last hop reached take part in the next. Links count once per pair of
+    hosts.
     """
     with scratch_tables(links.sparkSession) as hold:
         arcs = hold(_arcs(links))

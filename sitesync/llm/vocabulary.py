@@ -26,7 +26,7 @@ _PREFIX_BYTES = 8
 
 @dataclass(frozen=True)
 class Tokens:
-    """A batch's lower-cased words, each text's followed by ``END``, as ``ids`` into ``distinct``."""
+    """Lower-cased words, each text's followed by ``END``, as ``ids`` into ``distinct``."""
 
     distinct: pa.Array
     ids: np.ndarray
@@ -49,7 +49,8 @@ def count_tokens(docs: DataFrame) -> DataFrame:
         tokens = Tokens.of(batch["text"])
         return {"token": tokens.distinct, "count": np.bincount(tokens.ids)}
 
-    counted = map_batches(docs.select("text"), count, "token string, count bigint", TEXT_BATCH_BYTES)
+    schema = "token string, count bigint"
+    counted = map_batches(docs.select("text"), count, schema, TEXT_BATCH_BYTES)
     return counted.groupBy("token").agg(F.sum("count").alias("count"))
 
 

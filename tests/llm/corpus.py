@@ -6,6 +6,10 @@ import random
 import re
 from collections import Counter
 
+import duckdb
+
+from sitesync.definitions import definition_of
+
 DOCUMENTS = "doc_id bigint, text string"
 # Names that the operators use for their own columns.
 CLASHING = ("rank", "version", "row", "count", "copy", "start", "size", "kept", "piece", "a.b")
@@ -32,7 +36,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (900, None),
         (901, ""),
         (902, " \t\n\x0b\x0c\r"),
-        (903, "no break wide\x00nul \x1c \x85 😀 ÉCOLE École"),
+        (903, "no\xa0break\u2003wide\x00nul \x1c \x85 😀 ÉCOLE École"),
         (904, prose(904, 30_000)),
         (905, prose(905, 70)),
         (905, prose(905, 70)),
@@ -52,3 +56,11 @@ def frame(spark, rows, schema: str = DOCUMENTS):
 
 def bag(rows) -> Counter:
     return Counter(map(tuple, rows))
+
+
+def defined_rows(query, data_dir: str) -> Counter:
+    """The rows that a query's SQL definition gives."""
+    with duckdb.connect() as database:
+        for table in ("documents", "conversations"):
+            database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        return bag(database.execute(definition_of(query)).fetchall())

@@ -88,7 +88,9 @@ def test_covers_reach_every_shift(period, cover):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("ab", min_size=12, max_size=40), min_size=1, max_size=9), st.integers(1, 12))
+@given(
+    st.lists(st.text("ab", min_size=12, max_size=40), min_size=1, max_size=9), st.integers(1, 12)
+)
 def test_extending_anchors_finds_every_window_of_an_earlier_text(texts, window):
     numbers = list(range(len(texts)))
     shard = pa.record_batch({"rank": numbers, "start": numbers, "text": [*map(" ".join, texts)]})
