@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +33,13 @@ _DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 _LOCAL_TIME = rf"^{_DATE}(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d{{1,6}})?)?)?\z"
 _ZONED_TIME = rf"^({_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?)(?:Z|[+-]\d\d:\d\d)\z"
 
+# Text that no sender can know, and so cannot have put into a payload.
+_MARK = f"m{token_hex(8)}"
+
 # from_json respells numbers (4.10 as 4.1) and cannot tell true from "true". Where that matters,
-# bare tokens are first turned into strings that start with this Unicode non-character.
-_MARK = "\ufdd0"
+# bare tokens are first turned into strings that start with the mark.
 _MAYBE_RESPELLED = r'^(?:-?\d+\.|0\z|[\[{]|"-?Infinity)'
+_RESPELLABLE_MEMBER = r'"\s*+:\s*+(?:-?\d++[.eE]|-0|[\[{])'
 _UP_TO_BARE_TOKEN = r'\G((?:[^"\-0-9tf]++|"(?:[^"\\]++|\\.)*+")*+)'
 _BARE_TOKEN = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false)(?!\s*:)"
 _MARKED_PAYLOAD = (
@@ -78,8 +82,8 @@ def read_fields(messages: DataFrame, readings: Mapping[str, Reading]) -> DataFra
     names = sorted({name for reading in readings.values() for name in reading.names})
     # Fields are addressed by position, since Spark would confuse names such as ID and Id.
     slots = {name: f"f{position}" for position, name in enumerate(names)}
-    as_sent = "struct<" + ", ".join(f"`{name}`: string" for name in names) + ">"
-    by_slot = "array<struct<" + ", ".join(f"{slot}: string" for slot in slots.values()) + ">>"
+    as_sent = "struct<" + ", ".join(f"`{name}`: string" for name in [*names, _MARK]) + ">"
+    by_slot = "array<struct<" + ", ".join(f"{s}: string" for s in [*slots.values(), _MARK]) + ">>"
 
     doubts = []
     quick, exact = ["_object IS NOT NULL AS well_formed"], ["true AS well_formed"]
@@ -89,11 +93,11 @@ def read_fields(messages: DataFrame, readings: Mapping[str, Reading]) -> DataFra
         quick.append(f"{_typed_sql(value, reading)} AS `{column}`")
         exact.append(f"{_typed_from_marked_sql(marked, reading)} AS `{column}`")
 
-    marked_objects = f"CAST({_parse_sql(_MARKED_PAYLOAD, as_sent)}.objects AS {by_slot})"
+    marked_objects = f"CAST({_parse_sql(_MARKED_PAYLOAD, as_sent)}.{_MARK} AS {by_slot})"
     row = f"""IF({" OR ".join(doubts)},
-        transform({marked_objects}, marked -> struct({", ".join(exact)})),
-        array(struct({", ".join(quick)})))"""
-    return _with_parsed(messages, "payload", as_sent, f"CAST(_parsed.objects AS {by_slot})", row)
+        transform({marked_objects}, marked -> struct({", ".join(exact)}))[0],
+        struct({", ".join(quick)}))"""
+    return _with_parsed(messages, "payload", as_sent, f"CAST(_parsed.{_MARK} AS {by_slot})", row)
 
 
 def read_all_fields(messages: DataFrame, *, exact_numbers: bool = True) -> DataFrame:
@@ -105,28 +109,35 @@ def read_all_fields(messages: DataFrame, *, exact_numbers: bool = True) -> DataF
     if exact_numbers:
         text = _MARKED_PAYLOAD
         fields = f"transform_values(_object, (name, value) -> {_unmark_sql('value')})"
-    row = f"array(struct({fields} AS fields))"
-    return _with_parsed(messages, text, "map<string, string>", "_parsed.objects", row)
+    row = f"struct({fields} AS fields)"
+    return _with_parsed(messages, text, "map<string, string>", f"_parsed.{_MARK}", row)
 
 
 def _with_parsed(rows: DataFrame, text: str, schema: str, objects: str, row: str) -> DataFrame:
-    """Parse ``text`` into ``_object`` and add the columns of ``row``, an array of one struct.
+    """Parse ``text`` into ``_object`` and add the columns of the struct ``row``.
 
-    They are added by a generator because filters cannot be pushed below one. Otherwise the
-    optimizer would copy the whole parse into every later condition.
+    They pass through a generator because filters cannot be pushed below one. Otherwise the
+    optimizer would copy the whole parse into every later condition. They are computed ahead of it,
+    where Spark compiles them instead of interpreting them.
     """
-    is_one_object = "_parsed.closed AND _parsed.error IS NULL AND size(_parsed.objects) = 1"
+    is_one_object = f"""_parsed.error IS NULL AND size(_parsed.{_MARK}) = 2
+        AND _parsed.{_MARK}[1]['{_MARK}'] IS NOT NULL"""
     return (
         rows.withColumn("_parsed", F.expr(_parse_sql(text, schema)))
         .withColumn("_object", F.expr(f"IF({is_one_object}, {objects}[0], NULL)"))
-        .select(*rows.columns, F.inline_outer(F.expr(row)))
+        .withColumn("_row", F.expr(row))
+        .select(*rows.columns, F.inline_outer(F.array("_row")))
     )
 
 
 def _parse_sql(text: str, schema: str) -> str:
-    """Parse inside a wrapper, because from_json alone ignores what follows the first value."""
-    return f"""from_json(concat('{{"objects":[', {text}, '],"closed":true}}'),
-        'objects array<{schema}>, closed boolean, error string', {_READ_OPTIONS})"""
+    """Parse inside a wrapper, because from_json alone ignores what follows the first value.
+
+    The text must be the only element of an array ahead of a marked one. A text that closes the
+    array early loses that element, and cannot open the array again without knowing its name.
+    """
+    return f"""from_json(concat('{{"{_MARK}":[', {text}, ',{{"{_MARK}":""}}]}}'),
+        '{_MARK} array<{schema}>, error string', {_READ_OPTIONS})"""
 
 
 def _pick_sql(source: str, reading: Reading, slots: Mapping[str, str]) -> str:
@@ -146,11 +157,14 @@ def _doubt_sql(value: str, reading: Reading) -> str:
     if reading.type != "string":
         return "false"
     quoted = " OR ".join(
-        f"""contains(payload, concat('{name}":{space}"', {value}, '"'))"""
-        for name in reading.names
+        f"""contains(payload, concat('"{reading.names[0]}":{space}"', {value}, '"'))"""
         for space in (" ", "")
     )
-    return f"({value} RLIKE r'{_MAYBE_RESPELLED}' AND NOT ({quoted}))"
+    # Finding the member in the text proves it a string only if nothing else could look like it.
+    is_plain = r"""locate('{', payload, 2) = 0 AND NOT contains(payload, r'\"')"""
+    is_string = f"({quoted}) AND {is_plain}" if len(reading.names) == 1 else "false"
+    return f"""({value} RLIKE r'{_MAYBE_RESPELLED}' AND NOT ({is_string})
+        AND payload RLIKE r'{_RESPELLABLE_MEMBER}')"""
 
 
 def _may_be_quoted_sql(word: str) -> str:
@@ -177,7 +191,7 @@ def _typed_sql(text: str, reading: Reading) -> str:
 
 def _typed_from_marked_sql(marked: str, reading: Reading) -> str:
     if reading.type in _INTEGER_TYPES:
-        digits = rf"regexp_extract({marked}, r'^{_MARK}?(-?\d+)\z', 1)"
+        digits = rf"regexp_extract({marked}, r'^(?:{_MARK})?(-?\d+)\z', 1)"
         flags = f"WHEN '{_MARK}true' THEN 1 WHEN '{_MARK}false' THEN 0"
         return f"CASE {marked} {flags} ELSE try_cast({digits} AS {reading.type}) END"
     return _unmark_sql(marked) if reading.type == "string" else _typed_sql(marked, reading)

@@ -75,6 +75,8 @@ def test_only_exactly_one_object_is_well_formed(spark):
     bad = [
         *(None, "", " ", "null", "7", '""', '[{"A": 1}]', '{"A": 1', '{"A": "x', '{"A": 1,}'),
         *('{"A": 1} x', '{"A": 1}{"A": 2}', '{"A": 1},{"A": 2}', '{"A": 1}]}', '{"A": 1}, "B": 2'),
+        *('{"A": 1}],"x":[1', '{"A": 2}],"closed":true} junk', '1],"objects":[{"A": 1}'),
+        *('{"A": 1},{}]}', '{"A": 1},{}],"x":[1'),
         *("{'A': 1}", "{A: 1}", "{1: 2}", '{"A": NaN}', '{"A": 01}', '{"A": tru}', '{"B": "x\ty"}'),
     ]
     parsed = read_all_fields(read_fields(payloads(spark, good + bad), {"a": Reading("int", "A")}))
@@ -102,6 +104,26 @@ def test_names_are_case_sensitive_and_nested_ones_do_not_count(spark):
     ]
 
 
+def test_other_fields_do_not_change_how_a_number_reads(spark):
+    others = ["", ', "OldResult": "4.1"', ', "Old": {"Result": "4.1"}']
+    texts = [f'{{"Result": 4.10{other}}}' for other in others]
+    read = read_fields(payloads(spark, texts), {"result": Reading("string", "Result")})
+    assert tuples(read, "result") == [("4.10",)] * len(texts)
+
+
+def test_a_second_parse_keeps_every_character_of_a_string(spark):
+    message = payloads(spark, ['{"A": "\ufdd0x", "B": 1.50}'])
+    readings = {name: Reading("string", name.upper()) for name in "ab"}
+    assert tuples(read_fields(message, readings), *readings) == [("\ufdd0x", "1.50")]
+    assert read_all_fields(message).first().fields == {"A": "\ufdd0x", "B": "1.50"}
+
+
+def test_a_second_parse_reads_integers_like_the_first(spark):
+    texts = [f'{{"A": {value}, "B": 1.50}}' for value in ('"02"', "2", "true", '"true"')]
+    readings = {"a": Reading("int", "A"), "b": Reading("string", "B")}
+    assert tuples(read_fields(payloads(spark, texts), readings), "a") == [(None,), (1,), (2,), (2,)]
+
+
 def test_long_values_are_read_whole(spark):
     remark = 'a "quoted" 1.50 \\ line\n' * 50_000
     text = f'{{"Remark": {json.dumps(remark)}, "A": 2.50}}'
