@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
-
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitesync.catalog import LOG_EXCEPTIONS
+from sitesync.operators.joins import lookup
 from sitesync.sources.store import open_store
 from sitesync.sources.tables import read_site_table
 from sitesync.sources.workspace import pin
 
-# The model has a weight per code and feature, and every task gets a copy. With many codes the
-# feature space shrinks so that the model keeps within this many weights.
-_MOST_WEIGHTS = 1 << 24
-_MOST_FEATURES = 1 << 14
+# Most words never occur with most codes; full smoothing would drown the rare codes.
+_SMOOTHING = 0.01
 _HOLD_OUT_ONE_IN = 5
 
 
@@ -28,7 +22,7 @@ def classify_error_codes(
     """Suggest a code for the machine faults that have none.
 
     Every fifth id is kept out of training and predicted too, which shows how far to trust the
-    suggestions. The store's ``progress["model"]`` names the folder of the newest model.
+    suggestions. The model is saved as the tables ``codes`` and ``words``.
     """
     examples = pin(
         read_site_table(spark, data_dir, LOG_EXCEPTIONS)
@@ -38,36 +32,53 @@ def classify_error_codes(
     )
     is_training = F.col("error_code").isNotNull() & (F.col("id") % _HOLD_OUT_ONE_IN != 0)
     training, others = examples.where(is_training), examples.where(~is_training)
-    if training.isEmpty():
-        return others.withColumn("predicted_code", F.lit(None).cast("string"))
-
     store = open_store(spark, output_dir, "error-code-model")
-    folder = f"models/{uuid4().hex}"
-    fit(training).save(f"{store.root}/{folder}")
-    store.commit(progress={"model": folder})
-    return predict(PipelineModel.load(f"{store.root}/{folder}"), others)
+    store.commit(replace=fit(training))
+    return predict(store.read("codes"), store.read("words"), others)
 
 
-def fit(examples: DataFrame) -> PipelineModel:
-    """Train naive Bayes on the words of ``message_string`` to tell ``error_code``."""
-    codes = StringIndexer(inputCol="error_code", outputCol="label").fit(examples)
-    features = max(1, min(_MOST_FEATURES, _MOST_WEIGHTS // len(codes.labels)))
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=features)
-    labelled = hashing.transform(codes.transform(_with_words(examples)))
-    # Most hashed features never occur; full smoothing over them would drown the rare codes.
-    bayes = NaiveBayes(smoothing=0.01).fit(labelled)
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_code", labels=codes.labels)
-    return PipelineModel([hashing, bayes, naming])
+def fit(examples: DataFrame) -> dict[str, DataFrame]:
+    """Naive Bayes from the words of ``message_string`` to ``error_code``, as two tables.
 
+    ``codes`` has each code's log prior and the log likelihood of a word that it never had.
+    ``words`` has the ``gain`` over that of each word that it did have. Neither is ever collected.
+    """
+    labelled = examples.select(F.col("error_code").alias("code"), _words().alias("words"))
+    occurrences = labelled.select("code", F.explode("words").alias("word"))
+    words = pin(occurrences.groupBy("code", "word").count())
+    vocabulary = words.select("word").distinct().count()
+    smoothed_total = F.sum(F.size("words")) + _SMOOTHING * (vocabulary + 1)
+    codes = labelled.groupBy("code").agg(
+        F.log(F.count("*")).alias("prior"), F.log(_SMOOTHING / smoothed_total).alias("unseen")
+    )
+    gain = F.log1p(F.col("count") / _SMOOTHING).alias("gain")
+    return {"codes": codes, "words": words.select("word", "code", gain)}
 
-def predict(model: PipelineModel, faults: DataFrame) -> DataFrame:
-    return model.transform(_with_words(faults)).select(*faults.columns, "predicted_code")
 
+def predict(codes: DataFrame, words: DataFrame, faults: DataFrame) -> DataFrame:
+    """Add the likeliest code that shares a word with the message, or else the commonest of all.
 
-def _with_words(faults: DataFrame) -> DataFrame:
+    Messages mostly differ only in their numbers, so each distinct set of words is scored once.
+    """
+    wording = F.sha2(F.array_join(_words(), " "), 256).alias("wording")
+    wordings = faults.select(wording, _words().alias("words")).distinct()
+    used = wordings.select("wording", F.explode("words").alias("word"))
+    known = pin(lookup(used, words.select("word").distinct(), ["word"], "left_semi"))
+    gains = lookup(known, words, ["word"], "inner").groupBy("wording", "code").sum("gain")
+    lengths = known.groupBy("wording").count()
+    scored = lookup(gains, codes, ["code"], "inner").join(lengths, "wording")
+    score = F.col("prior") + F.col("count") * F.col("unseen") + F.col("sum(gain)")
+    best = scored.groupBy("wording").agg(F.max(F.struct(score, "code"))["code"].alias("code"))
+
+    commonest = codes.agg(F.max(F.struct("prior", "code"))["code"]).scalar()
+    suggested = lookup(faults.select("*", wording), best, ["wording"])
+    return suggested.select(*faults.columns, F.coalesce("code", commonest).alias("predicted_code"))
+
+
+def _words() -> Column:
     """The distinct words of the whole message, so that a long trace does not outvote its cause."""
     words = F.regexp_extract_all(F.lower("message_string"), F.lit(r"\p{L}+"), 0)
-    return faults.withColumn("words", F.array_distinct(words))
+    return F.sort_array(F.array_distinct(words))
 
 
 JOBS = (classify_error_codes,)

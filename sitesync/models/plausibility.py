@@ -22,10 +22,6 @@ from sitesync.sources.workspace import pin
 _MACHINE = ["source_site", "machine_fid"]
 _PANEL = ["source_site", "order_id"]
 
-# The fewest values from which a norm is taken.
-_FEWEST_PER_PARAMETER = 20
-_FEWEST_PER_MACHINE = 5
-_FEWEST_PER_PERSON = 3
 # Limits in units of spread: for a single value, and for a machine's or a person's median.
 _EXTREME = 5.0
 _SHIFTED = 3.0
@@ -33,32 +29,42 @@ _ORDINARY = 2.5
 # The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_DISTANCE = 1.349
 _SMALLEST_SPREAD = 0.01
-_NUMERIC_SHARE = 0.8
+# A parameter with fewer positive numbers than this share has no logarithmic scale.
+_POSITIVE_SHARE = 0.5
 
 
 def detect_implausible_results(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    fewest_per_parameter: int = 20,
+    fewest_per_machine: int = 5,
+    fewest_per_person: int = 3,
 ) -> DataFrame:
     """List suspicious results, each with the first ``suspicion`` that explains it.
 
     * ``wrong_mapping``: the machine's values for this parameter are all far from everyone else's.
-    * ``corrupted_transfer``: a numeric parameter has garbled text, or a value that would be
+    * ``corrupted_transfer``: the text is neither a number nor a word, or the value would be
       ordinary if its decimal point were moved.
     * ``swapped_sample``: most of a panel departs from the same person's other results, at any site.
     * ``extreme_value``: the value is far out and nothing above explains it.
+    * ``not_judged``: a number whose parameter has no norm to hold it against.
 
+    Every result is examined. The ``fewest`` arguments say how many values a norm needs.
     ``deviation`` is the value's distance from ``usual_value`` in units of the parameter's spread.
     The norms per parameter are saved as the table ``parameter_norms``.
     """
     results = pin(_current_results(spark, data_dir))
     store = open_store(spark, output_dir, "plausibility")
-    store.commit(replace={"parameter_norms": _parameter_norms(results)})
+    store.commit(replace={"parameter_norms": _parameter_norms(results, fewest_per_parameter)})
 
-    normed = lookup(results, store.read("parameter_norms"), ["parameter_code"], "inner")
+    normed = lookup(results, store.read("parameter_norms"), ["parameter_code"])
     deviation = F.log(F.col("value") / F.col("usual_value")) / F.col("spread")
     scored = pin(_with_person(normed, spark, data_dir).withColumn("deviation", deviation))
-    rows = lookup(scored, _shifted_machines(scored), [*_MACHINE, "parameter_code"])
-    rows = lookup(rows, _foreign_panels(scored), _PANEL)
+    shifted = _shifted_machines(scored, fewest_per_machine)
+    rows = lookup(scored, shifted, [*_MACHINE, "parameter_code"])
+    rows = lookup(rows, _foreign_panels(scored, fewest_per_person), _PANEL)
     flagged = rows.withColumn("suspicion", _suspicion()).dropna(subset=["suspicion"])
     return lookup(flagged, machine_names(spark, data_dir), _MACHINE).select(
         "source_site",
@@ -84,12 +90,12 @@ def _current_results(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("source_site", "result_id")
         .agg(F.max(F.struct("modified_date", "db_status", *details)).alias("newest"))
         .select("source_site", "result_id", *(f"newest.{column}" for column in details))
-        .where(F.col("parameter_code").isNotNull() & ~is_blank("result_text"))
+        .where(~is_blank("result_text"))
         .withColumn("value", plain_number("result_text"))
     )
 
 
-def _parameter_norms(results: DataFrame) -> DataFrame:
+def _parameter_norms(results: DataFrame, fewest: int) -> DataFrame:
     """The usual value and spread of the parameters that are measured as positive numbers."""
     positive = F.when(F.col("value") > 0, F.col("value"))
     quartiles = F.percentile_approx(positive, [0.25, 0.5, 0.75])
@@ -97,11 +103,11 @@ def _parameter_norms(results: DataFrame) -> DataFrame:
     norms = results.groupBy("parameter_code").agg(
         quartiles[1].alias("usual_value"),
         F.greatest(spread, F.lit(_SMALLEST_SPREAD)).alias("spread"),
-        F.count(positive).alias("numbers"),
-        F.count("*").alias("results"),
+        F.count(positive).alias("positives"),
+        F.count("value").alias("numbers"),
     )
-    enough = F.greatest(F.lit(_FEWEST_PER_PARAMETER), F.col("results") * _NUMERIC_SHARE)
-    return norms.where(F.col("numbers") >= enough)
+    enough = F.greatest(F.lit(fewest), F.col("numbers") * _POSITIVE_SHARE)
+    return norms.where(F.col("positives") >= enough)
 
 
 def _with_person(results: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,18 +129,18 @@ def _median_deviations(scored: DataFrame, key: list[str], fewest: int) -> DataFr
     return medians.where(F.col("measured") >= fewest).drop("measured")
 
 
-def _shifted_machines(scored: DataFrame) -> DataFrame:
-    medians = _median_deviations(scored, [*_MACHINE, "parameter_code"], _FEWEST_PER_MACHINE)
+def _shifted_machines(scored: DataFrame, fewest: int) -> DataFrame:
+    medians = _median_deviations(scored, [*_MACHINE, "parameter_code"], fewest)
     return medians.where(F.abs("norm") > _SHIFTED).withColumnRenamed("norm", "machine_shift")
 
 
-def _foreign_panels(scored: DataFrame) -> DataFrame:
+def _foreign_panels(scored: DataFrame, fewest: int) -> DataFrame:
     """The orders in which at least two values, and most, are unlike the person's own."""
     key = ["person", "parameter_code"]
     departs = F.abs(F.col("deviation") - F.col("norm")) > _SHIFTED
     departures, compared = F.count_if(departs), F.count(departs)
     return (
-        lookup(scored, _median_deviations(scored, key, _FEWEST_PER_PERSON), key, "inner")
+        lookup(scored, _median_deviations(scored, key, fewest), key, "inner")
         .groupBy(*_PANEL)
         .agg(((departures >= 2) & (departures * 2 > compared)).alias("foreign"))
         .where("foreign")
@@ -153,6 +159,7 @@ def _suspicion() -> Column:
         F.when(F.col("machine_shift").isNotNull() & deviation.isNotNull(), "wrong_mapping")
         .when(is_garbled | is_misplaced_point, "corrupted_transfer")
         .when(F.col("foreign"), "swapped_sample")
+        .when(F.col("usual_value").isNull() & F.col("value").isNotNull(), "not_judged")
         .when(is_extreme | (F.col("value") <= 0), "extreme_value")
     )
 

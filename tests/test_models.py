@@ -192,6 +192,31 @@ def test_planted_faults_are_flagged_with_their_cause(spark, tmp_path):
     ]
 
 
+def test_no_share_of_garbled_values_hides_them_and_rare_parameters_are_reported(spark, tmp_path):
+    texts = [("NA", "1#4.0")] * 30 + [("NA", "140")] * 70 + [("RARE", "2"), ("RARE", "2;0")]
+    rows = [
+        {"result_id": row_id, "source_site": 1, "parameter_code": code, "result_text": text}
+        for row_id, (code, text) in enumerate(texts)
+    ]
+    flagged = detect_implausible_results(spark, write_tables(tmp_path, site_results=rows))
+    assert tuples(flagged.groupBy("parameter_code", "suspicion").count()) == [
+        ("NA", "corrupted_transfer", 30),
+        ("RARE", "corrupted_transfer", 1),
+        ("RARE", "not_judged", 1),
+    ]
+
+
+def test_thousands_of_codes_are_told_apart(spark, tmp_path):
+    spelled = str.maketrans("0123456789", "abcdefghij")
+    rows = [
+        {"id": n, "source_site": 1, "error_code": code, "message_string": code.translate(spelled)}
+        for code in map(str, range(20_000))
+        for n in (1, 5)
+    ]
+    suggestions = classify_error_codes(spark, write_tables(tmp_path, site_log_exceptions=rows))
+    assert suggestions.where("predicted_code = error_code").count() == 20_000
+
+
 def test_templates_absorb_variables_and_expose_a_new_fault(spark, tmp_path):
     old, new = datetime(2025, 3, 4), datetime(2025, 3, 10)
     trace = "reader crashed" + "\n  at Stage7.Run(line 12)"
