@@ -5,35 +5,66 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitesync.operators.joins import lookup
+from sitesync.operators.joins import lookup, stack
 from sitesync.session import shuffle_partitions
-from sitesync.sources.workspace import pin
+from sitesync.sources.workspace import pin_as_table
 
 MAX_EDITS = 2
 
 _PIECES = MAX_EDITS + 1
+# Deleting characters gives about half the square of this many rows per text.
+_SHORT_TEXT = 24
+
+# Where thirds lie: which one, how much shorter its text is than this one, and how far it has moved.
+_OWN_PLACES = [(piece, 0, 0) for piece in range(_PIECES)]
+# Some untouched third has at most as many edits before it as it has thirds before it, and likewise
+# after it. That limits how far it can have moved from either end.
+_PLACES_IN_LONGER_TEXTS = [
+    (piece, shorter_by, shift)
+    for shorter_by in range(MAX_EDITS + 1)
+    for piece in range(_PIECES)
+    for shift in range(-piece, piece + 1)
+    if abs(shorter_by - shift) <= MAX_EDITS - piece
+]
 
 
 def near_matches(texts: DataFrame, group: str, column: str, crowd: int = 32) -> DataFrame:
     """All pairs ``text_a < text_b`` of a group that are 1 or 2 edits apart, with their distance.
 
-    ``texts`` must be distinct and cheap to scan. Two edits leave one third of a text untouched, so
-    candidates meet on a shared third (Li et al., "Pass-Join", 2011). A third that more than
-    ``crowd`` texts of a group share, such as a common first name, would yield too many candidates.
-    Those texts meet instead on what is left after deleting up to two characters, which costs more
-    per text but is shared only by texts that are nearly equal. No pair is missed either way.
+    ``texts`` must be distinct. Two edits leave one third of a text untouched, so candidates meet on
+    a shared third (Li et al., "Pass-Join", 2011). A third that more than ``crowd`` texts of a group
+    share, such as a common first name, would yield too many candidates. Those texts form a group
+    of their own, lose what they all have in common, and are cut in thirds again. Once short, they
+    meet on what is left after deleting up to two characters, which only nearly equal texts share.
+    No pair is missed either way.
     """
-    rows = _spread(texts.select(group, F.col(column).alias("text")), group, "text")
-    own = rows.withColumn("signature", F.explode(_own_thirds(group)))
-    sought = rows.withColumn("signature", F.explode(_thirds_of_shorter_texts(group)))
-    crowded = pin(own.groupBy("signature").count().where(F.col("count") > crowd).drop("count"))
-    if crowded.isEmpty():
-        return _pairs(own, sought, group).distinct()
-
-    in_crowds = lookup(sought, crowded, ["signature"], "left_semi").drop("signature").distinct()
-    remnants = _with_remnants(_spread(in_crowds, "text"), group)
-    rare = lookup(own, crowded, ["signature"], "left_anti")
-    return _pairs(rare, sought, group).unionByName(_pairs(remnants, remnants, group)).distinct()
+    numbered = texts.select(group, F.col(column).alias("text"))
+    numbered = pin_as_table(numbered.withColumn("id", F.monotonically_increasing_id()))
+    rows, candidates = numbered.select(F.xxhash64(group).alias("group"), "id", "text"), []
+    while True:
+        rows = _spread(rows, "id")
+        own, sought = _thirds(rows, _OWN_PLACES), _thirds(rows, _PLACES_IN_LONGER_TEXTS)
+        sizes = own.groupBy("signature").count()
+        crowded = pin_as_table(sizes.where(F.col("count") > crowd).drop("count"))
+        if crowded.isEmpty():
+            candidates.append(_sharing_a_third(own, sought))
+            break
+        candidates.append(_sharing_a_third(own.join(crowded, "signature", "left_anti"), sought))
+        crowds = sought.join(crowded, "signature", "left_semi").toDF("group", "id", "text")
+        rests = pin_as_table(_without_common_ends(crowds))
+        candidates.append(_sharing_a_remnant(rests.where("is_short")))
+        rows = rests.where("NOT is_short")
+
+    ends = F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")
+    pairs = stack(candidates).select(*ends).distinct()
+    pairs = lookup(pairs, numbered.toDF(group, "one", "a"), ["a"], "inner")
+    pairs = lookup(pairs, numbered.selectExpr("text AS other", "id AS b"), ["b"], "inner")
+    return pairs.select(
+        group,
+        F.least("one", "other").alias("text_a"),
+        F.greatest("one", "other").alias("text_b"),
+        F.levenshtein("one", "other", MAX_EDITS).alias("distance"),
+    ).where("distance > 0")
 
 
 def _spread(rows: DataFrame, *by: str) -> DataFrame:
@@ -41,54 +72,53 @@ def _spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *by)
 
 
-def _pairs(shorter: DataFrame, longer: DataFrame, group: str) -> DataFrame:
-    # The planner takes multiplied rows for as few as their source and would broadcast them.
-    others = longer.withColumnRenamed("text", "other").hint("merge")
-    one_way = F.expr("struct(char_length(text), text) < struct(char_length(other), other)")
-    candidates = shorter.join(others, ["signature", group]).where(one_way)
-    return candidates.select(
-        group,
-        F.least("text", "other").alias("text_a"),
-        F.greatest("text", "other").alias("text_b"),
-        F.levenshtein("text", "other", MAX_EDITS).alias("distance"),
-    ).where("distance > 0")
+def _thirds(rows: DataFrame, places: list[tuple[int, int, int]]) -> DataFrame:
+    """Per text and place: the ``signature`` of the third there, and the ``rest`` of the text."""
 
+    def cut(piece: int, shorter_by: int, shift: int) -> Column:
+        length = f"(char_length(text) - {shorter_by})"
+        start, end = (f"int({length} * {n} DIV {_PIECES} + {shift})" for n in (piece, piece + 1))
+        third = f"substring(text, {start} + 1, {end} - {start})"
+        return F.expr(f"""struct(xxhash64(group, {length}, {piece}, {third}) AS signature,
+            concat(left(text, {start}), substring(text, {end} + 1)) AS rest)""")
 
-def _third_sql(group: str, piece: int, shorter_by: int, shift: int) -> str:
-    """The signature of one third of a text that is ``shorter_by`` shorter than this one."""
-    length = f"(char_length(text) - {shorter_by})"
-    start, end = (f"({length} * {cut} DIV {_PIECES})" for cut in (piece, piece + 1))
-    third = f"substring(text, CAST({start} + {shift} + 1 AS INT), CAST({end} - {start} AS INT))"
-    return f"xxhash64({group}, {length}, {piece}, {third})"
+    cuts = F.inline(F.array_distinct(F.array(*(cut(*place) for place in places))))
+    return rows.select("id", cuts).select("signature", "id", "rest")
 
 
-def _own_thirds(group: str) -> Column:
-    return F.array(*(F.expr(_third_sql(group, piece, 0, 0)) for piece in range(_PIECES)))
+def _sharing_a_third(own: DataFrame, sought: DataFrame) -> DataFrame:
+    # The planner takes multiplied rows for as few as their source and would broadcast them.
+    others = sought.toDF("signature", "other", "other_rest").hint("merge")
+    is_near = F.levenshtein("rest", "other_rest", MAX_EDITS) >= 0
+    return own.join(others, "signature").where("id <> other").where(is_near).select("id", "other")
 
 
-def _thirds_of_shorter_texts(group: str) -> Column:
-    """Every place where a third of a near match of equal or smaller length can lie.
+def _without_common_ends(rows: DataFrame) -> DataFrame:
+    """Cut off the start and end that a whole group shares, and tell if its texts are then short."""
 
-    Some untouched third has at most as many edits before it as it has thirds before it, and
-    likewise after it. That limits how far it can have moved from either end.
-    """
-    places = [
-        F.expr(_third_sql(group, piece, shorter_by, shift))
-        for shorter_by in range(MAX_EDITS + 1)
-        for piece in range(_PIECES)
-        for shift in range(-piece, piece + 1)
-        if abs(shorter_by - shift) <= MAX_EDITS - piece
-    ]
-    return F.array_distinct(F.array(*places))
-
-
-def _with_remnants(rows: DataFrame, group: str) -> DataFrame:
-    """One row per way of deleting up to two characters, signed by what is left."""
-    remnants = rows.withColumns({"remnant": F.col("text"), "kept": F.lit(0)})
+    def common_length(text: Column) -> Column:
+        lowest, highest = F.split(F.min(text), ""), F.split(F.max(text), "")
+        agree = F.zip_with(lowest, highest, lambda a, b: a.eqNullSafe(b))
+        return F.array_position(F.array_append(agree, False), False).cast("int") - 1
+
+    length = F.char_length("text")
+    head = F.least(common_length(F.col("text")), F.min(length))
+    shared = F.least(head + common_length(F.reverse("text")), F.min(length))
+    is_short = (F.max(length) - shared <= _SHORT_TEXT).alias("is_short")
+    ends = rows.groupBy("group").agg(head.alias("head"), shared.alias("shared"), is_short)
+    middle = F.substring("text", F.col("head") + 1, length - F.col("shared")).alias("text")
+    return lookup(rows, ends, ["group"], "inner").select("group", "id", middle, "is_short")
+
+
+def _sharing_a_remnant(rows: DataFrame) -> DataFrame:
+    """The ids of texts that become equal when each loses up to two characters."""
+    remnants = _spread(rows, "id").withColumn("kept", F.lit(0))
     for _ in range(MAX_EDITS):
         # Deletions go from left to right, and one past the end deletes nothing.
-        places = F.explode(F.sequence("kept", F.char_length("remnant")))
-        shortened = F.expr("concat(left(remnant, kept), substring(remnant, kept + 2))")
-        remnants = remnants.withColumn("kept", places).withColumn("remnant", shortened)
-    signature = F.xxhash64(group, "remnant").alias("signature")
-    return _spread(remnants.select(group, "text", signature), "signature", group).distinct()
+        places = F.explode(F.sequence("kept", F.char_length("text")))
+        shortened = F.expr("concat(left(text, kept), substring(text, kept + 2))")
+        remnants = remnants.withColumn("kept", places).withColumn("text", shortened)
+    signed = remnants.select(F.xxhash64("group", "text").alias("signature"), "id")
+    signed = _spread(signed, "signature").distinct()
+    others = signed.toDF("signature", "other").hint("merge")
+    return signed.join(others, "signature").where("id < other").select("id", "other")

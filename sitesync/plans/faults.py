@@ -15,6 +15,8 @@ from sitesync.sources.workspace import pin
 
 _TUBE = ["source_site", "barcode"]
 _ORDER = ["source_site", "order_id"]
+# A barcode on more orders than this is a placeholder, and its faults are counted in bulk.
+_ORDERS_PER_TUBE = 32
 
 
 def machine_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,23 +131,44 @@ def orders_hit_by_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _distinct_faults(hits: DataFrame, faults: DataFrame) -> DataFrame:
     """Count each order's faults once, although both may have been filed under several barcodes.
 
-    A fault's home is its barcode with the most orders, where it is counted in bulk. Only under its
-    other barcodes is it paired with orders, and only those that do not also carry its home.
+    Orders and faults are grouped by the set of placeholders that they bear, and only those sets
+    meet. A real tube has few orders, so its faults are paired with them, unless their sets met.
     """
     fault = ["source_site", "id"]
-    crowding = hits.groupBy(*_TUBE).agg(F.count("*").alias("orders"))
-    filings = pin(lookup(faults.distinct(), crowding, _TUBE, "inner"))
-    busiest = F.max(F.struct("orders", "barcode"))["barcode"]
-    homes = filings.groupBy(*fault).agg(busiest.alias("home"))
-
-    at_home = homes.groupBy("source_site", F.col("home").alias("barcode")).count()
-    in_bulk = lookup(hits, at_home, _TUBE, "inner")
-
-    away = lookup(filings, homes, fault, "inner").where(F.col("barcode") != F.col("home"))
-    met_away = lookup(hits, away, _TUBE, "inner").withColumn("barcode", F.col("home"))
-    not_at_home = lookup(met_away, hits, [*_TUBE, "order_id"], "left_anti")
-    singly = not_at_home.groupBy(*_ORDER).agg(F.count_distinct("id").alias("count"))
-    return stack([in_bulk, singly]).groupBy(*_ORDER).agg(F.sum("count").alias("exceptions"))
+    crowding = hits.groupBy(*_TUBE).count()
+    placeholders = pin(crowding.where(F.col("count") > _ORDERS_PER_TUBE).select(*_TUBE))
+    orders = _with_placeholder_set(hits, _ORDER, placeholders, "order_set")
+    faults = _with_placeholder_set(faults.distinct(), fault, placeholders, "fault_set")
+
+    def members(rows: DataFrame, name: str) -> DataFrame:
+        return rows.where("is_placeholder").select(*_TUBE, name).distinct()
+
+    sets = ["order_set", "fault_set"]
+    met = lookup(members(orders, "order_set"), members(faults, "fault_set"), _TUBE, "inner")
+    met = pin(met.select(*sets).distinct())
+    per_fault_set = faults.select(*fault, "fault_set").distinct().groupBy("fault_set").count()
+    per_order_set = met.join(per_fault_set, "fault_set").groupBy("order_set").sum("count")
+    each_order = orders.select(*_ORDER, "order_set").distinct()
+    in_bulk = lookup(each_order, per_order_set, ["order_set"], "inner")
+
+    is_real = ~F.col("is_placeholder")
+    paired = lookup(faults.where(is_real), orders.where(is_real), _TUBE, "inner")
+    unmet = lookup(paired.select(*_ORDER, "id", *sets), met, sets, "left_anti")
+    singly = unmet.groupBy(*_ORDER).agg(F.count_distinct("id").alias("faults"))
+    counts = stack([in_bulk.withColumnRenamed("sum(count)", "faults"), singly])
+    return counts.groupBy(*_ORDER).agg(F.sum("faults").alias("exceptions"))
+
+
+def _with_placeholder_set(
+    rows: DataFrame, key: list[str], placeholders: DataFrame, name: str
+) -> DataFrame:
+    """Add ``is_placeholder``, and a 128-bit digest of all the key's placeholders, or null."""
+    marked = lookup(rows, placeholders.withColumn("is_placeholder", F.lit(True)), _TUBE)
+    marked = marked.fillna({"is_placeholder": False})
+    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), *_TUBE))) for seed in (1, 2))
+    digest = F.concat_ws("-", *halves).alias(name)
+    digests = marked.where("is_placeholder").groupBy(*key).agg(digest)
+    return pin(lookup(marked, digests, key))
 
 
 JOBS = (top_error_codes, results_after_machine_errors, orders_hit_by_exceptions)

@@ -151,6 +151,22 @@ def test_near_matches_equal_comparing_all_pairs(spark, crowd):
     assert tuples(near_matches(frame, "dob", "name", crowd)) == expected
 
 
+def test_a_crowd_of_very_long_names_is_matched_exactly(spark):
+    # All share their middle. Deleting two characters in every way would give 150 million rows.
+    dice = random.Random(4)
+    middle = "".join(dice.choices("abcdefgh", k=960))
+    names = [f"{dice.getrandbits(80):020x}{middle}{dice.getrandbits(80):020x}" for _ in range(300)]
+    twins = {
+        names[0]: (f"X{names[0][1:-1]}Y", 2),
+        names[1]: (f"{names[1][:500]}Z{names[1][500:]}", 1),
+        names[2]: (names[2][2:], 2),
+    }
+    rows = [("x", name) for name in [*names, *(twin for twin, _ in twins.values()), names[3][3:]]]
+    found = near_matches(spark.createDataFrame(rows, "dob string, name string"), "dob", "name")
+    expected = [("x", *sorted([name, twin]), edits) for name, (twin, edits) in twins.items()]
+    assert tuples(found) == sorted(expected)
+
+
 def test_lookup_lets_spark_split_a_hot_key(spark):
     session = spark.newSession()
     for setting, value in {

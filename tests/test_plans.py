@@ -12,7 +12,7 @@ from sitesync.plans.faults import orders_hit_by_exceptions, top_error_codes
 from sitesync.plans.history import orders_as_of
 from sitesync.plans.replicas import merged_table
 from sitesync.sources.tables import read_feed, read_site_table
-from tests.tables import planned, tuples, write_tables
+from tests.tables import assert_matches_definition, planned, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -54,13 +54,25 @@ def test_a_ranking_is_cut_before_the_shuffle(session, small_dir):
     assert "row_number(), 3, Partial" in planned(top_error_codes(session, small_dir))
 
 
-def test_a_placeholder_barcode_does_not_pair_all_faults_with_all_orders(spark, tmp_path):
-    # Pairing them would take ten billion rows.
-    size, tube = 100_000, {"source_site": 1, "barcode_no": "NONE"}
-    data_dir = write_tables(
-        tmp_path,
-        site_orders=[{"order_id": number, **tube} for number in range(size)],
-        site_utility_exceptions=[{"id": number, **tube} for number in range(size)],
-    )
-    hits = orders_hit_by_exceptions(spark, data_dir)
-    assert tuples(hits.groupBy("exceptions").count()) == [(size, size)]
+@pytest.mark.parametrize("barcodes", [["NONE"], ["NONE", "N/A", "tube {}"]])
+def test_placeholder_barcodes_do_not_pair_all_faults_with_all_orders(spark, tmp_path, barcodes):
+    # Pairing them would take ten billion rows per placeholder.
+    size = 100_000
+    tubes = [
+        {"id": number, "source_site": 1, "barcode_no": barcode.format(number)}
+        for barcode in barcodes
+        for number in range(size)
+    ]
+    orders = [{"order_id": number, **tube} for number, tube in enumerate(tubes)]
+    data_dir = write_tables(tmp_path, site_orders=orders, site_utility_exceptions=tubes)
+    counts = tuples(orders_hit_by_exceptions(spark, data_dir).groupBy("exceptions").count())
+    assert counts == ([(size, size)] if len(barcodes) == 1 else [(1, size), (size, 2 * size)])
+
+
+@pytest.mark.parametrize("orders_per_tube", [0, 8])
+def test_faults_count_once_whichever_barcodes_are_placeholders(
+    spark, hostile_dir, monkeypatch, orders_per_tube
+):
+    monkeypatch.setattr("sitesync.plans.faults._ORDERS_PER_TUBE", orders_per_tube)
+    hits = orders_hit_by_exceptions(spark, hostile_dir)
+    assert_matches_definition(orders_hit_by_exceptions, hits, hostile_dir)
