@@ -7,13 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitesync.operators.joins import lookup
+from sitesync.operators.merge import after_stored
 from sitesync.operators.ordered import with_preceding
+from sitesync.operators.validate import RECORD_KEY
 
 INSERT = "insert"
 UPDATE = "update"
 SKIP = "skip"
 REJECT = "reject"
 
+_BEFORE_ALL_MESSAGES = -(2**63)
+
 
 def classify(versions: DataFrame, key: Sequence[str], guarded: Column) -> DataFrame:
     """Add the ``action`` of each message and the ``status_before`` that it met.
@@ -35,6 +40,27 @@ def classify(versions: DataFrame, key: Sequence[str], guarded: Column) -> DataFr
     return scanned.withColumns({"action": action, "status_before": held}).drop(*earlier)
 
 
+def refused_for_null_status(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``topic`` and ``seq`` of the guarded messages that meet a row while a status is null."""
+    versions = after_stored(stored, messages.select(*RECORD_KEY, "seq", "db_status"))
+    turn = F.coalesce("seq", F.lit(_BEFORE_ALL_MESSAGES))
+    blanks = versions.groupBy(*RECORD_KEY).agg(
+        F.min(turn).alias("first_turn"),
+        F.min(F.when(F.col("db_status").isNull(), turn)).alias("first_blank"),
+    )
+    marked = lookup(messages, blanks.dropna(subset=["first_blank"]), RECORD_KEY, "inner")
+    refused = marked.where(
+        "seq > first_turn AND (first_blank = first_turn OR status_sent AND db_status IS NULL)"
+    )
+    return refused.select("topic", "seq")
+
+
+def first_per_status(versions: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    rest = [column for column in versions.columns if column not in (*key, "db_status")]
+    first = F.min_by(F.struct(*rest), F.struct(*order)).alias("_row")
+    return versions.groupBy(*key, "db_status").agg(first).select(*key, "db_status", "_row.*")
+
+
 def held_versions(
     versions: DataFrame, key: Sequence[str], order: Sequence[str] = ("seq",)
 ) -> DataFrame:
@@ -43,12 +69,7 @@ def held_versions(
     Only the first version with each status can take effect. Reducing to those before the shuffle
     leaves the window one row per status, however often a row was sent.
     """
-    rest = [column for column in versions.columns if column not in (*key, "db_status")]
-    firsts = (
-        versions.groupBy(*key, "db_status")
-        .agg(F.min_by(F.struct(*rest), F.struct(*order)).alias("_row"))
-        .select(*key, "db_status", "_row.*")
-    )
+    firsts = first_per_status(versions, key, order)
     so_far = Window.partitionBy(*key).orderBy(*order)
     is_highest_yet = F.col("db_status") == F.max("db_status").over(so_far)
     can_rise = F.first("db_status").over(so_far).isNotNull()

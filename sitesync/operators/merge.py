@@ -84,12 +84,25 @@ class StatusOnlyRises(MergeRule):
 
     def _frozen_and_best(self, versions: DataFrame) -> tuple[Column, Column]:
         """The first version if it has no status, and the best version that has one."""
-        body, arrival, status = _body(versions, self.key), _arrival(versions), F.col("db_status")
+        body, status = _body(versions, self.key), F.col("db_status")
+        arrival, tie_breaker = self._turns(versions)
         blank_arrival = F.when(status.isNull(), arrival)
-        merit = F.when(status.isNotNull(), F.struct(-status.cast("bigint"), "seq"))
+        merit = F.when(status.isNotNull(), F.struct(-status.cast("bigint"), tie_breaker))
         frozen = F.when(F.min_by(status, arrival).isNull(), F.min_by(body, blank_arrival))
         return frozen, F.min_by(body, merit)
 
+    def _turns(self, versions: DataFrame) -> tuple[Column, Column]:
+        """What tells the very first version, and what the first among equal statuses."""
+        return _arrival(versions), F.col("seq")
+
+
+@dataclass(frozen=True)
+class StatusRisesByDay(StatusOnlyRises):
+    """The same rule for versions that apply by their ``day``, and only within a day by ``seq``."""
+
+    def _turns(self, versions: DataFrame) -> tuple[Column, Column]:
+        return F.struct("day", "seq"), F.struct("day", "seq")
+
 
 @dataclass(frozen=True)
 class KeepFirstIdentity(MergeRule):

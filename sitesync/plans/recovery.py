@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from sitesync.catalog import GUARDED_TABLES, ORDERS, TableSpec
 from sitesync.operators.decode import on_topics
-from sitesync.operators.history import INSERT, UPDATE, held_versions
-from sitesync.operators.joins import stack
-from sitesync.operators.merge import LatestWins, after_stored
+from sitesync.operators.history import INSERT, UPDATE, first_per_status, held_versions
+from sitesync.operators.joins import broadcast_if_small, lookup, stack
+from sitesync.operators.merge import COMMIT_NO, LatestWins, StatusRisesByDay
 from sitesync.operators.validate import (
     MISSING_LOCATION,
     as_versions,
@@ -22,14 +22,16 @@ from sitesync.operators.validate import (
 )
 from sitesync.parallel import run_side_by_side
 from sitesync.plans.replicas import on_top_of_stored, open_replicas
-from sitesync.sources.store import TableStore, Written
+from sitesync.sources.store import TableStore, Written, open_store
 from sitesync.sources.tables import empty_frame, read_central_table, read_feed
 from sitesync.sources.workspace import pin
 
 _LEDGER = "batch_ledger"
+_TURN = ["day", "seq"]
+_LINE = ["batch_date", "topic"]
 _LEDGER_SCHEMA = (
     "batch_date date, topic string, messages bigint, inserted bigint, replaced bigint,"
-    " total_rows bigint"
+    " total_rows bigint, last_seq bigint"
 )
 
 
@@ -42,28 +44,32 @@ def commit_daily_batches(
 ) -> DataFrame:
     """Load orders and results day by day, both tables in one commit; return the ledger of days.
 
-    The changes of all outstanding days are worked out in one pass and then committed in date
-    order. A committed day is never opened again, so while a feed is still growing, set
-    ``last_day`` to the last complete one.
+    All outstanding messages are worked out in one pass and then committed in date order. The ledger
+    notes how far each day has been applied. Messages that follow later for days already committed
+    go into one further commit, after which tables and ledger are as if they had come in time.
     """
-    store = open_replicas(spark, output_dir)
+    rules = {table.name: StatusRisesByDay(table.key) for table in GUARDED_TABLES}
+    store = open_store(spark, output_dir, "daily", {**rules, _LEDGER: LatestWins(_LINE, COMMIT_NO)})
     if _LEDGER not in store:
         _commit_opening_state(store, data_dir)
 
+    applied = store.read(_LEDGER).selectExpr("batch_date AS day", "topic", "last_seq")
     feed = read_feed(spark, data_dir).withColumn("day", F.col("arrived_at").cast("date"))
-    if "committed_day" in store.progress:
-        feed = feed.where(F.col("day") > date.fromisoformat(store.progress["committed_day"]))
+    feed = feed.join(broadcast_if_small(applied), ["day", "topic"], "left")
+    feed = feed.where("last_seq IS NULL OR seq > last_seq")
     if last_day is not None:
         feed = feed.where(F.col("day") <= last_day)
 
     prepared = run_side_by_side(spark, lambda table: _prepare(store, feed, table), GUARDED_TABLES)
     by_table = {table.name: days for table, (days, _) in zip(GUARDED_TABLES, prepared)}
-    ledger = stack(lines for _, lines in prepared).withColumn("day", F.col("batch_date"))
-    by_table[_LEDGER] = store.write_split(_LEDGER, ledger, "day")
-    for day in sorted(by_table[_LEDGER]):
+    outstanding = sorted(set().union(*by_table.values()))
+    ledger = stack(lines for _, lines in prepared)
+    ledger = ledger.withColumn("commit", _commit_day(store, "batch_date"))
+    by_table[_LEDGER] = store.write_split(_LEDGER, ledger, "commit")
+    for day in outstanding:
         batch = {name: days[day] for name, days in by_table.items() if day in days}
         store.commit(append=batch, progress={"committed_day": day})
-    return store.read(_LEDGER)
+    return store.read(_LEDGER).drop("last_seq")
 
 
 def replay_repaired_orders(
@@ -101,36 +107,60 @@ def replay_repaired_orders(
 
 
 def _commit_opening_state(store: TableStore, data_dir: str) -> None:
-    no_seq = F.lit(None).cast("bigint")
+    unsent = {"seq": F.lit(None).cast("bigint"), "day": F.lit(None).cast("date")}
     tables = {
-        table.name: read_central_table(store.spark, data_dir, table).withColumn("seq", no_seq)
+        table.name: read_central_table(store.spark, data_dir, table).withColumns(unsent)
         for table in GUARDED_TABLES
     }
-    store.commit(replace={**tables, _LEDGER: empty_frame(store.spark, _LEDGER_SCHEMA)})
+    store.commit(
+        replace={**tables, _LEDGER: empty_frame(store.spark, _LEDGER_SCHEMA)},
+        progress={"opening_rows": {name: rows.count() for name, rows in tables.items()}},
+    )
+
+
+def _commit_day(store: TableStore, day: str) -> Column:
+    """The commit that takes a day: its own, or for a day already committed the last one again."""
+    return F.greatest(day, F.lit(store.progress.get("committed_day")).cast("date"))
 
 
 def _prepare(
     store: TableStore, feed: DataFrame, table: TableSpec
 ) -> tuple[dict[str, Written], DataFrame]:
-    """Write the changes that take effect, by day, and work out the table's ledger lines."""
-    stored = pin(store.read(table.name).select(*table.key, "db_status"))
+    """Write the versions that can take effect, by commit, and work out the table's whole ledger."""
     changes = pin(table_changes(feed, table, [*table.columns, "day"]))
-    held = held_versions(after_stored(stored, changes), table.key, order=["day", "seq"])
-    effective = pin(held.where(F.col("day").isNotNull()))
-    days = store.write_split(table.name, effective.select(*table.columns, "seq", "day"), "day")
-
-    touched = effective.groupBy("day", *table.key).agg((F.min("version_no") == 1).alias("is_new"))
-    counts = (
-        stack([changes.select("day", "seq"), touched.select("day", "is_new")])
+    firsts = first_per_status(changes, table.key, _TURN)
+    firsts = firsts.select(*changes.columns, _commit_day(store, "day").alias("commit"))
+    days = store.write_split(table.name, firsts, "commit")
+
+    # A late message can change what later days did to its row, so those are counted afresh.
+    steps = changes.select(*table.key, "db_status", *_TURN)
+    known = store.versions(table.name).select(*steps.columns)
+    known = pin(lookup(known, steps.select(*table.key).distinct(), table.key, "left_semi"))
+    entries = [
+        store.read(_LEDGER).where(on_topics([table])).withColumnRenamed("batch_date", "day"),
+        changes.selectExpr("day", "1L AS messages", "seq AS last_seq"),
+        _effects(stack([known, steps]), table, +1),
+        _effects(known, table, -1),
+    ]
+    sums = [F.sum(name).alias(name) for name in ("messages", "inserted", "replaced")]
+    lines = (
+        stack(entries)
         .groupBy(F.col("day").alias("batch_date"), F.lit(table.topic).alias("topic"))
-        .agg(
-            F.count("seq").alias("messages"),
-            F.count_if("is_new").alias("inserted"),
-            F.count_if(~F.col("is_new")).alias("replaced"),
-        )
+        .agg(*sums, F.max("last_seq").alias("last_seq"))
+        .fillna(0)
     )
     inserted_so_far = F.sum("inserted").over(Window.partitionBy("topic").orderBy("batch_date"))
-    return days, counts.withColumn("total_rows", inserted_so_far + stored.count())
+    total_rows = inserted_so_far + store.progress["opening_rows"][table.name]
+    return days, lines.withColumn("total_rows", total_rows)
+
+
+def _effects(steps: DataFrame, table: TableSpec, sign: int) -> DataFrame:
+    """For each day on which a row changed, whether it was ``inserted`` or ``replaced``."""
+    held = held_versions(steps, table.key, _TURN).dropna(subset=["day"])
+    inserted = F.when(F.min("version_no") == 1, sign).otherwise(0).cast("bigint")
+    return held.groupBy("day", *table.key).agg(
+        inserted.alias("inserted"), (sign - inserted).alias("replaced")
+    )
 
 
 JOBS = (commit_daily_batches, replay_repaired_orders)

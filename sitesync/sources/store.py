@@ -30,6 +30,7 @@ from sitesync.operators.merge import (
     LatestWins,
     MergeRule,
     StatusOnlyRises,
+    StatusRisesByDay,
 )
 from sitesync.operators.sessions import Sessions
 from sitesync.parallel import run_side_by_side
@@ -38,13 +39,11 @@ from sitesync.sources.workspace import output_folder, pin
 
 _log = logging.getLogger(__name__)
 
-# This many folders of the same generation are rewritten as one. That keeps both the folders per
-# table and the rewrites per row logarithmic in the number of commits.
-_FOLDERS_PER_GENERATION = 8
-_RULES_BY_NAME = {
-    rule.__name__: rule
-    for rule in (FirstWins, KeepFirstIdentity, LatestWins, Sessions, StatusOnlyRises)
-}
+# This many recent folders of like size are rewritten as one; a large folder never is.
+_FOLDERS_PER_FOLD = 8
+_LARGE_FOLDER_BYTES = 1 << 30
+_RULES = (FirstWins, KeepFirstIdentity, LatestWins, Sessions, StatusOnlyRises, StatusRisesByDay)
+_RULES_BY_NAME = {rule.__name__: rule for rule in _RULES}
 
 
 @dataclass(frozen=True)
@@ -57,7 +56,7 @@ class Written:
 
 @dataclass(frozen=True)
 class _Table:
-    """``folders`` maps each folder, oldest first, to how often its rows have been rewritten."""
+    """``folders`` maps each folder, oldest first, to its size in bytes."""
 
     columns: dict[str, str]
     folders: dict[str, int]
@@ -94,13 +93,17 @@ class TableStore:
 
     def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
         """A table's current rows, or ``only`` those that match a row of the given key columns."""
-        table = self._tables[name]
-        rows = self._scan(table.columns, list(table.folders))
+        table, rows = self._tables[name], self.versions(name)
         if only is not None:
             # A batch touches few keys, so the table is usually filtered without being shuffled.
             rows = lookup(rows, broadcast_if_small(only.distinct()), only.columns, "left_semi")
         return (rows if table.resolved else self._rule(name).resolve(rows)).select(*table.columns)
 
+    def versions(self, name: str) -> DataFrame:
+        """The rows that a table's folders hold, before its rule chooses among them."""
+        table = self._tables[name]
+        return self._scan(table.columns, list(table.folders))
+
     def unseen(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose key the table does not hold yet."""
         if name not in self:
@@ -151,22 +154,23 @@ class TableStore:
 
     def _start(self, name: str, rows: DataFrame | Written) -> _Table:
         written = rows if isinstance(rows, Written) else self.write(name, rows)
-        return _Table(written.columns, {written.folder: 0}, resolved=True)
+        return _Table(written.columns, self._sized(written), resolved=True)
 
     def _extend(self, name: str, rows: DataFrame | Written) -> _Table:
         kept = dict(self._tables[name].folders) if name in self else {}
         if isinstance(rows, Written):
-            return _Table(rows.columns, kept | {rows.folder: 0}, resolved=False)
+            return _Table(rows.columns, kept | self._sized(rows), resolved=False)
 
-        versions, generation = self._stamped(rows), 0
-        while list(kept.values()).count(generation) >= _FOLDERS_PER_GENERATION - 1:
-            generation += 1
-        if absorbed := [folder for folder, age in kept.items() if age < generation]:
+        versions = self._stamped(rows)
+        if absorbed := _worth_folding(kept):
             versions = self._scan(self._tables[name].columns, absorbed).unionByName(versions)
-            kept = {folder: age for folder, age in kept.items() if age >= generation}
+            kept = {folder: size for folder, size in kept.items() if folder not in absorbed}
         rule = self._rule(name)
         written = self.write(name, rule.contenders(versions) if kept else rule.resolve(versions))
-        return _Table(written.columns, kept | {written.folder: generation}, resolved=not kept)
+        return _Table(written.columns, kept | self._sized(written), resolved=not kept)
+
+    def _sized(self, written: Written) -> dict[str, int]:
+        return {written.folder: SharedPath(self.spark, f"{self.root}/{written.folder}").size()}
 
     def _rule(self, name: str) -> MergeRule:
         return self._rules.get(name, KeepAll())
@@ -204,6 +208,21 @@ def save_table(
     return store.read(name)
 
 
+def _worth_folding(folders: Mapping[str, int]) -> list[str]:
+    """The longest run of newest folders in which none outweighs the others, if it is long enough.
+
+    A row is so rewritten only when its folder doubles, and small batches leave a big table alone.
+    """
+    run, best, total, largest = [], 0, 0, 0
+    for folder, size in reversed(list(folders.items())):
+        if size >= _LARGE_FOLDER_BYTES:
+            break
+        run.append(folder)
+        total, largest = total + size, max(largest, size)
+        best = len(run) if 2 * largest <= total else best
+    return run[:best] if best >= _FOLDERS_PER_FOLD - 1 else []
+
+
 def _described(rule: MergeRule) -> list:
     """A rule's kind and settings, exactly as they read back from a commit."""
     return json.loads(json.dumps([type(rule).__name__, asdict(rule)]))

@@ -71,19 +71,30 @@ def test_an_upsert_writes_only_its_own_rows(spark, reopen, tmp_path):
 
 
 def test_compaction_keeps_folders_few_and_rows_right(spark, reopen, monkeypatch):
-    monkeypatch.setattr(store_module, "_FOLDERS_PER_GENERATION", 3)
+    monkeypatch.setattr(store_module, "_FOLDERS_PER_FOLD", 3)
     for seq in range(1, 14):
         rows = versions(spark, (seq % 3, seq, seq % 4))
         reopen().commit({"latest": rows, "guarded": rows, "log": rows})
 
     store = reopen()
     assert store.version == 13
-    assert len({Path(file).parent for file in store.read("log").inputFiles()}) == 3
+    assert len({Path(file).parent for file in store.read("log").inputFiles()}) <= 3
     assert tuples(store.read("log"), "seq") == [(seq,) for seq in range(1, 14)]
     assert tuples(store.read("latest")) == [(0, 12, None), (1, 13, 1), (2, 11, 3)]
     assert tuples(store.read("guarded")) == [(0, 3, 3), (1, 7, 3), (2, 11, 3)]
 
 
+def test_small_batches_never_rewrite_a_big_table(spark, reopen, monkeypatch):
+    monkeypatch.setattr(store_module, "_FOLDERS_PER_FOLD", 3)
+    store, many = reopen(), spark.range(50_000)
+    store.commit({"latest": many.selectExpr("int(id) AS key", "-id AS seq", "1 AS db_status")})
+    opening_files = set(store.read("latest").inputFiles())
+    for seq in range(1, 10):
+        store.commit({"latest": versions(spark, (seq, seq, 2))})
+    files = set(store.read("latest").inputFiles())
+    assert opening_files < files and len({Path(file).parent for file in files}) <= 4
+
+
 def test_a_replayed_message_without_status_does_not_freeze_a_row(spark, reopen):
     store = reopen()
     store.commit({"guarded": versions(spark, (1, 5, 1), (1, 7, None), (1, 10, 3))})
