@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sitesync.defaults import SNAPSHOT_TIME
 from sitesync.functions.times import at, seconds
-from sitesync.sources.tables import scan_feed
+from sitesync.sources.tables import read_feed
 
 
 def forecast_feed_volume(
@@ -29,7 +29,7 @@ def forecast_feed_volume(
     start, end = midnight - timedelta(days=training_days), midnight + timedelta(hours=hours)
     days_back = F.date_diff(F.lit(day), F.col("arrived_at").cast("date"))
     counts = (
-        scan_feed(spark, data_dir)
+        read_feed(spark, data_dir)
         .where((F.col("arrived_at") >= at(start)) & (F.col("arrived_at") < at(end)))
         .groupBy("topic", F.array(days_back, F.hour("arrived_at")).alias("slot"))
         .count()

@@ -18,6 +18,12 @@ AUDIT_READINGS = {
     **{f"raw_{name}": Reading("string", name) for name in (*CRITICAL_FIELDS, *_ID_FIELDS)},
     **{f"has_{name}": Reading(PRESENCE, name) for name in _ID_FIELDS},
 }
+# What a message said about a result, exactly as it was sent.
+TRACE_READINGS = {
+    "result_id": Reading("string", "ResultID"),
+    "db_status": Reading("string", "DbStatus"),
+    "result_text": Reading("string", "Result"),
+}
 
 
 def missing_field_findings(decoded: DataFrame) -> DataFrame:

@@ -72,7 +72,8 @@ def resync_episodes(
     """When each site ran a full resync, which explains spikes in volume and in late changes.
 
     Only a resync sends rows that are already flagged as synced, so an episode is a run of such
-    messages without a pause longer than ``gap_seconds``.
+    messages without a pause longer than ``gap_seconds``. It takes ``fewest_messages`` to make an
+    episode; shorter runs are single rows sent again, not a resync.
     """
     messages = decode(read_feed(spark, data_dir).where(on_topics(TABLES)), TABLES, ["is_sync"])
     runs = Sessions(["source_site"], gap_seconds)

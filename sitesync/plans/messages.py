@@ -9,18 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitesync.catalog import CLINICAL_TABLES, GUARDED_TABLES, RESULTS, TABLES, Field
-from sitesync.functions.payload import Reading, read_all_fields, read_fields, read_time
+from sitesync.functions.payload import read_all_fields, read_fields, read_time
 from sitesync.functions.text import digest
-from sitesync.operators.audit import AUDIT_READINGS, missing_field_findings
+from sitesync.operators.audit import AUDIT_READINGS, TRACE_READINGS, missing_field_findings
 from sitesync.operators.decode import STATUS_SENT, decode, on_topics
-from sitesync.operators.joins import broadcast_if_small, lookup
-from sitesync.operators.merge import FirstWins, after_stored
+from sitesync.operators.history import refused_for_null_status
+from sitesync.operators.joins import broadcast_if_small
 from sitesync.operators.validate import (
     MALFORMED_JSON,
     MISSING_KEY,
     MISSING_LOCATION,
     NULL_STATUS,
-    RECORD_KEY,
     UNKNOWN_TABLE,
     rejected_messages,
     validate,
@@ -28,7 +27,7 @@ from sitesync.operators.validate import (
 )
 from sitesync.plans.replicas import stored_statuses
 from sitesync.sources.store import open_store, save_table
-from sitesync.sources.tables import read_feed, scan_feed
+from sitesync.sources.tables import read_feed
 from sitesync.sources.workspace import pin
 
 
@@ -62,10 +61,9 @@ def audit_missing_fields(
 
 def trace_result_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result id, status and value of every clinical message, exactly as they were sent."""
-    traced = {"result_id": "ResultID", "db_status": "DbStatus", "result_text": "Result"}
-    readings = {column: Reading("string", name) for column, name in traced.items()}
     messages = read_feed(spark, data_dir).where(on_topics(CLINICAL_TABLES))
-    return read_fields(messages, readings).where("well_formed").select("seq", "topic", *traced)
+    traced = read_fields(messages, TRACE_READINGS).where("well_formed")
+    return traced.select("seq", "topic", *TRACE_READINGS)
 
 
 def quarantine_rejected_messages(
@@ -79,9 +77,9 @@ def quarantine_rejected_messages(
     judged = pin(without_accepted_payloads(judged))
 
     guarded = judged.where(on_topics(GUARDED_TABLES) & F.col("reason").isNull())
-    refused = _refused_for_null_status(guarded, stored_statuses(spark, data_dir))
+    refused = refused_for_null_status(guarded, stored_statuses(spark, data_dir))
     with_payloads = (
-        scan_feed(spark, data_dir)
+        read_feed(spark, data_dir)
         .where(on_topics(GUARDED_TABLES))
         .join(broadcast_if_small(refused), ["topic", "seq"], "left_semi")
         .withColumn("reason", F.lit(NULL_STATUS))
@@ -190,18 +188,6 @@ def _names(is_wanted: Callable[[Field], bool]) -> Column:
     return F.expr(f"CASE topic {' '.join(branches)} END")
 
 
-def _refused_for_null_status(messages: DataFrame, stored: DataFrame) -> DataFrame:
-    """The guarded messages that meet a held row while either status is null."""
-    versions = after_stored(stored, messages.select(*RECORD_KEY, "seq", "db_status"))
-    frozen = FirstWins(RECORD_KEY).resolve(versions).where(F.col("db_status").isNull())
-    frozen = frozen.selectExpr(*RECORD_KEY, "seq AS frozen_seq", "true AS is_frozen")
-    # Outside a frozen row, a message without a status cannot have been the first.
-    is_refused = F.when(F.col("is_frozen"), ~F.col("seq").eqNullSafe(F.col("frozen_seq")))
-    is_refused = is_refused.otherwise(F.col("status_sent") & F.col("db_status").isNull())
-    marked = lookup(messages, broadcast_if_small(frozen), RECORD_KEY)
-    return marked.where(is_refused).select("topic", "seq")
-
-
 JOBS = (
     decode_result_messages,
     audit_missing_fields,

@@ -10,19 +10,28 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitesync.catalog import TABLES
 from sitesync.functions.times import at
+from sitesync.operators.joins import stack
+from sitesync.operators.ordered import with_preceding
 from sitesync.sources.files import SharedPath, highest_number
-from sitesync.sources.tables import CHANGE_FEED, ENVELOPE, FEED_SCHEMAS, empty_frame
+from sitesync.sources.tables import CHANGE_FEED, ENVELOPE, FEED_SCHEMAS, empty_frame, table_path
+from sitesync.sources.workspace import pin
 
 _FIRST_SEQ_FILE = "_first_seq"
 _SITE_HEADER = "source_site"
 _UNKNOWN_SITE = 0
 _MOST_KAFKA_PARTITIONS = 1 << 16
+# Kafka keeps one log per topic and partition.
+_MOST_KAFKA_LOGS = 64 * _MOST_KAFKA_PARTITIONS
 
 
 class Broker(Protocol):
     def publish(self, topic: str, messages: DataFrame) -> None:
-        """Deliver rows of ``source_site``, ``key`` and ``payload`` at least once, or raise."""
+        """Deliver rows of ``source_site``, ``key`` and ``payload`` at least once, or raise.
+
+        Rows that lie in the same partition must arrive in the order that they have there.
+        """
 
 
 class FolderBroker:
@@ -46,6 +55,15 @@ class FolderBroker:
         messages.withColumns(stamps).write.mode("append").parquet(str(segment))
         self._published.append(str(segment))
 
+    def publish_once(self, topic: str, messages: DataFrame, number: int) -> None:
+        """Write messages with their own ``seq`` as segment ``number``, unless it is complete."""
+        segment = self._segment(topic, number)
+        if not (segment / "_SUCCESS").exists():
+            if segment.exists():
+                messages = messages.join(self._scan([str(segment)]), "seq", "left_anti")
+            stamped = messages.withColumn("arrived_at", at(self._clock))
+            stamped.write.mode("append").parquet(str(segment))
+
     def read(self) -> DataFrame:
         """Every message of every topic."""
         return self._scan([self._root] if SharedPath(self._spark, self._root).exists() else [])
@@ -69,6 +87,32 @@ class FolderBroker:
         return int((segment / _FIRST_SEQ_FILE).read_text()) if last_seq is None else last_seq + 1
 
 
+class Relay:
+    """Passes messages on to a broker that cannot be read back, and remembers what they were."""
+
+    def __init__(self, spark: SparkSession, broker: Broker) -> None:
+        self._broker = broker
+        self._published = [empty_frame(spark, FEED_SCHEMAS[CHANGE_FEED])]
+
+    def publish(self, topic: str, messages: DataFrame) -> None:
+        self._broker.publish(topic, messages)
+        self._published.append(messages.withColumn("topic", F.lit(topic)))
+
+    def read_published(self) -> DataFrame:
+        return stack(self._published).select(*ENVELOPE)
+
+
+def open_broker(
+    spark: SparkSession,
+    chosen: Broker | None,
+    folder: str,
+    clock: datetime,
+    feed: str = CHANGE_FEED,
+) -> FolderBroker | Relay:
+    """The broker that the caller chose, or else a feed in the job's own folder."""
+    return Relay(spark, chosen) if chosen else FolderBroker(spark, table_path(folder, feed), clock)
+
+
 @dataclass(frozen=True)
 class KafkaBroker:
     """A Kafka cluster. The session needs the ``spark-sql-kafka-0-10`` package.
@@ -101,27 +145,47 @@ class KafkaBroker:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    site = F.col("source_site").cast("string").cast("binary")
-    header = F.struct(F.lit(_SITE_HEADER).alias("key"), site.alias("value"))
+    """The site goes into a header, and so does a ``seq``, by which receivers can drop repeats."""
+    headers = [
+        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+        for name in (_SITE_HEADER, "seq")
+        if name in messages.columns
+    ]
     return messages.select(
         F.col("key").cast("binary"),
         F.col("payload").cast("binary").alias("value"),
-        F.array(header).alias("headers"),
+        F.array(*headers).alias("headers"),
     )
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka records in the layout of the change feed.
 
-    ``seq`` is unique within a topic and rises within a partition, which orders the changes of each
-    row because they share a key. A sender that does not name its site counts as site 0.
+    ``seq`` is unique across the tables' topics and rises within a partition, which orders the
+    changes of each row because they share a key. To compare it across partitions, apply
+    ``in_arrival_order``. A sender that does not name its site counts as site 0.
     """
     header = F.get(F.filter("headers", lambda entry: entry["key"] == _SITE_HEADER), 0)
     site = header["value"].cast("string").try_cast("bigint")
+    topic_no = F.array_position(F.lit([table.topic for table in TABLES]), F.col("topic"))
+    log = topic_no * _MOST_KAFKA_PARTITIONS + F.col("partition")
     return records.select(
-        (F.col("offset") * _MOST_KAFKA_PARTITIONS + F.col("partition")).alias("seq"),
+        (F.col("offset") * _MOST_KAFKA_LOGS + log).alias("seq"),
         "topic",
         F.coalesce(site, F.lit(_UNKNOWN_SITE)).alias("source_site"),
         F.col("timestamp").cast("timestamp_ntz").alias("arrived_at"),
         F.col("value").cast("string").alias("payload"),
     )
+
+
+def in_arrival_order(messages: DataFrame, first_seq: int) -> DataFrame:
+    """Renumber a batch from Kafka by broker time, keeping each partition's own order.
+
+    A record stamped earlier than one ahead of it in its partition counts as arriving with that one.
+    """
+    stamps = messages.select("seq", "arrived_at", (F.col("seq") % _MOST_KAFKA_LOGS).alias("log"))
+    stamps = with_preceding(stamps, ["log"], ["seq"], {"ahead": (F.max, F.col("arrived_at"))})
+    times = pin(stamps.select("seq", F.greatest("ahead", "arrived_at").alias("time")))
+    places = with_preceding(times, [], ["time", "seq"], {"before": (F.sum, F.lit(1))})
+    new_seq = F.coalesce("before", F.lit(0)) + first_seq
+    return messages.join(places, "seq").withColumn("seq", new_seq).select(*messages.columns)

@@ -45,11 +45,20 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def files_matching(self, pattern: str) -> list[tuple[str, int, int]]:
+        """The full path, modification time in milliseconds and size of the files below this one."""
+        matches = self._files.globStatus((self / pattern)._path) or []
+        files = (entry for entry in matches if entry.isFile())
+        return [(f.getPath().toString(), f.getModificationTime(), f.getLen()) for f in files]
+
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     @contextmanager
     def temporary_child(self) -> Iterator[SharedPath]:
         """Make a folder with a new name inside this one, and remove just that folder afterwards."""
         child = self / f"scratch-{uuid4().hex}"
-        self._files.mkdirs(child._path)
+        child.make_folder()
         try:
             yield child
         finally:

@@ -5,23 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitesync.sources.tables import new_files_reader
+from sitesync.sources.files import SharedPath
+from sitesync.sources.tables import LOG_FILES, as_pattern, read_feed, table_path
 
 
-def stream_log_folders(spark: SparkSession, root: str, max_bytes: int) -> DataFrame:
-    """The files that appear in ``root/<site number>/``, one row each, like the table ``log_files``.
+def pick_up_log_files(spark: SparkSession, uploads: str, data_dir: str) -> None:
+    """Add the new files in ``uploads/<site number>/`` to the table ``log_files`` of ``data_dir``.
 
-    A file is taken once, so it must be complete when it appears and its path must be new. Its
-    modification time, in the session's time zone, counts as the time it was picked up.
+    Sites upload under the same name again and again, so a file is known by its path together with
+    its modification time. Spark's file source goes by the path alone and passes over empty files.
+    A file must be complete when it appears. Its modification time, in the session's time zone,
+    counts as the time it was picked up.
     """
-    files = new_files_reader(spark, max_bytes).text(f"{root.rstrip('/')}/*", wholetext=True)
-    path, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    # Spark reports names as in a URL, except that it leaves plus signs alone.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return files.select(
-        F.xxhash64(path).alias("file_id"),
-        F.regexp_extract(path, r"/(\d+)/[^/]+\z", 1).try_cast("bigint").alias("source_site"),
-        name.alias("file_name"),
-        modified.cast("timestamp_ntz").alias("picked_up_at"),
-        F.col("value").alias("file_text"),
-    )
+    table = SharedPath(spark, table_path(data_dir, LOG_FILES))
+    table.make_folder()
+    listing = SharedPath(spark, uploads).files_matching("*/[^._]*")
+    listed = _identified(spark.createDataFrame(listing, "path string, millis bigint, size bigint"))
+    new = listed.join(read_feed(spark, data_dir, LOG_FILES), "file_id", "left_anti").collect()
+    if not new:
+        return
+
+    empty = [(file.path, file.millis, "") for file in new if not file.size]
+    files = spark.createDataFrame(empty, "path string, millis bigint, file_text string")
+    if filled := [as_pattern(file.path) for file in new if file.size]:
+        contents = spark.read.format("binaryFile").load(filled)
+        files = files.union(
+            contents.selectExpr("path", "unix_millis(modificationTime)", "string(content)")
+        )
+    _identified(files).select(
+        "file_id",
+        F.regexp_extract("path", r"/(\d+)/[^/]+\z", 1).try_cast("bigint").alias("source_site"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.timestamp_millis("millis").cast("timestamp_ntz").alias("picked_up_at"),
+        "file_text",
+    ).write.mode("append").parquet(str(table))
+
+
+def _identified(files: DataFrame) -> DataFrame:
+    return files.withColumn("file_id", F.xxhash64(F.substring_index("path", "/", -2), "millis"))

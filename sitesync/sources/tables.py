@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from sitesync.catalog import TableSpec
 from sitesync.sources.files import SharedPath
 
+ACK_FEED = "ack_feed"
 CHANGE_FEED = "change_feed"
+DEVICE_OUTBOX = "device_outbox"
 HEARTBEAT_FEED = "heartbeat_feed"
 LOG_FILES = "log_files"
 
@@ -19,6 +23,11 @@ FEED_SCHEMAS = {
     CHANGE_FEED: (
         "seq bigint, topic string, source_site bigint, arrived_at timestamp_ntz, payload string"
     ),
+    ACK_FEED: "ack_id bigint, source_site bigint, received_at timestamp_ntz, payload string",
+    DEVICE_OUTBOX: (
+        "send_id bigint, source_site bigint, topic string, record_id bigint, site string,"
+        " sent_at timestamp_ntz"
+    ),
     HEARTBEAT_FEED: "seq bigint, arrived_at timestamp_ntz, payload string",
     LOG_FILES: (
         "file_id bigint, source_site bigint, file_name string, picked_up_at timestamp_ntz,"
@@ -26,9 +35,6 @@ FEED_SCHEMAS = {
     ),
 }
 
-# Spark does not cut a file into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -53,33 +59,35 @@ def read_central_table(spark: SparkSession, data_dir: str, table: TableSpec) ->
     return spark.read.schema(table.schema).parquet(table_path(data_dir, f"central_{table.name}"))
 
 
-def scan_feed(spark: SparkSession, data_dir: str, name: str = CHANGE_FEED) -> DataFrame:
-    """A feed as it lies on disk, for jobs that do not look inside the payloads."""
+def read_feed(spark: SparkSession, data_dir: str, name: str = CHANGE_FEED) -> DataFrame:
     feed = spark.read.schema(FEED_SCHEMAS[name]).parquet(table_path(data_dir, name))
     return feed.select(*feed_columns(name))
 
 
-def read_feed(spark: SparkSession, data_dir: str, name: str = CHANGE_FEED) -> DataFrame:
-    """A feed that is about to be parsed, spread over all cores."""
-    path = SharedPath(spark, table_path(data_dir, name))
-    return _spread(scan_feed(spark, data_dir, name), path, feed_columns(name)[:1])
+def read_feed_files(spark: SparkSession, data_dir: str, uris: Sequence[str]) -> DataFrame:
+    """Some files of the change feed, named as Spark's file metadata names them."""
+    schema, path = FEED_SCHEMAS[CHANGE_FEED], SharedPath(spark, table_path(data_dir, CHANGE_FEED))
+    if not uris:
+        return empty_frame(spark, schema)
+    reader = spark.read if path.is_file() else spark.read.option("basePath", str(path))
+    files = [as_pattern(unquote(uri)) for uri in uris]
+    return reader.schema(schema).parquet(*files).select(*ENVELOPE)
+
+
+def as_pattern(path: str) -> str:
+    """A pattern that matches just this path, since Spark's readers expand wildcards."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
 def stream_feed(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    *,
-    max_bytes: int | None = None,
-    spread_by: Sequence[Column | str] = ("seq",),
+    spark: SparkSession, data_dir: str, name: str, *, max_bytes: int | None = None
 ) -> DataFrame:
     """A feed as a stream of the files that appear in it, at most ``max_bytes`` per trigger."""
     path = SharedPath(spark, table_path(data_dir, name))
     reader = new_files_reader(spark, max_bytes).schema(FEED_SCHEMAS[name])
     # The file source takes a folder or a pattern, so a lone file is named by a pattern.
     location = table_path(data_dir, f"{{{name}}}") if path.is_file() else str(path)
-    stream = reader.parquet(location).select(*feed_columns(name))
-    return _spread(stream, path, spread_by)
+    return reader.parquet(location).select(*feed_columns(name))
 
 
 def new_files_reader(spark: SparkSession, max_bytes: int | None) -> DataStreamReader:
@@ -90,14 +98,3 @@ def new_files_reader(spark: SparkSession, max_bytes: int | None) -> DataStreamRe
 
 def feed_columns(feed: str) -> list[str]:
     return [entry.split()[0] for entry in FEED_SCHEMAS[feed].split(",")]
-
-
-def _spread(rows: DataFrame, path: SharedPath, by: Sequence[Column | str]) -> DataFrame:
-    """Shuffle a feed only if it is so small that most cores would get no split.
-
-    JSON compresses tenfold, so a few megabytes on disk are already seconds of parsing.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not by or path.size() >= cores * _SMALLEST_SPLIT_BYTES // 2:
-        return rows
-    return rows.repartition(cores, *by)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,10 @@ from sitesync.functions.times import at
 from sitesync.operators.decode import on_topics
 from sitesync.operators.heartbeats import IDENTITY, usable_beats
 from sitesync.operators.logs import is_log_file, with_lines
+from sitesync.session import shuffle_partitions
 from sitesync.sources.files import SharedPath
-from sitesync.sources.log_folders import stream_log_folders
-from sitesync.sources.tables import HEARTBEAT_FEED, LOG_FILES, scan_feed, stream_feed
+from sitesync.sources.log_folders import pick_up_log_files
+from sitesync.sources.tables import HEARTBEAT_FEED, LOG_FILES, read_feed, stream_feed
 from sitesync.sources.workspace import output_folder
 from sitesync.streaming.runner import (
     DRAIN,
@@ -28,6 +30,7 @@ from sitesync.streaming.runner import (
 )
 
 _UNKNOWN = "unknown"
+_MOST_WRITERS_PER_FOLDER = 64
 
 
 def route_feed_by_topic(
@@ -50,8 +53,8 @@ def route_feed_by_topic(
         "table": F.when(on_topics(TABLES), F.col("topic")).otherwise(_UNKNOWN),
         "arrival_date": F.col("arrived_at").cast("date"),
     }
-    feed = change_stream(spark, data_dir, options, spread_by=list(folders.values()))
-    routed = feed.withColumns(folders)
+    routed = change_stream(spark, data_dir, options).withColumns(folders)
+    routed = _clustered(routed, list(folders), salt="seq")
     root = output_folder(spark, output_dir, "routed-feed")
     stored = append_to_folder(routed, root, "messages", options, partition_by=list(folders))
     return stored.groupBy("topic", "arrival_date", "route").agg(
@@ -114,17 +117,21 @@ def archive_log_files(
     An empty file is recorded as one row with ``line_no`` 0. With ``log_dir``, the files come from
     its folder per site instead of the table ``log_files``.
     """
-    day, limit = F.col("picked_up_at").cast("date"), options.max_batch_bytes
-    if log_dir:
-        files = stream_log_folders(spark, log_dir, limit)
-    else:
-        files = stream_feed(spark, data_dir, LOG_FILES, max_bytes=limit, spread_by=[day])
+    root = output_folder(spark, output_dir, "log-archive")
+
+    def pick_up() -> None:
+        if log_dir:
+            pick_up_log_files(spark, log_dir, root)
+
+    pick_up()
+    source = root if log_dir else data_dir
+    files = stream_feed(spark, source, LOG_FILES, max_bytes=options.max_batch_bytes)
+    files = files.withColumn("archive_date", F.col("picked_up_at").cast("date"))
+    files = _clustered(files.where(is_log_file()), ["archive_date"], salt="file_id")
     clock = F.regexp_extract(F.col("picked_up_at").cast("string"), r"\d\d:\d\d:\d\d", 0)
     stem = F.regexp_replace("file_name", r"\.log\z", "")
     archived_name = F.concat(stem, F.lit("_"), F.translate(clock, ":", "-"), F.lit(".log"))
-    named = with_lines(files.where(is_log_file())).withColumns(
-        {"archive_date": day, "archived_name": archived_name}
-    )
+    named = with_lines(files).withColumn("archived_name", archived_name)
     lines = named.select(
         "file_id",
         "source_site",
@@ -132,8 +139,13 @@ def archive_log_files(
         "archived_name",
         F.posexplode_outer("lines").alias("line_no", "line_text"),
     ).withColumn("line_no", F.coalesce(F.col("line_no") + 1, F.lit(0)))
-    root = output_folder(spark, output_dir, "log-archive")
-    return append_to_folder(lines, root, "lines", options, partition_by=["archive_date"])
+    return append_to_folder(lines, root, "lines", options, ["archive_date"], on_tick=pick_up)
+
+
+def _clustered(rows: DataFrame, folders: Sequence[str], salt: str) -> DataFrame:
+    """Deal each folder's rows to a few tasks: neither one task for a day nor a file from each."""
+    writers = min(shuffle_partitions(rows.sparkSession), _MOST_WRITERS_PER_FOLDER)
+    return rows.repartition(*folders, F.pmod(F.xxhash64(salt), F.lit(writers)))
 
 
 def _start_position(
@@ -141,7 +153,7 @@ def _start_position(
 ) -> int | None:
     saved = SharedPath(spark, root) / "start_position.json"
     if not saved.exists():
-        feed = scan_feed(spark, data_dir, HEARTBEAT_FEED)
+        feed = read_feed(spark, data_dir, HEARTBEAT_FEED)
         earlier = feed.where(F.col("arrived_at") < at(joined_at))
         saved.create_text(json.dumps(earlier.agg(F.max("seq")).first()[0]))
     return json.loads(saved.read_text())

@@ -11,8 +11,7 @@ from sitesync.operators.sessions import Sessions
 from sitesync.operators.validate import table_changes
 from sitesync.plans.faults import machine_names
 from sitesync.sources.store import open_store
-from sitesync.sources.workspace import pin
-from sitesync.streaming.runner import DRAIN, Batch, StreamOptions, consume_in_order
+from sitesync.streaming.runner import DRAIN, StreamOptions, consume_with_state
 
 
 def stream_machine_fault_bursts(
@@ -31,13 +30,19 @@ def stream_machine_fault_bursts(
     bursts = Sessions(machine, gap_seconds)
     store = open_store(spark, output_dir, "fault-bursts", {"bursts": bursts})
 
-    def apply(batch: Batch) -> None:
-        sent = table_changes(batch.rows, LOG_EXCEPTIONS, ["machine_fid", "logged_at"])
-        news = pin(store.unseen("counted", FirstWins(fault).resolve(sent), fault))
-        spans = bursts.spans(news.dropna(), "logged_at")
-        batch.commit(append={"counted": news.select(*fault), "bursts": spans})
-
-    consume_in_order(data_dir, [LOG_EXCEPTIONS], store, apply, options)
+    def first_reports(messages: DataFrame) -> DataFrame:
+        sent = table_changes(messages, LOG_EXCEPTIONS, ["machine_fid", "logged_at"])
+        return FirstWins(fault).resolve(sent)
+
+    consume_with_state(
+        data_dir,
+        [LOG_EXCEPTIONS],
+        store,
+        options,
+        reduce=first_reports,
+        track=lambda reports: reports.dropDuplicates(fault),
+        apply=lambda new: new.commit({"bursts": bursts.spans(new.rows.dropna(), "logged_at")}),
+    )
     names = machine_names(spark, data_dir).withColumnRenamed("source_site", "location_id")
     return lookup(store.read("bursts"), names, machine).selectExpr(
         *machine,

@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitesync.catalog import CLINICAL_TABLES, LOG_EXCEPTIONS, MACHINES, TableSpec
-from sitesync.operators.audit import AUDIT_READINGS, missing_field_findings
-from sitesync.operators.joins import stack
+from sitesync.catalog import CLINICAL_TABLES, GUARDED_TABLES, LOG_EXCEPTIONS, MACHINES, TableSpec
+from sitesync.functions.payload import Reading
+from sitesync.operators.audit import AUDIT_READINGS, TRACE_READINGS, missing_field_findings
+from sitesync.operators.decode import STATUS_SENT, on_topics
+from sitesync.operators.history import REJECT, classify, refused_for_null_status
+from sitesync.operators.joins import broadcast_if_small, stack
+from sitesync.operators.merge import after_stored
 from sitesync.operators.validate import (
+    NULL_STATUS,
+    RECORD_KEY,
     as_versions,
     rejected_messages,
     validate,
     without_accepted_payloads,
 )
-from sitesync.plans.replicas import on_top_of_stored, open_replicas
+from sitesync.parallel import run_side_by_side
+from sitesync.plans.replicas import on_top_of_stored, open_replicas, stored_statuses
 from sitesync.sources.databases import CentralDatabase
 from sitesync.sources.store import TableStore
-from sitesync.sources.workspace import scratch_table
+from sitesync.sources.workspace import pin, scratch_table
 from sitesync.streaming.runner import DRAIN, Batch, StreamOptions, consume_in_order
 
+_TRACE = {f"sent_{column}": reading for column, reading in TRACE_READINGS.items()}
+
 
 def replicate(
     spark: SparkSession,
@@ -31,26 +41,36 @@ def replicate(
     options: StreamOptions,
     *,
     audit: bool = False,
+    journal: bool = False,
 ) -> TableStore:
     """Merge the tables' topics into their replicas and return the store that holds them.
 
-    A batch is parsed once. Its replica rows, its ``quarantine`` and ``audit`` rows and the stream's
-    position become visible in one commit.
+    A batch is parsed once. Its replica rows become visible in one commit with the stream's
+    position, the invalid messages in ``quarantine``, the valid ones that a null status kept out in
+    ``refusals``, and the ``audit`` and ``journal`` rows if those are asked for.
     """
     store = open_replicas(spark, output_dir)
-    columns = [column for table in tables for column in table.columns]
+    guarded = [table for table in tables if table in GUARDED_TABLES]
+    readings = {**(AUDIT_READINGS if audit else {}), **(_TRACE if journal else {})}
 
     def versions(judged: DataFrame, table: TableSpec) -> DataFrame:
         changes = as_versions(judged, table, table.columns)
         return changes if table.name in store else on_top_of_stored(changes, data_dir, table)
 
     def apply(batch: Batch) -> None:
-        decoded = validate(batch.rows, tables, columns, AUDIT_READINGS if audit else None)
-        with scratch_table(without_accepted_payloads(decoded)) as judged:
-            writes = {table.name: versions(judged, table) for table in tables}
-            writes["quarantine"] = rejected_messages(judged)
+        with _judged_by_topic(batch.rows, tables, readings) as by_table:
+            writes = {table.name: versions(judged, table) for table, judged in by_table.items()}
+            writes["quarantine"] = stack(map(rejected_messages, by_table.values()))
+            if guarded:
+                valid = _valid_changes([by_table[table] for table in guarded])
+                refused = refused_for_null_status(valid, _held(store, data_dir, guarded, valid))
+                writes["refusals"] = _with_payloads(refused, batch.rows.where(on_topics(guarded)))
             if audit:
-                writes["audit"] = missing_field_findings(judged)
+                writes["audit"] = missing_field_findings(_pooled(by_table, AUDIT_READINGS))
+            if journal:
+                valid = _valid_changes(list(by_table.values()))
+                held = _held(store, data_dir, tables, valid)
+                writes["journal"] = _journal(_pooled(by_table, _TRACE), after_stored(held, valid))
             batch.commit(append=writes)
 
     consume_in_order(data_dir, tables, store, apply, options)
@@ -70,13 +90,11 @@ def replicate_into_database(
     database has committed, so a stop in between repeats the batch, which changes nothing.
     """
     store = TableStore(centre.spark, output_dir)
-    columns = [column for table in tables for column in table.columns]
 
     def apply(batch: Batch) -> None:
-        decoded = validate(batch.rows, tables, columns)
-        with scratch_table(without_accepted_payloads(decoded)) as judged:
-            centre.merge({table: as_versions(judged, table, table.columns) for table in tables}, {})
-            batch.commit(append={"quarantine": rejected_messages(judged)})
+        with _judged_by_topic(batch.rows, tables, {}) as judged:
+            centre.merge({t: as_versions(judged[t], t, t.columns) for t in tables}, {})
+            batch.commit(append={"quarantine": stack(map(rejected_messages, judged.values()))})
 
     consume_in_order(data_dir, tables, store, apply, options)
     return store
@@ -94,6 +112,22 @@ def replicate_clinical_stream(
     return _listing(store, CLINICAL_TABLES, ["db_status", "modified_date", "seq"])
 
 
+def journal_clinical_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    options: StreamOptions = DRAIN,
+) -> DataFrame:
+    """Replicate the clinical tables, and record what became of every message and what it carried.
+
+    The ``outcome`` is a reason for rejection, ``null_status``, ``insert``, ``update`` or ``skip``.
+    """
+    extras = {"audit": True, "journal": True}
+    store = replicate(spark, data_dir, CLINICAL_TABLES, output_dir, options, **extras)
+    return store.read("journal")
+
+
 def replicate_device_stream(
     spark: SparkSession,
     data_dir: str,
@@ -109,6 +143,62 @@ def replicate_device_stream(
     return _listing(store, tables, ["seq", "modified_date", *of_faults, *of_machines])
 
 
+@contextmanager
+def _judged_by_topic(
+    messages: DataFrame, tables: Sequence[TableSpec], readings: Mapping[str, Reading]
+) -> Iterator[dict[TableSpec, DataFrame]]:
+    """Each table's messages, decoded with just its own fields and held for several writers."""
+    with ExitStack() as held:
+
+        def judge(table: TableSpec) -> DataFrame:
+            extra = {**readings, **(STATUS_SENT if table in GUARDED_TABLES else {})}
+            judged = validate(messages.where(on_topics([table])), [table], table.columns, extra)
+            return held.enter_context(scratch_table(without_accepted_payloads(judged)))
+
+        yield dict(zip(tables, run_side_by_side(messages.sparkSession, judge, tables), strict=True))
+
+
+def _pooled(by_table: Mapping[TableSpec, DataFrame], columns: Iterable[str]) -> DataFrame:
+    shared = ["seq", "topic", "well_formed", "reason", *columns]
+    return stack(judged.selectExpr(*shared) for judged in by_table.values())
+
+
+def _valid_changes(judged: Sequence[DataFrame]) -> DataFrame:
+    valid = stack(judged).where("reason IS NULL")
+    return valid.select("seq", *RECORD_KEY, "db_status", "status_sent")
+
+
+def _held(
+    store: TableStore, data_dir: str, tables: Sequence[TableSpec], changes: DataFrame
+) -> DataFrame:
+    """The keys and statuses of the rows that the changes meet."""
+    if tables[0].name not in store:
+        return stored_statuses(store.spark, data_dir)
+
+    def rows_of(table: TableSpec) -> DataFrame:
+        own = changes.where(on_topics([table])).withColumn(table.id_column, F.col("record_id"))
+        rows = store.read(table.name, only=own.select(*table.key))
+        return rows.withColumns({"topic": F.lit(table.topic), "record_id": F.col(table.id_column)})
+
+    return stack(map(rows_of, tables)).select(*RECORD_KEY, "db_status")
+
+
+def _with_payloads(refused: DataFrame, messages: DataFrame) -> DataFrame:
+    found = messages.join(broadcast_if_small(refused), ["topic", "seq"], "left_semi")
+    return rejected_messages(found.withColumn("reason", F.lit(NULL_STATUS)))
+
+
+def _journal(judged: DataFrame, versions: DataFrame) -> DataFrame:
+    actions = classify(pin(versions), RECORD_KEY, guarded=on_topics(GUARDED_TABLES))
+    outcomes = actions.select("seq", "topic", "action").replace(REJECT, NULL_STATUS, "action")
+    return judged.join(outcomes, ["seq", "topic"], "left").select(
+        "seq",
+        "topic",
+        F.coalesce("reason", "action").alias("outcome"),
+        *(F.col(sent).alias(column) for sent, column in zip(_TRACE, TRACE_READINGS, strict=True)),
+    )
+
+
 def _listing(store: TableStore, tables: Sequence[TableSpec], columns: Sequence[str]) -> DataFrame:
     """The rows of several replicas in one frame; a column that a table lacks is null."""
 
@@ -124,4 +214,4 @@ def _listing(store: TableStore, tables: Sequence[TableSpec], columns: Sequence[s
     return stack(map(rows_of, tables)).select("topic", "record_id", "location_id", *columns)
 
 
-JOBS = (replicate_clinical_stream, replicate_device_stream)
+JOBS = (replicate_clinical_stream, journal_clinical_stream, replicate_device_stream)

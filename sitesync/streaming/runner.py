@@ -7,29 +7,37 @@ late is a wrong row at the centre.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import datetime
-from math import ceil
+from functools import partial
 from threading import Lock
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sitesync.catalog import HEARTBEAT_TOPIC, TABLES, TableSpec
+from sitesync.functions.times import epoch_micros
 from sitesync.operators.decode import on_topics
-from sitesync.operators.ordered import RANGE, with_range
-from sitesync.sources.brokers import KafkaBroker
+from sitesync.sources.brokers import KafkaBroker, in_arrival_order
+from sitesync.sources.files import SharedPath
 from sitesync.sources.store import TableStore
 from sitesync.sources.tables import (
     CHANGE_FEED,
+    FEED_SCHEMAS,
     HEARTBEAT_FEED,
     empty_frame,
     feed_columns,
+    new_files_reader,
     stream_feed,
 )
 from sitesync.sources.workspace import scratch_table
+from sitesync.streaming.backlog import arrival_ranges, message_places
+
+# Parts of a trigger's rows, each with what its commit adds to the stream's position.
+Pieces = Iterator[tuple[DataFrame, Mapping[str, Any]]]
 
 
 @dataclass(frozen=True)
@@ -38,7 +46,7 @@ class StreamOptions:
 
     By default a job works through what has arrived and returns. With ``trigger_seconds`` it keeps
     running and looks for news at that interval. With ``kafka`` it reads topics from that cluster
-    instead of the feed's files.
+    instead of the feed's files. A batch takes at least one file, whatever ``max_batch_bytes``.
     """
 
     max_batch_messages: int = 200_000_000
@@ -58,6 +66,11 @@ class Batch:
     store: TableStore
     position: Mapping[str, Any]
 
+    @property
+    def ends_trigger(self) -> bool:
+        """Whether nothing else had arrived when the stream last looked."""
+        return self.position.get("trigger_seq") is None
+
     def commit(
         self,
         append: Mapping[str, DataFrame] | None = None,
@@ -79,19 +92,13 @@ class Sweep:
 
 
 def change_stream(
-    spark: SparkSession,
-    data_dir: str,
-    options: StreamOptions,
-    topics: Sequence[str] | None = None,
-    *,
-    spread_by: Sequence[Column | str] = ("seq",),
+    spark: SparkSession, data_dir: str, options: StreamOptions, topics: Sequence[str] | None = None
 ) -> DataFrame:
     """Some or all topics of the change feed, in bounded batches of no particular order."""
     if options.kafka:
         wanted = topics or [table.topic for table in TABLES]
         return options.kafka.subscribe(spark, wanted, options.max_batch_messages)
-    limit = options.max_batch_bytes
-    feed = stream_feed(spark, data_dir, CHANGE_FEED, max_bytes=limit, spread_by=spread_by)
+    feed = stream_feed(spark, data_dir, CHANGE_FEED, max_bytes=options.max_batch_bytes)
     return feed.where(F.col("topic").isin(*topics)) if topics else feed
 
 
@@ -107,12 +114,17 @@ def heartbeat_stream(
 
 
 def append_to_folder(
-    rows: DataFrame, root: str, name: str, options: StreamOptions, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    root: str,
+    name: str,
+    options: StreamOptions,
+    partition_by: Sequence[str] = (),
+    on_tick: Callable[[], None] = lambda: None,
 ) -> DataFrame:
     """Add a stream's rows to a Parquet folder, each once, and return all that the folder holds."""
     folder = f"{root}/{name}"
     writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", folder)
-    _run(writer, root, options)
+    _run(writer, root, options, on_tick)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
@@ -124,7 +136,7 @@ def consume(
     sweep: Sweep | None = None,
 ) -> None:
     """Call ``apply`` on each batch's new or updated rows. It must not depend on their order."""
-    _consume(rows, store, apply, options, sweep, cut=lambda whole: iter([(whole, None)]))
+    _Sink(store, apply, rows.schema.simpleString()).run(rows, options, sweep)
 
 
 def consume_in_order(
@@ -138,86 +150,141 @@ def consume_in_order(
     """Call ``apply`` on bounded batches of the tables' messages (or all), in order of arrival.
 
     The file source hands out files by their age, which says nothing about the messages inside. So
-    each trigger takes every new file, and a backlog too large for one batch is cut by ``seq``.
+    the stream only finds out which ``seq`` lie in which new file. Each batch then reads one range
+    of them, from just the files that overlap it.
     """
     if options.kafka:
         topics = [table.topic for table in tables or TABLES]
-        feed = change_stream(store.spark, data_dir, options, topics)
+        stream = change_stream(store.spark, data_dir, options, topics)
+        cut = partial(_renumbered, store)
     else:
-        feed = stream_feed(store.spark, data_dir, CHANGE_FEED)
-        feed = feed.where(on_topics(tables)) if tables else feed
-    limit = options.max_batch_messages
-    _consume(feed, store, apply, options, sweep, cut=lambda backlog: _by_arrival(backlog, limit))
-
-
-def _by_arrival(backlog: DataFrame, limit: int) -> Iterator[tuple[DataFrame, int | None]]:
-    """Consecutive pieces of about ``limit`` messages, each with its last ``seq`` if it was cut."""
-    pieces = ceil(backlog.count() / limit)
-    if pieces <= 1:
-        yield backlog, None
-        return
-    # Sorting the backlog into folders once spares scanning all of it again for every piece.
-    ranged = with_range(backlog, pieces, F.col("seq")).hint("rebalance", RANGE)
-    with scratch_table(ranged, partition_by=[RANGE]) as spooled:
-        for piece, last_seq in sorted(spooled.groupBy(RANGE).agg(F.max("seq")).collect()):
-            yield spooled.where(F.col(RANGE) == piece).drop(RANGE), last_seq
-
-
-def _consume(
-    stream: DataFrame,
+        wanted = on_topics(tables) if tables else F.lit(True)
+        stream = message_places(stream_feed(store.spark, data_dir, CHANGE_FEED).where(wanted))
+        limits = options.max_batch_messages, options.max_batch_bytes
+
+        def cut(places: DataFrame) -> Pieces:
+            for messages, last_seq in arrival_ranges(places, store.spark, data_dir, *limits):
+                yield messages.where(wanted), {"trigger_seq": last_seq}
+
+    _Sink(store, apply, FEED_SCHEMAS[CHANGE_FEED], cut).run(stream, options, sweep)
+
+
+def consume_with_state(
+    data_dir: str,
+    tables: Sequence[TableSpec],
     store: TableStore,
-    apply: Callable[[Batch], None],
     options: StreamOptions,
-    sweep: Sweep | None,
-    cut: Callable[[DataFrame], Iterator[tuple[DataFrame, int | None]]],
+    *,
+    reduce: Callable[[DataFrame], DataFrame],
+    track: Callable[[DataFrame], DataFrame],
+    apply: Callable[[Batch], None],
+    output_mode: str = "update",
+    sweep: Sweep | None = None,
 ) -> None:
-    writing = Lock()
+    """Run the stateful query ``track`` on the tables' messages in order, and ``apply`` its output.
+
+    Spark's state sees a batch's rows in no order. So one query takes ordered batches, boils each
+    down with ``reduce`` and logs the result, and ``track`` reads that log before the next batch is
+    taken. It may see a batch twice after a stop, so it must begin by dropping duplicates. The
+    store's ``progress["latest_arrival"]`` is the latest arrival in earlier batches, in
+    microseconds.
+    """
+    log = SharedPath(store.spark, f"{store.root}/reduced")
+    log.make_folder()
+    schema = reduce(empty_frame(store.spark, FEED_SCHEMAS[CHANGE_FEED])).schema
+    tracked = track(new_files_reader(store.spark, None).schema(schema).parquet(str(log)))
+    sink = _Sink(store, apply, tracked.schema.simpleString(), name="state_trigger")
+    writer = tracked.writeStream.outputMode(output_mode).foreachBatch(sink.on_trigger)
 
-    def on_trigger(rows: DataFrame, batch_id: int) -> None:
+    with _running(writer, f"{store.root}/state") as query:
+
+        def pass_on(batch: Batch) -> None:
+            reduce(batch.rows).write.mode("append").parquet(str(log))
+            query.processAllAvailable()
+            sink.create_tables()
+            before = F.lit(store.progress.get("latest_arrival"))
+            latest = F.greatest(epoch_micros(F.max("arrived_at")), before)
+            batch.commit(progress={"latest_arrival": batch.rows.agg(latest).first()[0]})
+
+        query.processAllAvailable()
+        consume_in_order(data_dir, tables, store, pass_on, options, sweep)
+
+
+def _whole(rows: DataFrame) -> Pieces:
+    yield rows, {}
+
+
+def _renumbered(store: TableStore, records: DataFrame) -> Pieces:
+    """A batch from Kafka, fetched once and numbered on from the messages before it."""
+    before = store.progress.get("messages", 0)
+    with scratch_table(records) as fetched:
+        with scratch_table(in_arrival_order(fetched, before), ["topic"]) as numbered:
+            yield numbered, {"messages": before + fetched.count()}
+
+
+@dataclass(frozen=True)
+class _Sink:
+    """Applies each piece of each trigger once, by keeping its place in the store's progress."""
+
+    store: TableStore
+    apply: Callable[[Batch], None]
+    schema: str
+    cut: Callable[[DataFrame], Pieces] = _whole
+    name: str = "trigger"
+    _writing: Lock = field(default_factory=Lock)
+
+    def on_trigger(self, rows: DataFrame, batch_id: int) -> None:
         # After a stop Spark repeats its last trigger, some or all of which may be committed.
-        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        trigger = f"{query_id}/{batch_id}"
-        if store.progress.get("trigger") == trigger:
-            if store.progress["trigger_seq"] is None:
+        query_id = self.store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        trigger, reached = f"{query_id}/{batch_id}", f"{self.name}_seq"
+        if self.store.progress.get(self.name) == trigger:
+            if self.store.progress[reached] is None:
                 # Spark still expects a stateful plan to be run, so that it can save its state.
                 rows.write.format("noop").mode("append").save()
                 return
-            rows = rows.where(F.col("seq") > store.progress["trigger_seq"])
-        for piece, last_seq in cut(rows):
-            with writing:
-                apply(Batch(piece, store, {"trigger": trigger, "trigger_seq": last_seq}))
-
-    def on_tick() -> None:
-        with writing:
-            if sweep and "trigger" in store.progress:
-                sweep.run(datetime.now())
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_trigger)
-    _run(writer, store.root, options, on_tick)
-    if "trigger" not in store.progress:
-        # Nothing has arrived yet, but readers should still find the tables.
-        nothing = empty_frame(store.spark, stream.schema.simpleString())
-        apply(Batch(nothing, store, {"trigger": None}))
-    if sweep and options.trigger_seconds is None:
-        sweep.run(sweep.final_time)
+            rows = rows.where(F.col("seq") > self.store.progress[reached])
+        for piece, place in self.cut(rows):
+            with self._writing:
+                self.apply(Batch(piece, self.store, {self.name: trigger, reached: None, **place}))
+
+    def create_tables(self) -> None:
+        """Apply an empty batch if nothing has arrived yet, so that readers find the tables."""
+        if self.name not in self.store.progress:
+            nothing = empty_frame(self.store.spark, self.schema)
+            self.apply(Batch(nothing, self.store, {self.name: None}))
+
+    def run(self, stream: DataFrame, options: StreamOptions, sweep: Sweep | None) -> None:
+        def on_tick() -> None:
+            with self._writing:
+                if sweep and self.name in self.store.progress:
+                    sweep.run(datetime.now())
+
+        writer = stream.writeStream.outputMode("update").foreachBatch(self.on_trigger)
+        _run(writer, self.store.root, options, on_tick)
+        self.create_tables()
+        if sweep and options.trigger_seconds is None:
+            sweep.run(sweep.final_time)
 
 
 def _run(
-    writer: DataStreamWriter,
-    root: str,
-    options: StreamOptions,
-    on_tick: Callable[[], None] = lambda: None,
+    writer: DataStreamWriter, root: str, options: StreamOptions, on_tick: Callable[[], None]
 ) -> None:
     if options.trigger_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{options.trigger_seconds} seconds")
-    query = writer.option("checkpointLocation", f"{root}/stream_position").start()
-    try:
+    with _running(writer, f"{root}/stream_position") as query:
         while query.isActive:
             query.awaitTermination(options.trigger_seconds)
             if query.isActive:
                 on_tick()
         query.awaitTermination()
+
+
+@contextmanager
+def _running(writer: DataStreamWriter, checkpoint: str) -> Iterator[StreamingQuery]:
+    query = writer.option("checkpointLocation", checkpoint).start()
+    try:
+        yield query
     finally:
         query.stop()

@@ -47,7 +47,7 @@ def stream_feed_throughput(
     store = open_store(spark, output_dir, "throughput", {"windows": LatestWins(key, COMMIT_NO)})
     size = F.coalesce(F.octet_length("payload"), F.lit(0)).cast("bigint")
     windows = (
-        change_stream(spark, data_dir, options, spread_by=())
+        change_stream(spark, data_dir, options)
         .groupBy(F.window("arrived_at", "1 hour")["start"].alias("window_start"), *key[1:])
         .agg(
             F.count("*").alias("messages"), F.sum(size).alias("bytes"), F.max(size).alias("largest")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from pathlib import Path
 from unittest.mock import patch
 
 from sitesync.sources.files import SharedPath
@@ -38,3 +39,14 @@ def planted_crashes() -> Iterator[dict[str, Crash]]:
 
     with patch.object(SharedPath, "create_text", commit_or_crash):
         yield plan
+
+
+def undo_last_file_commit(output_dir: str, crash: Crash) -> None:
+    """Leave a stream with Spark's file sink as a stop during its last batch would have."""
+    logs = [Path(output_dir, "stream_position", "commits")]
+    if not crash.after_it_is_visible:
+        logs += Path(output_dir).glob("*/_spark_metadata")
+    last = max(int(entry.name) for entry in logs[0].iterdir() if entry.name.isdigit())
+    for log in logs:
+        (log / str(last)).unlink()
+        (log / f".{last}.crc").unlink(missing_ok=True)

@@ -4,7 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from sitesync.sources.brokers import FolderBroker, from_kafka_records, to_kafka_records
+from sitesync.catalog import ORDERS, RESULTS
+from sitesync.sources.brokers import (
+    FolderBroker,
+    from_kafka_records,
+    in_arrival_order,
+    to_kafka_records,
+)
 from sitesync.sources.tables import ENVELOPE
 from tests.tables import tuples
 
@@ -36,3 +42,23 @@ def test_messages_survive_the_kafka_record_layout(spark):
         (7, '{"Name": "Zoë 🧪"}'),
         (0, '{"Name": "Zoë 🧪"}'),
     ]
+
+
+def test_kafka_records_are_ordered_by_time_but_never_within_a_partition(spark):
+    placed = [
+        ("a", ORDERS.topic, 0, 900, 1),
+        ("b", RESULTS.topic, 0, 900, 2),
+        ("c", ORDERS.topic, 1, 5, 4),
+        ("d", ORDERS.topic, 1, 6, 0),
+        ("e", ORDERS.topic, 0, 901, 5),
+    ]
+    rows = spark.createDataFrame(placed[::-1], ["value", "topic", "partition", "offset", "second"])
+    headers = F.lit(None).cast("array<struct<key: string, value: binary>>")
+    records = rows.withColumns({"timestamp": F.timestamp_seconds("second"), "headers": headers})
+    ordered = in_arrival_order(from_kafka_records(records), first_seq=10)
+    assert tuples(ordered, "seq", "payload") == list(enumerate("abcde", 10))
+
+
+def test_a_message_with_a_seq_carries_it_to_kafka(spark):
+    record = to_kafka_records(messages(spark, "{}").withColumn("seq", F.lit(42))).first()
+    assert dict(record.headers) == {"source_site": b"7", "seq": b"42"}

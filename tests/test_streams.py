@@ -5,11 +5,13 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
-from sitesync.catalog import ACKNOWLEDGEMENT_TOPIC, CLINICAL_TABLES, MACHINES, ORDERS
-from sitesync.plans.messages import audit_missing_fields
+from sitesync.catalog import ACKNOWLEDGEMENT_TOPIC, CLINICAL_TABLES, MACHINES, ORDERS, RESULTS
+from sitesync.plans.messages import audit_missing_fields, quarantine_rejected_messages
 from sitesync.plans.replicas import open_replicas
 from sitesync.sources.store import TableStore
 from sitesync.streaming.landing import (
@@ -17,9 +19,10 @@ from sitesync.streaming.landing import (
     route_feed_by_topic,
     subscribe_new_heartbeats,
 )
+from sitesync.streaming.orders import stream_order_result_match
 from sitesync.streaming.producers import monitor_producer_liveness
 from sitesync.streaming.replication import replicate_clinical_stream, replicate_device_stream
-from sitesync.streaming.runner import StreamOptions
+from sitesync.streaming.runner import StreamOptions, consume_in_order
 from sitesync.streaming.strict import acknowledge_committed_messages, replay_voided_batches
 from tests.crashes import CRASH, Crash, planted_crashes
 from tests.tables import add_file, assert_matches_definition, message, tuples, write_tables
@@ -50,12 +53,15 @@ def report_of(spark, output_dir):
 
 
 def test_clinical_replication_writes_typed_replicas_and_an_audit(spark, hostile_dir, output_dir):
-    replicate_clinical_stream(spark, hostile_dir, output_dir=output_dir)
+    options = StreamOptions(max_batch_messages=700)
+    replicate_clinical_stream(spark, hostile_dir, output_dir=output_dir, options=options)
     store = open_replicas(spark, output_dir)
     for table in CLINICAL_TABLES:
         typed = [(field.column, field.type) for field in table.fields]
         assert store.read(table.name).dtypes == [*typed, ("seq", "bigint")]
     assert_matches_definition(audit_missing_fields, store.read("audit"), hostile_dir)
+    refused = quarantine_rejected_messages(spark, hostile_dir).where("reason = 'null_status'")
+    assert tuples(store.read("refusals"), *refused.columns) == tuples(refused) != []
 
 
 def test_a_bad_message_is_quarantined_while_the_rest_apply(spark, tmp_path, output_dir):
@@ -79,6 +85,22 @@ def test_a_backlog_is_committed_in_bounded_batches(spark, tmp_path, output_dir):
     assert TableStore(spark, output_dir).version == 3
 
 
+def test_each_batch_reads_only_the_files_of_its_range(spark, tmp_path, output_dir):
+    data_dir = tmp_path / "in put"
+    for first in (20, 0, 10):
+        add_file(data_dir, "change_feed", [machine(seq) for seq in range(first, first + 3)])
+    batches = []
+
+    def apply(batch):
+        seqs = [seq for (seq,) in tuples(batch.rows, "seq")]
+        batches.append((seqs, len(batch.rows.inputFiles())))
+        batch.commit()
+
+    store = TableStore(spark, output_dir)
+    consume_in_order(str(data_dir), None, store, apply, StreamOptions(max_batch_bytes=1))
+    assert batches == [([0, 1, 2], 1), ([10, 11, 12], 1), ([20, 21, 22], 1)]
+
+
 def test_a_feed_without_files_gives_empty_tables(spark, tmp_path):
     (tmp_path / "change_feed.parquet").mkdir()
     assert replicate_device_stream(spark, str(tmp_path)).isEmpty()
@@ -90,13 +112,16 @@ def test_strict_batches_are_voided_whole_and_acknowledged_after_commit(spark, tm
     data_dir = write_tables(tmp_path, change_feed=feed)
     topic = tmp_path / "output" / "outgoing" / f"topic={ACKNOWLEDGEMENT_TOPIC}"
 
+    settings = {"output_dir": output_dir, "batch_size": 2}
+    run = partial(acknowledge_committed_messages, spark, data_dir, **settings)
     with planted_crashes() as crashes:
-        for crash in (Crash(), Crash(after_it_is_visible=True)):
+        # The last stop falls between publishing the acknowledgements and recording that.
+        for crash, is_sent in ((Crash(), False), (Crash(True), False), (Crash(), True)):
             crashes[output_dir] = crash
             with pytest.raises(Exception, match=CRASH):
-                acknowledge_committed_messages(spark, data_dir, output_dir=output_dir, batch_size=2)
-            assert not topic.exists()
-    acknowledge_committed_messages(spark, data_dir, output_dir=output_dir, batch_size=2)
+                run()
+            assert topic.exists() == is_sent
+    run(close_last_batch=True)
 
     published = [
         json.loads(payload) for (payload,) in tuples(spark.read.parquet(str(topic)), "payload")
@@ -111,11 +136,21 @@ def test_strict_batches_are_voided_whole_and_acknowledged_after_commit(spark, tm
     ]
 
 
+def test_closing_a_short_batch_moves_no_later_boundary(spark, tmp_path, output_dir):
+    settings = {"output_dir": output_dir, "batch_size": 3, "close_last_batch": True}
+    for part in (range(1, 5), range(5, 9)):
+        add_file(tmp_path, "change_feed", [machine(seq) for seq in part])
+        told = acknowledge_committed_messages(spark, str(tmp_path), **settings)
+    assert tuples(told, "seq", "batch_no") == list(enumerate([1, 1, 1, 2, 2, 2, 3, 3], 1))
+
+
 def test_a_replay_rescues_sound_messages_without_undoing_later_ones(spark, tmp_path, output_dir):
     feed = [machine(1), machine(2), machine(3, ID=None), machine(4, ID=2)]
     data_dir = write_tables(tmp_path, change_feed=feed)
     for _ in range(2):
-        replays = replay_voided_batches(spark, data_dir, output_dir=output_dir, batch_size=3)
+        replays = replay_voided_batches(
+            spark, data_dir, output_dir=output_dir, batch_size=3, close_last_batch=True
+        )
     store = TableStore(spark, output_dir)
     assert tuples(replays) == [(1, "missing_key", 1, 3, 1, 2)]
     assert tuples(store.read(MACHINES.name), "id", "seq") == [(1, 1), (2, 4)]
@@ -135,19 +170,34 @@ def test_unknown_topics_land_apart_and_unchanged(spark, tmp_path, output_dir):
 def test_uploaded_log_files_are_archived_once(spark, tmp_path, output_dir):
     site_folder = tmp_path / "uploads" / "101"
     site_folder.mkdir(parents=True)
-    for files in ({"run 1+2.log": "a\r\n\r\nb\n", "notes.txt": "c"}, {"later.log": "é"}):
+    first = {"run [1+2].log": "a\r\n\r\nb\n", "notes.txt": "c", "app.log": "first"}
+    for files in (first, {"app.log": "é", "empty.log": ""}, {}):
         for name, text in files.items():
             (site_folder / name).write_bytes(text.encode())
         lines = archive_log_files(spark, "", output_dir=output_dir, log_dir=str(site_folder.parent))
-    archived = tuples(lines, "archived_name", "source_site", "line_no", "line_text")
-    assert [(name.rpartition("_")[0], *rest) for name, *rest in archived] == [
-        ("later", 101, 1, "é"),
-        ("run 1+2", 101, 1, "a"),
-        ("run 1+2", 101, 2, ""),
-        ("run 1+2", 101, 3, "b"),
+    named = lines.withColumn("name", F.substring_index("archived_name", "_", 1))
+    assert tuples(named, "name", "source_site", "line_no", "line_text") == [
+        ("app", 101, 1, "first"),
+        ("app", 101, 1, "é"),
+        ("empty", 101, 0, None),
+        ("run [1+2]", 101, 1, "a"),
+        ("run [1+2]", 101, 2, ""),
+        ("run [1+2]", 101, 3, "b"),
     ]
 
 
+def test_a_small_batch_writes_only_the_results_that_it_changes(spark, tmp_path, output_dir):
+    def result(seq):
+        return message(seq, RESULTS, {"ResultID": seq % 5000, "OrderID": seq, "LocationID": 1})
+
+    order = message(9000, ORDERS, {"OrderID": 7, "LocationID": 1})
+    for part in ([result(seq) for seq in range(5000)], [result(5001), order]):
+        add_file(tmp_path, "change_feed", part)
+        matches = stream_order_result_match(spark, str(tmp_path), output_dir=output_dir)
+    assert tuples(matches.dropna(), "result_id", "order_seq") == [(7, 9000)]
+    assert TableStore(spark, output_dir).versions("matches").count() == 5001
+
+
 def test_a_restart_also_takes_what_arrived_while_the_job_was_down(spark, tmp_path, output_dir):
     data_dir = write_tables(tmp_path, change_feed=[machine(1)])
     with planted_crashes() as crashes:
