@@ -12,7 +12,7 @@ from typing import Any, get_args, get_type_hints
 from sitesync.jobs import Job, all_jobs, summary_of
 from sitesync.operators.capture import EXPORTED_CAPTURES
 from sitesync.session import build_session
-from sitesync.sources.brokers import KafkaBroker
+from sitesync.sources.brokers import Broker, KafkaBroker
 from sitesync.streaming.runner import DRAIN, StreamOptions
 
 _CAPTURES = {options.table.name: options for options in EXPORTED_CAPTURES}
@@ -60,6 +60,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument("--max-batch-bytes", type=int, default=DRAIN.max_batch_bytes)
             command.add_argument("--trigger-seconds", type=float, help="keep running at this pace")
             command.add_argument("--kafka", type=KafkaBroker, help="read from these servers")
+        elif kind is Broker:
+            command.add_argument(flag, type=KafkaBroker, help="publish to these Kafka servers")
         elif name == "captures":
             command.add_argument("--tables", nargs="+", choices=_CAPTURES)
         elif kind is bool:

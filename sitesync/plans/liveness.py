@@ -21,14 +21,8 @@ from sitesync.operators.heartbeats import (
 from sitesync.operators.joins import lookup, stack
 from sitesync.operators.ordered import exact_percentiles, with_previous
 from sitesync.operators.sessions import Sessions
-from sitesync.sources.brokers import FolderBroker
-from sitesync.sources.tables import (
-    HEARTBEAT_FEED,
-    read_feed,
-    read_site_table,
-    scan_feed,
-    table_path,
-)
+from sitesync.sources.brokers import Broker, open_broker
+from sitesync.sources.tables import HEARTBEAT_FEED, read_feed, read_site_table
 from sitesync.sources.workspace import output_folder, pin
 
 _LAST_HOUR = SNAPSHOT_TIME - timedelta(hours=1)
@@ -42,14 +36,18 @@ def emit_heartbeats(
     start: datetime = SNAPSHOT_TIME,
     end: datetime = SNAPSHOT_TIME + timedelta(minutes=10),
     interval_seconds: float = HEARTBEAT_INTERVAL_SECONDS,
+    broker: Broker | None = None,
 ) -> DataFrame:
-    """Publish every known producer's identity and clock at a fixed interval; list the messages."""
+    """Publish every known producer's identity and clock at a fixed interval; list the messages.
+
+    The whole period is written at once. ``streaming.agent`` sends beats as the clock runs.
+    """
     beats = usable_beats(read_feed(spark, data_dir, HEARTBEAT_FEED), IDENTITY)
     producers = LAST_BEAT.resolve(beats.select("producer_id", *IDENTITY, "seq"))
     folder = output_folder(spark, output_dir, "heartbeats")
-    broker = FolderBroker(spark, table_path(folder, HEARTBEAT_FEED), start)
-    broker.publish(HEARTBEAT_TOPIC, heartbeat_messages(producers, start, end, interval_seconds))
-    return usable_beats(broker.read_published(), IDENTITY).drop("seq", "arrived_at")
+    outlet = open_broker(spark, broker, folder, start, HEARTBEAT_FEED)
+    outlet.publish(HEARTBEAT_TOPIC, heartbeat_messages(producers, start, end, interval_seconds))
+    return usable_beats(outlet.read_published(), IDENTITY).drop("seq", "arrived_at")
 
 
 def producer_availability(
@@ -185,7 +183,7 @@ def site_status_board(
         site_number("location_id").alias("location_id"),
         status_at(at(sweep_time), "sent_at", timeout_seconds).alias("status"),
     )
-    changes = scan_feed(spark, data_dir).selectExpr("source_site AS location_id", "arrived_at")
+    changes = read_feed(spark, data_dir).selectExpr("source_site AS location_id", "arrived_at")
     activity = (
         stack([producers.dropna(subset=["location_id"]), changes])
         .groupBy("location_id")

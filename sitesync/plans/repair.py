@@ -12,8 +12,8 @@ from sitesync.operators.capture import ORDER_CAPTURE, RESULT_CAPTURE, CaptureOpt
 from sitesync.operators.joins import stack
 from sitesync.parallel import run_side_by_side
 from sitesync.plans.replicas import merged_table
-from sitesync.sources.brokers import FolderBroker
-from sitesync.sources.tables import CHANGE_FEED, read_site_table, table_path
+from sitesync.sources.brokers import Broker, open_broker
+from sitesync.sources.tables import read_site_table
 from sitesync.sources.workspace import output_folder, pin
 
 _CAPTURES = (ORDER_CAPTURE, RESULT_CAPTURE)
@@ -54,14 +54,14 @@ def resend_lagging_rows(
     *,
     output_dir: str | None = None,
     cycle_time: datetime = SNAPSHOT_TIME,
+    broker: Broker | None = None,
 ) -> DataFrame:
     """Publish just the orders and results that would change the centre; list what was sent.
 
     Those are the ones that the centre lacks or holds at a lower status. A full resync reaches the
     same statuses by sending every row.
     """
-    folder = output_folder(spark, output_dir, "resend")
-    broker = FolderBroker(spark, table_path(folder, CHANGE_FEED), cycle_time)
+    outlet = open_broker(spark, broker, output_folder(spark, output_dir, "resend"), cycle_time)
 
     def resend(options: CaptureOptions) -> DataFrame:
         table = options.table
@@ -71,7 +71,7 @@ def resend_lagging_rows(
         at_site = _furthest_at_site(spark, data_dir, options, table.columns)
         is_ahead = F.col("is_held").isNull() | (F.col("db_status") > F.col("centre_status"))
         lagging = pin(at_site.join(held, table.key, "left").where(is_ahead))
-        broker.publish(table.topic, encode(lagging, options))
+        outlet.publish(table.topic, encode(lagging, options))
         return lagging.select(
             F.lit(table.topic).alias("topic"),
             F.col(table.id_column).alias("record_id"),
