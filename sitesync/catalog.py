@@ -274,6 +274,8 @@ HEARTBEAT_FIELDS = (
 )
 ACKNOWLEDGEMENT_TOPIC = "acknowledgements"
 
-# An order or result moves from ordered to released; 0 is a draft and 6 is archived.
+# An order or result moves from ordered to released; 0 is a draft.
 STATUS_ORDERED = 1
+STATUS_MEASURED = 3
 STATUS_RELEASED = 5
+STATUS_ARCHIVED = 6

@@ -65,7 +65,7 @@ def split_hot_keys(
     if is_hot is None:
         return rows.withColumn(RANGE, F.lit(0)), F.lit(False)
     is_time = {column: kind == "timestamp_ntz" for column, kind in rows.dtypes}
-    numbers = [epoch_micros(column) if is_time[column] else F.col(column) for column in order]
+    numbers = [epoch_micros(column) if is_time[column] else F.col(column) for column in order[:2]]
     return with_range(rows, ranges, *(F.when(is_hot, number) for number in numbers)), is_hot
 
 
@@ -75,7 +75,7 @@ def with_preceding(
     """Add aggregates over the earlier rows of each row's key; null for a key's first row.
 
     Each aggregate pairs ``F.sum``, ``F.min`` or ``F.max`` with the expression to apply it to.
-    ``order`` is one or two numbers or timestamps that are unique within a key.
+    ``order`` is numbers or timestamps that are unique within a key; the first two cut hot keys.
     """
     combined = {name: combine(name) for name, (combine, _) in aggregates.items()}
     ranged, is_hot = split_hot_keys(rows, keys, order)

@@ -23,6 +23,10 @@ _TEXTS = {
     "barcode_no": ["B1", " b1 ", "B2", "B3", "b4", "", " "],
     "center_id": ["C-1", "c-1", "", "0"],
     "control_level": ["L1", "L2"],
+    "date_time_of_result": [
+        *(f"2025030{day}{clock}00" for day in (5, 7, 9) for clock in ("0010", "0100", "0230")),
+        *("20250230010000", "20250305240000", "2025-03-05", "20250305001000 "),
+    ],
     "dob": ["1980-01-01", "1980-01-01", "01/01/1980", ""],
     "error_code": ["E1", " e1", "E2", "E3", "e4 ", "É5", ""],
     "installation_version_number": ["2.10.0", "2.9.11", "02.10.0", "3.0", "9.9.9\n", "1.2.3.4"],
@@ -35,6 +39,7 @@ _TEXTS = {
         *("Ö", "Xy", "UNKNOWN", "", "𝒜bc"),
         *(f"Qu{letter} Vex{other}" for letter in "abcde" for other in ("", "o", "illa")),
     ],
+    "reference_range": [*("9.25-10.5", " 10-11 ", "-2--1") * 3, "11-10", "10 - 11", ""],
     "result_text": [
         *("4.1", "4.2", "4.0", "3.9", "4.10", " 4.3 ") * 6,
         *("0", "-7", "4100", "<4.1", "4,1", "", " ", "null", "NULL", "1e3", "4."),
@@ -76,6 +81,8 @@ def hostile_tables(seed: int = 1) -> dict[str, list[Row]]:
         tables[f"central_{table.name}"] = [
             _row(dice, table) | dict(zip(table.key, k)) for k in keys
         ]
+    tables["device_outbox"] = [{"send_id": number, **_send(dice)} for number in range(400)]
+    tables["ack_feed"] = [_acknowledgement(dice, number) for number in range(400)]
     return {name: dice.sample(rows, len(rows)) for name, rows in tables.items()}
 
 
@@ -174,6 +181,25 @@ def _heartbeat_feed(dice: random.Random) -> list[Row]:
     return messages
 
 
+def _send(dice: random.Random) -> Row:
+    before = timedelta(seconds=30 * dice.randrange(-1, 20)) + _TICK * dice.choice([-1, 0, 0, 0, 1])
+    return {
+        "source_site": _site(dice),
+        "topic": dice.choice([*[catalog.MACHINES.topic] * 5, catalog.MACHINES.topic.lower()]),
+        "record_id": dice.choice([1, 1, 1, 2, None]),
+        "site": dice.choice([*["1"] * 6, " 1", None]),
+        "sent_at": SNAPSHOT_TIME - before,
+    }
+
+
+def _acknowledgement(dice: random.Random, ack_id: int) -> Row:
+    source_site, table, record_id, site, received_at = _send(dice).values()
+    told = {"table": table, "record_id": record_id, "site": site}
+    told |= dice.choice([{}, {}, {}, {"site": 1}, {"record_id": dice.choice(_ODD_INTEGERS)}])
+    payload = dice.choice(_MALFORMED) if dice.random() < 0.04 else json.dumps(told)
+    return dict(ack_id=ack_id, source_site=source_site, received_at=received_at, payload=payload)
+
+
 def _log_file(dice: random.Random, file_id: int) -> Row:
     lines = []
     for number in range(dice.choice([0, 1, 30, 60])):

@@ -110,6 +110,10 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 def assert_matches_definition(job: Job, result: DataFrame, data_dir: str) -> None:
     columns, expected = run_sql(definition_of(job), data_dir)
     assert result.columns == columns
+    assert_has_rows(result, expected)
+
+
+def assert_has_rows(result: DataFrame, expected: Sequence[tuple]) -> None:
     assert tuples(result) == [tuple(map(_within_rounding, row)) for row in expected]
 
 
