@@ -41,8 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every row with its token ``ids``, ``sequence_id`` and ``offset``."""
-    return pack_pieces(token_pieces(docs, word_encoding(), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    """Every piece of every row with its 16-bit token ``ids``, ``sequence_id`` and ``offset``."""
+    pieces = token_pieces(docs, word_encoding(id_bytes=2), SEQUENCE_TOKENS)
+    return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -10,6 +10,6 @@ MIX_SHARE = 1.5
 SEQUENCE_TOKENS = 2048
 
 
-def word_encoding(tokenizer_dir: str | None = None) -> Encoding:
+def word_encoding(tokenizer_dir: str | None = None, id_bytes: int = 4) -> Encoding:
     path = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
-    return Encoding(path, end_id=0, drops_spacing=True)
+    return Encoding(path, end_id=0, drops_spacing=True, id_bytes=id_bytes)

@@ -32,11 +32,13 @@ class Encoding:
 
     A tokenizer that ``drops_spacing`` gives a word the same ids wherever it stands. Each worker
     then encodes a word once and remembers it, which is several times faster and gives the same ids.
+    Ids are stored in ``id_bytes`` each; two are enough for a vocabulary of up to 65,536.
     """
 
     path: str
     end_id: int
     drops_spacing: bool = False
+    id_bytes: int = 4
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -48,7 +50,7 @@ def token_pieces(docs: DataFrame, encoding: Encoding, max_tokens: int) -> DataFr
     """Encode each whole text, add the end id, and cut only what exceeds ``max_tokens``.
 
     Returns per piece ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and
-    ``ids`` (little-endian unsigned 32-bit numbers). A null text is just the end id. Rows with null
+    ``ids`` (as little-endian unsigned numbers). A null text is just the end id. Rows with null
     or repeated ids each get their own pieces, other columns are ignored, and no rows give no rows.
     """
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -59,6 +61,8 @@ def token_pieces(docs: DataFrame, encoding: Encoding, max_tokens: int) -> DataFr
 def _cut_pieces(encoding: Encoding, max_tokens: int, batch: pa.RecordBatch) -> Columns:
     ids, offsets = _encoder(encoding).encode(batch["text"])
     ids, offsets = np.insert(ids, offsets[1:], encoding.end_id), offsets + np.arange(len(offsets))
+    if int(ids.max()) >> 8 * encoding.id_bytes:
+        raise ValueError(f"id {ids.max()} does not fit in {encoding.id_bytes} bytes")
     pieces = offsets_of(-(-np.diff(offsets) // max_tokens))
     row, piece = owners(pieces), places(pieces)
     bounds = np.append(offsets[row] + piece * max_tokens, len(ids))
@@ -67,7 +71,7 @@ def _cut_pieces(encoding: Encoding, max_tokens: int, batch: pa.RecordBatch) -> C
         "piece": piece,
         "start": piece * max_tokens,
         "length": np.diff(bounds),
-        "ids": binaries(ids, bounds),
+        "ids": binaries(ids.astype(f"<u{encoding.id_bytes}"), bounds),
     }
 
 

@@ -14,7 +14,7 @@ from sitesync.llm import tokenizing
 from sitesync.llm.bin_completion import best_fit_decreasing, lower_bound, pack_sizes
 from sitesync.llm.packing import assemble_sequences, pack_pieces
 from sitesync.llm.recipe import word_encoding
-from sitesync.llm.tokenizing import ID_TYPE, Encoding, token_pieces, tokenizer_file
+from sitesync.llm.tokenizing import Encoding, token_pieces, tokenizer_file
 from tests.llm.corpus import bag, frame, odd_rows, prose
 
 
@@ -46,7 +46,8 @@ def test_bin_completion_beats_best_fit_and_falls_back_on_it():
 
 @pytest.mark.parametrize("by_word", [True, False])
 def test_sequences_hold_every_piece_of_every_document(spark, by_word):
-    encoding = word_encoding() if by_word else Encoding(tokenizer_file("byte_bpe_50k.json"), 50256)
+    by_text = Encoding(tokenizer_file("byte_bpe_50k.json"), end_id=50256, id_bytes=2)
+    encoding, id_type = (word_encoding(), "<u4") if by_word else (by_text, "<u2")
     rows = [(number, prose(number, number)) for number in range(90)] + odd_rows()
     rows += [(100 + n, "a " * n) for n in (62, 63, 64, 127)]
     rows.append((99, "IT'S e\u0301 \u0301 ΟΔΟΣ İ <|endoftext|>x \u3000 ' s 12,5"))
@@ -56,7 +57,7 @@ def test_sequences_hold_every_piece_of_every_document(spark, by_word):
         expected += [(doc_id, at // 64, at, ids[at : at + 64]) for at in range(0, len(ids), 64)]
 
     packed = pack_pieces(token_pieces(frame(spark, rows), encoding, 64), 64, shard_pieces=500)
-    sequences = {r[0]: np.frombuffer(r.ids, ID_TYPE) for r in assemble_sequences(packed).collect()}
+    sequences = {r[0]: np.frombuffer(r.ids, id_type) for r in assemble_sequences(packed).collect()}
     assert max(map(len, sequences.values())) == 64
     assert sum(map(len, sequences.values())) == sum(len(piece[-1]) for piece in expected)
     assert bag(expected) == bag(
