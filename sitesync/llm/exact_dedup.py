@@ -24,6 +24,7 @@ _ENTRY = np.dtype(
 )
 _RUNS = "cell bigint, entries binary"
 _LEAF_RUN_BYTES = 1 << 23
+_ENTRIES_PER_CELL = 1 << 19
 
 
 def find_exact_copies(
@@ -64,7 +65,8 @@ def find_exact_copies(
             F.spark_partition_id().alias("cell"),
         )
     )
-    rounds = (prints.agg(F.max("cell")).first()[0] or 1).bit_length()
+    last_cell, count = prints.agg(F.max("cell"), F.count("*")).first()
+    rounds = max(last_cell or 1, count // _ENTRIES_PER_CELL).bit_length()
     levels = [
         range(done, min(done + rounds_per_exchange, rounds))
         for done in range(0, rounds, rounds_per_exchange)
