@@ -272,6 +272,16 @@ HEARTBEAT_FIELDS = (
     Field("location_id", "location_id", "string"),
     Field("timestamp", "sent_at", "timestamp_ntz"),
 )
+# Not replicated, but kept by the centre in its database: one row per producer.
+PRODUCER_STATUS = TableSpec(
+    topic="dbo.ProducerStatus",
+    name="producer_status",
+    route="liveness",
+    fields=_fields(
+        "producer_id, producer_name, location_id, last_heartbeat timestamp_ntz, status int"
+    ),
+    site_column="producer_id",
+)
 ACKNOWLEDGEMENT_TOPIC = "acknowledgements"
 
 # An order or result moves from ordered to released; 0 is a draft.
