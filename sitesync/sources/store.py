@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 from uuid import uuid4
@@ -54,6 +54,10 @@ class Written:
     columns: dict[str, str]
 
 
+# Rows to add, or a function that runs jobs of its own to find them while other tables are written.
+Addition = DataFrame | Written | Callable[[], DataFrame]
+
+
 @dataclass(frozen=True)
 class _Table:
     """``folders`` maps each folder, oldest first, to its size in bytes."""
@@ -130,7 +134,7 @@ class TableStore:
 
     def commit(
         self,
-        append: Mapping[str, DataFrame | Written] | None = None,
+        append: Mapping[str, Addition] | None = None,
         replace: Mapping[str, DataFrame | Written] | None = None,
         progress: Mapping[str, Any] | None = None,
     ) -> None:
@@ -140,7 +144,8 @@ class TableStore:
         def change(name: str) -> tuple[str, _Table]:
             if name in replace:
                 return name, self._start(name, replace[name])
-            return name, self._extend(name, append[name])
+            rows = append[name]
+            return name, self._extend(name, rows() if callable(rows) else rows)
 
         tables = self._tables | dict(run_side_by_side(self.spark, change, [*append, *replace]))
         progress = {**self.progress, **(progress or {})}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,14 +58,22 @@ def replicate(
         changes = as_versions(judged, table, table.columns)
         return changes if table.name in store else on_top_of_stored(changes, data_dir, table)
 
+    def refusals(messages: DataFrame, by_table: Mapping[TableSpec, DataFrame]) -> DataFrame:
+        valid = _valid_changes([by_table[table] for table in guarded])
+        # Only a row that has a null status in some version can refuse a message.
+        stored = (_by_record(store.versions(t.name), t) for t in guarded if t.name in store)
+        suspects = stack([valid, *stored]).where("db_status IS NULL")
+        refused = refused_for_null_status(valid, _held(store, data_dir, guarded, suspects))
+        messages = messages.where(on_topics(guarded))
+        found = messages.join(broadcast_if_small(refused), ["topic", "seq"], "left_semi")
+        return rejected_messages(found.withColumn("reason", F.lit(NULL_STATUS)))
+
     def apply(batch: Batch) -> None:
         with _judged_by_topic(batch.rows, tables, readings) as by_table:
             writes = {table.name: versions(judged, table) for table, judged in by_table.items()}
             writes["quarantine"] = stack(map(rejected_messages, by_table.values()))
             if guarded:
-                valid = _valid_changes([by_table[table] for table in guarded])
-                refused = refused_for_null_status(valid, _held(store, data_dir, guarded, valid))
-                writes["refusals"] = _with_payloads(refused, batch.rows.where(on_topics(guarded)))
+                writes["refusals"] = partial(refusals, batch.rows, by_table)
             if audit:
                 writes["audit"] = missing_field_findings(_pooled(by_table, AUDIT_READINGS))
             if journal:
@@ -177,15 +186,13 @@ def _held(
 
     def rows_of(table: TableSpec) -> DataFrame:
         own = changes.where(on_topics([table])).withColumn(table.id_column, F.col("record_id"))
-        rows = store.read(table.name, only=own.select(*table.key))
-        return rows.withColumns({"topic": F.lit(table.topic), "record_id": F.col(table.id_column)})
+        return _by_record(store.read(table.name, only=own.select(*table.key)), table)
 
     return stack(map(rows_of, tables)).select(*RECORD_KEY, "db_status")
 
 
-def _with_payloads(refused: DataFrame, messages: DataFrame) -> DataFrame:
-    found = messages.join(broadcast_if_small(refused), ["topic", "seq"], "left_semi")
-    return rejected_messages(found.withColumn("reason", F.lit(NULL_STATUS)))
+def _by_record(rows: DataFrame, table: TableSpec) -> DataFrame:
+    return rows.withColumns({"topic": F.lit(table.topic), "record_id": F.col(table.id_column)})
 
 
 def _journal(judged: DataFrame, versions: DataFrame) -> DataFrame:

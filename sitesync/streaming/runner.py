@@ -23,7 +23,7 @@ from sitesync.functions.times import epoch_micros
 from sitesync.operators.decode import on_topics
 from sitesync.sources.brokers import KafkaBroker, in_arrival_order
 from sitesync.sources.files import SharedPath
-from sitesync.sources.store import TableStore
+from sitesync.sources.store import Addition, TableStore
 from sitesync.sources.tables import (
     CHANGE_FEED,
     FEED_SCHEMAS,
@@ -39,6 +39,8 @@ from sitesync.streaming.backlog import arrival_ranges, message_places
 # Parts of a trigger's rows, each with what its commit adds to the stream's position.
 Pieces = Iterator[tuple[DataFrame, Mapping[str, Any]]]
 
+_LOG_POLLING = "200 milliseconds"
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -73,7 +75,7 @@ class Batch:
 
     def commit(
         self,
-        append: Mapping[str, DataFrame] | None = None,
+        append: Mapping[str, Addition] | None = None,
         replace: Mapping[str, DataFrame] | None = None,
         progress: Mapping[str, Any] | None = None,
     ) -> None:
@@ -196,7 +198,7 @@ def consume_with_state(
     sink = _Sink(store, apply, tracked.schema.simpleString(), name="state_trigger")
     writer = tracked.writeStream.outputMode(output_mode).foreachBatch(sink.on_trigger)
 
-    with _running(writer, f"{store.root}/state") as query:
+    with _running(writer.trigger(processingTime=_LOG_POLLING), f"{store.root}/state") as query:
 
         def pass_on(batch: Batch) -> None:
             reduce(batch.rows).write.mode("append").parquet(str(log))
