@@ -1,9 +1,26 @@
-"""The reports that SQL can state agree with it on the sample tables."""
+"""On the sample tables, each report agrees with its SQL or with plain Python."""
 
+import zlib
+from collections import Counter
+from hashlib import sha256
+from itertools import cycle
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from sitesync.llm.queries import exact_copies_report, near_copies_report, repeated_passages_report
-from tests.llm.corpus import bag, defined_rows
+from sitesync.llm.documents import read_table
+from sitesync.llm.queries import (
+    exact_copies_report,
+    near_copies_report,
+    packing_report,
+    repeated_bytes_report,
+    repeated_passages_report,
+    source_mix_report,
+)
+from sitesync.llm.recipe import word_encoding
+from tests.llm.corpus import bag, defined_rows, words_of
+from tests.llm.test_repeats import expected_bytes
 
 DEFINED = [exact_copies_report, repeated_passages_report, near_copies_report]
 
@@ -11,3 +28,47 @@ DEFINED = [exact_copies_report, repeated_passages_report, near_copies_report]
 @pytest.mark.parametrize("query", DEFINED)
 def test_report_matches_its_definition(spark, small_dir, query):
     assert bag(query(spark, small_dir).collect()) == defined_rows(query, small_dir)
+
+
+@pytest.fixture(scope="module")
+def samples(spark, small_dir):
+    return read_table(spark, small_dir).select("doc_id", "text", "source").collect()
+
+
+def test_repeated_bytes_are_counted_and_digested(spark, small_dir, samples):
+    assert bag(repeated_bytes_report(spark, small_dir).collect()) == bag(
+        (doc_id, size, size - len(kept), len(runs), sha256(kept).hexdigest())
+        for doc_id, size, runs, kept in expected_bytes([row[:2] for row in samples], 100)
+    )
+
+
+def test_pieces_carry_their_checksums_and_fill_the_sequences(spark, small_dir, samples):
+    tokenizer, expected = Tokenizer.from_file(word_encoding().path), []
+    for doc_id, text, _ in samples:
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        for number, piece in enumerate(np.split(ids, range(2048, len(ids), 2048))):
+            expected.append((doc_id, number, 2048 * number, len(piece), zlib.crc32(piece)))
+    packed = packing_report(spark, small_dir).collect()
+    assert bag(row[:5] for row in packed) == bag(expected)
+    assert len({row.sequence_id for row in packed}) < sum(row.length for row in packed) / 2048 + 2
+
+
+def test_sources_get_their_targets(spark, small_dir, samples):
+    sizes, source_of = Counter(), {row.doc_id: row.source for row in samples}
+    for row in samples:
+        sizes[row.source] += len(words_of(row.text))
+    weights = dict(zip(sorted(sizes), cycle((3, 1, 2))))
+    low, high = 0, 2 * sizes.total()
+    for _ in range(100):
+        level = (low + high) / 2
+        targets = {name: min(level * weights[name], 2 * sizes[name]) for name in sizes}
+        low, high = (level, high) if sum(targets.values()) < 1.5 * sizes.total() else (low, level)
+
+    taken = Counter()
+    for row in source_mix_report(spark, small_dir).collect():
+        source = source_of[row.doc_id]
+        assert (row.source_size, row.target) == (sizes[source], pytest.approx(targets[source]))
+        assert row.taken <= 2 * row.size
+        taken[source] += row.taken
+    # A source has only ten documents here, and none is cut.
+    assert taken == pytest.approx(targets, rel=0.1)
