@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_CONCURRENT_JOBS = 8
+# Enough for all the tables of one commit.
+_CONCURRENT_JOBS = 16
 
 
 def run_side_by_side(

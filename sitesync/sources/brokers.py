@@ -37,7 +37,8 @@ class Broker(Protocol):
 class FolderBroker:
     """Topics as growing folders. The root has the layout of a change feed, so jobs can read it.
 
-    Each publication is a new segment of its topic. ``seq`` rises, with gaps, within a topic.
+    Each publication is a new segment of its topic. ``seq`` rises, with gaps, within a topic, and
+    follows the order that the publisher gave each partition.
     """
 
     def __init__(self, spark: SparkSession, root: str, clock: datetime) -> None:

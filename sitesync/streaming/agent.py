@@ -56,8 +56,9 @@ def beating(
     writer = ticks.writeStream.trigger(processingTime=f"{interval_seconds} seconds")
     query = writer.foreachBatch(beat).start(checkpointLocation=fresh_folder(spark, "ticks"))
     try:
-        while not has_begun.wait(0.1) and query.isActive:
-            query.awaitTermination(0.1)
+        while not has_begun.is_set():
+            if query.awaitTermination(0.1):
+                raise RuntimeError("the heartbeats were stopped before the first one")
         yield
     finally:
         query.stop()
