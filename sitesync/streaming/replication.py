@@ -29,7 +29,7 @@ from sitesync.plans.replicas import on_top_of_stored, open_replicas, stored_stat
 from sitesync.sources.databases import CentralDatabase
 from sitesync.sources.store import TableStore
 from sitesync.sources.workspace import pin, scratch_table
-from sitesync.streaming.runner import DRAIN, Batch, StreamOptions, consume_in_order
+from sitesync.streaming.runner import DRAIN, Batch, StreamOptions, consume_in_order, for_parsing
 
 _TRACE = {f"sent_{column}": reading for column, reading in TRACE_READINGS.items()}
 
@@ -161,7 +161,8 @@ def _judged_by_topic(
 
         def judge(table: TableSpec) -> DataFrame:
             extra = {**readings, **(STATUS_SENT if table in GUARDED_TABLES else {})}
-            judged = validate(messages.where(on_topics([table])), [table], table.columns, extra)
+            own = for_parsing(messages.where(on_topics([table])))
+            judged = validate(own, [table], table.columns, extra)
             return held.enter_context(scratch_table(without_accepted_payloads(judged)))
 
         yield dict(zip(tables, run_side_by_side(messages.sparkSession, judge, tables), strict=True))

@@ -115,6 +115,15 @@ def heartbeat_stream(
     return stream_feed(spark, data_dir, HEARTBEAT_FEED, max_bytes=options.max_batch_bytes)
 
 
+def for_parsing(messages: DataFrame) -> DataFrame:
+    """Deal a batch's messages out over all tasks.
+
+    However large the feed, a bounded batch has far fewer row groups or Kafka partitions than a
+    cluster has cores, and moving a payload costs a fraction of parsing it.
+    """
+    return messages.repartition("seq")
+
+
 def append_to_folder(
     rows: DataFrame,
     root: str,
@@ -201,7 +210,7 @@ def consume_with_state(
     with _running(writer.trigger(processingTime=_LOG_POLLING), f"{store.root}/state") as query:
 
         def pass_on(batch: Batch) -> None:
-            reduce(batch.rows).write.mode("append").parquet(str(log))
+            reduce(for_parsing(batch.rows)).write.mode("append").parquet(str(log))
             query.processAllAvailable()
             sink.create_tables()
             before = F.lit(store.progress.get("latest_arrival"))

@@ -26,6 +26,7 @@ from sitesync.streaming.runner import (
     change_stream,
     consume,
     consume_in_order,
+    for_parsing,
 )
 
 _SITE_WINDOW = ["window_start", "source_site"]
@@ -142,7 +143,7 @@ def stream_late_changes(
     store = open_store(spark, output_dir, "late-changes")
 
     def apply(batch: Batch) -> None:
-        messages = applicable_messages(batch.rows, GUARDED_TABLES, ["modified_date"])
+        messages = applicable_messages(for_parsing(batch.rows), GUARDED_TABLES, ["modified_date"])
         edits = messages.select("seq", *RECORD_KEY, "modified_date").dropna()
         if "newest" in store:
             edits = stack([edits, store.read("newest")])
