@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sitesync.llm.arrays import flat_bytes, lists, owners, run_offsets, totals
 from sitesync.llm.batches import BATCH_BYTES, Columns, map_batches, map_groups
-from sitesync.llm.documents import KEY, KEY_SCHEMA, id_of, keyed, take_documents
+from sitesync.llm.documents import KEY, KEY_SCHEMA, id_of, keyed, repeat_rows, take_documents
 from sitesync.llm.minhash import CirculantMinHash
 from sitesync.llm.words import Words
 from sitesync.operators.components import connected_components
@@ -64,20 +64,20 @@ def find_near_copies(
         members = hold(_members_of_shared_buckets(nodes.where("node = row"), hold))
         candidates = hold(members.groupBy("node").agg(F.sum("crowd").alias("company")))
         described = nodes.where("node = row").join(candidates, "node")
-        texts = rows.join(described.select(*KEY, "node", "size", "company"), KEY)
+        texts = rows.join(described.select(*KEY, "node", "size"), KEY)
         texts = hold(texts.drop(*KEY).dropDuplicates(["node"]))
 
         compare = partial(_confirmed_links, texts, minhash, min_percent, tile_shingles, hold)
         followers = hold(_with_pivots(members, candidates))
-        links = hold(compare(_around_pivots(followers)))
-        components = hold(connected_components(links))
+        components = hold(connected_components(compare(_around_pivots(followers))))
+        own_label = F.coalesce("node", "row").alias("component")
+        labelled = _merged(nodes.select(*KEY, "row", "size", own_label), components)
+
         doubtful = _in_doubt(followers, components, texts, minhash, min_percent, hold)
         if not doubtful.isEmpty():
-            components = connected_components(links.union(compare(_around_majorities(doubtful))))
-
-        labelled = lookup(nodes.select(*KEY, "row", "node", "size"), components, ["node"])
-        label = F.coalesce("component", "node", "row")
-        labelled = pin_as_table(labelled.withColumn("component", label))
+            late_links = compare(_around_majorities(doubtful))
+            labelled = _merged(labelled, connected_components(late_links))
+        labelled = pin_as_table(labelled)
     firsts = labelled.groupBy("component").agg(F.min(F.struct(*KEY, "row")).alias("first"))
     return lookup(labelled, firsts, ["component"]).select(
         *KEY,
@@ -106,6 +106,12 @@ def _sign(minhash: CirculantMinHash, batch: pa.RecordBatch) -> Columns:
     }
 
 
+def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
+    renamed = components.selectExpr("node AS component", "component AS new")
+    joined = lookup(rows, renamed, ["component"])
+    return joined.withColumn("component", F.coalesce("new", "component")).drop("new")
+
+
 def _members_of_shared_buckets(nodes: DataFrame, hold: Hold) -> DataFrame:
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     crowds = members.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
@@ -136,8 +142,8 @@ def _in_doubt(
 ) -> DataFrame:
     """The bucket members that might yet link to a member from another component.
 
-    A text can link outside its component only if that component has, in common with the others in
-    doubt, at least ``min_percent`` as many shingles as the text has.
+    What a text shares with an outsider is at most what its component has in common with all others
+    in doubt. That must be enough for a link, given its own size and the smallest in the bucket.
     """
     labelled = lookup(followers.drop("pivot"), components, ["node"])
     divided = hold(_divided(labelled.withColumn("component", F.coalesce("component", "node"))))
@@ -156,10 +162,14 @@ def _in_doubt(
     private = holders.where("n = 1").select("one", F.lit(-1))
     steps = held.select("component", F.lit(1).alias("step")).union(private)
     in_common = steps.groupBy("component").agg(F.sum("step").alias("in_common"))
-    hopeful = lookup(involved.drop("text"), in_common, ["component"], "inner").where(
-        100 * F.col("in_common") >= min_percent * F.col("size")
-    )
-    return hold(_divided(hold(divided.join(hopeful, "node", "semi"))))
+    common, size = F.col("in_common"), F.col("size")
+    hopeful = lookup(involved.drop("text"), in_common, ["component"], "inner")
+    hopeful = hopeful.where(100 * common >= min_percent * size)
+    members = hold(divided.drop("component").join(hopeful, "node"))
+    smallest = members.groupBy("bucket").agg(F.min("size").alias("smallest"))
+    members = lookup(members, smallest, ["bucket"], "inner")
+    members = members.where(100 * common >= min_percent * (size + F.col("smallest") - common))
+    return hold(_divided(hold(members.select(*divided.columns))))
 
 
 def _divided(members: DataFrame) -> DataFrame:
@@ -196,15 +206,16 @@ def _confirmed_links(
     )
     height, width = F.col("height"), F.col("width")
     row, column = F.pmod(F.xxhash64("node"), height), F.pmod(F.xxhash64("node", "group"), width)
-    whole_row = F.sequence(row * width, row * width + width - 1)
-    whole_column = F.sequence(column, height * width - 1, width)
-    cells = F.when(F.col("probes"), F.array_union(whole_row, whole_column)).otherwise(whole_column)
-    tiled = lookup(sized, grids, ["group"], "inner").withColumn("cell", F.explode(cells))
-    seats = tiled.select(
-        "node",
-        "component",
-        F.xxhash64("group", "cell").alias("tile"),
-        (F.col("probes") & (F.expr("cell DIV width") == row)).alias("probes"),
+    # A node has a seat in each tile of its column, and a probe in each tile of its row as well.
+    n_seats = height + F.when(F.col("probes"), width).otherwise(0)
+    seat = F.col("copy")
+    in_row = seat >= height
+    cell = F.when(in_row, row * width + seat - height).otherwise(seat * width + column)
+    seats = (
+        repeat_rows(lookup(sized, grids, ["group"], "inner"), n_seats)
+        .where(~F.col("probes") | (seat != row))
+        .select("node", "component", F.xxhash64("group", cell), in_row)
+        .toDF("node", "component", "tile", "probes")
     )
     seated = lookup(seats, texts.select("node", "text"), ["node"], "inner")
     compare = partial(_compare_tiles, minhash, min_percent)
@@ -212,11 +223,11 @@ def _confirmed_links(
 
 
 def _compare_tiles(minhash: CirculantMinHash, min_percent: int, batch: pa.RecordBatch) -> Columns:
-    """Within each tile, a spanning forest of the links between different components."""
+    """Within each tile, a link from each component to the lowest one that it proves to reach."""
     shingles, offsets = minhash.shingle_sets(Words.of(batch["text"], lower=True))
     sizes, probes = np.diff(offsets), np.asarray(batch["probes"])
-    component = batch["component"].to_numpy().copy()
-    in_probe, links = np.zeros(shingles.max() + 1, bool), {"a": [], "b": []}
+    given = batch["component"].to_numpy()
+    component, in_probe = given.copy(), np.zeros(shingles.max() + 1, bool)
     for first, end in pairwise(run_offsets(batch["tile"].to_numpy())):
         members, starts = shingles[offsets[first] : offsets[end]], offsets[first : end + 1]
         labels = component[first:end]
@@ -226,8 +237,7 @@ def _compare_tiles(minhash: CirculantMinHash, min_percent: int, batch: pa.Record
             common = totals(in_probe[members], starts - starts[0])
             in_probe[own] = False
             is_similar = 100 * common >= min_percent * (sizes[probe] + sizes[first:end] - common)
-            reached = np.unique(labels[is_similar & (labels != component[probe])])
-            links["a"] += [component[probe]] * len(reached)
-            links["b"] += reached.tolist()
-            labels[np.isin(labels, reached)] = component[probe]
-    return links
+            reached = labels[is_similar]
+            labels[np.isin(labels, reached)] = reached.min()
+    moved = component != given
+    return {"a": component[moved], "b": given[moved]}

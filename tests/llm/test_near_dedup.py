@@ -63,6 +63,12 @@ def test_exactly_three_quarters_link_and_one_whole_row_stays(spark):
     assert (left.columns, sorted(row.doc_id for row in left.collect())) == (docs.columns, [1, 3, 4])
 
 
+def test_texts_that_share_only_boilerplate_are_never_compared_in_tiles(spark, monkeypatch):
+    monkeypatch.delattr("sitesync.llm.near_dedup._around_majorities")
+    rows = [(n, f"{numbered('b', 0, 60)} {numbered(f'own{n}-', 0, 12)}") for n in range(3000)]
+    assert find_near_copies(frame(spark, rows)).where("kept").count() == len(rows)
+
+
 def test_signatures_agree_about_as_often_as_the_sets_overlap():
     texts = [numbered(f"t{pair}-", first, first + 144) for pair in range(200) for first in (0, 20)]
     minhash = CirculantMinHash()
