@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 
 from sitesync.llm.arrays import mix, places
 
-_SYMBOLS_AT_ONCE = 1 << 15
+# So many symbols' logits fit in a processor's cache.
+_SYMBOLS_AT_ONCE = 1 << 13
 # 2**32 divided by the golden ratio, which spreads consecutive classes evenly over the table.
 _CLASS_STRIDE = 0x9E3779B9
 
@@ -43,15 +43,6 @@ class ModelShape:
         return len(self.templates), self.branching, 1 << self.table_bits
 
 
-class _Choices(NamedTuple):
-    """One level's choices for a stretch of symbols."""
-
-    stretch: slice
-    slots: np.ndarray
-    chosen: np.ndarray
-    probabilities: np.ndarray
-
-
 @dataclass(frozen=True)
 class MaxEnt:
     """``weights`` by template, slot and choice, on top of each level's log ``priors``."""
@@ -89,32 +80,42 @@ class MaxEnt:
 
     def log10_probabilities(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         logs = np.zeros(len(symbols))
-        for stretch, _, chosen, probabilities in self._choices(contexts, symbols):
-            logs[stretch] += np.log10(probabilities[chosen, np.arange(len(chosen))])
+        for level in range(self.shape.depth):
+            for stretch, _, chosen, probabilities in self._choices(level, contexts, symbols):
+                logs[stretch] += np.log10(probabilities[chosen, np.arange(len(chosen))])
         return logs
 
     def add_counts(self, counts: np.ndarray, contexts: np.ndarray, symbols: np.ndarray) -> None:
-        """Add each weight's observed and expected count. Their difference is the gradient."""
-        for _, slots, chosen, probabilities in self._choices(contexts, symbols):
-            probabilities = probabilities.astype(counts.dtype)
-            for observed, expected, slot in zip(*counts, slots, strict=True):
+        """Add each weight's observed and expected count. Their difference is the gradient.
+
+        Each row of counts takes the whole batch at once, so that it stays in the cache meanwhile.
+        """
+        for level in range(self.shape.depth):
+            _, *parts = zip(*self._choices(level, contexts, symbols), strict=True)
+            slots, chosen, probabilities = map(np.hstack, parts)
+            for observed, slot in zip(counts[0], slots, strict=True):
                 np.add.at(observed.reshape(-1), chosen << self.shape.table_bits | slot, 1.0)
-                for of_choice, probability in zip(expected, probabilities, strict=True):
-                    np.add.at(of_choice, slot, probability)
-
-    def _choices(self, contexts: np.ndarray, symbols: np.ndarray) -> Iterator[_Choices]:
-        branching, slot_mask = self.shape.branching, (1 << self.shape.table_bits) - 1
-        for level, prior in enumerate(self.priors):
-            paths = np.arange(self.shape.symbols) // branching ** (self.shape.depth - level - 1)
-            class_of, choice_of = np.divmod(paths, branching)
-            for start in range(0, len(symbols), _SYMBOLS_AT_ONCE):
-                stretch = slice(start, start + _SYMBOLS_AT_ONCE)
-                classes = class_of.take(symbols[stretch])
-                slots = (contexts[:, stretch] + (classes + len(prior)) * _CLASS_STRIDE) & slot_mask
-                logits = prior.take(classes, axis=0)
-                for weights, slot in zip(self.weights, slots, strict=True):
-                    logits += weights.take(slot, axis=0)
-                logits = np.ascontiguousarray(logits.T)
-                odds = np.exp(logits - logits.max(axis=0))
-                odds /= odds.sum(axis=0)
-                yield _Choices(stretch, slots, choice_of.take(symbols[stretch]), odds)
+            for choice, probability in enumerate(probabilities):
+                weights = probability.astype(counts.dtype)
+                for expected, slot in zip(counts[1], slots, strict=True):
+                    expected[choice] += np.bincount(slot, weights, expected.shape[1])
+
+    def _choices(
+        self, level: int, contexts: np.ndarray, symbols: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per stretch of symbols: their slots, their choices at a level, and all its chances."""
+        branching, prior = self.shape.branching, self.priors[level]
+        paths = np.arange(self.shape.symbols) // branching ** (self.shape.depth - level - 1)
+        class_of, choice_of = np.divmod(paths, branching)
+        for start in range(0, len(symbols), _SYMBOLS_AT_ONCE):
+            stretch = slice(start, start + _SYMBOLS_AT_ONCE)
+            classes = class_of.take(symbols[stretch])
+            slots = contexts[:, stretch] + (classes + len(prior)) * _CLASS_STRIDE
+            slots &= (1 << self.shape.table_bits) - 1
+            logits = prior.take(classes, axis=0)
+            for weights, slot in zip(self.weights, slots, strict=True):
+                logits += weights.take(slot, axis=0)
+            logits = np.ascontiguousarray(logits.T)
+            odds = np.exp(logits - logits.max(axis=0))
+            odds /= odds.sum(axis=0)
+            yield stretch, slots, choice_of.take(symbols[stretch]), odds
