@@ -14,7 +14,7 @@ from sitesync.llm.exact_dedup import drop_exact_copies
 from sitesync.llm.mixing import mix_documents, weights_in_turn
 from sitesync.llm.near_dedup import drop_near_copies
 from sitesync.llm.packing import pack_pieces
-from sitesync.llm.quality import filter_quality
+from sitesync.llm.quality import filter_quality, fit_bands
 from sitesync.llm.recipe import MIX_SHARE, SEQUENCE_TOKENS, SOURCE_WEIGHTS, word_encoding
 from sitesync.llm.tokenizing import token_pieces
 from sitesync.sources.workspace import pin_as_table
@@ -22,7 +22,7 @@ from sitesync.sources.workspace import pin_as_table
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short, repetitive or incompressible."""
-    return filter_quality(docs)
+    return filter_quality(docs, fit_bands(docs))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressor
@@ -32,6 +33,11 @@ PROSE_BANDS = (
     (1048576, 0.20, 0.60),
 )
 
+# Bands are fitted at two lengths per doubling, up to the longest text that Spark can hold.
+_CLASSES_PER_DOUBLING = 2
+_CLASS_LENGTHS = 2 ** (np.arange(31 * _CLASSES_PER_DOUBLING + 1) / _CLASSES_PER_DOUBLING)
+_SMOOTHED_CLASSES = 5
+
 _MEASURES = """
     n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
     base_failed boolean, kept boolean, reason string,
@@ -51,7 +57,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    bands: tuple[tuple[float, float, float], ...] = PROSE_BANDS
     chunk_bytes: int = 1024
     max_outlying_share: float = 0.3
     compression_level: int = 3
@@ -65,6 +71,55 @@ class QualityRules:
 PROSE_RULES = QualityRules()
 
 
+def fit_bands(
+    docs: DataFrame,
+    rules: QualityRules = PROSE_RULES,
+    *,
+    fence: float = 3.0,
+    min_margin: float = 0.08,
+    min_texts: int = 30,
+) -> QualityRules:
+    """The rules with their lower limits raised to what is usual in this corpus at each length.
+
+    Fixed bands must suit any prose, so they pass text that is padded with markup or symbols. Among
+    the distinct texts of one length class that lie within them, the limit becomes Tukey's fence:
+    the first quartile of the ratios less ``fence`` times their interquartile range, or less
+    ``min_margin`` of their median if that is more. A class with under ``min_texts`` keeps the fixed
+    limit. A running median over the classes stops a crowd of near copies, which fills one or two,
+    from setting a limit. Upper limits stay, since noise is incompressible in any corpus.
+
+    Every text is compressed whole, and one row per length class is collected. Null and empty texts
+    play no part, repeated texts count once, other columns are ignored, and no rows change no limit.
+    """
+
+    def measure(batch: pa.RecordBatch) -> Columns:
+        texts = _encoded(batch["text"])
+        n_bytes, ratio = np.array([len(text) for text in texts]), _ratios(rules, texts)
+        lowest, highest = rules.band_at(n_bytes)
+        usual = (lowest <= ratio) & (ratio <= highest)
+        return {
+            "digest": batch["digest"].filter(usual),
+            "length_class": np.rint(_CLASSES_PER_DOUBLING * np.log2(n_bytes[usual])).astype(int),
+            # Rounding bounds the distinct values that an exact percentile has to count.
+            "ratio": ratio[usual].round(3),
+        }
+
+    texts = docs.select("text").where("text <> ''").withColumn("digest", F.xxhash64("text"))
+    ratios = map_batches(texts, measure, "digest bigint, length_class bigint, ratio double")
+    quartiles = F.percentile("ratio", [0.25, 0.5, 0.75])
+    classes = ratios.distinct().groupBy("length_class").agg(F.count("*"), quartiles)
+
+    fences = np.zeros(len(_CLASS_LENGTHS))
+    for length_class, count, (first, median, third) in classes.collect():
+        if count >= min_texts:
+            fences[length_class] = first - max(fence * (third - first), min_margin * median)
+    neighbours = sliding_window_view(np.pad(fences, _SMOOTHED_CLASSES // 2), _SMOOTHED_CLASSES)
+    lowest, highest = rules.band_at(_CLASS_LENGTHS)
+    raised = np.maximum(lowest, np.median(neighbours, axis=1))
+    bands = zip(_CLASS_LENGTHS.tolist(), raised.tolist(), highest.tolist(), strict=True)
+    return replace(rules, bands=tuple(bands))
+
+
 def measure_quality(docs: DataFrame, rules: QualityRules = PROSE_RULES) -> DataFrame:
     """Measure and judge each document by itself, in one pass without a shuffle.
 
@@ -90,12 +145,11 @@ def filter_quality(docs: DataFrame, rules: QualityRules = PROSE_RULES) -> DataFr
 
 
 def _judge(rules: QualityRules, texts: pa.Array) -> Columns:
-    data, offsets = flat_bytes(texts)
-    encoded = [data[start:end].tobytes() for start, end in pairwise(offsets)]
-    words = Words.of(texts)
+    encoded, words = _encoded(texts), Words.of(texts)
     n_repeat_words = _words_in_repeats(words)
-    ratio, n_chunks, repetitive, incompressible = _compress(rules, encoded)
-    lowest, highest = rules.band_at(np.diff(offsets))
+    ratio = _ratios(rules, encoded)
+    n_chunks, repetitive, incompressible = _chunk_counts(rules, encoded)
+    lowest, highest = rules.band_at(np.array([len(text) for text in encoded]))
     faults = {
         "too_short": words.counts < rules.min_words,
         "repeated_words": 100 * n_repeat_words > rules.max_repeat_percent * words.counts,
@@ -119,6 +173,11 @@ def _judge(rules: QualityRules, texts: pa.Array) -> Columns:
     }
 
 
+def _encoded(texts: pa.Array) -> list[bytes]:
+    data, offsets = flat_bytes(texts)
+    return [data[start:end].tobytes() for start, end in pairwise(offsets)]
+
+
 def _duplicate_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return len(lines) - len(set(lines))
@@ -136,8 +195,13 @@ def _words_in_repeats(words: Words) -> np.ndarray:
     return totals(covered, words.offsets)
 
 
-def _compress(rules: QualityRules, texts: list[bytes]) -> list[np.ndarray]:
-    """Per text: its ratio, its number of chunks, and how many lie below and above their band."""
+def _ratios(rules: QualityRules, texts: list[bytes]) -> np.ndarray:
+    compress = ZstdCompressor(level=rules.compression_level).compress
+    return np.array([len(compress(text)) / len(text) if text else 1.0 for text in texts])
+
+
+def _chunk_counts(rules: QualityRules, texts: list[bytes]) -> list[np.ndarray]:
+    """Per text: its number of chunks, and how many lie below and above their band."""
     compress, size = ZstdCompressor(level=rules.compression_level).compress, rules.chunk_bytes
     fewest, most = (size * float(limit) for limit in rules.band_at(size))
     measured = []
@@ -147,5 +211,5 @@ def _compress(rules: QualityRules, texts: list[bytes]) -> list[np.ndarray]:
         starts = [*range(0, last, size), last] if last >= 0 else []
         packed = [len(compress(text[start : start + size])) for start in starts]
         outlying = sum(n < fewest for n in packed), sum(n > most for n in packed)
-        measured.append((len(compress(text)) / len(text) if text else 1.0, len(packed), *outlying))
+        measured.append((len(packed), *outlying))
     return [np.array(column) for column in zip(*measured, strict=True)]

@@ -11,7 +11,7 @@ from sitesync.llm.language_model import score_texts, train_language_model
 from sitesync.llm.mixing import plan_mix, weights_in_turn
 from sitesync.llm.near_dedup import find_near_copies
 from sitesync.llm.packing import pack_pieces
-from sitesync.llm.quality import measure_quality
+from sitesync.llm.quality import fit_bands, measure_quality
 from sitesync.llm.recipe import MIX_SHARE, SEQUENCE_TOKENS, SOURCE_WEIGHTS, word_encoding
 from sitesync.llm.substring_dedup import remove_repeated_passages
 from sitesync.llm.suffix_dedup import remove_repeated_bytes
@@ -48,7 +48,8 @@ def exact_copies_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and compression ratios, and whether it passes the quality rules."""
-    return measure_quality(_texts(spark, data_dir))
+    docs = _texts(spark, data_dir)
+    return measure_quality(docs, fit_bands(docs))
 
 
 def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,13 @@
 import random
 import string
 from collections import Counter
+from dataclasses import replace
+
+import numpy as np
+import pytest
 
 from sitesync.llm.documents import read_table
-from sitesync.llm.quality import filter_quality, measure_quality
+from sitesync.llm.quality import PROSE_RULES, filter_quality, fit_bands, measure_quality
 from tests.llm.corpus import bag, frame, odd_rows, prose, words_of
 
 COUNTS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -32,6 +36,10 @@ def padding(length):
     return " ".join(f"{'-' * 30}{number}" for number in range(length))
 
 
+def prose_of_many_lengths():
+    return [(number, prose(number, int(100 * 2 ** (number / 200)))) for number in range(1000)]
+
+
 def test_counts_match_plain_python(spark):
     distinct = [f"w{number}" for number in range(76)]
     rows = [
@@ -78,6 +86,39 @@ def test_the_bands_keep_every_sample_labelled_clean(spark, medium_dir):
     assert {row.kept for row in judged.where("NOT base_failed").collect()} == {True}
 
 
+def test_fitted_bands_reject_symbol_padding_that_the_fixed_ones_pass(spark):
+    padded = (-1, " ".join(f"{word}$$$" for word in prose(-1, 400).split()))
+    docs = frame(spark, [*prose_of_many_lengths(), padded])
+    loose = replace(PROSE_RULES, bands=((1, 0.1, 0.9),))
+    assert measure_quality(docs, loose).where("NOT kept").isEmpty()
+    rejected = measure_quality(docs, fit_bands(docs, loose)).where("NOT kept")
+    assert rejected.select("doc_id", "reason").collect() == [(-1, "repetitive")]
+
+
+def test_crowds_of_copies_do_not_turn_the_bands_against_prose(spark):
+    clean = prose_of_many_lengths()
+    dense = [f"{prose(length, length)} {noise(length // 8)}" for length in (200, 280, 400, 560)]
+    exact = [(-1, text) for text in dense] * 1000
+    near = [(-2, f"{dense[1]} {number}") for number in range(2000)]
+    rules = fit_bands(frame(spark, clean + exact + near))
+    assert filter_quality(frame(spark, clean), rules).count() == len(clean)
+
+
+def test_fitted_bands_keep_the_clean_samples_and_reject_much_labelled_junk(spark, medium_dir):
+    docs, labels = read_table(spark, medium_dir), read_table(spark, medium_dir, "labels")
+    judged = measure_quality(docs, fit_bands(docs)).where("NOT base_failed").join(labels, "doc_id")
+    verdicts = bag(judged.select("quality", "kept").collect())
+    assert verdicts[1, False] == 0
+    assert verdicts[0, False] >= (verdicts[0, False] + verdicts[0, True]) / 3
+
+
+@pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
+def test_too_few_texts_change_no_limit(spark, rows):
+    lengths = np.arange(0, 100_000, 7)
+    fitted = fit_bands(frame(spark, rows))
+    np.testing.assert_allclose(fitted.band_at(lengths), PROSE_RULES.band_at(lengths))
+
+
 def test_no_rows_give_no_rows(spark):
     docs = frame(spark, [])
     assert measure_quality(docs).collect() == filter_quality(docs).collect() == []
