@@ -8,9 +8,11 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
 
 from sitesync.catalog import (
     BROKER_STATUS,
+    LOCATIONS,
     LOG_EXCEPTIONS,
     MACHINE_MAPPINGS,
     MACHINES,
@@ -21,10 +23,12 @@ from sitesync.catalog import (
     VERSION_LOG,
     TableSpec,
 )
-from tests.tables import Row, message
+from tests.tables import SCHEMAS, Row, message
 
 NOON = datetime(2025, 3, 10, 12)
 TICK, HOUR, DAY = 1e-6, 3600, 86_400
+LOOKBACK_START = datetime(2025, 3, 7)
+BEFORE_LOOKBACK = LOOKBACK_START - timedelta(seconds=TICK)
 
 CASES: dict[str, Callable[[], tuple[dict[str, list[Row]], list[tuple]]]] = {}
 
@@ -60,6 +64,11 @@ def rows(columns: str, *values: tuple) -> list[Row]:
     return [{"source_site": 1, "location_id": 1, **dict(zip(columns.split(), v))} for v in values]
 
 
+def stored(table: TableSpec, **values) -> tuple:
+    """A replica's row at site 1. Columns that are not named are null."""
+    return tuple({"location_id": 1, **values}.get(column) for column in table.columns)
+
+
 def log(*lines: str) -> dict[str, list[Row]]:
     file = (1, "a.log", NOON, "\r\n".join(lines) + "\r\n")
     return {"log_files": rows("file_id file_name picked_up_at file_text", file)}
@@ -402,3 +411,261 @@ def patient_result_timeline():
         (1, 2, "C1", "K", NOON, 4.0, 1, None, None, None, None),
         (2, 1, "C1", "K", NOON, 4.5, 2, 1, 2, NOON, 4.0),
     ]
+
+
+@case
+def scan_site_tables():
+    tables = {"site_locations": rows("location_id location_name", (1, ""), (2, None), (3, "null"))}
+    nulls = {"location_id": 0, "location_name": 1, "source_site": 0}
+    return tables, sorted(
+        (table, column, place, *((3, nulls.get(column, 3)) if table in tables else (0, 0)))
+        for table, schema in SCHEMAS.items()
+        if table.startswith("site_")
+        for place, column in enumerate(schema.names, 1)
+    )
+
+
+@case
+def sync_backlog_by_site():
+    waiting = [(0, 1, LOOKBACK_START), (0, 5, BEFORE_LOOKBACK, NOON), (0, 6, NOON)]
+    others = [(None, 1, BEFORE_LOOKBACK), (1, 1, NOON)]
+    orders = rows("is_sync db_status created_date modified_date", *waiting, *others)
+    return {"site_orders": orders}, [("site_orders", 1, 5, 3, 1, LOOKBACK_START)]
+
+
+@case
+def stranded_rows():
+    orders = rows(
+        "order_id is_sync db_status created_date",
+        *[(1, 0, 1, LOOKBACK_START), (2, 0, 5, BEFORE_LOOKBACK), (3, None, 1, NOON)],
+        *[(4, 2, 1, NOON), (5, 0, 6, None), (6, 0, 1, None), (7, 1, 0, None)],
+    )
+    return {"site_orders": orders}, [
+        ("site_orders", 1, 2, BEFORE_LOOKBACK, "too_old", True),
+        ("site_orders", 1, 3, NOON, "bad_flag", True),
+        ("site_orders", 1, 4, NOON, "bad_flag", False),
+        ("site_orders", 1, 5, None, "status_out_of_range", False),
+        ("site_orders", 1, 6, None, "no_time", True),
+    ]
+
+
+@case
+def mark_results_synced():
+    results = [(1, 0, 1, LOOKBACK_START), (1, None), (2, 0, 1, BEFORE_LOOKBACK), (None, 0, 5, NOON)]
+    return {"site_results": rows("result_id is_sync db_status created_date", *results)}, [
+        (1, None, None, True, 0, 0),
+        (1, 1, None, False, None, 1),
+        (1, 1, None, True, 0, 1),
+        (1, 2, None, False, 0, 0),
+    ]
+
+
+@case
+def classify_changes():
+    order = partial(sent, ORDERS)
+    to_first = [order(1, DbStatus=3), order(1, DbStatus=4), order(1), order(1, DbStatus=None)]
+    tables = feed(*to_first, order(2, DbStatus=5), order(3, DbStatus=0), *[sent(PATIENTS, 1)] * 2)
+    tables["central_orders"] = rows("order_id db_status", (1, 3), (2, None))
+    return tables, [
+        (1, ORDERS.topic, 1, 1, "skip", 3),
+        (2, ORDERS.topic, 1, 1, "update", 3),
+        (3, ORDERS.topic, 1, 1, "skip", 4),
+        (4, ORDERS.topic, 1, 1, "reject", 4),
+        (5, ORDERS.topic, 2, 1, "reject", None),
+        (6, ORDERS.topic, 3, 1, "insert", None),
+        (7, PATIENTS.topic, 1, 1, "insert", None),
+        (8, PATIENTS.topic, 1, 1, "update", None),
+    ]
+
+
+@case
+def results_with_mapping_in_force():
+    mapping = partial(sent, MACHINE_MAPPINGS, 1, MachineFId=7, TestParamFID=1, test="K", IsSync=0)
+    result = partial(sent, RESULTS, MachineFID=7, ParameterCode="K")
+    mappings = [mapping(Expression="x", DecimalPlaces=1), mapping(IsDeleted=1), mapping(IsSync=1)]
+    return feed(result(1), *mappings, result(2), result(3, ParameterCode="k")), [
+        (1, 1, 1, 7, "K", None, None, None),
+        (5, 2, 1, 7, "K", 2, "x", 1),
+        (6, 3, 1, 7, "k", None, None, None),
+    ]
+
+
+@case
+def order_volume_rollup():
+    midnight = t(12 * HOUR)
+    orders = [(1, 1, "k ", 1, NOON), (1, 1, "K", 5, NOON), (2, None, "", 1, midnight)]
+    columns = "order_id patient_master_id test_code db_status created_date"
+    return {"site_orders": rows(columns, *orders, (None, 2, "K", 5, NOON))}, [
+        (0, None, None, None, 2, 1, 1),
+        (1, 1, None, None, 2, 1, 1),
+        (2, 1, NOON.date(), None, 1, 1, 1),
+        (2, 1, midnight.date(), None, 1, 0, 0),
+        (3, 1, NOON.date(), "K", 1, 1, 1),
+        (3, 1, midnight.date(), "UNKNOWN", 1, 0, 0),
+    ]
+
+
+@case
+def qc_control_statistics():
+    run = partial(sent, QC_RECORDS, Parameter="K", LotID="L", ControlLevel="low")
+    runs = [(1, 7, "9"), (1, 7, "1"), (2, 7, " 3 "), (3, 7, "4,1"), (4, 8, "5")]
+    return feed(*(run(n, MachineFid=machine, ResultValue=value) for n, machine, value in runs)), [
+        (1, 7, "K", "L", "low", 2, 2.0, 2**0.5, 3.0),
+        (1, 8, "K", "L", "low", 1, 5.0, None, 3.0),
+    ]
+
+
+@case
+def producer_identity_conflicts():
+    sites = enumerate(["1", "01", None, "01", "1"])
+    moving = [beat("p", 0, arrival, location_id=site) for arrival, site in sites]
+    tables = beats(*moving, beat("q", 0, location_id="1"))
+    return tables, [("p", "01", 2, t(1), t(3), 1, False), ("p", "1", 2, NOON, t(4), 1, True)]
+
+
+@case
+def site_status_board():
+    last_beats = [("a", -60, "1"), ("b", -60 - TICK, "01"), ("c", -61, "3"), ("d", 0, " 1")]
+    tables = beats(*(beat(name, time, location_id=site) for name, time, site in last_beats))
+    tables["site_locations"] = rows("location_id location_name", (1, "A"), (2, "B"))
+    return tables | feed(sent(ORDERS, None)), [
+        (1, True, "A", 1, 1, NOON, "partial"),
+        (2, True, "B", 0, 0, None, "unknown"),
+        (3, False, None, 0, 1, None, "down"),
+    ]
+
+
+@case
+def trace_result_fields():
+    texts = ['{"ResultID": " 7", "DbStatus": true, "Result": 4.10}', '{"resultid": 1}', "[]"]
+    traced = [(1, ORDERS.topic, " 7", "true", "4.10"), (2, ORDERS.topic, None, None, None)]
+    return feed(*(message(0, ORDERS, text) for text in texts)), traced
+
+
+@case
+def message_accounting():
+    strange = [message(0, ORDERS, "{"), message(0, "dbo.orders", "{}")]
+    keyless = [sent(ORDERS, None, LocationID=0), sent(ORDERS, None)]
+    keyed = [sent(ORDERS, 1), sent(ORDERS, 1), sent(ORDERS, 1, DbStatus=2)]
+    return feed(*strange, *keyless, *keyed, sent(MACHINE_MAPPINGS, 1, LocationID=0)), [
+        (1, MACHINE_MAPPINGS.topic, 1, 0, 0, 0, 0, 1, 1, 0),
+        (1, ORDERS.topic, 6, 1, 0, 1, 1, 3, 1, 1),
+        (1, "dbo.orders", 1, 0, 1, 0, 0, 0, 0, 0),
+    ]
+
+
+@case
+def time_field_report():
+    values = [None, "2025-02-30", "2025-03-10", "2025-03-10T12:00:00+05:30"]
+    tables = feed(sent(VERSION_LOG, 1), *(sent(VERSION_LOG, 1, LogDate=value) for value in values))
+    return tables, [(VERSION_LOG.topic, "LogDate", 1, 1, 2, 1, t(-12 * HOUR), NOON)]
+
+
+@case
+def schema_drift_report():
+    fields = dict.fromkeys(["LocationName", "CreateDate", "ModifiedDate", "CenterId", "issync"])
+    tables = feed(*(sent(LOCATIONS, 1, time, Note={"IsSync": 0}, **fields) for time in (5, 0)))
+    drifts = [("IsSync", "absent"), ("Note", "extra"), ("issync", "wrong_case")]
+    return tables, [(LOCATIONS.topic, 1, *drift, 2, NOON, t(5)) for drift in drifts]
+
+
+@case
+def similar_patient_names():
+    names = ["Ann Lee", " ann  LEE", "Ánn Le", "An Leeee", "Unknown", "Unknowns"]
+    patients = [*((n, name, "1990") for n, name in enumerate(names)), (9, "Ann Le", "1991")]
+    tables = {"site_patients": rows("patient_master_id patient_name dob", *patients * 2)}
+    return tables, [("1990", "ann lee", "ánn le", 2, 2, 1)]
+
+
+@case
+def link_patients_across_sites():
+    chain = [(1, 2, "c1 ", "A", "1990"), (2, 1, "C1", "B", "1991"), (3, 1, "", " b", "1991")]
+    apart = [(3, 2, "", "Unknown", "1991"), (3, 3, "", "Unknown", "1991")]
+    patients = rows("source_site patient_master_id patient_id patient_name dob", *chain, *apart)
+    linked = [(1, 2, 1, 2, 3), (2, 1, 1, 2, 3), (3, 1, 1, 2, 3)]
+    return {"site_patients": patients}, [*linked, (3, 2, 3, 2, 1), (3, 3, 3, 3, 1)]
+
+
+@case
+def merge_patients_latest():
+    patient = partial(sent, PATIENTS, 1)
+    newer, older = patient(PatientName="A", ModifiedDate=NOON), patient(ModifiedDate=t(-1))
+    winner = stored(PATIENTS, patient_master_id=1, modified_date=t(-1))
+    return feed(newer, older, patient(LocationID=0)), [(*winner, 2)]
+
+
+@case
+def merge_results_status_guarded():
+    changes = [(1, 3, "same"), (2, 5, "late"), (3, 4, "first"), (3, 4, "second"), (3, None, "none")]
+    tables = feed(*(sent(RESULTS, n, DbStatus=status, Result=text) for n, status, text in changes))
+    tables["central_results"] = rows("result_id db_status", (1, 3), (2, None), (3, 3))
+    return tables, [
+        (*stored(RESULTS, result_id=1, db_status=3), None),
+        (*stored(RESULTS, result_id=2), None),
+        (*stored(RESULTS, result_id=3, db_status=4, result_text="first"), 3),
+    ]
+
+
+@case
+def merge_version_log():
+    entry = partial(sent, VERSION_LOG, 0, CenterId="")
+    tables = feed(entry(IsSync=False, UserName="A"), entry(IsSync=1), entry(IsSync=None), entry())
+    return tables, [(*stored(VERSION_LOG, id=0, center_id="", user_name="A", is_sync=1), 1)]
+
+
+@case
+def merge_machine_mappings():
+    mapping = partial(sent, MACHINE_MAPPINGS, MachineFId=7, TestParamFID=8, LocationID=0, IsSync=0)
+    applied = [mapping(1, test="K"), mapping(2, Expression="x", CreateDate=NOON)]
+    key = {"machine_fid": 7, "test_param_fid": 8, "location_id": 0}
+    tables = feed(*applied, mapping(3, IsDeleted=1), mapping(4, IsSync=1))
+    return tables, [stored(MACHINE_MAPPINGS, id=1, expression="x", is_sync=0, **key)]
+
+
+@case
+def merge_qc_records():
+    runs = [sent(QC_RECORDS, 1, Dbstatus=5, Unit="g"), sent(QC_RECORDS, 1, Dbstatus=1)]
+    miscased = message(0, QC_RECORDS, {"QCID": 1, "LocationID": 1})
+    return feed(*runs, miscased), [(1, 1, 2, *[None] * 6, 1, None, None)]
+
+
+@case
+def tap_topic_stream():
+    texts = ['{"A": {"z": 1.50, "a": [ ]}, "B": null}', "{}", "[1]"]
+    tables = feed(*(message(0, ORDERS, text) for text in texts), message(0, "dbo.orders", "{}"))
+    fields = [(1, "A", '{"z":1.50,"a":[]}', False), (1, "B", None, False)]
+    return tables, [*fields, (2, None, None, False), (3, None, None, True)]
+
+
+@case
+def replicate_device_strict():
+    # The 200th message voids the first batch, and the 401st is a batch by itself.
+    ids = [*[1] * 199, None, 2, *[3] * 199, 4]
+    tables = feed(*(sent(MACHINES, row_id, LocationID=0) for row_id in ids))
+    winners = [(201, 2), (400, 3), (401, 4)]
+    return tables, [(seq, MACHINES.topic, row_id, "0", None) for seq, row_id in winners]
+
+
+@case
+def ignored_status_rollbacks():
+    edits = [(1, 4, TICK), (2, 4, 0), (3, 5, TICK)]
+    tables = feed(*(sent(ORDERS, n, DbStatus=to, ModifiedDate=t(time)) for n, to, time in edits))
+    held = [(order_id, 5, NOON) for order_id in (1, 2, 3)]
+    tables["central_orders"] = rows("order_id db_status modified_date", *held)
+    return tables, [(ORDERS.topic, 1, 1, 5, 4, t(TICK), 1)]
+
+
+@case
+def resync_episodes():
+    arrivals = [0, 600, 1200, 1800, 2400, *[3000 + TICK] * 4]
+    resent = [sent(ORDERS, 1, time, IsSync=1) for time in arrivals]
+    return feed(*resent, sent(ORDERS, 1, 2700, IsSync=0)), [(1, NOON, t(2400), 5)]
+
+
+@case
+def diverging_id_ranges():
+    tables = {
+        "site_orders": rows("order_id db_status", (255, 3), (256, 4), (512, 1)),
+        "central_orders": rows("order_id db_status", (255, 3), (256, 3)),
+    }
+    return tables, [(ORDERS.topic, 1, 256, 511, 1, 1), (ORDERS.topic, 1, 512, 767, 1, 0)]
