@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from time import monotonic
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -62,7 +64,7 @@ class SharedPath:
         try:
             yield child
         finally:
-            self._files.delete(child._path, True)
+            child._remove()
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -85,6 +87,37 @@ class SharedPath:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self._text)
 
+    def _remove(self) -> None:
+        self._files.delete(self._path, True)
+
+
+class OwnFolders:
+    """Names new folders below ``root``, and removes them some time after they fall out of use.
+
+    The delay of ``retention_seconds`` lets their readers finish. A folder that this object did not
+    name is never removed, so what earlier runs wrote stays.
+    """
+
+    def __init__(self, root: SharedPath, retention_seconds: float) -> None:
+        self._root = root
+        self._retention_seconds = retention_seconds
+        self._in_use: set[str] = set()
+        self._expiring: deque[tuple[float, str]] = deque()
+
+    def new(self, prefix: str) -> str:
+        name = prefix + uuid4().hex
+        self._in_use.add(name)
+        return name
+
+    def retire(self, names: Iterable[str]) -> None:
+        """Start the delay for these folders, and remove those whose delay is over."""
+        own = self._in_use.intersection(names)
+        self._in_use -= own
+        self._expiring.extend((monotonic() + self._retention_seconds, name) for name in own)
+        while self._expiring and self._expiring[0][0] <= monotonic():
+            _, name = self._expiring.popleft()
+            (self._root / name)._remove()
+
 
 def highest_number(path_of: Callable[[int], SharedPath]) -> int:
     """The last existing one of paths numbered from 1 without gaps, or 0. Nothing is listed."""

@@ -2,7 +2,7 @@
 
 A commit writes new Parquet folders and then one small JSON file that lists the folders of every
 table and the job's progress. Readers follow the newest such file, so a job that stops halfway
-leaves nothing visible, and data and progress can never disagree. Nothing is overwritten or removed.
+leaves nothing visible, and data and progress can never disagree. Nothing is overwritten.
 
 An upsert writes only its own rows, which the table's merge rule reconciles with older ones when
 the table is read. A batch therefore costs what it brings, however large the table has grown.
@@ -16,7 +16,6 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +33,7 @@ from sitesync.operators.merge import (
 )
 from sitesync.operators.sessions import Sessions
 from sitesync.parallel import run_side_by_side
-from sitesync.sources.files import SharedPath, highest_number
+from sitesync.sources.files import OwnFolders, SharedPath, highest_number
 from sitesync.sources.workspace import output_folder, pin
 
 _log = logging.getLogger(__name__)
@@ -42,6 +41,7 @@ _log = logging.getLogger(__name__)
 # This many recent folders of like size are rewritten as one; a large folder never is.
 _FOLDERS_PER_FOLD = 8
 _LARGE_FOLDER_BYTES = 1 << 30
+_RETENTION_SECONDS = 24 * 3600
 _RULES = (FirstWins, KeepFirstIdentity, LatestWins, Sessions, StatusOnlyRises, StatusRisesByDay)
 _RULES_BY_NAME = {rule.__name__: rule for rule in _RULES}
 
@@ -71,14 +71,20 @@ class TableStore:
     """The tables below ``root`` as of the newest commit.
 
     ``rules`` say how tables merge; one without a rule only grows. They are saved with the tables,
-    so readers need not know them and a later writer cannot change them.
+    so readers need not know them and a later writer cannot change them. A writer that keeps running
+    removes the folders that it wrote ``retention_seconds`` after a commit has superseded them.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, rules: Mapping[str, MergeRule] | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        rules: Mapping[str, MergeRule] | None = None,
+        retention_seconds: float = _RETENTION_SECONDS,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.own_folders = OwnFolders(SharedPath(spark, root), retention_seconds)
         self.progress: dict[str, Any] = {}
         self.version = highest_number(self._commit_file)
         self._rules = dict(rules or {})
@@ -118,7 +124,7 @@ class TableStore:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Written:
         """Write rows for a table without making them visible."""
-        folder = f"{name}/{uuid4().hex}"
+        folder = self.own_folders.new(f"{name}/")
         self._stamped(rows).write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
         return Written(folder, dict(rows.drop(COMMIT_NO).dtypes))
 
@@ -154,7 +160,9 @@ class TableStore:
         self._commit_file(self.version + 1).create_text(
             json.dumps({"progress": progress, "tables": listing, "rules": rules})
         )
+        superseded = _folders_of(self._tables) - _folders_of(tables)
         self.version, self.progress, self._tables = self.version + 1, progress, tables
+        self.own_folders.retire(superseded)
         _log.info("commit %d in %s changed %s", self.version, self.root, [*append, *replace])
 
     def _start(self, name: str, rows: DataFrame | Written) -> _Table:
@@ -213,6 +221,10 @@ def save_table(
     return store.read(name)
 
 
+def _folders_of(tables: Mapping[str, _Table]) -> set[str]:
+    return {folder for table in tables.values() for folder in table.folders}
+
+
 def _worth_folding(folders: Mapping[str, int]) -> list[str]:
     """The longest run of newest folders in which none outweighs the others, if it is long enough.
 

@@ -42,6 +42,17 @@ def test_a_reader_keeps_its_snapshot(spark, reopen):
     assert (tuples(snapshot), tuples(reopen().read("latest"))) == ([(1, 1, 1)], [(2, 2, 2)])
 
 
+@pytest.mark.parametrize(("retention_seconds", "kept"), [(0, {1, 4}), (3600, {1, 2, 3, 4})])
+def test_a_writer_removes_only_its_own_expired_folders(spark, tmp_path, retention_seconds, kept):
+    for run in ([1], [2, 3, 4]):
+        store = TableStore(spark, str(tmp_path), RULES, retention_seconds)
+        for seq in run:
+            store.commit(replace={"latest": versions(spark, (1, seq, 1))})
+    on_disk = spark.read.parquet(str(tmp_path / "latest" / "*"))
+    assert {row.seq for row in on_disk.collect()} == kept
+    assert tuples(store.read("latest")) == [(1, 4, 1)]
+
+
 def test_a_table_keeps_the_rule_it_was_written_under(spark, reopen, tmp_path):
     for seq in (1, 2):
         reopen().commit({"latest": versions(spark, (1, seq, 1))})
