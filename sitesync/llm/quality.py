@@ -36,7 +36,7 @@ PROSE_BANDS = (
 # Bands are fitted at two lengths per doubling, up to the longest text that Spark can hold.
 _CLASSES_PER_DOUBLING = 2
 _CLASS_LENGTHS = 2 ** (np.arange(31 * _CLASSES_PER_DOUBLING + 1) / _CLASSES_PER_DOUBLING)
-_SMOOTHED_CLASSES = 5
+_SMOOTHED_POOLS = 5
 
 _MEASURES = """
     n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
@@ -84,12 +84,15 @@ def fit_bands(
     Fixed bands must suit any prose, so they pass text that is padded with markup or symbols. Among
     the distinct texts of one length class that lie within them, the limit becomes Tukey's fence:
     the first quartile of the ratios less ``fence`` times their interquartile range, or less
-    ``min_margin`` of their median if that is more. A class with under ``min_texts`` keeps the fixed
-    limit. A running median over the classes stops a crowd of near copies, which fills one or two,
-    from setting a limit. Upper limits stay, since noise is incompressible in any corpus.
-
-    Every text is compressed whole, and one row per length class is collected. Null and empty texts
-    play no part, repeated texts count once, other columns are ignored, and no rows change no limit.
+    ``min_margin`` of their median if that is more. Sparse classes are pooled with their neighbours
+    until they have ``min_texts``. A running median over the pools stops a crowd of near copies,
+    which fills one or two, from setting a limit. Within, between and beyond the pools, limits fall
+    with length as those of prose do, so every length gets one. Upper limits stay, since noise is
+    incompressible in any corpus.
+
+    Every text is compressed whole, and one histogram per length class is collected. Null and empty
+    texts play no part, repeated texts count once, and other columns are ignored. A corpus with
+    under ``min_texts`` in all changes no limit.
     """
 
     def measure(batch: pa.RecordBatch) -> Columns:
@@ -100,22 +103,18 @@ def fit_bands(
         return {
             "digest": batch["digest"].filter(usual),
             "length_class": np.rint(_CLASSES_PER_DOUBLING * np.log2(n_bytes[usual])).astype(int),
-            # Rounding bounds the distinct values that an exact percentile has to count.
+            # Rounding bounds the distinct values that a histogram has to count.
             "ratio": ratio[usual].round(3),
         }
 
     texts = docs.select("text").where("text <> ''").withColumn("digest", F.xxhash64("text"))
     ratios = map_batches(texts, measure, "digest bigint, length_class bigint, ratio double")
-    quartiles = F.percentile("ratio", [0.25, 0.5, 0.75])
-    classes = ratios.distinct().groupBy("length_class").agg(F.count("*"), quartiles)
-
-    fences = np.zeros(len(_CLASS_LENGTHS))
-    for length_class, count, (first, median, third) in classes.collect():
-        if count >= min_texts:
-            fences[length_class] = first - max(fence * (third - first), min_margin * median)
-    neighbours = sliding_window_view(np.pad(fences, _SMOOTHED_CLASSES // 2), _SMOOTHED_CLASSES)
+    histogram = ratios.distinct().groupBy("length_class", "ratio").count().toArrow()
+    ordered = histogram.sort_by([("length_class", "ascending"), ("ratio", "ascending")])
+    classes, ratio, counts = (column.to_numpy() for column in ordered.columns)
+
     lowest, highest = rules.band_at(_CLASS_LENGTHS)
-    raised = np.maximum(lowest, np.median(neighbours, axis=1))
+    raised = np.maximum(lowest, _fences(classes, ratio, counts, fence, min_margin, min_texts))
     bands = zip(_CLASS_LENGTHS.tolist(), raised.tolist(), highest.tolist(), strict=True)
     return replace(rules, bands=tuple(bands))
 
@@ -144,6 +143,51 @@ def filter_quality(docs: DataFrame, rules: QualityRules = PROSE_RULES) -> DataFr
     return docs.where(judge(F.col("text"))["kept"])
 
 
+def _fences(
+    classes: np.ndarray,
+    ratios: np.ndarray,
+    counts: np.ndarray,
+    fence: float,
+    min_margin: float,
+    min_texts: int,
+) -> np.ndarray:
+    """The lower limit of every length class, from the ``counts`` of texts by class and ratio."""
+    sizes = np.bincount(classes, counts, len(_CLASS_LENGTHS))
+    # Ratios at different lengths are comparable by their height above this curve.
+    trend, _ = PROSE_RULES.band_at(_CLASS_LENGTHS)
+    # A crowded class must not drown out the sparse ones that are pooled with it.
+    weights = counts * np.minimum(1, max(min_texts, 1) / sizes[classes])
+    centres, heights = [], []
+    for pool in _pools(sizes, min_texts):
+        inside = np.isin(classes, pool)
+        quantile = partial(np.quantile, weights=weights[inside], method="inverted_cdf")
+        first, third = quantile((ratios - trend[classes])[inside], [0.25, 0.75])
+        margin = max(fence * (third - first), min_margin * quantile(ratios[inside], 0.5))
+        centres.append(np.average(classes[inside], weights=weights[inside]))
+        heights.append(first - margin)
+    if not heights:
+        return np.zeros(len(trend))
+
+    # The window stays full at both ends, and of two middle values the lower one counts.
+    width = min(_SMOOTHED_POOLS, len(heights))
+    medians = np.sort(sliding_window_view(heights, width))[:, (width - 1) // 2]
+    smoothed = np.pad(medians, (width // 2, (width - 1) // 2), "edge")
+    return trend + np.interp(np.arange(len(trend)), centres, smoothed)
+
+
+def _pools(sizes: np.ndarray, min_texts: int) -> list[list[int]]:
+    """Runs of neighbouring classes with ``min_texts`` or more. What is left joins the last run."""
+    pools, run = [], []
+    for length_class in np.flatnonzero(sizes):
+        run.append(length_class)
+        if sizes[run].sum() >= min_texts:
+            pools.append(run)
+            run = []
+    if pools:
+        pools[-1] += run
+    return pools
+
+
 def _judge(rules: QualityRules, texts: pa.Array) -> Columns:
     encoded, words = _encoded(texts), Words.of(texts)
     n_repeat_words = _words_in_repeats(words)

@@ -95,6 +95,26 @@ def test_fitted_bands_reject_symbol_padding_that_the_fixed_ones_pass(spark):
     assert rejected.select("doc_id", "reason").collect() == [(-1, "repetitive")]
 
 
+@pytest.mark.parametrize("every", [1, 5], ids=["sparse tail", "all classes sparse"])
+def test_long_padded_texts_in_sparse_classes_go_while_long_prose_stays(spark, every):
+    lengths = (3000, 5000, 8000)
+    # Made up for the test: prose that is padded with symbols on purpose.
+    padded = [(-n, " ".join(f"{word}$$$" for word in prose(-n, n).split())) for n in lengths]
+    clean = [(n, prose(n, n)) for n in (*lengths, 30_000)]
+    docs = frame(spark, [*prose_of_many_lengths()[::every], *clean, *padded])
+    loose = replace(PROSE_RULES, bands=((1, 0.1, 0.9),))
+    rejected = measure_quality(docs, fit_bands(docs, loose)).where("NOT kept")
+    reasons = dict(rejected.select("doc_id", "reason").collect())
+    assert reasons == {-n: "repetitive" for n in lengths}
+
+
+def test_a_crowd_of_the_longest_texts_sets_no_limit(spark):
+    clean = [*prose_of_many_lengths(), (-1, prose(-1, 7000))]
+    dense = f"{prose(-2, 6000)} {noise(750)}"
+    rules = fit_bands(frame(spark, clean + [(-2, f"{dense} {number}") for number in range(100)]))
+    assert filter_quality(frame(spark, clean), rules).count() == len(clean)
+
+
 def test_crowds_of_copies_do_not_turn_the_bands_against_prose(spark):
     clean = prose_of_many_lengths()
     dense = [f"{prose(length, length)} {noise(length // 8)}" for length in (200, 280, 400, 560)]
