@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import log10
+from math import log10, prod
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +14,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitesync.llm.arrays import binaries, flat_bytes, lists, structs, totals
+from sitesync.llm.arrays import binaries, flat_bytes, lists, owners, structs, totals
 from sitesync.llm.batches import Columns, map_batches, map_partitions
 from sitesync.llm.maxent import MaxEnt, ModelShape
-from sitesync.llm.vocabulary import TEXT_BATCH_BYTES, Tokens, Vocabulary, count_tokens
-from sitesync.operators.joins import lookup
+from sitesync.llm.vocabulary import Tokens, Vocabulary, learn_vocabulary
+from sitesync.llm.word_choice import WordChoice
+from sitesync.operators.joins import lookup, stack
 from sitesync.sources.workspace import pin_as_table, scratch_table, scratch_tables
 
 STANDARD_SHAPE = ModelShape()
@@ -26,24 +27,33 @@ STANDARD_SHAPE = ModelShape()
 # Tasks' counts are added up in this many blocks, by a tree in which a task adds this many of each.
 _BLOCKS = 64
 _FAN_IN = 256
+# Contexts, spans and logits take many times the memory of their text.
+_MODEL_BATCH_BYTES = 1 << 21
 
 _SCORED = """
     doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_context double,
-    rare array<struct<token: string, if_unknown: float>>
+    rare array<struct<token: string, contexts: binary, if_unknown: float>>
 """
+_CORRECTIONS = "row bigint, n_known bigint, log_counts double, log_context double"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``counts`` of all training tokens, as a table, and two parts of bounded size.
+    """The ``lexicon`` of all training tokens, as a table, and three parts of bounded size.
 
-    A token's probability is that of its symbol in context times its share of the symbol's mass.
-    Together with one outcome for all unknown tokens, these add up to 1 in every context.
+    A token's probability is that of its symbol times that of the token within the symbol, both
+    given the whole words before it. Together with one outcome for all unknown tokens, these add up
+    to 1 in every context.
     """
 
-    counts: DataFrame
+    lexicon: DataFrame
     vocabulary: Vocabulary
     maxent: MaxEnt
+    choice: WordChoice
+
+    @property
+    def counts(self) -> DataFrame:
+        return self.lexicon.select("token", "count")
 
 
 def train_language_model(
@@ -60,60 +70,58 @@ def train_language_model(
     Training starts from add-one unigram frequencies. Each step takes its share of the documents:
     tasks count what each weight observed and what it expected, and Spark adds the counts up. The
     gradient is divided by the counts so far plus ``prior_count``, so that rare features move
-    little. At most ``max_common`` tokens are ever collected or broadcast.
+    little. At most ``max_common`` tokens are ever collected or broadcast; the others get their
+    spans from a join with the lexicon.
 
     A null text is just its end token, repeated rows count each time, ids only decide in which step
     a row is used, and other columns are ignored. Without rows, every token is unknown.
     """
-    spark, symbol_type = docs.sparkSession, np.min_scalar_type(shape.symbols - 1)
-    with scratch_tables(spark):
-        counts = pin_as_table(count_tokens(docs))
-        vocabulary = Vocabulary.from_counts(counts, shape.symbols, max_common)
-        model, evidence = MaxEnt.untrained(shape, vocabulary.masses), 0.0
-        sent = spark.sparkContext.broadcast(vocabulary)
-
-        def encode(batch: pa.RecordBatch) -> Columns:
-            tokens = Tokens.of(batch["text"])
-            symbols = sent.value.look_up(tokens.distinct)[0].astype(symbol_type)[tokens.ids]
-            return {"symbols": binaries(symbols, tokens.offsets), "step": batch["step"]}
-
-        step = F.pmod(F.xxhash64("doc_id", "text"), F.lit(updates)).alias("step")
-        schema = "symbols binary, step int"
-        encoded = map_batches(docs.select("text", step), encode, schema, TEXT_BATCH_BYTES)
-        with scratch_table(encoded, partition_by=["step"]) as shares:
-            for number in range(updates):
-                share = shares.where(F.col("step") == number).select("symbols")
-                observed, expected = _feature_counts(share, model, symbol_type)
-                evidence = evidence / 2 + (observed + expected) / 2
-                scaled_gradient = (observed - expected) / (evidence + prior_count)
-                model = model.moved(learning_rate * scaled_gradient)
-        sent.destroy()
-    return LanguageModel(counts, vocabulary, model)
+    spark = docs.sparkSession
+    lexicon, vocabulary = learn_vocabulary(docs, shape.symbols, max_common)
+    maxent, choice = MaxEnt.untrained(shape, vocabulary.masses), WordChoice.untrained(shape)
+    sent, evidence = spark.sparkContext.broadcast((vocabulary, maxent, choice)), 0.0
+
+    step = F.pmod(F.xxhash64("doc_id", "text"), F.lit(updates)).cast("int").alias("step")
+    texts, schema = docs.select("text", step), "token string, contexts binary, step int"
+    rare = map_batches(texts, partial(_rare_tokens, sent), schema, _MODEL_BATCH_BYTES)
+    placed = lookup(rare, lexicon, ["token"], "inner").drop("token")
+    with (
+        scratch_tables(spark),
+        scratch_table(placed, partition_by=["step"]) as rare_shares,
+        scratch_table(texts, partition_by=["step"]) as text_shares,
+    ):
+        for number in range(updates):
+            shares = (table.where(F.col("step") == number) for table in (text_shares, rare_shares))
+            observed, expected = _feature_counts(*shares, sent)
+            evidence = evidence / 2 + (observed + expected) / 2
+            scaled_gradient = (observed - expected) / (evidence + prior_count)
+            of_symbols, of_words = _by_model(learning_rate * scaled_gradient, shape)
+            maxent, choice = maxent.moved(of_symbols), choice.moved(of_words)
+            sent.destroy()
+            sent = spark.sparkContext.broadcast((vocabulary, maxent, choice))
+    sent.destroy()
+    return LanguageModel(lexicon, vocabulary, maxent, choice)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The log10 probability of each whole text, its end included.
 
-    Tasks score each token in its context. The counts of tokens that are not common come from a join
-    with the model's table, which no frequent token enters.
+    Tasks score each token in its context. The spans of tokens that are not common come from a join
+    with the model's lexicon, which no frequent token enters.
 
     Returns one row per input row: ``doc_id``, ``n_tokens``, ``n_known``, the model's ``score`` and
     ``base_score``, that of add-one unigram frequencies. A null text is just its end token. Null ids
     and repeated rows are scored like any other, other columns are ignored, and no rows give no
     rows.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.maxent))
+    sent = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.maxent, model.choice))
     texts = docs.select("doc_id", "text")
-    scored = map_batches(texts, partial(_score_batch, sent), _SCORED, TEXT_BATCH_BYTES)
+    scored = map_batches(texts, partial(_score_batch, sent), _SCORED, _MODEL_BATCH_BYTES)
     scored = pin_as_table(scored.withColumn("row", F.monotonically_increasing_id()))
 
-    rare = lookup(scored.select("row", F.inline("rare")), model.counts, ["token"])
-    corrections = rare.select(
-        "row",
-        F.isnotnull("count").cast("bigint").alias("n_known"),
-        F.log10(F.col("count") + 1).alias("log_counts"),
-        F.when(F.isnull("count"), F.col("if_unknown")).cast("double").alias("log_context"),
-    )
+    rare = lookup(scored.select("row", F.inline("rare")), model.lexicon, ["token"])
+    placed = rare.drop("token").fillna(0, ["symbol", "count", "start"])
+    corrections = map_batches(placed, partial(_score_rare, sent), _CORRECTIONS, _MODEL_BATCH_BYTES)
     terms = scored.drop("rare").unionByName(corrections, allowMissingColumns=True)
     n_tokens, log_counts = F.sum("n_tokens"), F.sum("log_counts")
     summed = terms.groupBy("row").agg(
@@ -128,18 +136,21 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _score_batch(sent: Broadcast, batch: pa.RecordBatch) -> Columns:
     """Score as if all tokens were known, and list the rare ones with the change if not."""
-    vocabulary, maxent = sent.value
-    tokens = Tokens.of(batch["text"])
-    symbols, counts = (column[tokens.ids] for column in vocabulary.look_up(tokens.distinct))
-    contexts, masses = maxent.contexts(symbols, tokens.offsets), vocabulary.masses
+    vocabulary, maxent, choice = sent.value
+    tokens, contexts, symbols, counts, starts = _read(sent, batch)
+    masses = vocabulary.masses
     unknown = len(masses) - 1
     symbols[masses[symbols] == 0] = unknown
     log_context = maxent.log10_probabilities(contexts, symbols) - np.log10(masses[symbols])
+    common = np.flatnonzero(counts)
+    spans = vocabulary.spans(symbols[common], counts[common], starts[common])
+    log_context[common] += _log10_gain(choice, contexts.take(common, axis=1), spans)
 
     rare = np.flatnonzero(counts == 0)
     as_unknown = maxent.log10_probabilities(contexts[:, rare], np.full(len(rare), unknown))
     listed = structs(
         token=tokens.distinct.take(tokens.ids[rare]),
+        contexts=_packed(contexts[:, rare]),
         if_unknown=(as_unknown - log_context[rare]).astype(np.float32),
     )
     return {
@@ -152,31 +163,106 @@ def _score_batch(sent: Broadcast, batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _feature_counts(encoded: DataFrame, model: MaxEnt, symbol_type: np.dtype) -> np.ndarray:
-    """The observed and the expected count of each of the model's weights, over all the texts."""
-    sent, shape = encoded.sparkSession.sparkContext.broadcast(model), (2, *model.shape.table)
+def _score_rare(sent: Broadcast, batch: pa.RecordBatch) -> Columns:
+    """What each rare token adds to its text's sums, once the lexicon has been asked for it."""
+    vocabulary, _, choice = sent.value
+    counts = batch["count"].to_numpy()
+    contexts, spans = (part[:, counts > 0] for part in _unpacked(vocabulary, batch))
+    log_context = batch["if_unknown"].to_numpy().astype(float)
+    log_context[counts > 0] = _log10_gain(choice, contexts, spans)
+    return {
+        "row": batch["row"],
+        "n_known": np.sign(counts),
+        "log_counts": np.log10(counts + 1),
+        "log_context": log_context,
+    }
+
+
+def _log10_gain(choice: WordChoice, contexts: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """How much likelier each token is within its symbol than by its share of the mass."""
+    low, high, start, end = spans
+    return choice.log10_probabilities(contexts, spans) - np.log10((end - start) / (high - low))
+
+
+def _read(sent: Broadcast, batch: pa.RecordBatch) -> tuple[Tokens, *tuple[np.ndarray, ...]]:
+    """The texts' tokens, and the contexts, symbol, count and start of each."""
+    vocabulary, maxent, _ = sent.value
+    tokens = Tokens.of(batch["text"])
+    found = (column[tokens.ids] for column in vocabulary.look_up(tokens.distinct))
+    return tokens, maxent.contexts(tokens.hashes(), tokens.offsets), *found
+
+
+def _rare_tokens(sent: Broadcast, batch: pa.RecordBatch) -> Columns:
+    tokens, contexts, _, counts, _ = _read(sent, batch)
+    rare = np.flatnonzero(counts == 0)
+    return {
+        "token": tokens.distinct.take(tokens.ids[rare]),
+        "contexts": _packed(contexts[:, rare]),
+        "step": batch["step"].take(owners(tokens.offsets)[rare]),
+    }
+
+
+def _packed(contexts: np.ndarray) -> pa.Array:
+    return binaries(contexts.T.astype(np.uint32), len(contexts) * np.arange(contexts.shape[1] + 1))
+
+
+def _unpacked(vocabulary: Vocabulary, rare: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts and spans of rare tokens that were joined with the lexicon."""
+    contexts = flat_bytes(rare["contexts"])[0].view(np.uint32).reshape(len(rare), -1)
+    placed = (rare[name].to_numpy() for name in ("symbol", "count", "start"))
+    return contexts.T.astype(np.int64), vocabulary.spans(*placed)
+
+
+def _by_model(flat: np.ndarray, shape: ModelShape) -> tuple[np.ndarray, np.ndarray]:
+    """Views of a last axis over all weights: those that choose symbols, and words."""
+    of_symbols, of_words = np.split(flat, [prod(shape.table)], axis=-1)
+    outer, n_templates = flat.shape[:-1], len(shape.templates)
+    return of_symbols.reshape(*outer, *shape.table), of_words.reshape(*outer, n_templates, -1)
+
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _count_texts(sent: Broadcast, sums: np.ndarray, batch: pa.RecordBatch) -> None:
+    """Count the choice of every token's symbol, and that of the common tokens within theirs."""
+    vocabulary, maxent, choice = sent.value
+    of_symbols, of_words = _by_model(sums, maxent.shape)
+    _, contexts, symbols, counts, starts = _read(sent, batch)
+    maxent.add_counts(of_symbols, contexts, symbols)
+    common = np.flatnonzero(counts)
+    spans = vocabulary.spans(symbols[common], counts[common], starts[common])
+    choice.add_counts(of_words, contexts.take(common, axis=1), spans)
+
+
+def _count_rare(sent: Broadcast, sums: np.ndarray, batch: pa.RecordBatch) -> None:
+    vocabulary, maxent, choice = sent.value
+    choice.add_counts(_by_model(sums, maxent.shape)[1], *_unpacked(vocabulary, batch))
+
+
+def _feature_counts(texts: DataFrame, rare: DataFrame, sent: Broadcast) -> np.ndarray:
+    """The observed and the expected count of each weight, over texts and their rare tokens."""
+    _, maxent, choice = sent.value
+    shape = (2, maxent.weights.size + choice.weights.size)
+
+    def count(add: Callable[..., None], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts = np.zeros(shape)
         for batch in batches:
-            data, offsets = flat_bytes(batch["symbols"])
-            symbols = data.view(symbol_type)
-            contexts = sent.value.contexts(symbols, offsets // symbol_type.itemsize)
-            sent.value.add_counts(counts, contexts, symbols)
-        yield _block_rows(dict(enumerate(np.array_split(counts.reshape(-1), _BLOCKS))))
+            add(sent, counts, batch)
+        for number, block in enumerate(np.array_split(counts.reshape(-1), _BLOCKS)):
+            yield _block_rows({number: block})
 
     schema = "block int, counts binary"
-    blocks, parts = map_partitions(encoded, count, schema), encoded.rdd.getNumPartitions()
+    blocks = stack(
+        map_partitions(rows, partial(count, add), schema, _MODEL_BATCH_BYTES)
+        for rows, add in ((texts, _count_texts), (rare, _count_rare))
+    )
+    parts = texts.rdd.getNumPartitions() + rare.rdd.getNumPartitions()
     while parts > 1:
         parts = -(-parts // _FAN_IN)
         dealt = blocks.withColumn("branch", F.spark_partition_id() % parts)
         blocks = map_partitions(dealt.repartition("block", "branch"), _add_blocks, schema)
 
-    total = np.zeros(shape)
+    total = np.zeros(shape, np.float32)
     views = np.array_split(total.reshape(-1), _BLOCKS)
     for block, counts in blocks.collect():
         views[block] += np.frombuffer(counts, np.float32)
-    sent.destroy()
     return total
 
 

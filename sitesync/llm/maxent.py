@@ -23,7 +23,7 @@ _CLASS_STRIDE = 0x9E3779B9
 class ModelShape:
     """The features and classes of a model. Its size does not depend on the corpus.
 
-    A feature is the symbols at the distances of one of the ``templates``: by default a bigram, a
+    A feature is the words at the distances of one of the ``templates``: by default a bigram, a
     trigram and two skips. A symbol is predicted in ``depth`` choices among ``branching``: its
     class, its subclass and so on. Each template hashes its features, together with the class chosen
     so far, into ``2**table_bits`` slots of ``branching`` weights.
@@ -67,13 +67,13 @@ class MaxEnt:
         weights = self.weights + step.transpose(0, 2, 1)
         return MaxEnt(self.shape, self.priors, np.ascontiguousarray(weights, np.float32))
 
-    def contexts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Per template, a hash of what precedes each symbol within its own text."""
+    def contexts(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Per template, a hash of what precedes each of the hashed ``words`` in its own text."""
         place, hashes = places(offsets), []
         for distances in self.shape.templates:
-            context = np.zeros(len(symbols), np.uint64)
+            context = np.zeros(len(words), np.uint64)
             for distance in distances:
-                earlier = (np.roll(symbols, distance).astype(np.uint64) + 1) * (place >= distance)
+                earlier = (np.roll(words, distance).astype(np.uint64) + 1) * (place >= distance)
                 context = mix(context + earlier)
             hashes.append((context >> 32).view(np.int64))
         return np.array(hashes)

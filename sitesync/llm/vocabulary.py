@@ -1,20 +1,21 @@
-"""Counting a corpus's tokens, and mapping each token to one of a fixed number of symbols."""
+"""Counting a corpus's tokens, and giving each a symbol and a span of its own within it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitesync.llm.arrays import flat_bytes
-from sitesync.llm.batches import Columns, map_batches, map_partitions
+from sitesync.llm.arrays import flat_bytes, offsets_of
+from sitesync.llm.batches import Columns, map_batches
 from sitesync.llm.words import Words
+from sitesync.operators.joins import lookup
+from sitesync.sources.workspace import pin_as_table, scratch_tables
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
@@ -22,6 +23,8 @@ TEXT_BATCH_BYTES = 1 << 22
 
 _LONGEST_COMMON_TOKEN = 64
 _PREFIX_BYTES = 8
+# A symbol's tokens are laid out in so many shards, so that no task has to sort them all.
+_SHARDS = 64
 
 
 @dataclass(frozen=True)
@@ -31,6 +34,7 @@ class Tokens:
     distinct: pa.Array
     ids: np.ndarray
     offsets: np.ndarray
+    words: Words
 
     @classmethod
     def of(cls, texts: pa.Array) -> Tokens:
@@ -39,8 +43,13 @@ class Tokens:
             pa.concat_arrays([words.distinct.cast(pa.string()), pa.array([END])]),
             np.insert(words.ids, words.offsets[1:], len(words.distinct)),
             words.offsets + np.arange(len(words.offsets)),
+            words,
         )
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each whole token that is the same in every batch."""
+        return np.insert(self.words.hashes(), self.words.offsets[1:], 0)
+
 
 def count_tokens(docs: DataFrame) -> DataFrame:
     """Every distinct ``token`` with its ``count``. Tasks count before they shuffle."""
@@ -61,36 +70,74 @@ class Vocabulary:
     ``common`` lists the most frequent tokens with their ``counts``. The first ones, in alphabetical
     order, each have an odd symbol of their own. Any other token shares an even symbol with those
     that fall into the same gap between their ``prefixes``. The last symbol is for unknown tokens.
-    A symbol's entry in ``masses`` adds up its tokens' counts, each plus one.
+    A symbol's entry in ``masses`` adds up its tokens' counts, each plus one. Laid end to end
+    at those widths, a symbol's tokens begin at their ``starts``.
     """
 
     n_tokens: int
     common: pa.Array
     counts: np.ndarray
+    starts: np.ndarray
     prefixes: np.ndarray
     masses: np.ndarray
 
-    @classmethod
-    def from_counts(cls, counts: DataFrame, n_symbols: int, max_common: int) -> Vocabulary:
-        common = _most_frequent(counts, max_common)
-        n_own = n_symbols // 2 - 1
-        common = pa.concat_tables([common[:n_own].sort_by("token"), common[n_own:]])
-        tokens = common["token"].combine_chunks().cast(pa.string())
-        draft = cls(0, tokens, common["count"].to_numpy(), _prefixes(tokens[:n_own]), np.zeros(0))
-
-        masses, n_tokens = np.zeros(n_symbols, np.int64), 0
-        own_only = replace(draft, common=tokens[:n_own], counts=draft.counts[:n_own])
-        for symbol, count, distinct in _count_by_symbol(counts, own_only).collect():
-            masses[symbol], n_tokens = count + distinct, n_tokens + count
-        masses[-1] = 1
-        return replace(draft, n_tokens=n_tokens, masses=masses)
-
-    def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's symbol, supposing that it is known, and its count if it is common, or 0."""
+    def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's symbol, supposing that it is known; its count and start if common, or 0."""
         index = pc.index_in(tokens, self.common).fill_null(len(self.common)).to_numpy()
         gap = np.searchsorted(self.prefixes, _prefixes(tokens))
         symbols = np.where(index < len(self.prefixes), 2 * index + 1, 2 * gap)
-        return symbols, np.append(self.counts, 0)[index]
+        return symbols, np.append(self.counts, 0)[index], np.append(self.starts, 0)[index]
+
+    def spans(self, symbols: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """On the line of all tokens: where these tokens' symbols begin and end, and they do."""
+        bounds = offsets_of(self.masses)
+        low = bounds[symbols]
+        return np.array([low, bounds[symbols + 1], low + starts, low + starts + counts + 1])
+
+
+def learn_vocabulary(
+    docs: DataFrame, n_symbols: int, max_common: int
+) -> tuple[DataFrame, Vocabulary]:
+    """Every ``token`` with its ``symbol``, ``count`` and ``start``, and the part to broadcast."""
+    with scratch_tables(docs.sparkSession) as hold:
+        counts = hold(count_tokens(docs))
+        own = _most_frequent(counts, max_common)[: n_symbols // 2 - 1]
+        n_own = len(own)
+        unplaced = _listing(own.append_column("start", pa.array(np.zeros(n_own, int))), n_own)
+
+        def classify(batch: pa.RecordBatch) -> Columns:
+            symbols, *_ = unplaced.look_up(batch["token"])
+            return {"token": batch["token"], "symbol": symbols, "count": batch["count"]}
+
+        classed = hold(map_batches(counts, classify, "token string, symbol int, count bigint"))
+        lexicon = pin_as_table(_with_starts(classed))
+
+    masses, n_tokens = np.zeros(n_symbols, np.int64), 0
+    by_symbol = lexicon.groupBy("symbol").agg(F.sum("count"), F.count("*"))
+    for symbol, count, distinct in by_symbol.collect():
+        masses[symbol], n_tokens = count + distinct, n_tokens + count
+    masses[-1] = 1
+    listed = _listing(_most_frequent(lexicon.drop("symbol"), max_common), n_own)
+    return lexicon, replace(listed, n_tokens=n_tokens, masses=masses)
+
+
+def _listing(frequent: pa.Table, n_own: int) -> Vocabulary:
+    """A vocabulary without totals, whose first ``n_own`` tokens have symbols of their own."""
+    common = pa.concat_tables([frequent[:n_own].sort_by("token"), frequent[n_own:]])
+    tokens = common["token"].combine_chunks().cast(pa.string())
+    counts, starts = (common[name].to_numpy() for name in ("count", "start"))
+    return Vocabulary(0, tokens, counts, starts, _prefixes(tokens[:n_own]), np.zeros(0))
+
+
+def _with_starts(classed: DataFrame) -> DataFrame:
+    """Add the ``start`` of each token: the widths of those before it in its symbol."""
+    keys, width = ["symbol", "shard"], F.col("count") + 1
+    sharded = classed.withColumn("shard", F.pmod(F.hash("token"), F.lit(_SHARDS)))
+    shards = sharded.groupBy(keys).agg(F.sum(width).alias("width"))
+    before = F.sum("width").over(Window.partitionBy("symbol").orderBy("shard")) - F.col("width")
+    placed = lookup(sharded, shards.select(*keys, before.alias("before")), keys, "inner")
+    start = F.col("before") + F.sum(width).over(Window.partitionBy(keys).orderBy("token")) - width
+    return placed.select("token", "symbol", "count", start.alias("start"))
 
 
 def _prefixes(tokens: pa.Array) -> np.ndarray:
@@ -111,17 +158,3 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     grades = [row[0] for row, total in zip(histogram, so_far, strict=True) if total <= limit]
     frequent = short.where(grade.isin(grades)).toArrow()
     return frequent.sort_by([("count", "descending"), ("token", "ascending")])
-
-
-def _count_by_symbol(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        count, distinct = np.zeros((2, 2 * len(vocabulary.prefixes) + 1), np.int64)
-        for batch in batches:
-            symbols, _ = vocabulary.look_up(batch["token"])
-            np.add.at(count, symbols, batch["count"].to_numpy())
-            np.add.at(distinct, symbols, 1)
-        (symbols,) = distinct.nonzero()
-        yield {"symbol": symbols, "count": count[symbols], "distinct": distinct[symbols]}
-
-    added = map_partitions(counts, add_up, "symbol int, count bigint, distinct bigint")
-    return added.groupBy("symbol").sum("count", "distinct")

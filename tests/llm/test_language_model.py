@@ -11,6 +11,7 @@ import pytest
 from sitesync.llm.language_model import score_texts, train_language_model
 from sitesync.llm.maxent import ModelShape
 from sitesync.llm.queries import language_model_report
+from sitesync.llm.vocabulary import Tokens
 from tests.llm.corpus import frame, odd_rows, prose, words_of
 
 SMALL = ModelShape(branching=4, depth=3, table_bits=12)
@@ -64,6 +65,31 @@ def test_neighbours_and_skips_are_learnt(spark, model):
     assert right.score - 10 > max(wrong_next.score, wrong_skip.score)
 
 
+@pytest.mark.parametrize("max_common", [36, 1000], ids=["joined", "broadcast"])
+def test_words_that_share_a_symbol_are_told_apart_as_context_and_as_target(spark, max_common):
+    frequent = " ".join(f"w{number}" for number in range(35))
+    pairs = ["question-one response-one", "question-two response-two"]
+    rows = [(number, f"{frequent} {pairs[number % 2]}") for number in range(400)]
+    learnt = train_language_model(frame(spark, rows), SMALL, updates=4, max_common=max_common)
+    symbols, counts, *_ = learnt.vocabulary.look_up(pa.array(" ".join(pairs).split()))
+    assert len(set(symbols)) == 1 and counts.any() == (max_common == 1000)
+
+    texts = [*pairs, "question-one response-two", "question-two response-one"]
+    probes = frame(spark, [(number, f"{frequent} {text}") for number, text in enumerate(texts)])
+    scores = [row.score for row in sorted(score_texts(probes, learnt).collect())]
+    assert min(scores[:2]) > max(scores[2:]) + 0.5
+
+
+def test_learnt_choices_within_symbols_add_up_in_any_context(model):
+    placed = np.array(model.lexicon.select("symbol", "count", "start").collect()).T
+    spans, symbols = model.vocabulary.spans(*placed), placed[0]
+    tokens = Tokens.of(pa.array([prose(904, 20)]))
+    assert model.choice.weights.any()
+    for context in model.maxent.contexts(tokens.hashes(), tokens.offsets).T:
+        logs = model.choice.log10_probabilities(context[:, None].repeat(len(symbols), 1), spans)
+        assert np.bincount(symbols, 10**logs)[symbols] == pytest.approx(1)
+
+
 def test_scores_depend_neither_on_partitions_nor_on_which_tokens_are_broadcast(spark, model):
     docs = frame(spark, TRAINING).repartition(5)
     other = train_language_model(docs, SMALL, updates=4)
