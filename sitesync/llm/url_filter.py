@@ -36,18 +36,29 @@ class UrlRule(NamedTuple):
 class Propagation:
     """How far reputation travels, and when it blocks a host.
 
-    A share ``damping`` of a score moves on along each further link, for at most ``max_hops`` or
-    until less than ``tolerance`` of the seeds' weight is still moving. A host is blocked if its
-    distrust reaches ``min_distrust`` and is more than ``distrust_ratio`` times its trust. A seed of
-    weight 1 scores at least ``1 - damping``, whatever the size of the graph.
+    A share ``damping`` of a score moves on along each further link, until all that is still moving
+    could not add ``tolerance`` times ``min_distrust`` to any host, or for ``max_hops`` if that is
+    given. A host is blocked if its distrust reaches ``min_distrust`` and is more than
+    ``distrust_ratio`` times its trust. A seed of weight 1 scores at least ``1 - damping``, whatever
+    the size of the graph.
     """
 
     damping: float = 0.85
-    max_hops: int = 20
+    max_hops: int | None = None
     tolerance: float = 1e-3
     min_distrust: float = 0.01
     distrust_ratio: float = 2.0
 
+    def __post_init__(self) -> None:
+        if self.max_hops is None and (self.damping >= 1 or self.tolerance * self.min_distrust <= 0):
+            raise ValueError("scores would never settle with these settings; give max_hops")
+
+    def goes_on(self, hops: int, moving: float) -> bool:
+        """Whether another hop is due after so many, with a total score still ``moving``."""
+        negligible = (1 - self.damping) * self.tolerance * self.min_distrust
+        may_hop = self.max_hops is None or hops < self.max_hops
+        return may_hop and self.damping * moving > negligible
+
 
 STANDARD_PROPAGATION = Propagation()
 
@@ -101,14 +112,10 @@ def host_reputation(
         arcs = hold(_arcs(links))
         weights = seeds.unpivot("host", ["trust", "distrust"], "kind", "score").where("score > 0")
         hops = [hold(weights.withColumn("score", (1 - propagation.damping) * F.col("score")))]
-        seeded = moving = _weight_by_kind(hops[0])
-        while len(hops) <= propagation.max_hops and any(
-            weight > propagation.tolerance * seeded[kind] for kind, weight in moving.items()
-        ):
+        while propagation.goes_on(len(hops) - 1, _larger_total(hops[-1])):
             arriving = F.sum(propagation.damping * F.col("score") / F.col("degree")).alias("score")
             passed = lookup(arcs, hops[-1], ["kind", "host"], "inner")
             hops.append(hold(passed.groupBy(F.col("next").alias("host"), "kind").agg(arriving)))
-            moving = _weight_by_kind(hops[-1])
         scores = stack(hops).groupBy("host").pivot("kind", ["trust", "distrust"]).sum("score")
         return pin_as_table(scores.fillna(0.0))
 
@@ -155,5 +162,5 @@ def _arcs(links: DataFrame) -> DataFrame:
     return lookup(arcs, degrees, ["kind", "host"], "inner")
 
 
-def _weight_by_kind(scores: DataFrame) -> dict[str, float]:
-    return dict(scores.groupBy("kind").sum("score").collect())
+def _larger_total(scores: DataFrame) -> float:
+    return max((total for _, total in scores.groupBy("kind").sum("score").collect()), default=0.0)

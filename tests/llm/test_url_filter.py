@@ -49,6 +49,22 @@ def test_distrust_flows_back_along_links_unless_trust_outweighs_it(spark):
     assert hosts == ["bad.test", "free-casino.test", "friend.test", "shill.test"]
 
 
+def test_unlinked_seed_hosts_change_no_verdict(spark):
+    links = {"friend": '<a href="//shill.test">', "shill": '<a href="//bad.test">', "bad": ""}
+    chain = [(1, f"http://{name}.test/", html) for name, html in links.items()]
+    unlinked = [(2, f"http://{number}.bad.test/", "") for number in range(1000)]
+    for rows in (chain, chain + unlinked):
+        judged = judge_urls(frame(spark, rows, PAGES), [UrlRule("block", "bad.test")])
+        assert [row.verdict for row in judged.where("page_id = 1").collect()] == ["block"] * 3
+
+
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    links = spark.createDataFrame([(str(n + 1), str(n)) for n in range(21)], ["src", "dst"])
+    seeds = spark.createDataFrame([("0", 0.0, 1.0)], ["host", "trust", "distrust"])
+    found = dict(host_reputation(links, seeds).select("host", "distrust").collect())
+    assert found == pytest.approx({str(n): 0.15 * 0.85**n for n in range(22)})
+
+
 def test_reputation_matches_a_dense_computation(spark):
     rng = random.Random(0)
     edges = [(rng.randrange(20), rng.choice([0, rng.randrange(25)])) for _ in range(70)]
