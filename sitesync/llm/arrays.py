@@ -124,6 +124,12 @@ def binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def numbers(packed: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that ``binaries`` was given. A null is empty."""
+    data, offsets = flat_bytes(packed)
+    return data.view(dtype), offsets // np.dtype(dtype).itemsize
+
+
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

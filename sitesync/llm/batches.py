@@ -92,6 +92,19 @@ def text_function(
     return F.arrow_udf(run, result_type)
 
 
+def filled(batches: Iterable[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches for as long as they fit in ``batch_bytes``."""
+    held, size = [], 0
+    for batch in batches:
+        if held and size + batch.nbytes > batch_bytes:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+        held.append(batch)
+        size += batch.nbytes
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _bytes_before_rows(batch: pa.RecordBatch) -> np.ndarray:
     sizes = np.full(batch.num_rows, 8 * batch.num_columns)
     for column in batch.columns:

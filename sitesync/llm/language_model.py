@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import log10, prod
+from math import ceil, log10, prod
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +14,21 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitesync.llm.arrays import binaries, flat_bytes, lists, owners, structs, totals
+from sitesync.llm.arrays import (
+    binaries,
+    lists,
+    numbers,
+    offsets_of,
+    run_offsets,
+    structs,
+    totals,
+)
 from sitesync.llm.batches import Columns, map_batches, map_partitions
 from sitesync.llm.maxent import MaxEnt, ModelShape
+from sitesync.llm.parcels import PARCEL_STORAGE, joined, labelled, map_with_entries
 from sitesync.llm.vocabulary import Tokens, Vocabulary, learn_vocabulary
 from sitesync.llm.word_choice import WordChoice
-from sitesync.operators.joins import lookup, stack
+from sitesync.operators.joins import stack
 from sitesync.sources.workspace import pin_as_table, scratch_table, scratch_tables
 
 STANDARD_SHAPE = ModelShape()
@@ -29,12 +38,20 @@ _BLOCKS = 64
 _FAN_IN = 256
 # Contexts, spans and logits take many times the memory of their text.
 _MODEL_BATCH_BYTES = 1 << 21
-
-_SCORED = """
-    doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_context double,
-    rare array<struct<token: string, contexts: binary, if_unknown: float>>
+# The tokens that are not common are stored for training in rows of so many.
+_RARE_PER_ROW = 64
+# Parcels are stored beside the coded texts, as if they were a step of their own.
+_PARCEL_STEP = -1
+
+_PARCEL = "tokens string, ids binary, contexts binary"
+_CODED = f"step int, codes binary, hashes binary, {_PARCEL}, steps binary"
+_PLACED = "step int, contexts binary, entries binary"
+_PARTLY_SCORED = f"""
+    {_PARCEL}, if_unknown binary, texts array<struct<
+        doc_id: bigint, n_tokens: bigint, n_rare: bigint, log_counts: double, log_context: double
+    >>
 """
-_CORRECTIONS = "row bigint, n_known bigint, log_counts double, log_context double"
+_SCORED = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -56,6 +73,18 @@ class LanguageModel:
         return self.lexicon.select("token", "count")
 
 
+@dataclass(frozen=True)
+class _Sent:
+    """A model's broadcast parts. The vocabulary stays with the workers while the weights change."""
+
+    vocabulary: Broadcast
+    weights: Broadcast
+
+    @property
+    def value(self) -> tuple[Vocabulary, MaxEnt, WordChoice]:
+        return self.vocabulary.value, *self.weights.value
+
+
 def train_language_model(
     docs: DataFrame,
     shape: ModelShape = STANDARD_SHAPE,
@@ -71,7 +100,7 @@ def train_language_model(
     tasks count what each weight observed and what it expected, and Spark adds the counts up. The
     gradient is divided by the counts so far plus ``prior_count``, so that rare features move
     little. At most ``max_common`` tokens are ever collected or broadcast; the others get their
-    spans from a join with the lexicon.
+    spans from the lexicon, in parcels. The steps read the texts as codes, which are stored once.
 
     A null text is just its end token, repeated rows count each time, ids only decide in which step
     a row is used, and other columns are ignored. Without rows, every token is unknown.
@@ -79,102 +108,107 @@ def train_language_model(
     spark = docs.sparkSession
     lexicon, vocabulary = learn_vocabulary(docs, shape.symbols, max_common)
     maxent, choice = MaxEnt.untrained(shape, vocabulary.masses), WordChoice.untrained(shape)
-    sent, evidence = spark.sparkContext.broadcast((vocabulary, maxent, choice)), 0.0
+    broadcast = spark.sparkContext.broadcast
+    sent = _Sent(broadcast(vocabulary), broadcast((maxent, choice)))
+    evidence = np.zeros(shape.table, np.float32), np.zeros_like(choice.weights)
+
+    def learn(texts: DataFrame, rare: DataFrame) -> tuple[MaxEnt, WordChoice]:
+        of_symbols, of_words = _by_model(_feature_counts(texts, rare, sent, 1 / updates), shape)
+        step = partial(_step, learning_rate, prior_count)
+        return (
+            maxent.moved(step(evidence[0], *of_symbols)),
+            choice.moved(step(evidence[1], *np.moveaxis(of_words, -1, 0))),
+        )
+
+    turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(updates)).cast("int").alias("step")
+    texts = docs.select("text", turn)
+    coded = labelled(map_partitions(texts, partial(_encode, sent), _CODED, _MODEL_BATCH_BYTES))
+
+    def placed(stored: DataFrame) -> DataFrame:
+        parcels = stored.where(F.col("step") == _PARCEL_STEP).drop("step", "codes", "hashes")
+        return map_with_entries(parcels, lexicon, partial(_place, shape), _PLACED)
 
-    step = F.pmod(F.xxhash64("doc_id", "text"), F.lit(updates)).cast("int").alias("step")
-    texts, schema = docs.select("text", step), "token string, contexts binary, step int"
-    rare = map_batches(texts, partial(_rare_tokens, sent), schema, _MODEL_BATCH_BYTES)
-    placed = lookup(rare, lexicon, ["token"], "inner").drop("token")
     with (
         scratch_tables(spark),
-        scratch_table(placed, partition_by=["step"]) as rare_shares,
-        scratch_table(texts, partition_by=["step"]) as text_shares,
+        scratch_table(coded, partition_by=["step"], **PARCEL_STORAGE) as text_shares,
+        scratch_table(placed(text_shares), partition_by=["step"]) as rare_shares,
     ):
         for number in range(updates):
             shares = (table.where(F.col("step") == number) for table in (text_shares, rare_shares))
-            observed, expected = _feature_counts(*shares, sent)
-            evidence = evidence / 2 + (observed + expected) / 2
-            scaled_gradient = (observed - expected) / (evidence + prior_count)
-            of_symbols, of_words = _by_model(learning_rate * scaled_gradient, shape)
-            maxent, choice = maxent.moved(of_symbols), choice.moved(of_words)
-            sent.destroy()
-            sent = spark.sparkContext.broadcast((vocabulary, maxent, choice))
-    sent.destroy()
+            maxent, choice = learn(*shares)
+            sent.weights.destroy()
+            sent = _Sent(sent.vocabulary, broadcast((maxent, choice)))
+    sent.weights.destroy()
+    sent.vocabulary.destroy()
     return LanguageModel(lexicon, vocabulary, maxent, choice)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The log10 probability of each whole text, its end included.
 
-    Tasks score each token in its context. The spans of tokens that are not common come from a join
-    with the model's lexicon, which no frequent token enters.
+    Tasks score each token in its context. The spans of tokens that are not common come from the
+    model's lexicon, which each batch of texts asks in one parcel.
 
     Returns one row per input row: ``doc_id``, ``n_tokens``, ``n_known``, the model's ``score`` and
     ``base_score``, that of add-one unigram frequencies. A null text is just its end token. Null ids
     and repeated rows are scored like any other, other columns are ignored, and no rows give no
     rows.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.maxent, model.choice))
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    sent = _Sent(broadcast(model.vocabulary), broadcast((model.maxent, model.choice)))
     texts = docs.select("doc_id", "text")
-    scored = map_batches(texts, partial(_score_batch, sent), _SCORED, _MODEL_BATCH_BYTES)
-    scored = pin_as_table(scored.withColumn("row", F.monotonically_increasing_id()))
-
-    rare = lookup(scored.select("row", F.inline("rare")), model.lexicon, ["token"])
-    placed = rare.drop("token").fillna(0, ["symbol", "count", "start"])
-    corrections = map_batches(placed, partial(_score_rare, sent), _CORRECTIONS, _MODEL_BATCH_BYTES)
-    terms = scored.drop("rare").unionByName(corrections, allowMissingColumns=True)
-    n_tokens, log_counts = F.sum("n_tokens"), F.sum("log_counts")
-    summed = terms.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"),
-        n_tokens.alias("n_tokens"),
-        F.sum("n_known").alias("n_known"),
-        (log_counts - n_tokens * log10(model.vocabulary.masses.sum())).alias("base_score"),
-        (log_counts + F.sum("log_context")).alias("score"),
-    )
-    return summed.drop("row")
+    scored = map_batches(texts, partial(_score_batch, sent), _PARTLY_SCORED, _MODEL_BATCH_BYTES)
+    parcels = pin_as_table(labelled(scored), **PARCEL_STORAGE)
+    return map_with_entries(parcels, model.lexicon, partial(_score_rare, sent), _SCORED)
 
 
-def _score_batch(sent: Broadcast, batch: pa.RecordBatch) -> Columns:
+def _score_batch(sent: _Sent, batch: pa.RecordBatch) -> Columns:
     """Score as if all tokens were known, and list the rare ones with the change if not."""
     vocabulary, maxent, choice = sent.value
-    tokens, contexts, symbols, counts, starts = _read(sent, batch)
-    masses = vocabulary.masses
+    tokens, contexts, codes = _read(sent, batch)
+    symbols, masses = vocabulary.symbols(codes), vocabulary.masses
+    common, rare = _common_in_gaps(vocabulary, codes), _rare(vocabulary, codes)
     unknown = len(masses) - 1
-    symbols[masses[symbols] == 0] = unknown
-    log_context = maxent.log10_probabilities(contexts, symbols) - np.log10(masses[symbols])
-    common = np.flatnonzero(counts)
-    spans = vocabulary.spans(symbols[common], counts[common], starts[common])
+    symbols[rare[masses[symbols[rare]] == 0]] = unknown
+    log_context = maxent.log10_probabilities(contexts, symbols) - np.log10(masses.take(symbols))
+    spans = vocabulary.spans(*vocabulary.entries(codes.take(common)))
     log_context[common] += _log10_gain(choice, contexts.take(common, axis=1), spans)
 
-    rare = np.flatnonzero(counts == 0)
-    as_unknown = maxent.log10_probabilities(contexts[:, rare], np.full(len(rare), unknown))
-    listed = structs(
-        token=tokens.distinct.take(tokens.ids[rare]),
-        contexts=_packed(contexts[:, rare]),
-        if_unknown=(as_unknown - log_context[rare]).astype(np.float32),
+    contexts = contexts.take(rare, axis=1)
+    as_unknown = maxent.log10_probabilities(contexts, np.full(len(rare), unknown))
+    texts = structs(
+        doc_id=batch["doc_id"].cast(pa.int64()),
+        n_tokens=np.diff(tokens.offsets),
+        n_rare=np.diff(np.searchsorted(rare, tokens.offsets)),
+        log_counts=totals(np.log10(vocabulary.frequencies(codes) + 1), tokens.offsets),
+        log_context=totals(log_context, tokens.offsets),
     )
     return {
-        "doc_id": batch["doc_id"],
-        "n_tokens": np.diff(tokens.offsets),
-        "n_known": totals(counts > 0, tokens.offsets),
-        "log_counts": totals(np.log10(counts + 1), tokens.offsets),
-        "log_context": totals(log_context, tokens.offsets),
-        "rare": lists(listed, np.searchsorted(rare, tokens.offsets)),
+        **_parcel(tokens, rare, contexts),
+        "if_unknown": [(as_unknown - log_context[rare]).astype(np.float32).tobytes()],
+        "texts": lists(texts, np.array([0, len(texts)])),
     }
 
 
-def _score_rare(sent: Broadcast, batch: pa.RecordBatch) -> Columns:
-    """What each rare token adds to its text's sums, once the lexicon has been asked for it."""
-    vocabulary, _, choice = sent.value
-    counts = batch["count"].to_numpy()
-    contexts, spans = (part[:, counts > 0] for part in _unpacked(vocabulary, batch))
-    log_context = batch["if_unknown"].to_numpy().astype(float)
-    log_context[counts > 0] = _log10_gain(choice, contexts, spans)
+def _score_rare(sent: _Sent, parcel: pa.RecordBatch, entries: np.ndarray) -> Columns:
+    """Complete the sums of a parcel's texts, once the lexicon has answered for its rare tokens."""
+    vocabulary, maxent, choice = sent.value
+    entries = entries.take(numbers(parcel["ids"], np.int32)[0], axis=0).T
+    counts, known = entries[1], np.flatnonzero(entries[1])
+    gains = numbers(parcel["if_unknown"], np.float32)[0].astype(float)
+    contexts = _contexts(parcel, maxent.shape).take(known, axis=0).T.astype(np.int64, order="C")
+    gains[known] = _log10_gain(choice, contexts, vocabulary.spans(*entries[:, known]))
+
+    doc_id, *sums = parcel["texts"].flatten().flatten()
+    n_tokens, n_rare, log_counts, log_context = (column.to_numpy() for column in sums)
+    offsets = offsets_of(n_rare)
+    log_counts = log_counts + totals(np.log10(counts + 1), offsets)
     return {
-        "row": batch["row"],
-        "n_known": np.sign(counts),
-        "log_counts": np.log10(counts + 1),
-        "log_context": log_context,
+        "doc_id": doc_id,
+        "n_tokens": n_tokens,
+        "n_known": n_tokens - totals(counts == 0, offsets),
+        "base_score": log_counts - n_tokens * log10(vocabulary.masses.sum()),
+        "score": log_counts + log_context + totals(gains, offsets),
     }
 
 
@@ -184,70 +218,124 @@ def _log10_gain(choice: WordChoice, contexts: np.ndarray, spans: np.ndarray) ->
     return choice.log10_probabilities(contexts, spans) - np.log10((end - start) / (high - low))
 
 
-def _read(sent: Broadcast, batch: pa.RecordBatch) -> tuple[Tokens, *tuple[np.ndarray, ...]]:
-    """The texts' tokens, and the contexts, symbol, count and start of each."""
+def _read(sent: _Sent, batch: pa.RecordBatch) -> tuple[Tokens, np.ndarray, np.ndarray]:
+    """The texts' tokens, and the contexts and code of each."""
     vocabulary, maxent, _ = sent.value
     tokens = Tokens.of(batch["text"])
-    found = (column[tokens.ids] for column in vocabulary.look_up(tokens.distinct))
-    return tokens, maxent.contexts(tokens.hashes(), tokens.offsets), *found
+    codes = vocabulary.codes(tokens.distinct, tokens.distinct_hashes).take(tokens.ids)
+    return tokens, maxent.contexts(tokens.hashes(), tokens.offsets), codes
+
 
+def _common_in_gaps(vocabulary: Vocabulary, codes: np.ndarray) -> np.ndarray:
+    """The positions of the common tokens that have no symbol of their own."""
+    return np.flatnonzero((codes >= len(vocabulary.prefixes)) & (codes < len(vocabulary.common)))
 
-def _rare_tokens(sent: Broadcast, batch: pa.RecordBatch) -> Columns:
-    tokens, contexts, _, counts, _ = _read(sent, batch)
-    rare = np.flatnonzero(counts == 0)
+
+def _rare(vocabulary: Vocabulary, codes: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(codes >= len(vocabulary.common))
+
+
+def _parcel(tokens: Tokens, rare: np.ndarray, contexts: np.ndarray) -> Columns:
+    """One row of the distinct ``rare`` tokens, and of each occurrence's token and contexts."""
+    ids, asked = tokens.ids.take(rare), np.zeros(len(tokens.distinct), bool)
+    asked[ids] = True
+    distinct = tokens.distinct.filter(asked)
     return {
-        "token": tokens.distinct.take(tokens.ids[rare]),
-        "contexts": _packed(contexts[:, rare]),
-        "step": batch["step"].take(owners(tokens.offsets)[rare]),
+        "tokens": joined(distinct, np.array([0, len(distinct)])),
+        "ids": [(asked.cumsum(dtype=np.int32).take(ids) - 1).tobytes()],
+        "contexts": [contexts.T.astype(np.uint32, order="C").tobytes()],
     }
 
 
-def _packed(contexts: np.ndarray) -> pa.Array:
-    return binaries(contexts.T.astype(np.uint32), len(contexts) * np.arange(contexts.shape[1] + 1))
+def _contexts(rows: pa.RecordBatch, shape: ModelShape) -> np.ndarray:
+    """The stored contexts of rare tokens, one row for each."""
+    return numbers(rows["contexts"], np.uint32)[0].reshape(-1, len(shape.templates))
+
+
+def _encode(sent: _Sent, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each text's codes and the hashes of its rare tokens, and each batch's parcel of those."""
+    for batch in batches:
+        tokens, contexts, codes = _read(sent, batch)
+        rare = _rare(sent.vocabulary.value, codes)
+        offsets = np.searchsorted(rare, tokens.offsets)
+        texts = {
+            "codes": binaries(codes.astype(np.int32), tokens.offsets),
+            "hashes": binaries(tokens.distinct_hashes[tokens.ids[rare]], offsets),
+        }
+        steps = batch["step"].to_numpy().repeat(np.diff(offsets))
+        parcel = {**_parcel(tokens, rare, contexts.take(rare, axis=1)), "steps": [steps.tobytes()]}
+        yield {"step": batch["step"], **texts, **dict.fromkeys(parcel, [None] * len(batch))}
+        yield {"step": [_PARCEL_STEP], **dict.fromkeys(texts, [None]), **parcel}
+
+
+def _place(shape: ModelShape, parcel: pa.RecordBatch, entries: np.ndarray) -> Columns:
+    """The contexts and entries of a parcel's rare tokens, by step."""
+    ids, steps = (numbers(parcel[name], np.int32)[0] for name in ("ids", "steps"))
+    order = np.argsort(steps)
+    rows = run_offsets(steps[order], np.arange(len(order)) // _RARE_PER_ROW)
+    contexts = _contexts(parcel, shape).take(order, axis=0)
+    return {
+        "step": steps[order[rows[:-1]]],
+        "contexts": binaries(contexts, rows * contexts.shape[1]),
+        "entries": binaries(entries.take(ids[order], axis=0), rows * entries.shape[1]),
+    }
 
 
-def _unpacked(vocabulary: Vocabulary, rare: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The contexts and spans of rare tokens that were joined with the lexicon."""
-    contexts = flat_bytes(rare["contexts"])[0].view(np.uint32).reshape(len(rare), -1)
-    placed = (rare[name].to_numpy() for name in ("symbol", "count", "start"))
-    return contexts.T.astype(np.int64), vocabulary.spans(*placed)
+def _by_model(counts: np.ndarray, shape: ModelShape) -> tuple[np.ndarray, np.ndarray]:
+    """Views of all counts as the two models lay them out: that of symbols, and that of words."""
+    of_symbols, of_words = np.split(counts, [2 * prod(shape.table)])
+    return of_symbols.reshape(2, *shape.table), of_words.reshape(len(shape.templates), -1, 2)
 
 
-def _by_model(flat: np.ndarray, shape: ModelShape) -> tuple[np.ndarray, np.ndarray]:
-    """Views of a last axis over all weights: those that choose symbols, and words."""
-    of_symbols, of_words = np.split(flat, [prod(shape.table)], axis=-1)
-    outer, n_templates = flat.shape[:-1], len(shape.templates)
-    return of_symbols.reshape(*outer, *shape.table), of_words.reshape(*outer, n_templates, -1)
+def _step(
+    rate: float, prior: float, evidence: np.ndarray, observed: np.ndarray, expected: np.ndarray
+) -> np.ndarray:
+    """Update ``evidence`` and overwrite ``observed`` with the step, one template at a time."""
+    for seen, due, so_far in zip(observed, expected, evidence, strict=True):
+        so_far[:] = so_far / 2 + (seen + due) / 2
+        seen[:] = rate * ((seen - due) / (so_far + prior))
+    return observed
 
 
-def _count_texts(sent: Broadcast, sums: np.ndarray, batch: pa.RecordBatch) -> None:
+def _count_texts(sent: _Sent, sums: np.ndarray, batch: pa.RecordBatch) -> None:
     """Count the choice of every token's symbol, and that of the common tokens within theirs."""
     vocabulary, maxent, choice = sent.value
     of_symbols, of_words = _by_model(sums, maxent.shape)
-    _, contexts, symbols, counts, starts = _read(sent, batch)
-    maxent.add_counts(of_symbols, contexts, symbols)
-    common = np.flatnonzero(counts)
-    spans = vocabulary.spans(symbols[common], counts[common], starts[common])
+    codes, offsets = numbers(batch["codes"], np.int32)
+    codes = codes.astype(np.intp)
+    hashes = vocabulary.hashes(codes, numbers(batch["hashes"], np.uint64)[0])
+    contexts = maxent.contexts(hashes, offsets)
+    maxent.add_counts(of_symbols, contexts, vocabulary.symbols(codes))
+    common = _common_in_gaps(vocabulary, codes)
+    spans = vocabulary.spans(*vocabulary.entries(codes.take(common)))
     choice.add_counts(of_words, contexts.take(common, axis=1), spans)
 
 
-def _count_rare(sent: Broadcast, sums: np.ndarray, batch: pa.RecordBatch) -> None:
+def _count_rare(sent: _Sent, sums: np.ndarray, batch: pa.RecordBatch) -> None:
     vocabulary, maxent, choice = sent.value
-    choice.add_counts(_by_model(sums, maxent.shape)[1], *_unpacked(vocabulary, batch))
+    contexts = _contexts(batch, maxent.shape).T.astype(np.int64, order="C")
+    entries = numbers(batch["entries"], np.int64)[0].reshape(contexts.shape[1], -1)
+    choice.add_counts(_by_model(sums, maxent.shape)[1], contexts, vocabulary.spans(*entries.T))
 
 
-def _feature_counts(texts: DataFrame, rare: DataFrame, sent: Broadcast) -> np.ndarray:
-    """The observed and the expected count of each weight, over texts and their rare tokens."""
-    _, maxent, choice = sent.value
-    shape = (2, maxent.weights.size + choice.weights.size)
+def _feature_counts(texts: DataFrame, rare: DataFrame, sent: _Sent, share: float) -> np.ndarray:
+    """Each weight's observed and expected count, over a ``share`` of the texts and rare tokens."""
+    vocabulary, maxent, choice = sent.value
+    n_weights = maxent.weights.size + choice.weights.size
 
     def count(add: Callable[..., None], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(shape)
+        counts = np.zeros(2 * n_weights)
         for batch in batches:
             add(sent, counts, batch)
-        for number, block in enumerate(np.array_split(counts.reshape(-1), _BLOCKS)):
+        for number, block in enumerate(np.array_split(counts, _BLOCKS)):
             yield _block_rows({number: block})
 
+    # A task sends whole tables of counts, so it should have about as many tokens as weights.
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_rare = vocabulary.n_tokens - vocabulary.counts.sum()
+    texts = texts.coalesce(max(round(share * vocabulary.n_tokens / n_weights), cores))
+    rare = rare.coalesce(max(ceil(share * n_rare / choice.weights.size), 1))
+
     schema = "block int, counts binary"
     blocks = stack(
         map_partitions(rows, partial(count, add), schema, _MODEL_BATCH_BYTES)
@@ -259,10 +347,12 @@ def _feature_counts(texts: DataFrame, rare: DataFrame, sent: Broadcast) -> np.nd
         dealt = blocks.withColumn("branch", F.spark_partition_id() % parts)
         blocks = map_partitions(dealt.repartition("block", "branch"), _add_blocks, schema)
 
-    total = np.zeros(shape, np.float32)
-    views = np.array_split(total.reshape(-1), _BLOCKS)
-    for block, counts in blocks.collect():
-        views[block] += np.frombuffer(counts, np.float32)
+    total = np.zeros(2 * n_weights, np.float32)
+    views = np.array_split(total, _BLOCKS)
+    # Read back a few blocks at a time, the sums never lie in the driver's JVM all at once.
+    with scratch_table(blocks) as summed:
+        for block, counts in summed.toLocalIterator():
+            views[block] += np.frombuffer(counts, np.float32)
     return total
 
 

@@ -11,10 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from sitesync.llm.arrays import mix, places
+from sitesync.llm.arrays import mix, ranges
 
 # So many symbols' logits fit in a processor's cache.
 _SYMBOLS_AT_ONCE = 1 << 13
+# So many repay bringing a row of counts into it, and fit beside the row.
+_COUNTED_AT_ONCE = 1 << 16
 # 2**32 divided by the golden ratio, which spreads consecutive classes evenly over the table.
 _CLASS_STRIDE = 0x9E3779B9
 
@@ -39,8 +41,9 @@ class ModelShape:
         return self.branching**self.depth
 
     @property
-    def table(self) -> tuple[int, int, int]:
-        return len(self.templates), self.branching, 1 << self.table_bits
+    def table(self) -> tuple[int, int, int, int]:
+        """How counts are laid out: by template, pair of choices, slot and choice of the pair."""
+        return len(self.templates), (self.branching + 1) // 2, 1 << self.table_bits, 2
 
 
 @dataclass(frozen=True)
@@ -58,47 +61,64 @@ class MaxEnt:
             masses.reshape(shape.branching**level, shape.branching, -1).sum(axis=2)
             for level in range(shape.depth)
         )
+        # Choices come in pairs, so an odd number of them gets one more, without mass.
+        paired = [np.pad(mass, ((0, 0), (0, shape.branching % 2))) for mass in by_class]
         with np.errstate(divide="ignore"):
-            priors = tuple(np.log(mass).astype(np.float32) for mass in by_class)
-        return cls(shape, priors, np.zeros(shape.table, np.float32).transpose(0, 2, 1).copy())
+            priors = tuple(np.log(mass).astype(np.float32) for mass in paired)
+        n_templates, n_pairs, n_slots, _ = shape.table
+        return cls(shape, priors, np.zeros((n_templates, n_slots, 2 * n_pairs), np.float32))
 
     def moved(self, step: np.ndarray) -> MaxEnt:
         """The model after a step that is laid out like the counts."""
-        weights = self.weights + step.transpose(0, 2, 1)
-        return MaxEnt(self.shape, self.priors, np.ascontiguousarray(weights, np.float32))
+        weights = step.swapaxes(1, 2).astype(np.float32, order="C").reshape(self.weights.shape)
+        weights += self.weights
+        return MaxEnt(self.shape, self.priors, weights)
 
     def contexts(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Per template, a hash of what precedes each of the hashed ``words`` in its own text."""
-        place, hashes = places(offsets), []
-        for distances in self.shape.templates:
-            context = np.zeros(len(words), np.uint64)
-            for distance in distances:
-                earlier = (np.roll(words, distance).astype(np.uint64) + 1) * (place >= distance)
-                context = mix(context + earlier)
-            hashes.append((context >> 32).view(np.int64))
-        return np.array(hashes)
+
+        def earlier(values: np.ndarray, distance: int) -> np.ndarray:
+            shifted = np.roll(values, distance)
+            shifted[ranges(offsets[:-1], np.diff(offsets).clip(0, distance))] = 0
+            return shifted
+
+        words = words.astype(np.uint64) + 1
+        alone, hashes = mix(words), np.zeros((len(self.shape.templates), len(words)), np.uint64)
+        for context, distances in zip(hashes, self.shape.templates, strict=True):
+            if distances:
+                context[:] = earlier(alone, distances[0])
+            for distance in distances[1:]:
+                context[:] = mix(context + earlier(words, distance))
+            context >>= 32
+        return hashes.view(np.int64)
 
     def log10_probabilities(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         logs = np.zeros(len(symbols))
         for level in range(self.shape.depth):
-            for stretch, _, chosen, probabilities in self._choices(level, contexts, symbols):
-                logs[stretch] += np.log10(probabilities[chosen, np.arange(len(chosen))])
+            for stretch, _, chosen, chances in self._choices(level, contexts, symbols):
+                places = chosen * len(chosen) + np.arange(len(chosen))
+                logs[stretch] += np.log10(chances.take(places))
         return logs
 
     def add_counts(self, counts: np.ndarray, contexts: np.ndarray, symbols: np.ndarray) -> None:
-        """Add each weight's observed and expected count. Their difference is the gradient.
-
-        Each row of counts takes the whole batch at once, so that it stays in the cache meanwhile.
-        """
+        """Add each weight's observed and expected count. Their difference is the gradient."""
+        for start in range(0, len(symbols), _COUNTED_AT_ONCE):
+            stretch = slice(start, start + _COUNTED_AT_ONCE)
+            self._count(counts, contexts[:, stretch], symbols[stretch])
+
+    def _count(self, counts: np.ndarray, contexts: np.ndarray, symbols: np.ndarray) -> None:
+        """A pair of chances is added as one complex number, which halves the scattered writes."""
+        slots, places = np.empty(contexts.shape, np.int64), np.empty(len(symbols), np.int64)
+        pairs = np.empty((counts.shape[2], len(symbols)), complex)
         for level in range(self.shape.depth):
-            _, *parts = zip(*self._choices(level, contexts, symbols), strict=True)
-            slots, chosen, probabilities = map(np.hstack, parts)
-            for observed, slot in zip(counts[0], slots, strict=True):
-                np.add.at(observed.reshape(-1), chosen << self.shape.table_bits | slot, 1.0)
-            for choice, probability in enumerate(probabilities):
-                weights = probability.astype(counts.dtype)
-                for expected, slot in zip(counts[1], slots, strict=True):
-                    expected[choice] += np.bincount(slot, weights, expected.shape[1])
+            for stretch, hashed, chosen, chances in self._choices(level, contexts, symbols):
+                slots[:, stretch] = hashed
+                pairs.real[:, stretch], pairs.imag[:, stretch] = chances[::2], chances[1::2]
+                places[stretch] = (chosen & ~1) << self.shape.table_bits | chosen & 1
+            for observed, expected, slot in zip(*counts, slots, strict=True):
+                np.add.at(observed.reshape(-1), 2 * slot + places, 1.0)
+                for row, pair in zip(expected, pairs, strict=True):
+                    np.add.at(row.reshape(-1).view(complex), slot, pair)
 
     def _choices(
         self, level: int, contexts: np.ndarray, symbols: np.ndarray
@@ -115,7 +135,8 @@ class MaxEnt:
             logits = prior.take(classes, axis=0)
             for weights, slot in zip(self.weights, slots, strict=True):
                 logits += weights.take(slot, axis=0)
-            logits = np.ascontiguousarray(logits.T)
-            odds = np.exp(logits - logits.max(axis=0))
+            odds = np.ascontiguousarray(logits.T)
+            odds -= odds.max(axis=0)
+            np.exp(odds, out=odds)
             odds /= odds.sum(axis=0)
             yield stretch, slots, choice_of.take(symbols[stretch]), odds

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -12,8 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitesync.llm.arrays import flat_bytes, offsets_of
-from sitesync.llm.batches import Columns, map_batches
-from sitesync.llm.words import Words
+from sitesync.llm.batches import Columns, filled, map_batches, map_partitions
+from sitesync.llm.words import Words, word_hashes
 from sitesync.operators.joins import lookup
 from sitesync.sources.workspace import pin_as_table, scratch_tables
 
@@ -21,8 +23,12 @@ from sitesync.sources.workspace import pin_as_table, scratch_tables
 END = ""
 TEXT_BATCH_BYTES = 1 << 22
 
+# A task adds up so many bytes of its batches' counts before it shuffles them.
+_HELD_COUNT_BYTES = 1 << 24
 _LONGEST_COMMON_TOKEN = 64
 _PREFIX_BYTES = 8
+# So many tokens' letters fit in a processor's cache while they are hashed.
+_HASHED_AT_ONCE = 1 << 12
 # A symbol's tokens are laid out in so many shards, so that no task has to sort them all.
 _SHARDS = 64
 
@@ -34,33 +40,50 @@ class Tokens:
     distinct: pa.Array
     ids: np.ndarray
     offsets: np.ndarray
-    words: Words
 
     @classmethod
     def of(cls, texts: pa.Array) -> Tokens:
         words = Words.of(texts, lower=True)
         return cls(
             pa.concat_arrays([words.distinct.cast(pa.string()), pa.array([END])]),
-            np.insert(words.ids, words.offsets[1:], len(words.distinct)),
+            np.insert(words.ids.astype(np.intp), words.offsets[1:], len(words.distinct)),
             words.offsets + np.arange(len(words.offsets)),
-            words,
         )
 
+    @cached_property
+    def distinct_hashes(self) -> np.ndarray:
+        return token_hashes(self.distinct)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole token that is the same in every batch."""
-        return np.insert(self.words.hashes(), self.words.offsets[1:], 0)
+        return self.distinct_hashes.take(self.ids)
+
+
+def token_hashes(tokens: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each token."""
+    tokens, hashes = tokens.cast(pa.large_binary()), np.empty(len(tokens), np.uint64)
+    for first in range(0, len(tokens), _HASHED_AT_ONCE):
+        hashes[first : first + _HASHED_AT_ONCE] = word_hashes(tokens.slice(first, _HASHED_AT_ONCE))
+    return hashes
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
     """Every distinct ``token`` with its ``count``. Tasks count before they shuffle."""
 
-    def count(batch: pa.RecordBatch) -> Columns:
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         tokens = Tokens.of(batch["text"])
-        return {"token": tokens.distinct, "count": np.bincount(tokens.ids)}
+        return pa.record_batch({"token": tokens.distinct, "count": np.bincount(tokens.ids)})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for held in filled(map(count, batches), _HELD_COUNT_BYTES):
+            tokens = held["token"].dictionary_encode()
+            sums = np.bincount(tokens.indices.to_numpy(), held["count"].to_numpy())
+            yield {"token": tokens.dictionary, "count": sums.astype(np.int64)}
 
     schema = "token string, count bigint"
-    counted = map_batches(docs.select("text"), count, schema, TEXT_BATCH_BYTES)
-    return counted.groupBy("token").agg(F.sum("count").alias("count"))
+    counted = map_partitions(docs.select("text"), add_up, schema, TEXT_BATCH_BYTES)
+    # Shuffling first spares Spark a search for repeats that the tasks have already added up.
+    return counted.repartition("token").groupBy("token").agg(F.sum("count").alias("count"))
 
 
 @dataclass(frozen=True)
@@ -83,10 +106,30 @@ class Vocabulary:
 
     def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each token's symbol, supposing that it is known; its count and start if common, or 0."""
-        index = pc.index_in(tokens, self.common).fill_null(len(self.common)).to_numpy()
-        gap = np.searchsorted(self.prefixes, _prefixes(tokens))
-        symbols = np.where(index < len(self.prefixes), 2 * index + 1, 2 * gap)
-        return symbols, np.append(self.counts, 0)[index], np.append(self.starts, 0)[index]
+        return self.entries(self.codes(tokens, token_hashes(tokens)))
+
+    def codes(self, tokens: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """A common token's index. Any other token has its symbol, counted on from the last one."""
+        codes = self._find(tokens, hashes)
+        others = np.flatnonzero(codes == len(self.common))
+        codes[others] += self._gap_symbols(tokens.take(others))
+        return codes
+
+    def entries(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The symbol, count and start that each code stands for."""
+        return tuple(column.take(codes) for column in self._entries)
+
+    def symbols(self, codes: np.ndarray) -> np.ndarray:
+        return self._entries[0].take(codes)
+
+    def frequencies(self, codes: np.ndarray) -> np.ndarray:
+        return self._entries[1].take(codes)
+
+    def hashes(self, codes: np.ndarray, of_others: np.ndarray) -> np.ndarray:
+        """The hashes of coded tokens, given those of the ones that are not common."""
+        hashes = self._hashes.take(codes, mode="clip")
+        hashes[np.flatnonzero(codes >= len(self.common))] = of_others
+        return hashes
 
     def spans(self, symbols: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """On the line of all tokens: where these tokens' symbols begin and end, and they do."""
@@ -94,6 +137,40 @@ class Vocabulary:
         low = bounds[symbols]
         return np.array([low, bounds[symbols + 1], low + starts, low + starts + counts + 1])
 
+    def _find(self, tokens: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Each token's index in ``common``, or its length. Hashes propose and the bytes decide."""
+        index = np.full(len(tokens), len(self.common))
+        if not len(self.common):
+            return index
+        (listed, positions), order = self._by_hash, np.argsort(hashes)
+        nearest = np.searchsorted(listed[:-1], hashes[order])
+        hits = np.flatnonzero(listed[nearest] == hashes[order])
+        index[order[hits]] = positions[nearest[hits]]
+        proposed = self.common.take(pa.array(index, mask=index == len(self.common)))
+        if len(clashes := pc.indices_nonzero(pc.not_equal(tokens, proposed)).to_numpy()):
+            exact = pc.index_in(tokens.take(clashes), self.common)
+            index[clashes] = exact.fill_null(len(self.common)).to_numpy()
+        return index
+
+    def _gap_symbols(self, tokens: pa.Array) -> np.ndarray:
+        return 2 * np.searchsorted(self.prefixes, _prefixes(tokens))
+
+    @cached_property
+    def _hashes(self) -> np.ndarray:
+        return np.pad(token_hashes(self.common), (0, 1))
+
+    @cached_property
+    def _by_hash(self) -> tuple[np.ndarray, np.ndarray]:
+        """The common tokens' hashes in order, and whose each is. A worker sorts them only once."""
+        return np.unique(self._hashes[:-1], return_index=True)
+
+    @cached_property
+    def _entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        symbols = np.arange(2 * len(self.prefixes) + 1)
+        in_gaps = self._gap_symbols(self.common[len(self.prefixes) :])
+        counts, starts = (np.pad(part, (0, len(symbols))) for part in (self.counts, self.starts))
+        return np.concatenate([symbols[1::2], in_gaps, symbols]), counts, starts
+
 
 def learn_vocabulary(
     docs: DataFrame, n_symbols: int, max_common: int
@@ -118,6 +195,8 @@ def learn_vocabulary(
         masses[symbol], n_tokens = count + distinct, n_tokens + count
     masses[-1] = 1
     listed = _listing(_most_frequent(lexicon.drop("symbol"), max_common), n_own)
+    # Arrow would hold on to the memory in which the lists were sorted.
+    pa.default_memory_pool().release_unused()
     return lexicon, replace(listed, n_tokens=n_tokens, masses=masses)
 
 

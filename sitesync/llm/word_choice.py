@@ -8,16 +8,16 @@ every context, and scoring one of them needs only its own span and not the vocab
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from sitesync.llm.arrays import mix
+from sitesync.llm.arrays import mix, owners, run_offsets
 from sitesync.llm.maxent import ModelShape
 
-# So many tokens' parts fit in a processor's cache.
-_TOKENS_AT_ONCE = 1 << 13
+# So many tokens repay bringing a template's weights into a processor's cache, and fit beside them.
+_TOKENS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -35,67 +35,172 @@ class WordChoice:
         return cls(np.zeros((len(shape.templates), 4 << shape.table_bits), np.float32))
 
     def moved(self, step: np.ndarray) -> WordChoice:
-        return WordChoice((self.weights + step).astype(np.float32))
+        return WordChoice((self.weights + step).astype(np.float32, copy=False))
 
     def log10_probabilities(self, contexts: np.ndarray, spans: np.ndarray) -> np.ndarray:
-        logs = np.zeros(spans.shape[1])
-        for chosen in _sharing(spans):
-            context, (low, high, start, end) = contexts[:, chosen], spans[:, chosen]
-            token, reach, total = np.arange(len(chosen)), np.ones(len(chosen)), 0.0
+        """The halvings do not depend on the context, so a token's occurrences share them."""
+        logs, sharing = np.zeros(spans.shape[1]), _sharing(spans)
+        for chosen in _stretches(sharing[np.argsort(spans[2, sharing])]):
+            runs = run_offsets(spans[2, chosen])
+            low, high, start, end = spans.take(chosen[runs[:-1]], axis=1)
+            context, tokens = contexts.take(chosen, axis=1).astype(np.uint32), owners(runs)
+            trunk = _Ways.to_points(low, high - low, start, end - start, _within_one_half)
             # Only the parts that hold one of a token's two ends have to be halved further.
-            while len(token):
-                middle, _, upper = self._halve(context.take(token, axis=1), low, high)
-                rises = start >= middle
-                fork = np.flatnonzero(~rises & (end > middle))
-                token = np.append(token, token[fork])
-                reach = np.append(reach * np.abs(~rises - upper), reach[fork] * upper[fork])
-                low = np.append(low + rises * (middle - low), middle[fork])
-                high = np.append(middle + rises * (high - middle), high[fork])
-                start, end = np.append(start, start[fork]), np.append(end, end[fork])
-                if (covered := (start <= low) & (high <= end)).any():
-                    total += np.bincount(token, reach * covered, len(chosen))
-                    left = np.flatnonzero(~covered)
-                    token, reach, low, high, start, end = (
-                        column.take(left) for column in (token, reach, low, high, start, end)
-                    )
-            logs[chosen] = np.log10(total)
+            head = _Ways.to_points(trunk.low, trunk.size, start, end - start, _sticks_out_below)
+            tail = _Ways.to_points(trunk.low, trunk.size, end - 1, end - start, _sticks_out_above)
+            reach, lower, upper = (
+                self._chances(context, tokens, ways, side)
+                for ways, side in ((trunk, 0), (head, 1), (tail, -1))
+            )
+            logs[chosen] = np.log10(reach * (lower + upper * (end - start > 1).take(tokens)))
         return logs
 
     def add_counts(self, counts: np.ndarray, contexts: np.ndarray, spans: np.ndarray) -> None:
         """Add each weight's observed and expected count, on the way to one point of each token.
 
-        The context picks the point, so that a token's occurrences spread evenly over its span.
+        The context picks the point, so that a token's occurrences spread evenly over its span. The
+        two counts are the last axis of ``counts`` and are added together, as one complex number.
         """
-        for chosen in _sharing(spans):
-            context, (low, high, start, end) = contexts[:, chosen], spans[:, chosen]
+        for chosen in _stretches(_sharing(spans)):
+            context = contexts.take(chosen, axis=1)
+            low, high, start, end = spans.take(chosen, axis=1)
             point = start + (mix(context.sum(axis=0)) >> 1).view(np.int64) % (end - start)
+            context, size = context.astype(np.uint32), high - low
             while len(point):
-                middle, slots, upper = self._halve(context, low, high)
+                middle = low + (half := size >> 1)
+                slots = list(self._slots(context, _hashed(middle)))
+                upper = np.exp(self._logits(slots)) * (size - half)
+                upper /= upper + half
                 rises = point >= middle
-                for table, amounts in zip(counts, (rises.astype(float), upper), strict=True):
-                    for row, slot in zip(table, slots, strict=True):
-                        np.add.at(row, slot, amounts)
-                low, high = low + rises * (middle - low), middle + rises * (high - middle)
-                if len(left := np.flatnonzero((low < start) | (end < high))) < len(point):
-                    context, point, low, high, start, end = (
-                        part.take(left, axis=-1) for part in (context, point, low, high, start, end)
+                amounts = np.empty(len(point), complex)
+                amounts.real, amounts.imag = rises, upper
+                for row, slot in zip(counts, slots, strict=True):
+                    np.add.at(row.reshape(-1).view(complex), slot, amounts)
+                low, size = _half(low, size, rises)
+                if len(left := np.flatnonzero((low < start) | (end < low + size))) < len(point):
+                    context, point, low, size, start, end = _only(
+                        left, context, point, low, size, start, end
                     )
 
-    def _halve(
-        self, contexts: np.ndarray, low: np.ndarray, high: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each part's middle, which no other part has, its slots, and its upper half's chance."""
-        middle = (low + high) >> 1
-        slots = np.add(contexts, (mix(middle) >> 32).view(np.int64), order="C")
-        slots &= self.weights.shape[1] - 1
-        logits = sum(row.take(slot) for row, slot in zip(self.weights, slots, strict=True))
-        upper = np.exp(logits) * (high - middle)
-        return middle, slots, upper / (upper + (middle - low))
+    def _chances(
+        self, contexts: np.ndarray, tokens: np.ndarray, ways: _Ways, side: int
+    ) -> np.ndarray:
+        """The chance of each way's last part and of the halves above (1) or below (-1) the way.
+
+        The half beside the first step is left out.
+        """
+        lengths = ways.lengths.take(tokens)
+        # With the longest ways last, those that reach a level are always one slice.
+        order, firsts = np.argsort(lengths, kind="stable"), np.bincount(lengths).cumsum()
+        contexts, tokens = _only(order, contexts, tokens)
+        chances = np.ones(len(order))
+        for level in reversed(range(len(ways.levels))):
+            here = slice(firsts[level], None)
+            hashes, ratios = _only(tokens[here], *ways.levels[level])
+            odds = np.abs(ratios)
+            odds *= np.exp(self._logits(self._slots(contexts[:, here], hashes)))
+            odds /= odds + 1
+            falls = ratios > 0
+            taken = np.abs(falls - odds)
+            chances[here] *= taken
+            if side and level:
+                chances[here] += odds * falls if side > 0 else (1 - odds) * ~falls
+        chances[order] = chances.copy()
+        return chances
+
+    def _slots(self, contexts: np.ndarray, hashes: np.ndarray) -> Iterator[np.ndarray]:
+        for context in contexts:
+            slots = context + hashes
+            slots &= self.weights.shape[1] - 1
+            yield slots.astype(np.intp)
+
+    def _logits(self, slots: Iterable[np.ndarray]) -> np.ndarray:
+        rows = zip(self.weights, slots, strict=True)
+        return sum(row.take(slot, mode="wrap") for row, slot in rows)
+
 
+@dataclass(frozen=True)
+class _Ways:
+    """Ways down through halves of the line, which end in the parts at ``low`` of some ``size``.
 
-def _sharing(spans: np.ndarray) -> Iterator[np.ndarray]:
-    """The positions of the tokens that do not fill their symbol, a bounded number at a time."""
+    Each of the ``levels`` has the hash of every way's halving, and how many times wider the upper
+    half is than the lower. That is negative where the way takes the upper half.
+    """
+
+    levels: list[tuple[np.ndarray, np.ndarray]]
+    lengths: np.ndarray
+    low: np.ndarray
+    size: np.ndarray
+
+    @classmethod
+    def to_points(
+        cls,
+        low: np.ndarray,
+        size: np.ndarray,
+        point: np.ndarray,
+        width: np.ndarray,
+        goes_on: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
+    ) -> _Ways:
+        """Halve each part towards a point of its token for as long as the way ``goes_on``."""
+        ways = cls([], np.zeros(len(low), np.uint8), low.copy(), size.copy())
+        token = np.arange(len(low))
+        while True:
+            going = goes_on(point - low, size, width)
+            if not going.all():
+                done, *last = _only(np.flatnonzero(~going), token, low, size)
+                ways.lengths[done], ways.low[done], ways.size[done] = len(ways.levels), *last
+                token, low, size, point, width = _only(
+                    np.flatnonzero(going), token, low, size, point, width
+                )
+            if not len(token):
+                return ways
+            middle = low + (half := size >> 1)
+            rises = point >= middle
+            low, taken = _half(low, size, rises)
+            hashes, ratios = (np.empty(len(ways.low), kind) for kind in (np.uint32, float))
+            hashes[token] = _hashed(middle)
+            ratios[token] = np.copysign((size - half) / half, middle - point - 1)
+            ways.levels.append((hashes, ratios))
+            size = taken
+
+
+def _within_one_half(first: np.ndarray, size: np.ndarray, width: np.ndarray) -> np.ndarray:
+    """Whether a token that begins at ``first`` in a part lies wholly in one of its halves."""
+    half = size >> 1
+    return ((first >= half) | (first + width <= half)) & (half > 0)
+
+
+def _sticks_out_below(first: np.ndarray, size: np.ndarray, width: np.ndarray) -> np.ndarray:
+    """Whether a part begins before its token's ``first`` point, or still holds the whole token."""
+    return (first > 0) | (size >= width) & (size > 1)
+
+
+def _sticks_out_above(last: np.ndarray, size: np.ndarray, width: np.ndarray) -> np.ndarray:
+    """Whether a part ends after its token's ``last`` point, or still holds the whole token."""
+    return (last + 1 < size) | (size >= width) & (size > 1)
+
+
+def _hashed(middle: np.ndarray) -> np.ndarray:
+    """A hash of each part's middle, which no other part has."""
+    return (mix(middle) >> 32).astype(np.uint32)
+
+
+def _half(low: np.ndarray, size: np.ndarray, rises: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and size of each part's upper half where it ``rises``, or else of its lower."""
+    rises = rises.astype(np.int64)
+    return low + (size >> 1 & -rises), (size + rises) >> 1
+
+
+def _only(positions: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    return [column.take(positions, axis=-1, mode="wrap") for column in columns]
+
+
+def _sharing(spans: np.ndarray) -> np.ndarray:
+    """The positions of the tokens that do not fill their symbol."""
     low, high, start, end = spans
-    positions = np.flatnonzero(end - start < high - low)
+    return np.flatnonzero(end - start < high - low)
+
+
+def _stretches(positions: np.ndarray) -> Iterator[np.ndarray]:
     for first in range(0, len(positions), _TOKENS_AT_ONCE):
         yield positions[first : first + _TOKENS_AT_ONCE]

@@ -45,9 +45,14 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word that is the same in every batch."""
-        letters, offsets = flat_bytes(self.distinct)
-        return mix(totals(mix((places(offsets) + 1) << 8 | letters), offsets))[self.ids]
+        return word_hashes(self.distinct)[self.ids]
 
     def joined(self) -> pa.Array:
         """Each text's words with one space between them."""
         return pc.binary_join(lists(self.values, self.offsets), pa.scalar(" ", self.values.type))
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string's bytes; 0 for an empty one."""
+    letters, offsets = flat_bytes(words)
+    return mix(totals(mix((places(offsets) + 1) << 8 | letters), offsets))

@@ -8,10 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from sitesync.llm import vocabulary, word_choice
 from sitesync.llm.language_model import score_texts, train_language_model
-from sitesync.llm.maxent import ModelShape
+from sitesync.llm.maxent import MaxEnt, ModelShape
 from sitesync.llm.queries import language_model_report
-from sitesync.llm.vocabulary import Tokens
+from sitesync.llm.vocabulary import Tokens, Vocabulary
+from sitesync.llm.word_choice import WordChoice
 from tests.llm.corpus import frame, odd_rows, prose, words_of
 
 SMALL = ModelShape(branching=4, depth=3, table_bits=12)
@@ -106,3 +108,54 @@ def test_without_training_rows_every_token_is_unknown(spark):
     blank = train_language_model(frame(spark, []), SMALL, updates=1)
     assert score_texts(frame(spark, []), blank).collect() == []
     assert score_texts(frame(spark, [(1, "a b")]), blank).collect() == [(1, 3, 0, 0.0, 0.0)]
+
+
+def test_training_never_collects_all_counts_at_once(spark, monkeypatch):
+    docs, sizes = frame(spark, TRAINING[:20]), []
+    collect = type(docs).collect
+
+    def measured(rows):
+        result = collect(rows)
+        values = (value for row in result for value in row)
+        sizes.append(sum(len(value) for value in values if isinstance(value, bytes | bytearray)))
+        return result
+
+    monkeypatch.setattr(type(docs), "collect", measured)
+    learnt = train_language_model(docs, SMALL, updates=1)
+    assert learnt.maxent.weights.any()
+    assert max(sizes) < learnt.maxent.weights.nbytes / 8
+
+
+def test_occurrences_of_a_token_share_its_halvings(monkeypatch):
+    hashed, mix = [], word_choice.mix
+    monkeypatch.setattr(word_choice, "mix", lambda parts: hashed.append(len(parts)) or mix(parts))
+    contexts = np.random.default_rng(0).integers(0, 1 << 32, (4, 1000))
+    spans = np.array([[0], [1000], [333], [340]]).repeat(1000, axis=1)
+    logs = WordChoice.untrained(SMALL).log10_probabilities(contexts, spans)
+    assert logs == pytest.approx(log10(7 / 1000))
+    assert 0 < sum(hashed) <= 20
+
+
+def test_tokens_of_any_width_add_up_far_along_the_line():
+    rng = np.random.default_rng(1)
+    blank = WordChoice.untrained(SMALL)
+    choice = blank.moved(rng.normal(size=blank.weights.shape))
+    bounds = (1 << 40) + np.cumsum([0, 2, 1, 1 << 33, *rng.integers(1, 40, 200), 1 << 32, 2])
+    spans = np.array(np.broadcast_arrays(bounds[0], bounds[-1], bounds[:-1], bounds[1:]))
+    contexts = rng.integers(0, 1 << 32, (4, 1)).repeat(spans.shape[1], axis=1)
+    assert (10 ** choice.log10_probabilities(contexts, spans)).sum() == pytest.approx(1)
+
+
+@pytest.mark.parametrize("weight", [-40, 0, 40])
+def test_equal_weights_of_any_size_leave_an_odd_number_of_choices_at_their_priors(weight):
+    shape, masses = ModelShape(branching=3, depth=2, table_bits=4), np.arange(1, 10)
+    maxent = MaxEnt.untrained(shape, masses).moved(np.full(shape.table, weight))
+    logs = maxent.log10_probabilities(np.zeros((4, 9), int), np.arange(9))
+    assert 10**logs == pytest.approx(masses / masses.sum(), rel=1e-4)
+
+
+def test_tokens_with_equal_hashes_keep_their_own_counts(monkeypatch):
+    monkeypatch.setattr(vocabulary, "word_hashes", lambda words: np.zeros(len(words), np.uint64))
+    counts, nothing = np.array([5, 7]), np.zeros(0, np.uint64)
+    listed = Vocabulary(12, pa.array(["a", "b"]), counts, np.array([0, 6]), nothing, nothing)
+    assert listed.look_up(pa.array(["b", "c", "a", "b"]))[1].tolist() == [7, 0, 5, 7]
